@@ -74,14 +74,13 @@ def header_names(header_line: Column, quoting: Quoting = Quoting.BACKSLASH) -> C
     return F.when(header_line != "", names).otherwise(F.array().cast("array<string>"))
 
 
-def format_line(values: Column, quoting: Quoting = Quoting.BACKSLASH) -> Column:
-    """The line that ``split_fields`` reads as ``values``. It is never blank."""
-    special = r'["\\]' if quoting is Quoting.BACKSLASH else '"'
-    escaped = r"\\$0" if quoting is Quoting.BACKSLASH else '"$0'
+def format_field(value: Column) -> Column:
+    """A value as an RFC 4180 field, in quotes where it needs them. Null is the empty field."""
+    enclosed = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = value.contains(",") | value.contains('"') | (F.ascii(value) <= ord(" "))
+    return F.when(needs_quotes, enclosed).otherwise(F.coalesce(value, F.lit("")))
 
-    def format_field(value: Column) -> Column:
-        enclosed = F.concat(F.lit('"'), F.regexp_replace(value, special, escaped), F.lit('"'))
-        return F.when(value.rlike(r'[,"]|^\s*\z'), enclosed).otherwise(value)
 
-    line = F.array_join(F.transform(values, format_field), ",", "")
-    return F.when(line == "", '""').otherwise(line)
+def join_fields(fields: Column) -> Column:
+    """Formatted fields as a line. It is never blank, since readers skip blank lines."""
+    return F.when(fields == F.array(F.lit("")), '""').otherwise(F.array_join(fields, ","))

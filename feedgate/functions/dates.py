@@ -31,11 +31,11 @@ def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
     else:
         pattern = "".join(part if i % 2 or not part else f"'{part}'" for i, part in enumerate(parts))
         parsed = F.try_to_date(text, pattern)
-    return F.when(text.rlike(rf"^{shape}\z"), parsed)
+    return F.when((F.octet_length(text) == len(date_format.encode())) & text.rlike(rf"^{shape}\z"), parsed)
 
 
 def is_timestamp(text: Column) -> Column:
-    """Whether ``text`` is a real ``yyyy[-M[-d[ time]]]``, ignoring outer spaces.
+    """Whether ``text`` is a real ``yyyy[-M[-d[ time]]]``, ignoring outer spaces. Null is not.
 
     The year must have four digits, so an id that slipped into a date column is no date.
     """

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedgate.functions.text import to_number
+from feedgate.functions.dates import DAYS_PER_YEAR
+
+_PLAIN_NUMBER = r"^-?\d{1,30}(\.\d+)?\z"
+_STARTS_WITH_DATE = r"^\d{4}-\d\d-\d\d( |\z)"
 
 
 def value_pattern(text: Column) -> Column:
@@ -14,7 +17,9 @@ def value_pattern(text: Column) -> Column:
 
 
 def magnitude(text: Column) -> Column:
-    """A number on a signed logarithmic scale, or an ISO date in years since 1970; else null."""
-    number = to_number(text)
-    day = F.when(text.rlike(r"^\d{4}-\d\d-\d\d( |\z)"), text.try_cast("date"))
-    return F.coalesce(F.asinh(F.when(F.abs(number) < 1e100, number)), F.unix_date(day) / 365.25)
+    """A plain number on a signed logarithmic scale, or an ISO date in years since 1970; else null."""
+    return (
+        F.when(F.ascii(text) > ord("9"), None)
+        .when(text.rlike(_PLAIN_NUMBER), F.asinh(text.cast("double")))
+        .when(text.rlike(_STARTS_WITH_DATE), F.unix_date(text.try_cast("date")) / DAYS_PER_YEAR)
+    )

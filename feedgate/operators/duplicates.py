@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from feedgate.functions.columns import named
 from feedgate.operators.skew import MAX_HOT_KEYS, SAMPLE_FRACTION, SAMPLE_SEED
 
+SALTS = 1 << 20
+
 
 def summarize_duplicates(rows: DataFrame, by: Sequence[str], key: Column, **counts: Column) -> DataFrame:
     """Per group of ``by``: ``row_count``, ``duplicate_rows`` and ``duplicate_keys``.
@@ -34,12 +36,15 @@ def summarize_duplicates(rows: DataFrame, by: Sequence[str], key: Column, **coun
     )
 
 
-def mark_duplicates(df: DataFrame, key: Sequence[str], others: Sequence[str]) -> DataFrame:
+def mark_duplicates(
+    df: DataFrame, key: Sequence[str], others: Sequence[str], spread_by: Column | None = None
+) -> DataFrame:
     """Add ``duplicate_key`` and ``duplicate_row`` to every member of a group of two or more.
 
     Rows are equal if they agree on ``key`` and ``others``. Both marks come from one shuffle by
     key. A key or row that occurs twice in a sample is certain to repeat, so its rows need not
     meet: the commonest are marked on the spot and scattered, and only small groups are counted.
+    Equal rows are scattered by ``spread_by``, or else by the partition that they come from.
     """
     key_columns, other_columns = [named(name) for name in key], [named(name) for name in others]
     key_value, rest = F.struct(*key_columns), F.struct(F.lit(0), *other_columns)
@@ -57,7 +62,8 @@ def mark_duplicates(df: DataFrame, key: Sequence[str], others: Sequence[str]) ->
     hot_key = F.col("_hot_key").isNotNull()
     hot_row = hot_key & F.array_contains("_hot_rows", rest)
     # Negative for a certain row, positive for other rows of a certain key, else zero.
-    salt = F.when(hot_row, -1 - F.spark_partition_id()).when(hot_key, 1 + F.pmod(F.hash(rest), F.lit(1 << 20)))
+    spread = F.spark_partition_id() if spread_by is None else F.pmod(F.hash(spread_by), F.lit(SALTS))
+    salt = F.when(hot_row, -1 - spread).when(hot_key, 1 + F.pmod(F.hash(rest), F.lit(SALTS)))
     salted = df.join(F.broadcast(certain), key_value == F.col("_hot_key"), "left").select(
         *map(named, df.columns), salt.otherwise(0).alias("_salt")
     )

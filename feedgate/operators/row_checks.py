@@ -98,7 +98,8 @@ class RowChecks:
     def mark_duplicates(self, rows: DataFrame) -> DataFrame:
         """Add ``duplicate_row`` and ``duplicate_key`` to the rows that repeat within their file."""
         keyed = rows.withColumn("_key", self.key_values())
-        return mark_duplicates(keyed, ["file_path", "_key"], ["values"]).drop("_key")
+        spread_by = F.col("line_no") if "line_no" in rows.columns else None
+        return mark_duplicates(keyed, ["file_path", "_key"], ["values"], spread_by).drop("_key")
 
     def _positions(self, names: Callable[[Contract], Sequence[str]]) -> Column:
         return self.contracts.term(lambda contract: contract.positions(names(contract)), "array<int>")

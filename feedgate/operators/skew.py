@@ -21,6 +21,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def deal_out(df: DataFrame, tasks: int, *columns: str) -> DataFrame:
+    """Spread rows over exactly ``tasks`` partitions by a hash of ``columns``.
+
+    Repartitioning by the columns themselves is dropped after an aggregate on them, whose output
+    adaptive execution is then free to coalesce.
+    """
+    return df.repartition(tasks, F.xxhash64(*columns))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -48,5 +48,5 @@ vendor_rows AS (
         list_transform(primary_key, lambda name: own_values[list_position(header, name)]) AS key_values,
         list_filter(mandatory_fields, lambda name: own_values[list_position(header, name)] IS NULL) AS null_fields
     FROM files JOIN split_lines USING (file_path)
-    WHERE readable AND line_no IS NOT NULL
+    WHERE header <> [] AND line_no IS NOT NULL
 )

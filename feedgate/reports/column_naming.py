@@ -68,13 +68,18 @@ def _column_features(rows: DataFrame) -> DataFrame:
     The rank is what tells gross from net pay, or a start date from an end date.
     """
     cells = rows.select("file_path", F.posexplode("values").alias("position", "value"))
-    value = F.col("value")
-    kinds = cells.groupBy(
+    # Masking is cheap and leaves few distinct values, so only those meet the pattern's expressions.
+    # Sizes are summed as integers, which gives the same total in any order.
+    masked = F.mask("value", F.lit("a"), F.lit("a"), F.lit("9")).alias("masked")
+    masks = cells.groupBy(*_COLUMN, masked, F.least(F.ascii("value"), F.lit(128)).alias("initial")).agg(
+        F.count("*").alias("count"), F.sum((magnitude(F.col("value")) * 1000).cast("bigint")).alias("total")
+    )
+    kinds = masks.groupBy(
         *_COLUMN,
-        F.pmod(F.hash(value_pattern(value)), F.lit(FEATURE_BUCKETS)).alias("pattern"),
-        F.least(F.length(value), F.lit(32)).alias("length"),
-        F.least(F.ascii(value), F.lit(128)).alias("initial"),
-    ).agg(F.count("*").alias("count"), F.sum(magnitude(value).cast("decimal(18,6)")).alias("total"))
+        F.pmod(F.hash(value_pattern(F.col("masked"))), F.lit(FEATURE_BUCKETS)).alias("pattern"),
+        F.least(F.length("masked"), F.lit(32)).alias("length"),
+        "initial",
+    ).agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
     kinds = materialize(kinds, "value-kinds")
 
     share = F.col("count") / F.sum("count").over(Window.partitionBy(*_COLUMN))

@@ -105,15 +105,17 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     candidates = lookup(halves, materialize(common, "common-halves"), "half", "left_semi", F.col("spelling"))
     names = materialize(spellings.join(candidates.select("spelling").distinct(), "spelling", "left_semi"), "close-names")
 
-    # The position after the last letter drops nothing, and so stands for the name itself.
-    dropped = names.select("*", F.explode(F.sequence(F.lit(1), F.length("name") + 1)).alias("position"))
-    shortened = F.overlay("name", F.lit(""), F.col("position"), 1)
-    signed = dropped.select("spelling", F.xxhash64("date_of_birth", shortened).alias("signature")).distinct()
-    met = signed.join(signed.toDF("other_spelling", "signature"), "signature").select("spelling", "other_spelling")
+    # Of a doubled letter only the last is dropped. The position after the end stands for the name itself.
+    name, position = F.col("name"), F.col("position")
+    places = names.select("*", F.explode(F.sequence(F.lit(1), F.length(name) + 1)).alias("position"))
+    ends_run = (position > F.length(name)) | (name.substr(position, F.lit(1)) != name.substr(position + 1, F.lit(1)))
+    signature = F.xxhash64("date_of_birth", F.overlay(name, F.lit(""), position, 1))
+    signed = places.where(ends_run).select("spelling", signature.alias("signature")).hint("merge")
+    met = signed.join(signed.toDF("other_spelling", "signature"), "signature").drop("signature")
+    met = met.where(F.col("spelling") < F.col("other_spelling")).distinct()
 
     others = names.select(F.col("spelling").alias("other_spelling"), F.struct("date_of_birth", "name").alias("other"))
-    named_pairs = met.where(F.col("spelling") <= F.col("other_spelling")).distinct().join(names, "spelling").join(others, "other_spelling")
-    name, other_name = F.col("name"), F.col("other.name")
+    named_pairs, other_name = met.join(names, "spelling").join(others, "other_spelling"), F.col("other.name")
     close = (F.col("date_of_birth") == F.col("other.date_of_birth")) & (F.levenshtein(name, other_name, 1) == 1)
     return named_pairs.where(close).select(
         "date_of_birth", F.least(name, other_name).alias("name"), F.greatest(name, other_name).alias("other_name")

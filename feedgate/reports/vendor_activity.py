@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgate.contracts import Contracts
 from feedgate.operators.gate import accepted_files, passes_gate, route_files
 from feedgate.operators.row_checks import RowChecks
-from feedgate.sources.deliveries import Deliveries, rows_by_contract
+from feedgate.sources.deliveries import Deliveries, has_header, rows_by_contract
 
 
 def scorecard(deliveries: Deliveries, contracts: Contracts) -> DataFrame:
@@ -58,7 +58,7 @@ def volume_anomalies(
     daily = (
         files.join(deliveries.row_counts(), "file_path", "left")
         .groupBy("contract_id", F.to_date("landed_at").alias("landing_date"))
-        .agg(F.sum(F.when(F.col("readable"), F.col("row_count"))).alias("row_count"))
+        .agg(F.sum(F.when(has_header(), F.col("row_count"))).alias("row_count"))
         .fillna(0, ["row_count"])
     )
     recent = Window.partitionBy("contract_id").orderBy(F.unix_date("landing_date")).rangeBetween(-history_days, -1)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import named, positions_in
-from feedgate.functions.csv import Quoting, format_line
+from feedgate.functions.columns import map_elements, named, positions_in
+from feedgate.functions.csv import format_field, join_fields
 from feedgate.operators.skew import lookup, shuffle_partitions
 from feedgate.sources.file_tasks import FileTree
 from feedgate.storage import Folder
@@ -19,16 +19,17 @@ LINES_PER_BLOCK = 5000
 def restore_deliveries(root: Folder, listing: DataFrame, lines: DataFrame) -> None:
     """Write each listed file from its ``header_line``, ``crlf``, ``codec`` and ``lines``.
 
-    A null header gives a file of no bytes. Lines are joined into blocks all over the cluster; the
-    task that owns a file only appends those blocks, which is the least a single file allows.
+    A null header gives a file of no bytes, and an empty one a lone line end. Lines are joined into
+    blocks all over the cluster; the task that owns a file only appends those blocks, which is the
+    least a single file allows.
     """
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
     blocks = lines.groupBy("file_path", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block")).agg(
         F.array_join(in_order["line_text"], "\n").alias("text")
     )
-    headers = listing.select("file_path", F.lit(None).cast("bigint").alias("block"), F.col("header_line").alias("text"))
-    stored_gzip = (F.col("codec") == "gzip") & F.col("header_line").isNotNull()
-    pieces = headers.unionByName(blocks).join(listing.select("file_path", "crlf", stored_gzip.alias("gzip")), "file_path")
+    files = listing.withColumn("gzip", (F.col("codec") == "gzip") & F.col("header_line").isNotNull())
+    bodies = blocks.join(files.where(F.col("header_line") != ""), "file_path")
+    pieces = files.withColumn("text", F.col("header_line")).unionByName(bodies, allowMissingColumns=True)
 
     text = F.coalesce(F.concat("text", F.lit("\n")), F.lit(""))
     with_line_ends = F.when(F.col("crlf"), F.replace(text, F.lit("\n"), F.lit("\r\n"))).otherwise(text)
@@ -42,14 +43,13 @@ def restore_feed_files(root: Folder, files: DataFrame, rows: DataFrame, columns:
         "file_path",
         "crlf",
         F.when(F.col("file_path").endswith(".gz"), "gzip").otherwise("none").alias("codec"),
-        F.when(F.size(header) > 0, format_line(header, Quoting.DOUBLED)).alias("header_line"),
+        F.when(F.size(header) > 0, join_fields(F.transform(header, format_field))).alias("header_line"),
     )
     layouts = files.select("file_path", positions_in(F.lit(list(columns)), header).alias("positions"))
-    values = F.transform("positions", lambda position: F.get(F.array(*map(named, columns)), position))
-    lines = lookup(rows, layouts, "file_path", spread_by=F.col("line_no")).select(
-        "file_path", "line_no", format_line(values, Quoting.DOUBLED).alias("line_text")
-    )
-    restore_deliveries(root, listing, lines)
+    placed = lookup(rows, layouts, "file_path", spread_by=F.col("line_no"))
+    formatted = placed.withColumn("fields", F.array(*(format_field(named(name)) for name in columns)))
+    fields = map_elements(F.col("positions"), lambda position: F.get("fields", position), len(columns))
+    restore_deliveries(root, listing, formatted.select("file_path", "line_no", join_fields(fields).alias("line_text")))
 
 
 def restore_documents(root: Folder, documents: DataFrame) -> None:

@@ -20,9 +20,10 @@ from pyspark.sql.types import StructType
 from feedgate.functions.columns import positions_in
 from feedgate.functions.csv import Quoting, is_blank, split_fields
 from feedgate.functions.text import empty_as_null
+from feedgate.operators.skew import deal_out, lookup
 from feedgate.sources.file_tasks import FileTree
 from feedgate.sources.manifest import paths_table, probe_tree
-from feedgate.storage import Folder, collect_at_most
+from feedgate.storage import Folder, collect_at_most, materialize
 
 LARGE_FILE_BYTES = 1 << 20
 MAX_SCANNED_FILES = 100_000
@@ -75,8 +76,8 @@ class CsvTree:
         parts = []
         if scanned:
             paths = paths_table(files.sparkSession, [file.file_path for file in scanned])
-            chosen = files.join(F.broadcast(paths), "file_path", "left_semi")
-            parts.append(self._scan(scanned).join(chosen, "file_path").select(*keep, "fields"))
+            chosen = materialize(files.join(F.broadcast(paths), "file_path", "left_semi"), "large-files")
+            parts.append(lookup(self._scan(scanned), chosen, "file_path").select(*keep, "fields"))
             files = files.join(F.broadcast(paths), "file_path", "left_anti")
             total_bytes -= sum(file.size for file in scanned)
         lines = self._lines(files, keep, total_bytes or 0).where(~is_blank(F.col("line_text")))
@@ -117,8 +118,8 @@ class CsvTree:
     def _lines(self, files: DataFrame, keep: Sequence[str], total_bytes: int) -> DataFrame:
         cores = files.sparkSession.sparkContext.defaultParallelism
         tasks = max(math.ceil(total_bytes / TASK_BYTES), min(cores, total_bytes // (16 * OPEN_COST_BYTES)), 1)
-        files = files.select(*dict.fromkeys(["file_path", *keep])).repartition(tasks, "file_path")
-        chunks = fetch_text(self.root, files, skip_header=True)
+        files = files.select(*dict.fromkeys(["file_path", *keep]))
+        chunks = fetch_text(self.root, deal_out(files, tasks, "file_path"), skip_header=True)
         lines = chunks.select(*keep, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line_text"))
         return lines.select(*keep, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line_text")
 

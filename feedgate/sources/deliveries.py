@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.contracts import Contracts
@@ -19,6 +19,11 @@ from feedgate.storage import Folder
 LINE_COLUMNS = ("line_no", "line_text")
 
 
+def has_header() -> Column:
+    """Only a readable file has a header line, and only a file with a header has rows."""
+    return F.col("header_line") != ""
+
+
 class RowSource(Protocol):
     def fields(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` and ``fields`` for every row of the files in a manifest."""
@@ -38,7 +43,8 @@ class Deliveries:
         return cls(files, tree.lines(files))
 
     def readable_files(self) -> DataFrame:
-        return self.files.where("readable")
+        """The files whose lines count as rows."""
+        return self.files.where(has_header())
 
     def filled_lines(self) -> DataFrame:
         return self.lines.where(~is_blank(F.col("line_text")))
@@ -50,7 +56,7 @@ class Deliveries:
     def fields(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
         """As for ``RowSource``; ``keep`` may also name ``line_no`` and ``line_text``."""
         attached = dict.fromkeys(["file_path", *(name for name in keep if name not in LINE_COLUMNS)])
-        readable = files.where("readable").select(*attached)
+        readable = files.where(has_header()).select(*attached)
         lines = lookup(self.filled_lines(), readable, "file_path", spread_by=F.col("line_no"))
         return lines.select(*keep, split_fields(F.col("line_text")).alias("fields"))
 

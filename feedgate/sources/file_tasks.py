@@ -8,6 +8,7 @@ package, so executors need only pyarrow.
 
 from __future__ import annotations
 
+import errno
 import gzip
 import io
 import itertools
@@ -67,7 +68,8 @@ class FileTree:
     def probe(self, batches: Batches) -> Batches:
         """Append the columns of ``PROBE_SCHEMA``. They are all null for a file that is not there."""
         for batch in batches:
-            found = pa.RecordBatch.from_pylist(list(map(self._probe, batch["file_path"].to_pylist())), PROBE_SCHEMA)
+            facts = [self._probe(path) if _stays_inside(path) else {} for path in batch["file_path"].to_pylist()]
+            found = pa.RecordBatch.from_pylist(facts, PROBE_SCHEMA)
             yield pa.RecordBatch.from_arrays(batch.columns + found.columns, batch.schema.names + found.schema.names)
 
     def fetch(self, batches: Batches, skip_header: bool) -> Batches:
@@ -109,9 +111,14 @@ class FileTree:
                 yield {"file_path": path, "is_folder": is_folder}
 
     def _probe(self, path: str) -> dict:
-        """Errors of the storage itself are raised, so that the task is retried and no file is misjudged."""
-        info = self.filesystem.get_file_info(self.prefix + path) if _stays_inside(path) else None
-        if info is None or not info.is_file:
+        """Transient errors of the storage are raised, so that the task is retried and no file is misjudged."""
+        try:
+            info = self.filesystem.get_file_info(self.prefix + path)
+        except OSError as error:
+            if error.errno not in (errno.ENAMETOOLONG, errno.EACCES, errno.ELOOP):
+                raise
+            return {}
+        if not info.is_file:
             return {}
         found = {"size": info.size, "modified_micros": (info.mtime_ns or 0) // 1000}
         try:

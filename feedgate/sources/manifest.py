@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from feedgate.functions.columns import with_pinned
 from feedgate.functions.csv import Quoting, header_names
+from feedgate.operators.skew import deal_out
 from feedgate.sources.file_tasks import ENTRY_SCHEMA, PROBE_SCHEMA, FileTree
 from feedgate.storage import Folder, materialize
 
@@ -93,5 +94,5 @@ def manifest_of_listing(deliveries: DataFrame) -> DataFrame:
 
 
 def _dealt_out(paths: DataFrame) -> DataFrame:
-    """A fixed partition count, because the cost lies in the files and not in the size of these rows."""
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
+    """The cost lies in the files and not in these small rows, which Spark would coalesce into one task."""
+    return deal_out(paths, paths.sparkSession.sparkContext.defaultParallelism, "file_path")
