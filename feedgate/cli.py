@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.feeds import EMPLOYEE_FEED, Feed
+from feedgate.plans.archiving import archive_deliveries, archive_feed
 from feedgate.plans.backfill import backfill
 from feedgate.plans.compact import DEFAULT_FILE_BYTES, compact_zone
 from feedgate.plans.curate import curate
@@ -21,9 +22,11 @@ from feedgate.plans.validate import validate
 from feedgate.plans.workflow import StageFailed, Zone, run_workflow
 from feedgate.queries import employees, steps, streams, vendors
 from feedgate.session import build_session
+from feedgate.sinks.landing import restore_deliveries, restore_feed_files
 from feedgate.sources.archive import Archive
 from feedgate.sources.catalog import UnknownTableError
 from feedgate.sources.config import ConfigError
+from feedgate.storage import Folder
 
 log = logging.getLogger("feedgate")
 
@@ -85,6 +88,21 @@ def _intake(spark: SparkSession, args: Arguments) -> None:
         log.info("%s: %d", outcome, count)
 
 
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    job = archive_feed if args.kind == "feed" else archive_deliveries
+    log.info("Archived %s", "the new files" if job(spark, args.root, args.archive) else "nothing, as no file is new")
+
+
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    archive, root = Archive(spark, args.archive), Folder.at(spark, args.root)
+    if root.exists():
+        raise FileExistsError(f"{root} already exists")
+    if args.kind == "feed":
+        restore_feed_files(root, archive.emp_files, archive.emp_rows, EMPLOYEE_FEED.columns)
+    else:
+        restore_deliveries(root, archive.table("deliveries"), archive.table("delivery_lines"))
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     archive = Archive(spark, args.archive)
     backfill(archive.emp_rows, archive.emp_files, args.output, args.table, args.first_day, args.last_day, args.feed)
@@ -169,6 +187,13 @@ def _parser() -> argparse.ArgumentParser:
     intake.add_argument("--enforce-format", action="store_true", help="require dates in their contract's format")
     intake.add_argument("--fail-on-reject", dest="fail", action="store_true", help="exit with 1 if any is rejected")
 
+    for name, run, summary, root in (
+        ("archive", _archive, "Add newly landed files to the archive.", "the folder in which they land"),
+        ("restore", _restore, "Write archived files out again, to replay them.", "a new folder"),
+    ):
+        transfer = command(name, run, summary, root=root, archive="folder of archive tables")
+        transfer.add_argument("kind", choices=["feed", "deliveries"])
+
     rebuild = command(
         "backfill",
         _backfill,

@@ -99,6 +99,12 @@ class Contracts:
     def expected_headers(self) -> Column:
         return self.term(lambda contract: contract.expected_headers, "array<string>")
 
+    def date_column_names(self) -> Column:
+        return self.term(lambda contract: [date.column_name for date in contract.date_columns], "array<string>")
+
+    def date_formats(self) -> Column:
+        return self.term(lambda contract: [date.date_format for date in contract.date_columns], "array<string>")
+
     def first_match(self, file_name: Column) -> Column:
         """The id of the first contract whose pattern matches, else null."""
         return F.coalesce(*self._ids_if_matching(file_name), F.lit(None).cast("bigint"))

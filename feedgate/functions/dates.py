@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,5 +48,10 @@ def age_in_years(birth: Column, on: Column) -> Column:
     return (F.datediff(on, birth) / DAYS_PER_YEAR).cast("int")
 
 
+def timestamp_literal(time: datetime) -> Column:
+    """A time without a zone. ``lit`` would shift it by the zone of the Python process."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def whole_seconds(start: Column, end: Column) -> Column:
     return F.timestamp_diff("SECOND", start, end)

@@ -20,24 +20,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the plan flat and lets the job resume from there when an executor is lost.
     """
     first, second = (F.col(name) for name in edges.columns)
-    links = edges.where(first != second).select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
-    links = materialize(links.distinct(), "links")
+    links = _stored(edges.where(first != second).select(F.greatest(first, second), F.least(first, second)))
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        links = _small_star(_large_star(links))
     return links.toDF("node", "root")
 
 
+def _stored(pairs: DataFrame) -> DataFrame:
+    return materialize(pairs.toDF("high", "low").distinct(), "links")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least of itself and its neighbours."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return lookup(links, least, "low", "left", F.col("high")).select("high", F.coalesce("least", "low").alias("low")).distinct()
+    return _stored(lookup(links, least, "low", "left", F.col("high")).select("high", F.coalesce("least", "low")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return lookup(links, least, "high", spread_by=F.col("low")).select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return _stored(lookup(links, least, "high", spread_by=F.col("low")).select(moved, "least"))
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

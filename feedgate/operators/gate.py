@@ -43,7 +43,8 @@ def routed_readable_files(files: DataFrame, contracts: Contracts) -> DataFrame:
 
 def mark_absent(joined: DataFrame) -> DataFrame:
     """Complete the rows for which an outer join to a manifest found no file."""
-    return joined.fillna(False, ["exists", "is_empty", "readable"]).withColumn("header", F.coalesce("header", F.array()))
+    no_header = F.coalesce("header", F.array())
+    return joined.fillna(False, ["exists", "is_empty", "readable"]).withColumn("header", no_header)
 
 
 def check_routed() -> Column:
@@ -123,8 +124,8 @@ def first_failure(contracts: Contracts) -> Column:
 
 def gate_files(files: DataFrame, contracts: Contracts) -> DataFrame:
     """Add ``contract_id``, ``outcome`` and ``error`` to every file of a manifest."""
-    judged = with_pinned(route_files(files, contracts), "_verdict", first_failure(contracts))
-    return judged.select("*", "_verdict.*").drop("_verdict")
+    gated = with_pinned(route_files(files, contracts), "_verdict", first_failure(contracts))
+    return gated.select("*", "_verdict.*").drop("_verdict")
 
 
 def passes_gate(contracts: Contracts) -> Column:

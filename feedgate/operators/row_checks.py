@@ -119,7 +119,7 @@ class RowChecks:
     def _date_faults(self) -> list[tuple[Column, Column]]:
         """Per place in the list of date columns: whether the value is bad, and the message."""
         positions = self._positions(lambda contract: [name for name, _ in contract.date_columns])
-        formats = self.contracts.term(lambda contract: [fmt for _, fmt in contract.date_columns], "array<string>")
+        formats = self.contracts.date_formats()
         texts = self.contracts.term(
             lambda contract: [BAD_DATE_TEXT.format(column=name, format=fmt) for name, fmt in contract.date_columns],
             "array<string>",

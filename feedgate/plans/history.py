@@ -20,14 +20,14 @@ def employee_versions(rows: DataFrame, files: DataFrame) -> DataFrame:
     last_of_landing = F.max(F.struct("file_path", "line_no", *RECORD_VALUES)).alias("last")
     landings = dated_records(rows, files).groupBy("employee_id", "landed_at").agg(last_of_landing)
     landings = landings.select("employee_id", "landed_at", *(f"last.{name}" for name in RECORD_VALUES))
+    landings = materialize(landings, "landings")
 
     day, person = F.to_date("landed_at"), F.struct("employee_name", "date_of_birth")
-    compared = with_previous(
-        materialize(landings, "landings"), "employee_id", ["landed_at"], day, old_person=person, old_salary=F.col("salary")
-    ).withColumn("salary", F.coalesce("salary", "old_salary"))
-    changes = compared.where(~(person.eqNullSafe(F.col("old_person")) & F.col("salary").eqNullSafe(F.col("old_salary"))))
+    compared = with_previous(landings, "employee_id", ["landed_at"], day, old_person=person, old_salary=F.col("salary"))
+    filled = compared.withColumn("salary", F.coalesce("salary", "old_salary"))
+    unchanged = person.eqNullSafe(F.col("old_person")) & F.col("salary").eqNullSafe(F.col("old_salary"))
 
-    changes = materialize(changes.select(landings.columns), "versions")
+    changes = materialize(filled.where(~unchanged).select(landings.columns), "versions")
     return with_position_and_next(changes, "employee_id", "landed_at", day).select(
         "employee_id",
         F.col("position").cast("int").alias("version_no"),

@@ -26,7 +26,8 @@ def latest_values(records: DataFrame) -> DataFrame:
     """Per employee: the last name and birth date, and the last salary that is a number."""
     salary_arrival = F.when(F.col("salary").isNotNull(), F.struct(*ARRIVAL_ORDER))
     latest = records.groupBy("employee_id").agg(
-        last_to_arrive("employee_name", "date_of_birth").alias("last"), F.max_by("salary", salary_arrival).alias("salary")
+        last_to_arrive("employee_name", "date_of_birth").alias("last"),
+        F.max_by("salary", salary_arrival).alias("salary"),
     )
     return latest.select("employee_id", "last.employee_name", "last.date_of_birth", "salary")
 

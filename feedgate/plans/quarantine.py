@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from feedgate.contracts import Contract, Contracts
 from feedgate.functions.columns import labels_where
 from feedgate.operators.employees import bad_birth_date, bad_name_characters, blank_name
-from feedgate.operators.gate import accepted_files
-from feedgate.operators.row_checks import RowChecks
+from feedgate.reports.vendor_rows import CLEAN, QUARANTINE, assess_rows
 from feedgate.sinks.vendor_output import contract_columns, contract_folder, contracts_in, for_each_contract
-from feedgate.sources.deliveries import Deliveries, rows_by_contract
+from feedgate.sources.deliveries import Deliveries
 from feedgate.storage import Folder, Location, materialize, write_once
 
-CLEAN, QUARANTINE = "clean", "quarantine"
-
 
 def rejected_employee_rows(rows: DataFrame) -> DataFrame:
     """The rows that curation drops, unchanged, with their ``reasons``."""
@@ -30,24 +27,6 @@ def quarantine_employee_rows(rows: DataFrame, output: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rejected.schema).parquet(folder.pattern)
 
 
-def judge_vendor_rows(deliveries: Deliveries, contracts: Contracts) -> DataFrame:
-    """Every row of the accepted files, with ``reasons`` of its own and its ``destination``.
-
-    Unlike in intake, dates must be in their format and only the rows that repeat are marked.
-    """
-    checks = RowChecks(contracts, enforce_format=True)
-    files = accepted_files(deliveries.files, contracts)
-    rows = checks.mark_duplicates(rows_by_contract(deliveries, files, contracts, ["file_path", "line_no", "line_text"]))
-    faults = [
-        ("bad_date", checks.has_bad_date()),
-        ("duplicate_row", F.col("duplicate_row")),
-        ("duplicate_key", F.col("duplicate_key")),
-        ("null_mandatory", checks.has_null_mandatory()),
-    ]
-    judged = rows.withColumn("reasons", labels_where(faults)).drop("duplicate_row", "duplicate_key")
-    return judged.withColumn("destination", F.when(F.size("reasons") == 0, CLEAN).otherwise(QUARANTINE))
-
-
 def split_vendor_rows(deliveries: Deliveries, contracts: Contracts, output: Location) -> DataFrame:
     """Write ``clean/contract_<id>`` and ``quarantine`` to the new folder ``output``, in one step.
 
@@ -57,11 +36,11 @@ def split_vendor_rows(deliveries: Deliveries, contracts: Contracts, output: Loca
     target, is_clean = Folder.at(spark, output), F.col("destination") == CLEAN
     if target.exists():
         raise FileExistsError(f"{target} already exists")
-    judged = judge_vendor_rows(deliveries, contracts).withColumns(
+    assessed = assess_rows(deliveries, contracts).withColumns(
         {"values": F.when(is_clean, F.col("values")), "line_text": F.when(~is_clean, F.col("line_text"))}
     )
-    judged = materialize(judged, "judged", partition_by=("destination", "contract_id"))
-    clean = judged.where(is_clean)
+    assessed = materialize(assessed, "assessed", partition_by=("destination", "contract_id"))
+    clean = assessed.where(is_clean)
 
     def write(staged: Folder) -> None:
         def write_clean(contract: Contract) -> None:
@@ -69,8 +48,8 @@ def split_vendor_rows(deliveries: Deliveries, contracts: Contracts, output: Loca
             own.write.parquet(contract_folder(staged / CLEAN, contract).path)
 
         for_each_contract(spark, contracts_in(clean, contracts), write_clean)
-        rejected = judged.where(~is_clean).select("file_path", "line_no", "contract_id", "line_text", "reasons")
+        rejected = assessed.where(~is_clean).select("file_path", "line_no", "contract_id", "line_text", "reasons")
         rejected.write.parquet((staged / QUARANTINE).path)
 
     write_once(target, write)
-    return judged.select("file_path", "line_no", "contract_id", "destination", "reasons")
+    return assessed.select("file_path", "line_no", "contract_id", "destination", "reasons")

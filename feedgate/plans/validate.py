@@ -12,6 +12,7 @@ from feedgate.sinks.zones import run_folder_name, write_run_folder
 from feedgate.sources.catalog import CatalogTable
 from feedgate.sources.csv_files import feed_tree, merge_names
 from feedgate.sources.manifest import list_files, probe_files
+from feedgate.sources.rows import named_values
 from feedgate.storage import Folder, Location
 
 
@@ -53,5 +54,5 @@ def stage_validation(
             raise FileExistsError(f"{output} already holds a run of {run_time}")
         found = {name.lower() for name in contents.columns}
         columns = merge_names([name for name in feed.columns if name.lower() in found], contents.columns)
-        write_run_folder(feed.flag(tree.table(files, columns)), staged, run_time)
+        write_run_folder(feed.flag(named_values(tree, files, columns)), staged, run_time)
     return PendingRun(staged, output, files if contents.has_files else None, bookmark)

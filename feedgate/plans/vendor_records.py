@@ -10,7 +10,8 @@ from feedgate.operators.employees import ARRIVAL_ORDER, last_to_arrive
 from feedgate.operators.gate import accepted_files
 from feedgate.operators.row_checks import RowChecks
 from feedgate.sinks.versioned import VersionedTable
-from feedgate.sources.deliveries import Deliveries, rows_by_contract
+from feedgate.sources.deliveries import Deliveries
+from feedgate.sources.rows import rows_by_contract
 from feedgate.storage import Folder, materialize
 
 

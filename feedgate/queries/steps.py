@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedgate.feeds import BIRTH_DATE_ISO, EMPLOYEE_FEED, NAME_LETTERS
 from feedgate.operators import conform, flags, gate
@@ -16,11 +17,9 @@ from feedgate.sinks import vendor_output
 from feedgate.sinks.zones import append_by_day, write_run_folder
 from feedgate.sources.archive import Archive
 from feedgate.sources.csv_files import CsvTree
-from feedgate.sources.deliveries import rows_by_contract
+from feedgate.sources.rows import ORIGIN, rows_by_contract
 from feedgate.storage import materialize, scratch_folder
 
-ORIGIN = ("file_path", "line_no")
-
 EXAMPLE_RULES = (
     ("emp_id", "null"),
     ("email", "null"),
@@ -38,15 +37,17 @@ def flag_not_blank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag names that are not made of ASCII letters and spaces."""
-    return flags.flag_pattern(Archive(spark, data_dir).emp_rows.select(*ORIGIN, "emp_name"), "emp_name", NAME_LETTERS.pattern)
+    names = Archive(spark, data_dir).emp_rows.select(*ORIGIN, "emp_name")
+    return flags.flag_pattern(names, "emp_name", NAME_LETTERS.pattern)
 
 
 def flag_date_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag birth dates that are not ISO dates."""
-    return flags.flag_date_format(Archive(spark, data_dir).emp_rows.select(*ORIGIN, "dob"), "dob", BIRTH_DATE_ISO.date_format)
+    births = Archive(spark, data_dir).emp_rows.select(*ORIGIN, "dob")
+    return flags.flag_date_format(births, "dob", BIRTH_DATE_ISO.date_format)
 
 
-def flag_feed_by_rules(spark: SparkSession, data_dir: str, rules: tuple[tuple[str, ...], ...] = EXAMPLE_RULES) -> DataFrame:
+def flag_feed_by_rules(spark: SparkSession, data_dir: str, rules: Iterable[tuple] = EXAMPLE_RULES) -> DataFrame:
     """Flag the employee rows by the caller's own ``(column, check, argument)`` rules."""
     made = [flags.make_rule(*rule) for rule in rules]
     return flags.flag_rows(Archive(spark, data_dir).emp_rows, made).select(*ORIGIN, *(rule.flag for rule in made))
@@ -118,7 +119,9 @@ def check_unexpected_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable delivery with a contract, with an error that lists its surplus names."""
     archive = Archive(spark, data_dir)
     contracts = archive.contracts
-    return _with_error(gate.routed_readable_files(archive.manifest, contracts), gate.check_unexpected_headers(contracts))
+    return _with_error(
+        gate.routed_readable_files(archive.manifest, contracts), gate.check_unexpected_headers(contracts)
+    )
 
 
 def check_compression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,13 +177,14 @@ def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_error(files: DataFrame, error: Column) -> DataFrame:
-    return files.select("file_path", F.col("contract_id"), error.alias("error"))
+    return files.select("file_path", "contract_id", error.alias("error"))
 
 
 def _accepted_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RowChecks]:
     archive = Archive(spark, data_dir)
     deliveries, contracts = archive.deliveries, archive.contracts
-    return rows_by_contract(deliveries, gate.accepted_files(deliveries.files, contracts), contracts, ORIGIN), RowChecks(contracts)
+    files = gate.accepted_files(deliveries.files, contracts)
+    return rows_by_contract(deliveries, files, contracts, ORIGIN), RowChecks(contracts)
 
 
 def _annotated(archive: Archive, checks: RowChecks) -> DataFrame:

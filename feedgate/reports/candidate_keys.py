@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from feedgate.contracts import Contracts
 from feedgate.functions.columns import map_elements
 from feedgate.operators.gate import accepted_files
-from feedgate.sources.deliveries import Deliveries, rows_by_contract
+from feedgate.sources.deliveries import Deliveries
+from feedgate.sources.rows import rows_by_contract
 from feedgate.storage import materialize
 
 SETS_PER_PASS = 256
@@ -57,7 +58,9 @@ def candidate_keys(deliveries: Deliveries, contracts: Contracts, min_share: floa
                 names = [contract.expected_headers[position] for position in column_set]
                 found.append((id_, ",".join(names), files[id_], unique_files, set(names) == set(contract.primary_key)))
             pending[id_] = _next_larger(failed)
-    return rows.sparkSession.createDataFrame(pa.Table.from_pylist([dict(zip(_RESULT.names, key)) for key in found], _RESULT))
+    return rows.sparkSession.createDataFrame(
+        pa.Table.from_pylist([dict(zip(_RESULT.names, key)) for key in found], _RESULT)
+    )
 
 
 def _next_larger(failed: list[ColumnSet]) -> list[ColumnSet]:

@@ -11,7 +11,8 @@ from feedgate.contracts import Contracts
 from feedgate.functions.patterns import magnitude, value_pattern
 from feedgate.operators.gate import headers_fit, routed_readable_files
 from feedgate.operators.skew import lookup
-from feedgate.sources.deliveries import Deliveries, rows_by_header
+from feedgate.sources.deliveries import Deliveries
+from feedgate.sources.rows import rows_by_header
 from feedgate.storage import materialize
 
 # Features are hashed into this many buckets, which bounds the model whatever the data holds.
@@ -84,12 +85,18 @@ def _column_features(rows: DataFrame) -> DataFrame:
 
     share = F.col("count") / F.sum("count").over(Window.partitionBy(*_COLUMN))
     buckets = [_bucket(0, "pattern"), _bucket(1, "pattern", "length"), _bucket(2, "pattern", "initial")]
-    by_value = kinds.withColumn("weight", share).select(*_COLUMN, F.explode(F.array(*buckets)).alias("feature"), "weight")
+    by_value = kinds.withColumn("weight", share).select(
+        *_COLUMN, F.explode(F.array(*buckets)).alias("feature"), "weight"
+    )
 
     patterns = kinds.dropna(subset="total").groupBy(*_COLUMN, "pattern").agg(
         F.sum("count").alias("count"), (F.sum("total") / F.sum("count")).alias("mean")
     )
-    main = patterns.groupBy(*_COLUMN).agg(F.max(F.struct("count", "pattern", "mean")).alias("main")).select(*_COLUMN, "main.*")
+    main = (
+        patterns.groupBy(*_COLUMN)
+        .agg(F.max(F.struct("count", "pattern", "mean")).alias("main"))
+        .select(*_COLUMN, "main.*")
+    )
     rank = F.rank().over(Window.partitionBy("file_path", "pattern").orderBy("mean"))
     by_rank = main.select(*_COLUMN, _bucket(3, "pattern", rank).alias("feature"), F.lit(1.0).alias("weight"))
     return by_value.unionByName(by_rank)

@@ -13,7 +13,8 @@ from feedgate.functions.columns import with_pinned
 from feedgate.functions.dates import parse_date
 from feedgate.operators.gate import accepted_files, file_name, passes_gate, route_files
 from feedgate.sources.config import parse_configurations
-from feedgate.sources.deliveries import Deliveries, rows_by_contract, rows_by_header
+from feedgate.sources.deliveries import Deliveries
+from feedgate.sources.rows import rows_by_contract, rows_by_header
 from feedgate.storage import collect_at_most
 
 CANDIDATE_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM", "dd/MM/yyyy", "dd-MM-yyyy")
@@ -55,20 +56,24 @@ def usable_drafts(documents: DataFrame) -> dict[str, Contracts]:
         complete = entry.file_name_pattern is not None and entry.expected_headers is not None
         return complete and is_valid_pattern(documents.sparkSession, entry.file_name_pattern)
 
-    return {path: Contracts(map(Contract.from_row, rows)) for path, rows in by_path.items() if all(map(is_usable, rows))}
+    return {
+        path: Contracts(map(Contract.from_row, rows)) for path, rows in by_path.items() if all(map(is_usable, rows))
+    }
 
 
 def change_impact(deliveries: Deliveries, live: Contracts, drafts: dict[str, Contracts]) -> DataFrame:
     """The files that a draft would accept and the live configuration does not, or the reverse."""
-    judged = route_files(deliveries.files, live).withColumns({"live_contract_id": F.col("contract_id"), "was": passes_gate(live)})
+    gated = route_files(deliveries.files, live).withColumns(
+        {"live_contract_id": F.col("contract_id"), "was": passes_gate(live)}
+    )
     verdicts = []
     for path, draft in drafts.items():
         verdicts.append(f"verdict_{len(verdicts)}")
         verdict = F.struct(F.lit(path), F.col("contract_id"), passes_gate(draft))
-        judged = route_files(judged, draft).withColumn(verdicts[-1], verdict)
+        gated = route_files(gated, draft).withColumn(verdicts[-1], verdict)
 
     replays = F.array(*verdicts).cast("array<struct<config_path:string,draft_entry_no:int,now:boolean>>")
-    changed = judged.select("file_path", "live_contract_id", "was", F.inline(replays)).where("now != was")
+    changed = gated.select("file_path", "live_contract_id", "was", F.inline(replays)).where("now != was")
     return changed.join(deliveries.row_counts(), "file_path", "left").select(
         "config_path",
         "file_path",
@@ -87,10 +92,11 @@ def infer_rules(deliveries: Deliveries, date_formats: Sequence[str] = CANDIDATE_
     # Each distinct value is tested once, and only counts meet the file's header.
     count, value = F.col("count"), F.col("col")
     fits = {f"fits_{index}": parse_date(value, fmt).isNotNull() for index, fmt in enumerate(date_formats)}
+    tests = {"null_rows": value.isNull(), **fits}
     per_file = values.groupBy("file_path", "pos").agg(
         F.sum(count).alias("row_count"),
         F.count(value).alias("distinct_values"),
-        *(F.sum(F.when(test, count).otherwise(0)).alias(name) for name, test in {"null_rows": value.isNull(), **fits}.items()),
+        *(F.sum(F.when(test, count).otherwise(0)).alias(name) for name, test in tests.items()),
     )
     per_layout = (
         per_file.join(deliveries.files.select("file_path", "header"), "file_path")

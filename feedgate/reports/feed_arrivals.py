@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.dates import parse_date
 from feedgate.functions.text import first_folder
+from feedgate.operators.employees import counts_by_file
 from feedgate.operators.sequences import with_previous
 from feedgate.operators.skew import lookup
-from feedgate.reports.feed_quality import counts_by_file
 
 SUCCEEDED = "SUCCEEDED"
 BACKDATED_AFTER = timedelta(hours=168)
@@ -21,7 +21,9 @@ def schema_drift(files: DataFrame) -> DataFrame:
     """Files whose header differs from that of their site's previous file, and how."""
     headed = files.where(F.size("header_names") > 0).select("file_path", "site", "landed_at", "header_names")
     hour = F.struct(F.to_date("landed_at"), F.hour("landed_at"))
-    paired = with_previous(headed, "site", ["landed_at", "file_path"], hour, previous=F.struct("file_path", "header_names"))
+    paired = with_previous(
+        headed, "site", ["landed_at", "file_path"], hour, previous=F.struct("file_path", "header_names")
+    )
     new, old = F.col("header_names"), F.col("previous.header_names")
     return paired.where(new != old).select(
         "file_path",
@@ -39,7 +41,8 @@ def late_files(rows: DataFrame, files: DataFrame) -> DataFrame:
 
     ``behind_newer`` tells that the site had already sent a file of a later feed date.
     """
-    dated = files.withColumn("feed_date", parse_date(first_folder(F.col("file_path")), "yyyyMMdd")).dropna(subset="feed_date")
+    feed_date = parse_date(first_folder(F.col("file_path")), "yyyyMMdd")
+    dated = files.withColumn("feed_date", feed_date).dropna(subset="feed_date")
     later_dates = Window.partitionBy("site").orderBy(F.desc("feed_date")).rowsBetween(Window.unboundedPreceding, -1)
     overtaken = dated.groupBy("site", "feed_date").agg(F.min(F.min("landed_at")).over(later_dates).alias("newer_at"))
 
@@ -71,7 +74,11 @@ def run_ledger(rows: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
     taken = validated.select("run_id", F.col("row_count").alias("rows_in"), F.col("row_count").alias("rows_out")).union(
         curated.select("run_id", "row_count", "valid_rows")
     )
-    outcome = F.when(F.col("run_state") != SUCCEEDED, "stopped").when(F.col("rows_in") == 0, "idle").otherwise("processed")
+    outcome = (
+        F.when(F.col("run_state") != SUCCEEDED, "stopped")
+        .when(F.col("rows_in") == 0, "idle")
+        .otherwise("processed")
+    )
     return (
         runs.join(taken, "run_id", "left")
         .fillna(0, ["rows_in", "rows_out"])

@@ -62,7 +62,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float =
     cells = rows.select(F.posexplode(F.array(*map(named, columns))).alias("index", "value")).where(F.col("value") != "")
     # Two levels, so that no task has to merge the sketches of all input partitions.
     partial = cells.groupBy("index", F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS))).agg(
-        F.count("*").alias("filled"), F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch")
+        F.count("*").alias("filled"),
+        F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"),
     )
     merged = partial.groupBy("index").agg(
         F.sum("filled").alias("filled_values"),
@@ -100,4 +101,5 @@ def age_salary_report(rows: DataFrame, files: DataFrame, as_of: date) -> DataFra
     totals = employees.groupBy(*groups).agg(
         F.count("*").alias("employees"), F.count("salary").alias("with_salary"), F.avg("salary").alias("mean_salary")
     )
-    return totals.join(exact_median(employees, groups, "salary"), groups, "left").withColumnRenamed("median", "median_salary")
+    medians = exact_median(employees, groups, "salary").withColumnRenamed("median", "median_salary")
+    return totals.join(medians, groups, "left")

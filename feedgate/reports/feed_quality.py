@@ -15,7 +15,7 @@ from feedgate.operators.employees import (
     bad_birth_date,
     bad_name,
     bad_name_characters,
-    blank_name,
+    counts_by_file,
     with_file_columns,
     with_ids,
 )
@@ -25,20 +25,6 @@ from feedgate.storage import materialize
 OLDEST_PLAUSIBLE_AGE = 100
 
 
-def counts_by_file(rows: DataFrame) -> DataFrame:
-    """Rows and failures per file with rows. Reports join this, and not the rows, to the files."""
-    checked = rows.select(
-        "file_path", blank_name().alias("blank"), bad_name_characters().alias("name"), bad_birth_date().alias("date")
-    )
-    return checked.groupBy("file_path").agg(
-        F.count("*").alias("row_count"),
-        F.count_if("blank").alias("blank_names"),
-        F.count_if("name").alias("bad_names"),
-        F.count_if("date").alias("bad_dates"),
-        F.count_if(~(F.col("blank") | F.col("name") | F.col("date"))).alias("valid_rows"),
-    )
-
-
 def quality_by_file(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Every file's counts and ``pass_rate``, which is null for a file without rows."""
     scored = files.select("file_path", "site").join(counts_by_file(rows), "file_path", "left")
@@ -53,14 +39,17 @@ def reject_rate_trend(rows: DataFrame, files: DataFrame, baseline_days: int = 7,
         counts_by_file(rows)
         .join(files, "file_path")
         .groupBy("site", F.to_date("landed_at").alias("landing_date"))
-        .agg(F.sum("row_count").alias("row_count"), F.sum(F.col("row_count") - F.col("valid_rows")).alias("rejected_rows"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum(F.col("row_count") - F.col("valid_rows")).alias("rejected_rows"),
+        )
     )
     before = Window.partitionBy("site").orderBy(F.unix_date("landing_date")).rangeBetween(-baseline_days, -1)
     rejected, total = F.col("rejected_rows"), F.col("row_count")
     rejected_before, total_before = F.sum(rejected).over(before), F.sum(total).over(before)
     # The rates are compared as exact fractions, in a type that their products cannot overflow.
     wide = "decimal(18,0)"
-    alert = rejected.cast(wide) * total_before.cast(wide) > (alert_factor * rejected_before).cast(wide) * total.cast(wide)
+    alert = rejected.cast(wide) * total_before > rejected_before.cast(wide) * total * alert_factor
     return daily.select(
         "*",
         (rejected / total).alias("reject_rate"),
@@ -76,11 +65,15 @@ def rejected_shapes(rows: DataFrame) -> DataFrame:
         F.when(bad_name_characters(), F.col("emp_name")).alias("emp_name"),
         F.when(bad_birth_date(), F.col("dob")).alias("dob"),
     )
-    values = rejected.select("file_path", F.explode(F.create_map(F.lit("emp_name"), "emp_name", F.lit("dob"), "dob")))
+    values = rejected.unpivot("file_path", ["emp_name", "dob"], "column_name", "value")
     return (
         values.where(F.col("value") != "")
-        .groupBy(F.col("key").alias("column_name"), value_shape(F.col("value")).alias("shape"))
-        .agg(F.count("*").alias("row_count"), F.count_distinct("file_path").alias("files"), F.min("value").alias("example"))
+        .groupBy("column_name", value_shape(F.col("value")).alias("shape"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("file_path").alias("files"),
+            F.min("value").alias("example"),
+        )
     )
 
 
@@ -128,7 +121,11 @@ def repair_birth_dates(rows: DataFrame) -> DataFrame:
     return (
         lookup(split, evidence, "file_path", "left", F.col("line_no"))
         .withColumn("repaired_dob", repaired)
-        .select(*rejected.columns, "repaired_dob", F.when(F.isnull("repaired_dob"), "none").otherwise(method).alias("method"))
+        .select(
+            *rejected.columns,
+            "repaired_dob",
+            F.when(F.isnull("repaired_dob"), "none").otherwise(method).alias("method"),
+        )
     )
 
 
@@ -162,9 +159,13 @@ def sample_rejected(rows: DataFrame, files: DataFrame, size: int = 20, seed: int
     Rows are ranked by a hash of their origin, so the draw does not depend on how the input is
     ordered or split. Spark cuts each partition down to ``size`` rows per group before the shuffle.
     """
-    rejected = rows.where(~EMPLOYEE_FEED.is_valid()).select("file_path", "line_no", "emp_name", "dob", _fault().alias("fault"))
+    rejected = rows.where(~EMPLOYEE_FEED.is_valid()).select(
+        "file_path", "line_no", "emp_name", "dob", _fault().alias("fault")
+    )
     placed, stratum = with_file_columns(rejected, files, "site"), ["site", "fault"]
-    shuffled = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "file_path", "line_no"), "file_path", "line_no")
+    shuffled = Window.partitionBy(*stratum).orderBy(
+        F.xxhash64(F.lit(seed), "file_path", "line_no"), "file_path", "line_no"
+    )
     drawn = placed.withColumn("draw", F.row_number().over(shuffled)).where(F.col("draw") <= size)
     totals = placed.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
     return drawn.join(totals, stratum).select("file_path", "line_no", *stratum, "emp_name", "dob", "stratum_rows")

@@ -57,14 +57,18 @@ def link_identities(rows: DataFrame, placeholder_above: int = PLACEHOLDER_ABOVE)
     counted = leading.withColumn("ids", F.count("*").over(Window.partitionBy("address")))
     shared = counted.where(F.col("ids").between(2, placeholder_above))
     linking = lookup(shared, placeholder_ids, "emp_id", "left_anti", F.col("address"))
-    members = connected_components(linking.select("emp_id", F.min("emp_id").over(Window.partitionBy("address")).alias("hub")))
+    members = connected_components(
+        linking.select("emp_id", F.min("emp_id").over(Window.partitionBy("address")).alias("hub"))
+    )
 
     sizes = members.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     grouped = lookup(members.toDF("emp_id", "group_id"), sizes, "group_id", spread_by=F.col("emp_id")).unionByName(
         sizes.withColumn("emp_id", F.col("group_id"))
     )
     return ids.join(grouped, "emp_id", "left").select(
-        "emp_id", F.coalesce("group_id", "emp_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+        "emp_id",
+        F.coalesce("group_id", "emp_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
@@ -103,7 +107,7 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     halves = spellings.select("spelling", F.explode(_half_signatures()).alias("half"))
     common = halves.groupBy("half").count().where(F.col("count") > 1).select("half")
     candidates = lookup(halves, materialize(common, "common-halves"), "half", "left_semi", F.col("spelling"))
-    names = materialize(spellings.join(candidates.select("spelling").distinct(), "spelling", "left_semi"), "close-names")
+    names = materialize(spellings.join(candidates, "spelling", "left_semi"), "close-names")
 
     # Of a doubled letter only the last is dropped. The position after the end stands for the name itself.
     name, position = F.col("name"), F.col("position")

@@ -23,7 +23,9 @@ def resent_files(deliveries: Deliveries) -> DataFrame:
     files = materialize(contents.join(files, "file_path"), "contents")
 
     same = ["header_line", "content"]
-    groups = files.groupBy(*same).agg(F.min(F.struct("landed_at", "file_path")).alias("original"), F.count("*").alias("files"))
+    groups = files.groupBy(*same).agg(
+        F.min(F.struct("landed_at", "file_path")).alias("original"), F.count("*").alias("files")
+    )
     matched = lookup(files, groups.where(F.col("files") > 1), same, spread_by=F.col("file_path"))
     return matched.where(F.col("file_path") != F.col("original.file_path")).select(
         "file_path",
@@ -42,7 +44,9 @@ def similar_files(deliveries: Deliveries, min_similarity: float = 0.7) -> DataFr
     """
     lines = deliveries.filled_lines().withColumn("line", F.xxhash64("line_text"))
     minima = [f"min(xxhash64(line, {seed}))" for seed in range(BANDS * HASHES_PER_BAND)]
-    signed = lines.groupBy("file_path").agg(_content().alias("content"), F.expr(f"array({', '.join(minima)})").alias("signature"))
+    signed = lines.groupBy("file_path").agg(
+        _content().alias("content"), F.expr(f"array({', '.join(minima)})").alias("signature")
+    )
     files = materialize(signed.join(deliveries.readable_files().select("file_path"), "file_path"), "signatures")
 
     originals = files.groupBy("content").agg(
@@ -54,9 +58,8 @@ def similar_files(deliveries: Deliveries, min_similarity: float = 0.7) -> DataFr
     identical = originals.where(F.col("files") > 1).select("original", "original", F.lit(1.0))
     matches = materialize(similar.union(identical), "similar-contents")
 
-    spread = F.col("file_path")
-    members = lookup(files, originals.select("content", "original"), "content", spread_by=spread).select("original", "file_path")
-    members = materialize(members, "members")
+    members = lookup(files, originals.select("content", "original"), "content", spread_by=F.col("file_path"))
+    members = materialize(members.select("original", "file_path"), "members")
     left = expanding_join(members.toDF("one", "one_path"), matches, "one")
     pairs = expanding_join(materialize(left, "half-pairs"), members.toDF("other", "other_path"), "other")
     return pairs.where("one != other OR one_path < other_path").select(
@@ -74,7 +77,9 @@ def _content() -> Column:
 
 def _candidate_pairs(originals: DataFrame, min_estimate: float) -> DataFrame:
     """``one`` and ``other`` that share a band and most of the rest of their signatures."""
-    bands = [f"xxhash64({band}, slice(signature, {band * HASHES_PER_BAND + 1}, {HASHES_PER_BAND}))" for band in range(BANDS)]
+    bands = [
+        f"xxhash64({band}, slice(signature, {band * HASHES_PER_BAND + 1}, {HASHES_PER_BAND}))" for band in range(BANDS)
+    ]
     banded = originals.select("original", "signature", F.explode(F.expr(f"array({', '.join(bands)})")).alias("band"))
     shared = banded.groupBy("band").count().where(F.col("count") > 1).select("band")
     banded = materialize(lookup(banded, shared, "band", "left_semi", F.col("original")), "shared-bands")

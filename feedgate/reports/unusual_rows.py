@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgate.contracts import Contracts
 from feedgate.functions.patterns import magnitude, value_pattern
 from feedgate.operators.skew import lookup
-from feedgate.plans.quarantine import CLEAN, judge_vendor_rows
+from feedgate.reports.vendor_rows import CLEAN, assess_rows
 from feedgate.sources.deliveries import Deliveries
 from feedgate.storage import materialize
 
@@ -26,7 +26,7 @@ def unusual_rows(deliveries: Deliveries, contracts: Contracts, top: int = 100) -
     lies outside the column's usual range. Both are on a logarithmic scale, and a row's ``score``
     is their sum over its values. Rows with nothing unusual are not listed.
     """
-    clean = judge_vendor_rows(deliveries, contracts).where(F.col("destination") == CLEAN)
+    clean = assess_rows(deliveries, contracts).where(F.col("destination") == CLEAN)
     rows = materialize(clean.select("file_path", "line_no", "contract_id", "values"), "clean-rows")
     cells = rows.select("file_path", "line_no", "contract_id", F.posexplode("values").alias("position", "value"))
     cells = cells.withColumn("magnitude", magnitude(F.col("value")))
@@ -35,14 +35,20 @@ def unusual_rows(deliveries: Deliveries, contracts: Contracts, top: int = 100) -
     value = F.col("value")
     pattern = F.xxhash64(F.when(F.col("is_code"), value).otherwise(value_pattern(value)))
     cells = lookup(cells, ranges, _COLUMN, spread_by=F.col("line_no")).withColumn("pattern", pattern)
-    cells = lookup(cells, materialize(_learn_patterns(cells), "column-patterns"), [*_COLUMN, "pattern"], spread_by=F.col("line_no"))
+    rarities = materialize(_learn_patterns(cells), "column-patterns")
+    cells = lookup(cells, rarities, [*_COLUMN, "pattern"], spread_by=F.col("line_no"))
 
     outside = F.greatest(F.col("low") - F.col("magnitude"), F.col("magnitude") - F.col("high"), F.lit(0.0))
     distance = F.coalesce(4 * F.log1p(F.try_divide(outside, F.col("spread"))), F.lit(0.0))
-    reason = F.when(distance > F.col("rarity"), "out_of_range").when(value.isNull(), "rarely_null").otherwise("rare_pattern")
+    reason = (
+        F.when(distance > F.col("rarity"), "out_of_range")
+        .when(value.isNull(), "rarely_null")
+        .otherwise("rare_pattern")
+    )
     scored = cells.withColumns({"score": distance + F.col("rarity"), "reason": reason}).where(F.col("score") > 0)
     per_row = scored.groupBy("contract_id", "file_path", "line_no").agg(
-        F.round(F.sum("score"), 4).alias("score"), F.max(F.struct("score", "position", "value", "reason")).alias("worst")
+        F.round(F.sum("score"), 4).alias("score"),
+        F.max(F.struct("score", "position", "value", "reason")).alias("worst"),
     )
 
     rank = F.row_number().over(Window.partitionBy("contract_id").orderBy(F.desc("score"), "file_path", "line_no"))
@@ -67,7 +73,9 @@ def _learn_ranges(cells: DataFrame) -> DataFrame:
     )
     low, high = (F.when(F.col("is_measure"), F.get("bounds", index)) for index in (0, 1))
     spread = high - low
-    return learnt.select(*_COLUMN, "is_code", (low - spread / 2).alias("low"), (high + spread / 2).alias("high"), spread.alias("spread"))
+    return learnt.select(
+        *_COLUMN, "is_code", (low - spread / 2).alias("low"), (high + spread / 2).alias("high"), spread.alias("spread")
+    )
 
 
 def _learn_patterns(cells: DataFrame) -> DataFrame:

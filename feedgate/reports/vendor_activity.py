@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from feedgate.contracts import Contracts
 from feedgate.operators.gate import accepted_files, passes_gate, route_files
 from feedgate.operators.row_checks import RowChecks
-from feedgate.sources.deliveries import Deliveries, has_header, rows_by_contract
+from feedgate.sources.deliveries import Deliveries, has_header
+from feedgate.sources.rows import rows_by_contract
 
 
 def scorecard(deliveries: Deliveries, contracts: Contracts) -> DataFrame:
@@ -23,7 +24,11 @@ def scorecard(deliveries: Deliveries, contracts: Contracts) -> DataFrame:
         F.count_if("duplicate_rows").alias("duplicate_row_files"),
         F.count_if("duplicate_keys").alias("duplicate_key_files"),
     )
-    scored = contracts.id_table(gated.sparkSession).join(gated, "contract_id", "left").join(checked, "contract_id", "left")
+    scored = (
+        contracts.id_table(gated.sparkSession)
+        .join(gated, "contract_id", "left")
+        .join(checked, "contract_id", "left")
+    )
     rate = F.try_divide("accepted_files", "files").alias("acceptance_rate")
     return scored.fillna(0).select(*gated.columns, rate, *checked.columns[1:])
 
@@ -37,7 +42,9 @@ def missing_days(files: DataFrame, contracts: Contracts) -> DataFrame:
     span = days.agg(F.sequence(F.min("day"), F.max("day"))).scalar()
     delivered = days.dropna().groupBy("contract_id").agg(F.collect_set("day").alias("days"), span.alias("span"))
     calendar = delivered.select("contract_id", "days", F.explode("span").alias("missing_date")).select(
-        "contract_id", "missing_date", F.when(F.array_contains("days", F.col("missing_date")), F.col("missing_date")).alias("sent")
+        "contract_id",
+        "missing_date",
+        F.when(F.array_contains("days", F.col("missing_date")), F.col("missing_date")).alias("sent"),
     )
     weekday = Window.partitionBy("contract_id", F.dayofweek("missing_date"))
     so_far, from_here = (Window.partitionBy("contract_id").orderBy(order("missing_date")) for order in (F.asc, F.desc))

@@ -58,13 +58,17 @@ def header_differences(files: DataFrame, contracts: Contracts) -> DataFrame:
     )
     same_names = F.size("missing_headers") + F.size("unexpected_headers") == 0
     reordered = same_names & (F.col("header") != contracts.expected_headers())
-    return compared.select("file_path", "contract_id", "missing_headers", "unexpected_headers", reordered.alias("reordered"))
+    return compared.select(
+        "file_path", "contract_id", "missing_headers", "unexpected_headers", reordered.alias("reordered")
+    )
 
 
 def storage_audit(files: DataFrame, contracts: Contracts) -> DataFrame:
     """Emptiness, readability and compression of every file, each checked whatever the others say."""
     compression_error = gate.check_compression(contracts).alias("compression_error")
-    return gate.route_files(files, contracts).select("file_path", "contract_id", "is_empty", "readable", compression_error)
+    return gate.route_files(files, contracts).select(
+        "file_path", "contract_id", "is_empty", "readable", compression_error
+    )
 
 
 def intake_outcomes(files: DataFrame, requests: DataFrame, contracts: Contracts) -> DataFrame:
@@ -76,8 +80,8 @@ def intake_outcomes(files: DataFrame, requests: DataFrame, contracts: Contracts)
     # At most one entry per calendar day, however often the path was asked for.
     days = F.sort_array(F.collect_list(F.struct("request_date", "count"))).alias("days")
     paths = daily.groupBy("file_path").agg(days).join(files, "file_path", "left")
-    judged = gate.gate_files(gate.mark_absent(paths), contracts)
-    listed = judged.select("outcome", F.posexplode("days").alias("day_no", "day"))
+    gated = gate.gate_files(gate.mark_absent(paths), contracts)
+    listed = gated.select("outcome", F.posexplode("days").alias("day_no", "day"))
     return listed.groupBy("day.request_date", "outcome").agg(
         F.sum("day.count").alias("requests"),
         F.count("*").alias("files"),
@@ -86,7 +90,7 @@ def intake_outcomes(files: DataFrame, requests: DataFrame, contracts: Contracts)
 
 
 def request_verdicts(files: DataFrame, requests: DataFrame, contracts: Contracts) -> DataFrame:
-    """Each request with the verdict of the gate, judged from a manifest of all files that exist."""
+    """Each request with the verdict of the gate, taken from a manifest of all files that exist."""
     asked = requests.select("request_id", "file_path")
     known = lookup(asked, files, "file_path", "left", F.col("request_id"))
     return gate.gate_files(gate.mark_absent(known), contracts)

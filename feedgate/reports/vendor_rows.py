@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.contracts import Contracts
-from feedgate.functions.columns import positions_in, with_pinned
+from feedgate.functions.columns import labels_where, positions_in, with_pinned
+from feedgate.functions.csv import all_positions
 from feedgate.functions.dates import is_timestamp
 from feedgate.operators.gate import accepted_files, routed_readable_files
 from feedgate.operators.row_checks import RowChecks
-from feedgate.sources.deliveries import Deliveries, rows_at, rows_by_contract, rows_by_header
+from feedgate.sources.deliveries import Deliveries
+from feedgate.sources.rows import ORIGIN, rows_at, rows_by_contract, rows_by_header
 
-ORIGIN = ("file_path", "line_no")
+CLEAN, QUARANTINE = "clean", "quarantine"
 
 
 def date_findings(deliveries: Deliveries, contracts: Contracts) -> DataFrame:
     """Date values that fail the lenient test of intake, the contract's own format, or both."""
-    dates = contracts.term(lambda c: [d._asdict() for d in c.date_columns], "array<struct<column_name:string,date_format:string>>")
+    names, formats = contracts.date_column_names(), contracts.date_formats()
     files = routed_readable_files(deliveries.files, contracts)
-    located = files.withColumn("positions", positions_in(F.col("header"), dates["column_name"]))
+    located = files.withColumn("positions", positions_in(F.col("header"), names))
     rows = rows_at(deliveries, located, [*ORIGIN, "contract_id"], contracts.longest(lambda c: c.date_columns))
 
-    cells = rows.select(*ORIGIN, "contract_id", F.posexplode("values").alias("slot", "bad_value")).dropna(subset="bad_value")
-    value, column = F.col("bad_value"), F.get(dates, F.col("slot"))
-    tested = cells.select(
+    cells = rows.select(*ORIGIN, "contract_id", F.posexplode("values").alias("slot", "bad_value"))
+    value = F.col("bad_value")
+    tested = cells.where(value.isNotNull()).select(
         *ORIGIN,
-        column["column_name"].alias("column_name"),
+        F.get(names, "slot").alias("column_name"),
         value,
         is_timestamp(value).alias("is_timestamp"),
-        RowChecks(contracts).fits_format(value, column["date_format"]).alias("fits_format"),
+        RowChecks(contracts).fits_format(value, F.get(formats, "slot")).alias("fits_format"),
     )
     return tested.where("NOT (is_timestamp AND fits_format)")
 
@@ -54,19 +56,24 @@ def duplicate_keys(deliveries: Deliveries, contracts: Contracts) -> DataFrame:
     header, key = F.col("header"), contracts.term(lambda c: c.primary_key, "array<string>")
     files = routed_readable_files(deliveries.files, contracts).where(F.size(F.array_except(key, header)) == 0)
     # With the key columns first, the key is a slice of the values.
-    located = files.withColumn("positions", positions_in(header, F.array_union(key, header)))
+    located = files.withColumn("positions", F.array_union(positions_in(header, key), all_positions(header)))
     rows = rows_at(deliveries, located.withColumn("key_length", F.size(key)), [*ORIGIN, "key_length"])
 
-    per_row = rows.groupBy("file_path", "key_length", "values").agg(F.min("line_no").alias("line_no"), F.count("*").alias("copies"))
+    per_row = rows.groupBy("file_path", "key_length", "values").agg(
+        F.min("line_no").alias("line_no"), F.count("*").alias("copies")
+    )
     per_key = per_row.groupBy("file_path", F.slice("values", 1, F.col("key_length")).alias("key_values")).agg(
         F.min("line_no").alias("first_line_no"), F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )
-    return per_key.where(F.col("row_count") > 1).select("file_path", "first_line_no", "key_values", "row_count", "distinct_rows")
+    return per_key.where(F.col("row_count") > 1).select(
+        "file_path", "first_line_no", "key_values", "row_count", "distinct_rows"
+    )
 
 
 def ragged_lines(deliveries: Deliveries) -> DataFrame:
     """Lines with more or fewer fields than their header, which a reader silently cuts or pads."""
-    lines = deliveries.fields(deliveries.files.withColumn("expected_fields", F.size("header")), [*ORIGIN, "expected_fields"])
+    files = deliveries.files.withColumn("expected_fields", F.size("header"))
+    lines = deliveries.fields(files, [*ORIGIN, "expected_fields"])
     expected, found = F.col("expected_fields"), F.size("fields")
     surplus = F.slice("fields", expected + 1, found)
     return (
@@ -76,16 +83,34 @@ def ragged_lines(deliveries: Deliveries) -> DataFrame:
     )
 
 
+def assess_rows(deliveries: Deliveries, contracts: Contracts) -> DataFrame:
+    """Every row of the accepted files, with ``reasons`` of its own and its ``destination``.
+
+    Unlike in intake, dates must be in their format and only the rows that repeat are marked.
+    """
+    checks = RowChecks(contracts, enforce_format=True)
+    files = accepted_files(deliveries.files, contracts)
+    rows = checks.mark_duplicates(rows_by_contract(deliveries, files, contracts, [*ORIGIN, "line_text"]))
+    faults = [
+        ("bad_date", checks.has_bad_date()),
+        ("duplicate_row", F.col("duplicate_row")),
+        ("duplicate_key", F.col("duplicate_key")),
+        ("null_mandatory", checks.has_null_mandatory()),
+    ]
+    assessed = rows.withColumn("reasons", labels_where(faults)).drop("duplicate_row", "duplicate_key")
+    return assessed.withColumn("destination", F.when(F.size("reasons") == 0, CLEAN).otherwise(QUARANTINE))
+
+
 def unknown_ids(deliveries: Deliveries, contracts: Contracts, column: str, known_ids: DataFrame) -> DataFrame:
     """Values of ``column`` in accepted files that are not in the one column of ``known_ids``."""
     files = accepted_files(deliveries.files, contracts).where(F.array_contains("header", column))
-    rows = rows_at(deliveries, files.withColumn("positions", _position_of(column)), ["file_path", "contract_id", "landed_at"], 1)
-    reported = rows.withColumn(column, F.col("values")[0]).dropna(subset=column).groupBy("contract_id", column).agg(
-        F.count("*").alias("row_count"), F.count_distinct("file_path").alias("files"), F.min("landed_at").alias("first_seen_at")
+    located = files.withColumn("positions", positions_in(F.col("header"), F.lit([column])))
+    rows = rows_at(deliveries, located, ["file_path", "contract_id", "landed_at"], longest=1)
+    ids = rows.withColumn(column, F.col("values")[0]).dropna(subset=column)
+    reported = ids.groupBy("contract_id", column).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("file_path").alias("files"),
+        F.min("landed_at").alias("first_seen_at"),
     )
     # Both sides are aggregated first, so a placeholder id is one row in the join.
     return reported.join(known_ids.toDF(column).distinct(), column, "left_anti").select(reported.columns)
-
-
-def _position_of(column: str) -> Column:
-    return F.array((F.array_position("header", column) - 1).cast("int"))

@@ -23,7 +23,9 @@ class VersionedTable:
     read for rows. The table has one writer at a time.
     """
 
-    def __init__(self, root: Folder, combine: Callable[[DataFrame], DataFrame] | None = None, schema: str | None = None):
+    def __init__(
+        self, root: Folder, combine: Callable[[DataFrame], DataFrame] | None = None, schema: str | None = None
+    ):
         """With a ``schema`` the table reads as empty before its first write."""
         self.root, self.combine, self.schema = root, combine, schema
 

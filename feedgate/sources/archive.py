@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgate.contracts import Contracts
 from feedgate.sources.deliveries import Deliveries
 from feedgate.sources.manifest import manifest_of_listing
+from feedgate.sources.zones import stream_parquet
 from feedgate.storage import Folder, Location
 
 SCHEMAS = {
@@ -40,13 +41,10 @@ class Archive:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(f"{self.root.pattern}/{name}.parquet")
 
-    def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that are added to it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # The source takes a plain path for a folder, but a pattern may also match a single file.
-        return reader.parquet(f"{self.root.pattern}/{{{name}.parquet}}")
+        return stream_parquet(self.spark, f"{self.root.pattern}/{{{name}.parquet}}", SCHEMAS[name])
 
     @property
     def emp_files(self) -> DataFrame:

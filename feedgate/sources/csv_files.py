@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgate.functions.columns import positions_in
 from feedgate.functions.csv import Quoting, is_blank, split_fields
-from feedgate.functions.text import empty_as_null
 from feedgate.operators.skew import deal_out, lookup
 from feedgate.sources.file_tasks import FileTree
 from feedgate.sources.manifest import paths_table, probe_tree
+from feedgate.sources.rows import named_values
 from feedgate.storage import Folder, collect_at_most, materialize
 
 LARGE_FILE_BYTES = 1 << 20
@@ -32,7 +31,10 @@ TASK_BYTES = 128 << 20
 OPEN_COST_BYTES = 64 << 10
 
 # Paths that Spark's source would skip, expand as wildcards, or decode by a suffix other than .gz.
-_UNFIT_FOR_SCAN = r"(^|/)[_.]|[\\\[\]{}*?:]|(?<!\.gz)(?i:(?<=\.gz|\.gzip|\.bz2|\.deflate|\.lz4|\.snappy|\.zst|\.zstd))\z"
+_HIDDEN = r"(^|/)[_.]"
+_WILDCARD = r"[\\\[\]{}*?:]"
+_OTHER_CODEC = r"\.(?!gz\z)(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_UNFIT_FOR_SCAN = f"{_HIDDEN}|{_WILDCARD}|{_OTHER_CODEC}"
 
 
 @dataclass(frozen=True)
@@ -98,28 +100,21 @@ class CsvTree:
         unreadable = F.when(~F.col("readable") & ~F.col("is_empty"), F.struct("file_path", "read_error"))
         names = files.select("has_rows", unreadable.alias("bad"), F.posexplode_outer("header").alias("place", "name"))
         merged = names.groupBy(F.lower("name")).agg(
-            F.avg("place").alias("place"), F.max("name").alias("name"), F.max("has_rows").alias("has_rows"), F.min("bad")
+            F.avg("place").alias("place"), *(F.max(name).alias(name) for name in ("name", "has_rows", "bad"))
         )
         found = collect_at_most(merged, MAX_COLUMNS, f"column names below {self.root}")
         return Contents(
             columns=[name for _, name in sorted((row.place, row.name) for row in found if row.name is not None)],
             has_files=bool(found),
             has_rows=any(row.has_rows for row in found),
-            unreadable=next((row[-1] for row in found if row[-1]), None),
+            unreadable=next((row.bad for row in found if row.bad), None),
         )
 
-    def table(self, files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-        """``keep``, then one text column per name, null where a file lacks it."""
-        wanted = F.lit([name.lower() for name in columns]).cast("array<string>")
-        located = files.withColumn("positions", positions_in(F.transform("header", lambda name: F.lower(name)), wanted))
-        values = [empty_as_null(F.get("fields", F.get("positions", i))).alias(name) for i, name in enumerate(columns)]
-        return self.fields(located, [*keep, "positions"]).select(*keep, *values)
-
     def _lines(self, files: DataFrame, keep: Sequence[str], total_bytes: int) -> DataFrame:
         cores = files.sparkSession.sparkContext.defaultParallelism
         tasks = max(math.ceil(total_bytes / TASK_BYTES), min(cores, total_bytes // (16 * OPEN_COST_BYTES)), 1)
-        files = files.select(*dict.fromkeys(["file_path", *keep]))
-        chunks = fetch_text(self.root, deal_out(files, tasks, "file_path"), skip_header=True)
+        carried = list(dict.fromkeys(["file_path", *keep]))
+        chunks = fetch_text(self.root, deal_out(files.select(carried), tasks, *carried), skip_header=True)
         lines = chunks.select(*keep, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line_text"))
         return lines.select(*keep, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line_text")
 
@@ -162,7 +157,7 @@ def scan_csv_tree(root: Folder, known_columns: Sequence[str] = ()) -> DataFrame:
     tree = feed_tree(root)
     files = tree.manifest()
     columns = merge_names(known_columns, tree.inspect(files).require_readable().columns)
-    return tree.table(files, columns, keep=["file_path"])
+    return named_values(tree, files, columns, keep=["file_path"])
 
 
 def merge_names(known: Sequence[str], found: Sequence[str]) -> list[str]:

@@ -1,17 +1,14 @@
-"""Vendor deliveries as rows of values, whether they lie in a folder or in tables of lines."""
+"""Delivered files as two tables, which come from the archive or straight from a folder."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.contracts import Contracts
-from feedgate.functions.columns import positions_in, with_pinned
-from feedgate.functions.csv import all_positions, is_blank, split_fields, values_at
+from feedgate.functions.csv import Quoting, is_blank, split_fields
 from feedgate.operators.skew import lookup
 from feedgate.sources.csv_files import CsvTree
 from feedgate.storage import Folder
@@ -24,17 +21,13 @@ def has_header() -> Column:
     return F.col("header_line") != ""
 
 
-class RowSource(Protocol):
-    def fields(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` and ``fields`` for every row of the files in a manifest."""
-
-
 @dataclass(frozen=True)
 class Deliveries:
     """A manifest, and the ``file_path``, ``line_no`` and ``line_text`` of the lines after each header."""
 
     files: DataFrame
     lines: DataFrame
+    quoting: Quoting = Quoting.BACKSLASH
 
     @classmethod
     def in_folder(cls, root: Folder) -> Deliveries:
@@ -58,21 +51,4 @@ class Deliveries:
         attached = dict.fromkeys(["file_path", *(name for name in keep if name not in LINE_COLUMNS)])
         readable = files.where(has_header()).select(*attached)
         lines = lookup(self.filled_lines(), readable, "file_path", spread_by=F.col("line_no"))
-        return lines.select(*keep, split_fields(F.col("line_text")).alias("fields"))
-
-
-def rows_by_header(source: RowSource, files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Rows whose ``values`` are one per name in their own file's header, in that order."""
-    return rows_at(source, files.withColumn("positions", all_positions(F.col("header"))), keep)
-
-
-def rows_by_contract(source: RowSource, files: DataFrame, contracts: Contracts, keep: Sequence[str]) -> DataFrame:
-    """Rows of routed files, with ``contract_id`` and ``values`` in the order of the expected headers."""
-    located = files.withColumn("positions", positions_in(F.col("header"), contracts.expected_headers()))
-    return rows_at(source, located, ["contract_id", *keep], contracts.longest(lambda c: c.expected_headers))
-
-
-def rows_at(source: RowSource, files: DataFrame, keep: Sequence[str], longest: int | None = None) -> DataFrame:
-    """Rows whose ``values`` are the fields at their file's ``positions``."""
-    rows = source.fields(files, [*keep, "positions"])
-    return with_pinned(rows, "values", values_at(F.col("fields"), F.col("positions"), longest)).select(*keep, "values")
+        return lines.select(*keep, split_fields(F.col("line_text"), self.quoting).alias("fields"))

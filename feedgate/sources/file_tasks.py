@@ -40,6 +40,7 @@ PROBE_SCHEMA = pa.schema(
         ("modified_micros", pa.int64()),
         ("header_line", pa.string()),
         ("has_rows", pa.bool_()),
+        ("crlf", pa.bool_()),
         ("read_error", pa.string()),
     ]
 )
@@ -91,7 +92,7 @@ class FileTree:
 
         A file appears in one step when it is complete, so a task may be lost or run twice.
         """
-        rows = (row for batch in batches for i in range(0, batch.num_rows, 16) for row in batch.slice(i, 16).to_pylist())
+        rows = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows))
         for (path, compress), chunks in itertools.groupby(rows, lambda row: (row["file_path"], row["gzip"])):
             if not _stays_inside(path):
                 raise ValueError(f"Not a path below the root: {path}")
@@ -111,7 +112,7 @@ class FileTree:
                 yield {"file_path": path, "is_folder": is_folder}
 
     def _probe(self, path: str) -> dict:
-        """Transient errors of the storage are raised, so that the task is retried and no file is misjudged."""
+        """Transient errors of the storage are raised, so that the task is retried and no sound file is rejected."""
         try:
             info = self.filesystem.get_file_info(self.prefix + path)
         except OSError as error:
@@ -133,11 +134,11 @@ class FileTree:
             header_line = _next_filled_line(text)[1]
             if len(header_line) >= MAX_HEADER_LENGTH:
                 raise OverflowError(f"The header is longer than {MAX_HEADER_LENGTH} characters")
-            has_rows = _next_filled_line(text)[1] != ""
+            crlf, has_rows = text.newlines == "\r\n", _next_filled_line(text)[1] != ""
             # A cut-off archive shows only at its end, where it would fail the read of all files.
             while path.endswith(".gz") and text.buffer.read(CHUNK_SIZE):
                 pass
-            return {"header_line": header_line, "has_rows": has_rows}
+            return {"header_line": header_line, "has_rows": has_rows, "crlf": crlf}
 
     def _chunks(self, path: str, skip_header: bool) -> Iterator[tuple[int, str]]:
         """Whole lines, a few megabytes at a time, with every line end as a line feed."""

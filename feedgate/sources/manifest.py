@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
@@ -24,12 +25,14 @@ from pyspark.sql.types import StructType
 
 from feedgate.functions.columns import with_pinned
 from feedgate.functions.csv import Quoting, header_names
+from feedgate.functions.dates import timestamp_literal
 from feedgate.operators.skew import deal_out
 from feedgate.sources.file_tasks import ENTRY_SCHEMA, PROBE_SCHEMA, FileTree
 from feedgate.storage import Folder, materialize
 
 # Folder levels whose entries are dealt out anew, before each task lists its subtrees whole.
 FAN_OUT_LEVELS = 2
+EPOCH = datetime(1970, 1, 1)
 
 
 def paths_table(spark: SparkSession, paths: Sequence[str], numbered_as: str | None = None) -> DataFrame:
@@ -50,10 +53,10 @@ def list_files(root: Folder) -> DataFrame:
 
 
 def probe_files(root: Folder, paths: DataFrame, quoting: Quoting = Quoting.BACKSLASH) -> DataFrame:
-    """The manifest of the distinct ``file_path`` values in ``paths``, judged from the files.
+    """The manifest of the distinct ``file_path`` values in ``paths``, taken from the files.
 
-    It also has ``size`` and ``has_rows``. It is stored, so that every later step sees the same
-    files and none is probed twice.
+    It also has ``size``, ``has_rows`` and ``crlf``, and ``landed_at`` is the file's own time in UTC.
+    It is stored, so that every later step sees the same files and none is probed twice.
     """
     paths = _dealt_out(paths.select("file_path").distinct())
     schema = StructType(paths.schema.fields + from_arrow_schema(PROBE_SCHEMA).fields)
@@ -65,9 +68,10 @@ def probe_files(root: Folder, paths: DataFrame, quoting: Quoting = Quoting.BACKS
         "read_error",
         "header_line",
         header_names(F.col("header_line"), quoting).alias("header"),
-        F.timestamp_micros("modified_micros").cast("timestamp_ntz").alias("landed_at"),
+        F.timestamp_add("MICROSECOND", "modified_micros", timestamp_literal(EPOCH)).alias("landed_at"),
         "size",
         F.col("has_rows").eqNullSafe(True).alias("has_rows"),
+        F.col("crlf").eqNullSafe(True).alias("crlf"),
     )
     return materialize(probed, "manifest")
 

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.storage import Folder
 
+# The stream source ignores files much older than the newest it has seen, unless told otherwise.
+ANY_FILE_AGE = "36500d"
+# Bounds a batch, and so the work that a failure repeats, when a stream has much to catch up on.
+MAX_BATCH_BYTES = 256 << 30
+
 
 def scan_run_folders(folders: Sequence[Folder]) -> DataFrame:
     """The rows of some run folders, with the union of their columns. A column a folder lacks is null."""
@@ -21,6 +26,12 @@ def scan_parquet_tree(root: Folder) -> DataFrame:
     return scan_run_folders([root])
 
 
+def stream_parquet(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
+    """The Parquet files at or below ``pattern`` as a stream, each once, whenever it appears."""
+    options = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": MAX_BATCH_BYTES, "recursiveFileLookup": True}
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+
+
 def run_folder_of_row(root: Folder) -> Column:
     """The name of the folder directly below ``root`` that a scanned row came from."""
     depth = root.path.rstrip("/").count("/") + 1

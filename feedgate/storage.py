@@ -83,8 +83,8 @@ class Folder:
             raise OSError(f"Could not rename {self} to {target}")
 
     def move_contents_to(self, target: Folder) -> None:
-        """Add this tree to ``target``. If it is interrupted, calling it again finishes the move."""
-        for name, is_folder in self._visible_entries():
+        """Add this tree to ``target``, last name first. If it is interrupted, calling it again finishes it."""
+        for name, is_folder in reversed(self._visible_entries()):
             if is_folder and (target / name).exists():
                 (self / name).move_contents_to(target / name)
             else:

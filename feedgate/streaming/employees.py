@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedgate.functions.columns import named, quoted
 from feedgate.functions.text import empty_as_null
-from feedgate.operators.employees import RECORD_VALUES, dated_records, last_to_arrive
-from feedgate.reports.feed_quality import counts_by_file
+from feedgate.operators.employees import RECORD_VALUES, counts_by_file, dated_records, last_to_arrive
 from feedgate.sinks.versioned import VersionedTable
 from feedgate.storage import Folder
 from feedgate.streaming.runner import append_batch, read_batches, start_batches

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgate.contracts import Contracts
-from feedgate.functions.dates import whole_seconds
+from feedgate.functions.dates import timestamp_literal, whole_seconds
 from feedgate.operators.gate import ACCEPTED, gate_files
 from feedgate.operators.row_checks import RowChecks
 from feedgate.operators.skew import lookup
 from feedgate.plans.intake import annotate_summarized
 from feedgate.sinks.vendor_output import append_error_log
 from feedgate.sinks.versioned import VersionedTable
-from feedgate.sources.deliveries import Deliveries, rows_by_contract
+from feedgate.sources.deliveries import Deliveries
+from feedgate.sources.rows import rows_by_contract
 from feedgate.storage import Folder, materialize, write_once
 from feedgate.streaming.runner import append_batch, batch_folder, read_batches, start_batches
 
@@ -82,8 +83,9 @@ class PickupMonitor:
         self.table = VersionedTable(root / "table", self._keep_fullest, self.SCHEMA)
 
     def start(self, deliveries: DataFrame, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
-        landings = deliveries.select("file_path", F.col("landed_at").alias("at"), F.lit(None).cast("bigint").alias("request_id"))
-        events = landings.union(requests.select("file_path", "requested_at", "request_id"))
+        landings = deliveries.select("file_path", F.col("landed_at").alias("at"))
+        calls = requests.select("file_path", F.col("requested_at").alias("at"), "request_id")
+        events = landings.unionByName(calls, allowMissingColumns=True)
         return start_batches(events, self._update, self.root, interval)
 
     def read(self) -> DataFrame:
@@ -94,17 +96,18 @@ class PickupMonitor:
         first, last = new.agg(F.min("at"), F.max("at")).first()
         if first is None:
             return
-        log, at, is_request = read_batches(self.root / "events", new.schema), F.col("at"), F.col("request_id").isNotNull()
-        since, until, latest = (
-            F.lit(time.isoformat()).cast("timestamp_ntz") for time in (first - self.deadline, last, last + self.deadline)
-        )
+        log = read_batches(self.root / "events", new.schema)
+        at, landed_at, is_request = F.col("at"), F.col("landed_at"), F.col("request_id").isNotNull()
+        since, until, latest = map(timestamp_literal, (first - self.deadline, last, last + self.deadline))
         landed = log.where(~is_request & at.between(since, until)).select("file_path", at.alias("landed_at"))
         landed = materialize(landed.join(new.select("file_path").distinct(), "file_path", "left_semi"), "affected")
 
-        asked = lookup(log.where(is_request & at.between(since, latest)), landed, "file_path", spread_by=F.col("request_id"))
-        timely = asked.where(at.between(F.col("landed_at"), F.col("landed_at") + F.lit(self.deadline))).groupBy("file_path").agg(
+        requests = log.where(is_request & at.between(since, latest))
+        asked = lookup(requests, landed, "file_path", spread_by=F.col("request_id"))
+        in_time = asked.where(at.between(landed_at, landed_at + F.lit(self.deadline)))
+        timely = in_time.groupBy("file_path").agg(
             F.count_distinct("request_id").alias("timely_requests"),
-            F.min(whole_seconds(F.col("landed_at"), at)).alias("wait_seconds"),
+            F.min(whole_seconds(landed_at, at)).alias("wait_seconds"),
         )
         waiting = landed.select("file_path", F.lit(0).cast("bigint").alias("timely_requests"))
         self.table.merge(timely.unionByName(waiting, allowMissingColumns=True), batch_id)

@@ -15,12 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from feedgate.feeds import EMPLOYEE_FEED, Feed
 from feedgate.functions.columns import named
 from feedgate.operators.conform import PARTITION_COLUMNS
+from feedgate.sources.zones import stream_parquet
 from feedgate.storage import Folder
 from feedgate.streaming.runner import start
 
-# The file source ignores files much older than the newest it has seen, unless told otherwise.
-ANY_FILE_AGE = "36500d"
-
 
 def start_validation(
     rows: DataFrame, processed: Folder, checkpoint: Folder, feed: Feed = EMPLOYEE_FEED, interval: str | None = None
@@ -39,7 +37,6 @@ def start_curation(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the valid rows of the processed zone under ``processed_on``, by default each batch's day."""
-    reader = processed.spark.readStream.schema(feed.processed_schema)
-    rows = reader.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True).parquet(processed.path)
+    rows = stream_parquet(processed.spark, processed.pattern, feed.processed_schema)
     writer = feed.curate(rows, processed_on or F.current_date()).writeStream.partitionBy(*PARTITION_COLUMNS)
     return start(writer.format("parquet").option("path", curated.path), checkpoint, interval)

@@ -21,14 +21,34 @@ VALUES = {
     + ["19900203", "1990-02-03 00:00:00", "+11990-02-03", "31/31/1990", "١٩٩٠-٠٢-٠٣"]
     + ["1990-02-03", "1900-01-01", "2030-01-01", "2025-05-27", "2024-05-26", "1500-03-01"] * 4,
     "email": [None, "", " ", "A@x.test", "a@x.test ", "É@x.test", "é@x.test", *(f"p{n}@x.test" for n in range(150))],
-    "salary": [None, "", "NaN", "Infinity", "12f", "0x1p3", "1e3", " -5 ", "+.5", "7.", "1,000", "$9", "\t3", "0", "250"],
+    "salary": [
+        None, "", "NaN", "Infinity", "12f", "0x1p3", "1e3", " -5 ", "+.5", "7.", "1,000", "$9", "\t3", "0", "250"
+    ],
 }
 VENDOR_HEADERS = [None, "", "id,name,joined,", "id,ID,name", "id;name;joined", "id,name", "id,name,joined,left on"]
 VENDOR_HEADERS += ["id,name,joined", "joined,id,name", '"id","name","joined"', "emp_id,count,a.b"] * 4
-FIELDS = ["", '""', " ", "1", '"1"', "2", "3", "x", '"a,b"', '"say \\"hi\\""', "é", "2021", "2021-3-4", "2021-02-30", "04/03/2021"]
+FIELDS = [
+    "",
+    '""',
+    " ",
+    "1",
+    '"1"',
+    "2",
+    "3",
+    "x",
+    '"a,b"',
+    '"say \\"hi\\""',
+    "é",
+    "2021",
+    "2021-3-4",
+    "2021-02-30",
+    "04/03/2021",
+]
 FIELDS += ["2021-03-04", "2021-03-04", " 2021-03-04", "2021-03-04T01:02:03", "2021-03-04 25:00:00", "105881"]
 NAMES = ["alpha_{}.csv"] * 5 + ["beta_{}.csv.gz"] * 3 + ["gamma_{}.csv"] * 3
-NAMES += ["alpha_{}.csv.gz", "alpha_{}.csv.GZ", "_alpha_{}.csv", "beta_{}.csv", "alpha_{}.csv.bz2", "alpha_x {} [1]+%20.gz"]
+NAMES += [
+    "alpha_{}.csv.gz", "alpha_{}.csv.GZ", "_alpha_{}.csv", "beta_{}.csv", "alpha_{}.csv.bz2", "alpha_x {} [1]+%20.gz"
+]
 
 
 def write(root: Path) -> str:
@@ -36,33 +56,58 @@ def write(root: Path) -> str:
     tables = {**_employee_tables(rng), **_vendor_tables(rng), **_fixed_tables(rng)}
     for name, (schema, rows) in tables.items():
         rng.shuffle(rows)
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema, row)) for row in rows], pa.schema(schema)), root / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist([dict(zip(schema, row)) for row in rows], pa.schema(schema)), root / f"{name}.parquet"
+        )
     return str(root)
 
 
 def _time(rng: random.Random) -> datetime:
-    return START + timedelta(days=rng.randrange(16), hours=rng.choice([0, 6, 23]), microseconds=rng.choice([0, 0, 600_000]))
+    return START + timedelta(
+        days=rng.randrange(16), hours=rng.choice([0, 6, 23]), microseconds=rng.choice([0, 0, 600_000])
+    )
 
 
 def _employee_tables(rng: random.Random) -> dict:
     files, rows = [], []
     for number in range(40):
-        landed, header, site = _time(rng), rng.choice(HEADERS[:3] * 3 + HEADERS), rng.choice(["north", "north", "south"])
-        day = rng.choice([f"{landed - timedelta(days=days):%Y%m%d}" for days in (0, 1, 1, 5)] + ["20250231", "old files"])
+        landed, header, site = _time(rng), rng.choice(HEADERS[:3] * 3 + HEADERS), rng.choice(
+            ["north", "north", "south"]
+        )
+        day = rng.choice(
+            [f"{landed - timedelta(days=days):%Y%m%d}" for days in (0, 1, 1, 5)] + ["20250231", "old files"]
+        )
         path = f"{day}/{site}/{rng.choice(['', 'a b/', '_'])}staff+{number}.csv"
         files.append((path, site, landed, landed - timedelta(hours=rng.choice([0, 168, 169])), header, number % 2 == 0))
         for line in range(rng.choice([0, 3, 12, 30]) if header else 0):
-            rows.append((path, 2 + 3 * line, *(rng.choice(VALUES[name]) if name in header else None for name in COLUMNS)))
+            rows.append(
+                (path, 2 + 3 * line, *(rng.choice(VALUES[name]) if name in header else None for name in COLUMNS))
+            )
     text, time = pa.string(), pa.timestamp("us")
-    master = [(key, "Ann Lee", date(1990, 2, 3), rng.choice([None, 250.0]), date(2025, 1, 1)) for key in ["0", "2", "3", "99"]]
+    master = [
+        (key, "Ann Lee", date(1990, 2, 3), rng.choice([None, 250.0]), date(2025, 1, 1)) for key in ["0", "2", "3", "99"]
+    ]
     return {
         "emp_files": (
-            dict(file_path=text, site=text, landed_at=time, modified_at=time, header_names=pa.list_(text), crlf=pa.bool_()),
+            dict(
+                file_path=text,
+                site=text,
+                landed_at=time,
+                modified_at=time,
+                header_names=pa.list_(text),
+                crlf=pa.bool_(),
+            ),
             files,
         ),
         "emp_rows": (dict(file_path=text, line_no=pa.int64(), **dict.fromkeys(COLUMNS, text)), rows),
         "employee_master": (
-            dict(employee_id=text, employee_name=text, date_of_birth=pa.date32(), salary=pa.float64(), processed_date=pa.date32()),
+            dict(
+                employee_id=text,
+                employee_name=text,
+                date_of_birth=pa.date32(),
+                salary=pa.float64(),
+                processed_date=pa.date32(),
+            ),
             master,
         ),
     }
@@ -76,7 +121,10 @@ def _vendor_tables(rng: random.Random) -> dict:
         resend = body and rng.random() < 0.25
         header = files[-1][3] if resend else rng.choice(VENDOR_HEADERS)
         if not resend:
-            body = [",".join(rng.choices(FIELDS, k=rng.choice([1, 2, 3, 3, 3, 3, 4]))) for _ in range(rng.choice([0, 1, 4, 14]))]
+            body = [
+                ",".join(rng.choices(FIELDS, k=rng.choice([1, 2, 3, 3, 3, 3, 4])))
+                for _ in range(rng.choice([0, 1, 4, 14]))
+            ]
             body = body + body[: rng.choice([0, 0, 1])] + rng.choice([[], [""], ["  ", header]]) if header else []
         files.append((path, landed, "gzip" if stored_gzip else "none", header, number % 2 == 0))
         lines += [(path, 2 + 2 * index, line) for index, line in enumerate(body[::-1] if resend else body)]
@@ -106,10 +154,9 @@ def _fixed_tables(rng: random.Random) -> dict:
     entry = {"file_name_pattern": ".*a_", "expected_headers": headers, "primary_key": "id", "unknown": 1}
     drafts = [json.dumps([entry, entry]), json.dumps([{**entry, "compression": None}, {}]), "[]", "", "[1]", "[{}] x"]
     drafts += [json.dumps(entry), "[{'a': 1}]", json.dumps([{**entry, "compression": "any", "date_columns": None}])]
-    runs = [(n, job, START + timedelta(days=day, hours=6), state) for n, (job, day, state) in enumerate(
-        [("curate", 0, "SUCCEEDED"), ("validate", 2, "FAILED"), ("validate", 4, "SUCCEEDED"), ("curate", 4, "SUCCEEDED"),
-         ("curate", 5, "TIMEOUT"), ("validate", 9, "SUCCEEDED"), ("curate", 10, "SUCCEEDED"), ("validate", 13, "SUCCEEDED")]
-    )]
+    schedule = [("validate", day, "SUCCEEDED") for day in (4, 9, 13)] + [("validate", 2, "FAILED")]
+    schedule += [("curate", day, "SUCCEEDED") for day in (0, 4, 10)] + [("curate", 5, "TIMEOUT")]
+    runs = [(n, job, START + timedelta(days=day, hours=6), state) for n, (job, day, state) in enumerate(schedule)]
     choices = [[1, 2, 3], [None, 1, 2], [None, 5], [None, float("nan"), 0.0, -0.0], [None, START]]
     return {
         "vendor_contracts": (
@@ -125,10 +172,18 @@ def _fixed_tables(rng: random.Random) -> dict:
             ),
             contracts,
         ),
-        "config_drafts": (dict(config_path=text, json_text=text), [(f"config/{n}.json", d) for n, d in enumerate(drafts)]),
+        "config_drafts": (
+            dict(config_path=text, json_text=text), [(f"config/{n}.json", d) for n, d in enumerate(drafts)]
+        ),
         "job_runs": (dict(run_id=number, job_name=text, started_at=pa.timestamp("us"), run_state=text), runs),
         "lineitem": (
-            dict(l_orderkey=number, l_linenumber=pa.int32(), l_partkey=number, l_quantity=pa.float64(), l_shipdate=pa.timestamp("us")),
+            dict(
+                l_orderkey=number,
+                l_linenumber=pa.int32(),
+                l_partkey=number,
+                l_quantity=pa.float64(),
+                l_shipdate=pa.timestamp("us"),
+            ),
             [tuple(map(rng.choice, choices)) for _ in range(30)],
         ),
     }

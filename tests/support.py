@@ -21,11 +21,15 @@ from feedgate.sources.manifest import manifest_of_listing
 
 NOON = datetime(2025, 5, 1, 12)
 
-MEMBERS = Contract(1, r"alpha_\d+\.csv", ("id", "name", "joined"), ("id",), ("id", "name"), (DateColumn("joined", "yyyy-MM-dd"),))
+MEMBERS = Contract(
+    1, r"alpha_\d+\.csv", ("id", "name", "joined"), ("id",), ("id", "name"), (DateColumn("joined", "yyyy-MM-dd"),)
+)
 CONTRACTS = Contracts(
     [
         MEMBERS,
-        Contract(2, r"beta_\d+\.csv", MEMBERS.expected_headers, ("id", "name"), ("name",), MEMBERS.date_columns, "gzip"),
+        Contract(
+            2, r"beta_\d+\.csv", MEMBERS.expected_headers, ("id", "name"), ("name",), MEMBERS.date_columns, "gzip"
+        ),
         Contract(3, "alpha_", MEMBERS.expected_headers, ("id",), compression="gzip"),
     ]
 )
@@ -56,7 +60,9 @@ def write_files(root: Path, files: dict[str, str | bytes]) -> None:
         (root / name).write_bytes(content)
 
 
-def deliveries_of(spark: SparkSession, files: dict[str, list[str]], landed: dict[str, datetime] | None = None) -> Deliveries:
+def deliveries_of(
+    spark: SparkSession, files: dict[str, list[str]], landed: dict[str, datetime] | None = None
+) -> Deliveries:
     """Readable deliveries from the lines of each file, header first."""
     listing = [
         (path, (landed or {}).get(path, NOON), "gzip" if path.endswith(".gz") else "none", lines[0], False)
@@ -95,10 +101,14 @@ def assert_matches_sql(result: DataFrame, sql: str, archive: str) -> None:
     connection = connect(archive)
     connection.register("result", result.toArrow())
     connection.execute(f"CREATE TABLE expected AS {sql}")
-    described = {name: [row[:2] for row in connection.sql(f"DESCRIBE {name}").fetchall()] for name in ("result", "expected")}
+    described = {
+        name: [row[:2] for row in connection.sql(f"DESCRIBE {name}").fetchall()] for name in ("result", "expected")
+    }
     assert described["result"] == described["expected"]
 
-    columns = ", ".join(f'round("{name}", 6)' if kind == "DOUBLE" else f'"{name}"' for name, kind in described["result"])
+    columns = ", ".join(
+        f'round("{name}", 6)' if kind == "DOUBLE" else f'"{name}"' for name, kind in described["result"]
+    )
     for left, right in (("expected", "result"), ("result", "expected")):
         surplus = connection.sql(f"SELECT {columns} FROM {left} EXCEPT ALL SELECT {columns} FROM {right}").fetchall()
         assert not surplus, f"{len(surplus)} rows only in {left}, such as {surplus[:3]}"

@@ -45,3 +45,13 @@ def test_intake_fails_only_when_asked(spark, tmp_path, caplog):
 def test_a_named_query(spark, tmp_path, awkward):
     assert run(spark, f"query contract_coverage --archive {awkward} --output {tmp_path}/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5
+
+
+def test_restoring_and_archiving_again(spark, tmp_path, awkward):
+    for kind in ("feed", "deliveries"):
+        assert run(spark, f"restore {kind} --archive {awkward} --root {tmp_path}/{kind}") == 0
+        assert run(spark, f"archive {kind} --archive {tmp_path}/archive --root {tmp_path}/{kind}") == 0
+    assert run(spark, f"restore feed --archive {awkward} --root {tmp_path}/feed") == 1
+    for name in ("emp_files", "emp_rows", "deliveries"):
+        counts = {spark.read.parquet(f"{root}/{name}.parquet").count() for root in (awkward, tmp_path / "archive")}
+        assert len(counts) == 1

@@ -11,7 +11,13 @@ from feedgate.feeds import EMPLOYEE_FEED
 from feedgate.plans import workflow
 from feedgate.plans.compact import compact_zone
 from feedgate.plans.curate import curate, stage_curation
-from feedgate.plans.discovery import describe_columns, describe_partitions, discover_raw, publish_processed, register_raw
+from feedgate.plans.discovery import (
+    describe_columns,
+    describe_partitions,
+    discover_raw,
+    publish_processed,
+    register_raw,
+)
 from feedgate.plans.validate import stage_validation, validate
 from feedgate.plans.workflow import StageFailed, Zone, run_workflow
 from feedgate.sources.catalog import CatalogTable, UnknownTableError
@@ -56,12 +62,9 @@ def test_three_days_of_files_become_named_tables(spark, folder, tmp_path, zones)
     write_files(tmp_path / "all zones/raw", THREE_DAYS)
     result = run_workflow(spark, raw, processed, folder / "progress", MONDAY, curated)
 
-    assert result.columns == [
-        *("employee_id", "employee_name", "date_of_birth", "salary", "processed_date", "age", "year", "month", "day")
-    ]
-    assert ids(result, "salary", "age") == [
-        *((4, None, 22), (6, None, 9), (7, 1000.0, 35), (8, 2000.0, 33), (9, 8000.0, 12), (10, 7000.0, 14))
-    ]
+    assert result.columns == "employee_id employee_name date_of_birth salary processed_date age year month day".split()
+    assert ids(result, "salary") == [(4, None), (6, None), (7, 1000.0), (8, 2000.0), (9, 8000.0), (10, 7000.0)]
+    assert ids(result, "age") == [(4, 22), (6, 9), (7, 35), (8, 33), (9, 12), (10, 14)]
     flags = ["".join(map(str, row[1:])) for row in ids(spark.table(processed.table), *EMPLOYEE_FEED.flags)]
     assert flags == ["110", "010", "100", "111", "100", *["111"] * 5, *["110"] * 3]
     assert [CatalogTable(spark, zone.table).partitions() for zone in zones] == [
@@ -153,8 +156,12 @@ def test_discovery_adds_columns_and_folders_and_keeps_the_old(spark, folder, tmp
 
     assert table.columns() == ["id", "name", "pay"]
     assert len(table.partitions()) == 2
-    assert bag(table.read().drop("file_path")) == bag([("1", "1", "A", None), ("1", "2", "B", None), ("it's 2", "3", None, "9")])
-    assert bag(describe_columns(files).where("column_name = 'pay'")) == bag([("pay", "string", 2, 1, "it's 2", "it's 2", 1, 2)])
+    assert bag(table.read().drop("file_path")) == bag(
+        [("1", "1", "A", None), ("1", "2", "B", None), ("it's 2", "3", None, "9")]
+    )
+    assert bag(describe_columns(files).where("column_name = 'pay'")) == bag(
+        [("pay", "string", 2, 1, "it's 2", "it's 2", 1, 2)]
+    )
     assert bag(describe_partitions(feed_tree(folder), files)) == bag(
         [("1", 2, 2, ["id", "name"], 1), ("it's 2", 2, 1, ["id", "pay"], 2)]
     )

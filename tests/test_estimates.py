@@ -44,7 +44,9 @@ def grouped(pairs) -> dict:
 
 
 def test_column_cardinality(spark, archive):
-    cells = fetch(archive, "vendors", "SELECT (contract_id, unnest(header)), unnest(own_values) FROM vendor_rows WHERE accepted")
+    cells = fetch(
+        archive, "vendors", "SELECT (contract_id, unnest(header)), unnest(own_values) FROM vendor_rows WHERE accepted"
+    )
     estimates = {row[:2]: row for row in vendors.approx_column_cardinality(spark, archive).collect()}
     assert estimates.keys() == grouped(cells).keys()
     for column, values in grouped(cells).items():
@@ -54,7 +56,9 @@ def test_column_cardinality(spark, archive):
 
 
 def test_salary_quantiles(spark, archive):
-    by_site = grouped(fetch(archive, "employees", "SELECT site, amount FROM landed WHERE is_valid AND isfinite(amount)"))
+    by_site = grouped(
+        fetch(archive, "employees", "SELECT site, amount FROM landed WHERE is_valid AND isfinite(amount)")
+    )
     result = employees.approx_salary_quantiles(spark, archive).collect()
     assert sorted(row[:2] for row in result) == sorted(itertools.product(by_site, [1, 25, 50, 75, 99]))
     for site, percentile, count, salary in result:
@@ -69,7 +73,9 @@ def assert_frequent(result, values_by_column: dict[str, list]) -> None:
     for column, values in values_by_column.items():
         counts = Counter(value for value in values if value)
         total = counts.total()
-        assert {value for value, n in counts.items() if n > 0.002 * total} <= {row.frequent_value for row in reported[column]}
+        assert {value for value, n in counts.items() if n > 0.002 * total} <= {
+            row.frequent_value for row in reported[column]
+        }
         for row in reported[column]:
             assert row.filled_values == total and counts[row.frequent_value] >= 0.001 * total
             assert row.approx_count == pytest.approx(counts[row.frequent_value], abs=0.001 * total)
@@ -89,7 +95,13 @@ def test_frequent_values_when_the_sketch_overflows(spark):
 
 def test_the_sample_has_twenty_true_rows_per_stratum(spark, archive):
     fault = "CASE WHEN name_present AND name_letters THEN 'date' WHEN birth IS NULL THEN 'both' ELSE 'name' END"
-    strata = grouped(fetch(archive, "employees", f"SELECT (site, {fault}), (file_path, line_no, emp_name, dob) FROM landed WHERE NOT is_valid"))
+    strata = grouped(
+        fetch(
+            archive,
+            "employees",
+            f"SELECT (site, {fault}), (file_path, line_no, emp_name, dob) FROM landed WHERE NOT is_valid",
+        )
+    )
     drawn = grouped(((row.site, row.fault), row) for row in employees.sample_rejected_rows(spark, archive).collect())
     assert drawn.keys() == strata.keys()
     for stratum, rows in drawn.items():
@@ -130,7 +142,9 @@ def test_similar_files_with_copies_repeats_and_a_line_in_every_file(spark):
     for shift in (0, 1, 5, 10, 30):
         for copy in range(3):
             files[f"{copy} shifted {shift}"] = [",,"] * (1 + copy // 2) + [str(n) for n in range(shift, shift + 100)]
-    assert_similar(similar_files(deliveries_of(spark, {path: ["h", *lines, " "] for path, lines in files.items()})), files)
+    assert_similar(
+        similar_files(deliveries_of(spark, {path: ["h", *lines, " "] for path, lines in files.items()})), files
+    )
 
 
 def one_edit_at_most(a: str, b: str) -> bool:
@@ -141,8 +155,13 @@ def one_edit_at_most(a: str, b: str) -> bool:
 
 def test_near_duplicate_people_who_share_a_placeholder_date(spark):
     rng = random.Random(4)
-    names = ["".join(rng.choices("ab", k=rng.randint(1, 9))) for _ in range(150)] + ["ab" * 900, "ab" * 450 + "b" + "ab" * 450]
-    rows = [("f", n, f"{n:03d}", name.upper() if n % 2 else f" {name}", "1900-01-01", None, None) for n, name in enumerate(names)]
+    names = ["".join(rng.choices("ab", k=rng.randint(1, 9))) for _ in range(150)] + [
+        "ab" * 900, "ab" * 450 + "b" + "ab" * 450
+    ]
+    rows = [
+        ("f", n, f"{n:03d}", name.upper() if n % 2 else f" {name}", "1900-01-01", None, None)
+        for n, name in enumerate(names)
+    ]
     pairs = itertools.combinations(enumerate(names), 2)
     expected = [(f"{m:03d}", f"{n:03d}", int(a != b)) for (m, a), (n, b) in pairs if one_edit_at_most(a, b)]
     assert bag(near_duplicate_people(table(spark, "emp_rows", rows))) == bag(expected)
@@ -174,7 +193,9 @@ def test_columns_are_named_from_their_values_alone(spark):
     files |= {"pay new odd": ["x,y", "?,"], "unknown new": ["x", "1"]}
     deliveries = deliveries_of(spark, files, {path: datetime(2025, 6, 1) for path in files if "new" in path})
 
-    predicted = {(row.file_path, row.column_no): row for row in predict_column_names(deliveries, PAY, date(2025, 6, 1)).collect()}
+    predicted = {
+        (row.file_path, row.column_no): row for row in predict_column_names(deliveries, PAY, date(2025, 6, 1)).collect()
+    }
     assert all(0 <= row.confidence <= 1 and row.predicted_name in names for row in predicted.values())
     assert predicted.pop(("pay new odd", 1)).confidence == predicted.pop(("pay new odd", 2)).confidence < 0.2
     truth = {(path, place + 1): names[index] for path, order in orders.items() for place, index in enumerate(order)}
@@ -183,15 +204,23 @@ def test_columns_are_named_from_their_values_alone(spark):
 
 
 def test_column_names_of_held_out_deliveries(spark, sample_archive):
-    expected = {contract.contract_id: contract.expected_headers for contract in Archive(spark, sample_archive).contracts}
-    known = [row for row in vendors.learn_column_names(spark, sample_archive).collect() if row.header_name in expected[row.contract_id]]
+    expected = {
+        contract.contract_id: contract.expected_headers for contract in Archive(spark, sample_archive).contracts
+    }
+    known = [
+        row
+        for row in vendors.learn_column_names(spark, sample_archive).collect()
+        if row.header_name in expected[row.contract_id]
+    ]
     assert len(known) > 100
     assert sum(row.predicted_name == row.header_name for row in known) / len(known) > 0.95
 
 
 def test_planted_oddities_rank_first(spark):
     rows = pay_rows(random.Random(6), 800)
-    planted = {10: (3, "9500000.00", "out_of_range"), 20: (5, "EURO", "rare_pattern"), 30: (1, "1900-01-01", "out_of_range")}
+    planted = {
+        10: (3, "9500000.00", "out_of_range"), 20: (5, "EURO", "rare_pattern"), 30: (1, "1900-01-01", "out_of_range")
+    }
     planted |= {40: (0, "P-1/x", "rare_pattern"), 50: (4, "", "rarely_null")}
     for index, (position, value, _) in planted.items():
         rows[index][position] = value
@@ -201,4 +230,6 @@ def test_planted_oddities_rank_first(spark):
 
     top = unusual_rows(deliveries, PAY, top=len(planted)).collect()
     assert sorted(row.rank for row in top) == [1, 2, 3, 4, 5]
-    assert {row.line_no - 2: (names.index(row.column_name), row.unusual_value or "", row.reason) for row in top} == planted
+    assert {
+        row.line_no - 2: (names.index(row.column_name), row.unusual_value or "", row.reason) for row in top
+    } == planted

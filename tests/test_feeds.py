@@ -13,9 +13,13 @@ from tests.support import bag, physical_plan, table
 
 
 def test_name_flags(spark):
-    expected = {None: (0, 1), "": (0, 0), " ": (1, 1), "Ann Lee": (1, 1), "O'Neil": (1, 0), "Zoë": (1, 0), "Ann\u2028": (1, 0)}
+    expected = {
+        None: (0, 1), "": (0, 0), " ": (1, 1), "Ann Lee": (1, 1), "O'Neil": (1, 0), "Zoë": (1, 0), "Ann\u2028": (1, 0)
+    }
     flagged = EMPLOYEE_FEED.flag(table(spark, "emp_name string", [(name,) for name in expected]))
-    assert {row.emp_name: (row.emp_name_null_check_flag, row.emp_name_char_check_flag) for row in flagged.collect()} == expected
+    assert {
+        row.emp_name: (row.emp_name_null_check_flag, row.emp_name_char_check_flag) for row in flagged.collect()
+    } == expected
 
 
 def test_a_checked_column_that_is_absent_fails_its_check(spark):

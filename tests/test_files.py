@@ -7,12 +7,15 @@ import gzip
 import pytest
 
 from feedgate.feeds import EMPLOYEE_FEED
+from feedgate.plans.archiving import archive_deliveries, archive_feed
 from feedgate.sinks.landing import restore_deliveries, restore_documents, restore_feed_files
 from feedgate.sources import csv_files, file_tasks
 from feedgate.sources.archive import Archive
 from feedgate.sources.csv_files import CsvTree, feed_tree, scan_csv_tree
-from feedgate.sources.deliveries import Deliveries, rows_by_header
+from feedgate.sources.deliveries import Deliveries
 from feedgate.sources.manifest import list_files, paths_table, probe_files
+from feedgate.sources.rows import named_values, rows_by_header
+from feedgate.storage import Folder
 from tests.support import bag, physical_plan, settings, table, write_files
 
 BODY = '\n  \nid,name\r\n1,"a,\\"b\\""\r\n\r\n2\nid,name\n3, x ,surplus\n,\n4,""'
@@ -66,7 +69,9 @@ def test_probing(spark, folder, tmp_path):
 
 @READ_PATHS
 def test_rows_are_the_same_whatever_the_name_and_the_way_of_reading(folder, tmp_path, large_file_bytes):
-    write_files(tmp_path / "in box", {**dict.fromkeys(NAMES, BODY), "fake.gz": b"id\n1\n", "wide.csv": "a,b,c\n1,2,3\n"})
+    write_files(
+        tmp_path / "in box", {**dict.fromkeys(NAMES, BODY), "fake.gz": b"id\n1\n", "wide.csv": "a,b,c\n1,2,3\n"}
+    )
     tree = CsvTree(folder / "in box", large_file_bytes=large_file_bytes)
     rows = rows_by_header(tree, tree.manifest(), ["file_path"])
     assert bag(rows) == bag([(name, values) for name in NAMES for values in VALUES] + [("wide.csv", ["1", "2", "3"])])
@@ -86,7 +91,7 @@ def test_files_beyond_the_list_of_scanned_ones_are_fetched(folder, tmp_path, mon
     monkeypatch.setattr(csv_files, "MAX_SCANNED_FILES", 2)
     write_files(tmp_path, {f"{n}.csv": f"a\n{n}\n" for n in range(5)})
     tree = CsvTree(folder, large_file_bytes=1)
-    assert bag(tree.table(tree.manifest(), ["a"])) == bag([(str(n),) for n in range(5)])
+    assert bag(named_values(tree, tree.manifest(), ["a"])) == bag([(str(n),) for n in range(5)])
 
 
 def test_line_numbers_run_on_across_chunks(folder, tmp_path, monkeypatch):
@@ -98,11 +103,13 @@ def test_line_numbers_run_on_across_chunks(folder, tmp_path, monkeypatch):
 
 @READ_PATHS
 def test_drifted_files_are_bound_by_name(folder, tmp_path, large_file_bytes):
-    write_files(tmp_path, {"1/a.csv": 'id,name\n1,"A ""x"""\n', "2/b.csv": "NAME,pay,id\r\nC:\\B,9,2", "3/c.csv": "id,new\n"})
+    write_files(
+        tmp_path, {"1/a.csv": 'id,name\n1,"A ""x"""\n', "2/b.csv": "NAME,pay,id\r\nC:\\B,9,2", "3/c.csv": "id,new\n"}
+    )
     tree = CsvTree(folder, feed_tree(folder).quoting, large_file_bytes)
     files = tree.manifest()
     assert sorted(tree.inspect(files).columns) == ["id", "name", "new", "pay"]
-    assert bag(tree.table(files, ["id", "name", "pay"])) == bag([("1", 'A "x"', None), ("2", "C:\\B", "9")])
+    assert bag(named_values(tree, files, ["id", "name", "pay"])) == bag([("1", 'A "x"', None), ("2", "C:\\B", "9")])
 
 
 def test_an_unreadable_feed_file_fails_the_scan(folder, tmp_path):
@@ -124,17 +131,42 @@ def test_restored_deliveries_have_the_manifest_and_rows_of_their_listing(spark,
     stored, restored = archive.deliveries, Deliveries.in_folder(folder)
     facts = ["file_path", "is_empty", "readable", "header", "read_error IS NULL"]
     assert bag(restored.files.selectExpr(*facts)) == bag(stored.files.selectExpr(*facts))
-    assert bag(rows_by_header(restored, restored.files, ["file_path"])) == bag(rows_by_header(stored, stored.files, ["file_path"]))
+    assert bag(rows_by_header(restored, restored.files, ["file_path"])) == bag(
+        rows_by_header(stored, stored.files, ["file_path"])
+    )
 
 
 def test_restoring_keeps_line_order_and_line_ends(spark, folder, tmp_path):
     lines = [("a.gz", 7 * n, str(n)) for n in reversed(range(3000))]
-    listing = table(spark, "file_path string, header_line string, crlf boolean, codec string", [("a.gz", "n", True, "gzip")])
+    listing = table(
+        spark, "file_path string, header_line string, crlf boolean, codec string", [("a.gz", "n", True, "gzip")]
+    )
     restore_deliveries(folder, listing, table(spark, "delivery_lines", lines))
-    assert gzip.decompress((tmp_path / "a.gz").read_bytes()).decode() == "".join(f"{n}\r\n" for n in ["n", *range(3000)])
+    assert gzip.decompress((tmp_path / "a.gz").read_bytes()).decode() == "".join(
+        f"{n}\r\n" for n in ["n", *range(3000)]
+    )
 
 
 def test_nothing_is_restored_outside_the_root(spark, folder, tmp_path):
     with pytest.raises(Exception, match="Not a path below the root"):
         restore_documents(folder / "root", table(spark, "file_path string, text string", [("../escaped", "x")]))
     assert not (tmp_path / "escaped").exists()
+
+
+def test_archiving_adds_new_files_once_and_lists_them_after_their_rows(spark, folder, tmp_path, monkeypatch):
+    published, rename = [], Folder.rename_to
+    monkeypatch.setattr(Folder, "rename_to", lambda old, new: (published.append(new.name), rename(old, new)))
+    write_files(tmp_path, {"raw/1/north/a.csv": "dob,emp_id\r\n\r\nx,1\r\n", "in/a.gz": "k\n1", "in/fake.gz": b"k\n2"})
+    assert archive_feed(spark, folder / "raw", folder / "archive")
+    assert archive_deliveries(spark, folder / "in", folder / "archive")
+    tables = [name.removesuffix(".parquet") for name in published if name.endswith(".parquet")]
+    assert tables == ["emp_rows", "emp_files", "delivery_lines", "deliveries"]
+
+    write_files(tmp_path, {"raw/1/south/b.csv": "emp_id\n2\n"})
+    assert archive_feed(spark, folder / "raw", folder / "archive")
+    assert not archive_deliveries(spark, folder / "in", folder / "archive")
+    archive = Archive(spark, folder / "archive")
+    assert bag(archive.emp_files.select("site", "crlf")) == bag([("north", True), ("south", False)])
+    assert bag(archive.emp_rows.select("line_no", "emp_id", "dob")) == bag([(3, "1", "x"), (2, "2", None)])
+    assert bag(archive.manifest.select("file_path", "readable")) == bag([("a.gz", True), ("fake.gz", False)])
+    assert bag(archive.deliveries.lines) == bag([("a.gz", 2, "1")])

@@ -63,7 +63,9 @@ def test_header_names_agree_with_the_csv_source(spark, tmp_path):
 
 
 def test_only_exact_iso_dates_parse(spark):
-    bad = ["2021-3-4", "2021", "2021-03-04 ", " 2021-03-04", "2021-03-04 01:02:03", "2021-02-29", "+12021-03-04", "", None]
+    bad = [
+        "2021-3-4", "2021", "2021-03-04 ", " 2021-03-04", "2021-03-04 01:02:03", "2021-02-29", "+12021-03-04", "", None
+    ]
     check(spark, parse_date, {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(bad)})
 
 

@@ -61,7 +61,10 @@ def test_a_faulty_configuration_is_refused_by_path(folder, tmp_path, text):
 
 
 def test_a_broken_configuration_does_not_hide_the_others(folder, tmp_path):
-    write_files(tmp_path, {"_good.json": json.dumps([ENTRY, {}], indent=1), "none.json": "[]", "a": "", "b": "[{}, 1]", "c": "[] x"})
+    write_files(
+        tmp_path,
+        {"_good.json": json.dumps([ENTRY, {}], indent=1), "none.json": "[]", "a": "", "b": "[{}, 1]", "c": "[] x"},
+    )
     loaded = read_configurations(folder).select("config_path", "entry_no", "primary_key", "compression", "load_error")
     failed = [(path, 0, None, None, f"Failed to load config from {path}") for path in "abc"]
     assert bag(loaded) == bag([("_good.json", 1, ["id"], "none", None), ("_good.json", 2, None, "none", None), *failed])
@@ -124,7 +127,9 @@ def test_intake_writes_annotated_rows_and_logs_every_run(spark, folder, tmp_path
         run_intake(spark, folder / "in", ["alpha_9.csv", "alpha_3.csv", "alpha_3.csv"], *places, fail_on_reject=True)
     log = read_error_log(folder / "log").collect()
     assert sorted(line.file_path for line in log) == sorted([*files, "alpha_9.csv", "alpha_3.csv", "alpha_3.csv"])
-    assert [line.errors[:34] for line in log if line.file_path.endswith(".gz")] == ["Failed to read file: Not a gzipped"]
+    assert [line.errors[:34] for line in log if line.file_path.endswith(".gz")] == [
+        "Failed to read file: Not a gzipped"
+    ]
     assert read_annotated_csv(CsvTree(folder / "out")).count() == len(written) + 4
 
 

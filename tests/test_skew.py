@@ -60,7 +60,9 @@ def test_only_a_small_table_is_broadcast(spark):
 
 
 def test_the_pairs_of_one_key_are_spread(spark, fixed_partitions):
-    left, right = spark.range(20_000).selectExpr("1 AS key", "id AS a"), spark.range(6).selectExpr("int(id % 2) AS key", "id AS b")
+    left, right = spark.range(20_000).selectExpr("1 AS key", "id AS a"), spark.range(6).selectExpr(
+        "int(id % 2) AS key", "id AS b"
+    )
     pairs = expanding_join(left, right, "key")
     assert same_rows(pairs, left.join(right, "key"))
     assert largest_share(pairs) < 0.25
@@ -81,7 +83,9 @@ def test_duplicate_marks_with_a_hot_key_and_a_hot_row(spark, fixed_partitions):
 def test_chunked_windows_equal_whole_ones(spark):
     rng = random.Random(1)
     times = rng.sample(range(400), 150)
-    rows = table(spark, "key int, at int, value int", [(rng.randrange(3), at, rng.choice([None, None, at])) for at in times])
+    rows = table(
+        spark, "key int, at int, value int", [(rng.randrange(3), at, rng.choice([None, None, at])) for at in times]
+    )
     whole, chunk = Window.partitionBy("key").orderBy("at"), F.floor(F.col("at") / 10)
 
     previous = F.last("value", True).over(whole.rowsBetween(Window.unboundedPreceding, -1))
@@ -92,12 +96,16 @@ def test_chunked_windows_equal_whole_ones(spark):
 
 def test_exact_medians(spark):
     rng = random.Random(2)
-    groups = {size: [rng.choice([rng.random(), rng.expovariate(0.01), -1.0]) for _ in range(size)] for size in range(1, 9)}
+    groups = {
+        size: [rng.choice([rng.random(), rng.expovariate(0.01), -1.0]) for _ in range(size)] for size in range(1, 9)
+    }
     groups |= {size: [rng.gauss(0, 1) for _ in range(size)] for size in (3_334, 20_001, 120_000)}
     groups[0] = [0.0] * 30_000 + [10.0] * 30_000
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(-1, None)]
     medians = exact_median(table(spark, "key int, value double", rows).repartition(13), ["key"], "value")
-    assert dict(medians.collect()) == pytest.approx({key: statistics.median(values) for key, values in groups.items()}, abs=1e-12)
+    assert dict(medians.collect()) == pytest.approx(
+        {key: statistics.median(values) for key, values in groups.items()}, abs=1e-12
+    )
 
 
 def test_connected_components(spark):

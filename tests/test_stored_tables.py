@@ -29,7 +29,9 @@ def test_small_merges_leave_the_snapshot_alone_until_they_are_too_many(spark, fo
     stored.merge(spark.range(20_000).selectExpr("id AS key", "id AS amount"), 0)
     for version in (1, 2, 2, 1, 3, 4):
         stored.merge(table(spark, "key bigint, amount bigint", [(0, 1)]), version)
-    assert [f.name.partition("-")[2] for f in folder.subfolders()] == ["snapshot", "changes", "changes", "snapshot", "changes"]
+    assert [f.name.partition("-")[2] for f in folder.subfolders()] == [
+        "snapshot", "changes", "changes", "snapshot", "changes"
+    ]
     assert stored.read().count() == 20_000
     assert stored.read().where("key = 0").first().amount == 4
 
@@ -85,7 +87,9 @@ def test_an_interrupted_move_can_be_finished(folder, tmp_path):
     write_files(tmp_path, {"from/a/1": "", "from/a/b/2": "", "from/_SUCCESS": "", "to/a/0": ""})
     for _ in range(2):
         (folder / "from").move_contents_to(folder / "to")
-    assert {str(path.relative_to(tmp_path / "to")) for path in (tmp_path / "to").rglob("*")} == {"a", "a/0", "a/1", "a/b", "a/b/2"}
+    assert {str(path.relative_to(tmp_path / "to")) for path in (tmp_path / "to").rglob("*")} == {
+        "a", "a/0", "a/1", "a/b", "a/b/2"
+    }
 
 
 def test_write_once(folder):

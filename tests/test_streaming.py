@@ -71,7 +71,9 @@ def test_validate_and_curate(spark, folder, arriving, in_waves, awkward):
         assert_matches_sql(spark.read.parquet((folder / zone).path), equivalent_sql(f"{zone}_employees"), awkward)
 
 
-@pytest.mark.parametrize(("job_type", "sql"), [(QualityWindows, "stream_quality_windows"), (LatestRecords, "stream_employee_upsert")])
+@pytest.mark.parametrize(
+    ("job_type", "sql"), [(QualityWindows, "stream_quality_windows"), (LatestRecords, "stream_employee_upsert")]
+)
 def test_tables_merged_from_employee_rows(folder, archive, arriving, in_waves, awkward, job_type, sql):
     job = job_type(folder / "job")
     in_waves(lambda: job.start(arriving.stream("emp_rows"), lambda: archive.emp_files).awaitTermination(), "emp_rows")
@@ -95,7 +97,9 @@ def test_continuous_intake(spark, folder, archive, arriving, in_waves, awkward):
     assert_matches_sql(job.read(), equivalent_sql("stream_vendor_intake"), awkward)
     rows = spark.read.parquet((folder / "job/rows").path, recursiveFileLookup=True)
     assert_matches_sql(rows.select("file_path", "line_no", "exception"), equivalent_sql("annotate_exceptions"), awkward)
-    assert_matches_sql(read_error_log(folder / "job/error_log").select("file_path"), "SELECT file_path FROM deliveries", awkward)
+    assert_matches_sql(
+        read_error_log(folder / "job/error_log").select("file_path"), "SELECT file_path FROM deliveries", awkward
+    )
 
 
 def test_pickup_monitor(folder, arriving, in_waves, awkward):
