@@ -35,6 +35,11 @@ class Feed:
     fields: tuple[Field, ...]
     birth_field: str | None = None
 
+    def __post_init__(self) -> None:
+        used = {rule.column for rule in self.rules} | {field.source for field in self.fields}
+        if unknown := sorted(used - set(self.columns)):
+            raise ValueError(f"Rules or fields use {unknown}, which are not among the feed's columns")
+
     @classmethod
     def from_json(cls, text: str) -> Feed:
         """Rules are ``[column, check, argument]`` lists and fields are ``Field`` objects."""

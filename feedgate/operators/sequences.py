@@ -2,6 +2,7 @@
 
 Each key's rows are cut into chunks, such as days, that rise with the order. Windows run inside
 the chunks, and a second window over one summary row per chunk carries values across them.
+Keys and chunks must not be null.
 """
 
 from __future__ import annotations

@@ -56,13 +56,14 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     hot = _hot_keys(rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
 
     def with_ways(df: DataFrame) -> DataFrame:
-        return df.withColumn(_HASH, F.xxhash64(*keys)).join(F.broadcast(hot), _HASH, "left").drop(_HASH)
+        # Equal keys of different types would hash differently.
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        return df.withColumn(_HASH, key_hash).join(F.broadcast(hot), _HASH, "left").drop(_HASH)
 
     ways = F.coalesce(F.col(_WAYS), F.lit(1))
     spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)

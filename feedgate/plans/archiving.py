@@ -1,7 +1,7 @@
 """Keep landed files as tables, which is what the reports, merges and streams read.
 
-Each run adds only the files that no earlier run has archived. A file's rows become visible before
-the file is listed, so a job that follows the listing finds them complete.
+Each run adds only the files that no earlier run has archived. Streams follow ``emp_rows`` and
+``deliveries`` and look up the other two tables, so those are published first.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def archive_feed(spark: SparkSession, raw_root: Location, archive_root: Location
         rows = named_values(source, files, EMPLOYEE_FEED.columns, ORIGIN)
         return {"emp_rows": rows, "emp_files": listing}
 
-    return _archive_new_files(tree, Folder.at(spark, archive_root), "feed", tables)
+    return _archive_new_files(tree, Folder.at(spark, archive_root), "emp_files", tables)
 
 
 def archive_deliveries(spark: SparkSession, inbox: Location, archive_root: Location) -> bool:
@@ -66,16 +66,15 @@ def archive_deliveries(spark: SparkSession, inbox: Location, archive_root: Locat
         )
         return {"delivery_lines": tree.lines(files), "deliveries": listing}
 
-    return _archive_new_files(tree, Folder.at(spark, archive_root), "deliveries", tables)
+    return _archive_new_files(tree, Folder.at(spark, archive_root), "delivery_lines", tables)
 
 
-def _archive_new_files(tree: CsvTree, archive: Folder, job: str, tables: Callable[[DataFrame], Tables]) -> bool:
-    bookmark = Bookmark.resume(archive / PROGRESS / job, archive)
+def _archive_new_files(tree: CsvTree, archive: Folder, first: str, tables: Callable[[DataFrame], Tables]) -> bool:
+    bookmark = Bookmark.resume(archive / PROGRESS / first, archive, publish_first=f"{first}.parquet")
     files = probe_files(tree.root, bookmark.unseen(list_files(tree.root)), tree.quoting)
     if files.isEmpty():
         return False
     staged = archive.staging()
-    # Folders are published from the last name to the first, which puts each table of rows before its listing.
     for name, rows in tables(files).items():
         rows.write.parquet((staged / f"{name}.parquet").path)
     return PendingRun(staged, archive, files, bookmark).commit()

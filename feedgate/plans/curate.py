@@ -5,10 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from feedgate.feeds import EMPLOYEE_FEED, Feed
-from feedgate.functions.columns import has_column
 from feedgate.sinks.bookmark import Bookmark, PendingRun
 from feedgate.sinks.zones import append_by_day
 from feedgate.sources.catalog import CatalogTable
@@ -51,8 +49,6 @@ def stage_curation(
 
     staged = output.staging()
     if names:
-        processed = scan_run_folders([zone / name for name in names])
-        # A known column is null where no file of these runs had it, as it is where only some did.
-        absent = {name: F.lit(None).cast("string") for name in feed.columns if not has_column(processed, name)}
-        append_by_day(feed.curate(processed.withColumns(absent), processed_on), staged)
+        processed = scan_run_folders([zone / name for name in names], feed.processed_schema)
+        append_by_day(feed.curate(processed, processed_on), staged)
     return PendingRun(staged, output, paths_table(spark, names) if names else None, bookmark)

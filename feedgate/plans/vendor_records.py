@@ -35,6 +35,7 @@ def merge_deliveries(table_root: Folder, deliveries: Deliveries, contracts: Cont
         files = materialize(files.join(table.sources(), "file_path", "left_anti"), "new-files")
         if files.isEmpty():
             return table.read()
+        deliveries = deliveries.narrowed_to(files)
 
     rows = rows_by_contract(deliveries, files, contracts, ARRIVAL_ORDER)
     records = rows.where(~checks.has_null_key() & ~checks.has_null_mandatory()).select(

@@ -6,11 +6,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from feedgate.contracts import Contract, Contracts
 from feedgate.feeds import BIRTH_DATE_ISO, EMPLOYEE_FEED, NAME_LETTERS
 from feedgate.operators import conform, flags, gate
 from feedgate.operators.employees import valid_records
 from feedgate.operators.row_checks import RowChecks, exception_text
-from feedgate.plans.intake import annotate_files, write_annotated
+from feedgate.plans.intake import Annotation
 from feedgate.queries import PROCESSING_DATE, RUN_TIME
 from feedgate.reports.vendor_files import request_verdicts
 from feedgate.sinks import vendor_output
@@ -159,15 +160,21 @@ def check_mandatory(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotate_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the accepted deliveries, with all its messages."""
     archive = Archive(spark, data_dir)
-    return _annotated(archive, RowChecks(archive.contracts)).select(*ORIGIN, "exception")
+    return _annotation(archive, archive.contracts).rows(ORIGIN).select(*ORIGIN, "exception")
 
 
 def write_annotated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the annotated rows as headed CSV per contract and read them back, ``exception`` last."""
     archive, output = Archive(spark, data_dir), scratch_folder(spark, "vendor-output")
-    checks = RowChecks(archive.contracts)
-    rows = materialize(_annotated(archive, checks).drop(*ORIGIN), "annotated", partition_by=("contract_id",))
-    write_annotated(rows, checks.contracts, output)
+    contracts = archive.contracts
+    # The archive holds all contracts' lines in one table, which is split once and not read by each.
+    rows = materialize(_annotation(archive, contracts).rows(), "annotated", partition_by=("contract_id",))
+
+    def write(contract: Contract) -> None:
+        vendor_output.append_annotated_csv(rows.where(rows.contract_id == contract.contract_id), contract, output)
+
+    output.create()
+    vendor_output.for_each_contract(spark, vendor_output.contracts_in(rows, contracts), write)
     return vendor_output.read_annotated_csv(CsvTree(output))
 
 
@@ -187,6 +194,6 @@ def _accepted_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RowCh
     return rows_by_contract(deliveries, files, contracts, ORIGIN), RowChecks(contracts)
 
 
-def _annotated(archive: Archive, checks: RowChecks) -> DataFrame:
+def _annotation(archive: Archive, contracts: Contracts) -> Annotation:
     deliveries = archive.deliveries
-    return annotate_files(deliveries, gate.accepted_files(deliveries.files, checks.contracts), checks, ORIGIN)
+    return Annotation(deliveries, gate.accepted_files(deliveries.files, contracts), RowChecks(contracts))

@@ -17,17 +17,21 @@ from feedgate.storage import STAGING, Folder, StagingFolder, write_once
 
 @dataclass(frozen=True)
 class Bookmark:
-    """The ``progress`` folder belongs to one job and one output folder."""
+    """The ``progress`` folder belongs to one job and one output folder.
+
+    ``publish_first`` names an output subfolder that must become visible before the others.
+    """
 
     progress: Folder
+    publish_first: str | None = None
 
     @classmethod
-    def resume(cls, progress: Folder, output: Folder) -> Bookmark:
+    def resume(cls, progress: Folder, output: Folder, publish_first: str | None = None) -> Bookmark:
         """Open the bookmark and publish what a run committed but did not get to move."""
         for staged in (output / STAGING).subfolders():
             if (progress / staged.name).exists():
-                staged.move_contents_to(output)
-        return cls(progress)
+                staged.move_contents_to(output, publish_first)
+        return cls(progress, publish_first)
 
     def unseen(self, inputs: DataFrame) -> DataFrame:
         """The rows of ``inputs`` whose ``file_path`` no committed run has consumed."""
@@ -55,6 +59,6 @@ class PendingRun:
         has_output = bool(self.staged.subfolders())
         if self.bookmark and self.inputs is not None:
             self.bookmark.record(self.staged.name, self.inputs)
-        self.staged.move_contents_to(self.output)
+        self.staged.move_contents_to(self.output, self.bookmark and self.bookmark.publish_first)
         self.staged.discard()
         return has_output

@@ -2,35 +2,36 @@
 
 One read over many files binds their values by position, whatever their headers say. So rows are
 read here as an array, ``fields``, next to the columns of their file's manifest row, and are bound
-to names afterwards.
+to names afterwards (see ``sources.rows``).
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgate.functions.csv import Quoting, is_blank, split_fields
-from feedgate.operators.skew import deal_out, lookup
+from feedgate.operators.skew import deal_out, lookup, shuffle_partitions
 from feedgate.sources.file_tasks import FileTree
 from feedgate.sources.manifest import paths_table, probe_tree
 from feedgate.sources.rows import named_values
 from feedgate.storage import Folder, collect_at_most, materialize
 
 LARGE_FILE_BYTES = 1 << 20
+HUGE_FILE_BYTES = 32 << 20
 MAX_SCANNED_FILES = 100_000
 MAX_COLUMNS = 10_000
 TASK_BYTES = 128 << 20
 OPEN_COST_BYTES = 64 << 10
 
-# Paths that Spark's source would skip, expand as wildcards, or decode by a suffix other than .gz.
+# Paths that Spark's sources would skip, expand as wildcards, or decode by a suffix other than .gz.
 _HIDDEN = r"(^|/)[_.]"
 _WILDCARD = r"[\\\[\]{}*?:]"
 _OTHER_CODEC = r"\.(?!gz\z)(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
@@ -54,47 +55,24 @@ class Contents:
         return self
 
 
+@dataclass(frozen=True)
 class CsvTree:
     """The CSV files below ``root``, plain or, if the name ends in ``.gz``, gzip.
 
-    Large files go to Spark's CSV source, which splits them over tasks but needs their paths in
-    one process. All others, which may be millions, are fetched by tasks straight from the
-    manifest, so the list of paths is bounded. Either way Spark splits the fields.
+    Large files are *scanned* by Spark's file sources, which split them over tasks but need their
+    paths in one process. The others, which may be millions, are *fetched* by tasks straight from
+    the manifest, so that list of paths is bounded. A huge file that cannot be split is fetched
+    too, and its text is dealt out before it is parsed. Either way Spark does the parsing.
     """
 
-    def __init__(self, root: Folder, quoting: Quoting = Quoting.BACKSLASH, large_file_bytes: int = LARGE_FILE_BYTES):
-        self.root, self.quoting, self.large_file_bytes = root, quoting, large_file_bytes
+    root: Folder
+    quoting: Quoting = Quoting.BACKSLASH
+    large_file_bytes: int = LARGE_FILE_BYTES
+    huge_file_bytes: int = HUGE_FILE_BYTES
 
     def manifest(self) -> DataFrame:
         return probe_tree(self.root, self.quoting)
 
-    def fields(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` and ``fields`` for every row of every file. A file listed twice is read twice."""
-        files = files.where("has_rows")
-        is_large = (F.col("size") >= self.large_file_bytes) & ~F.col("file_path").rlike(_UNFIT_FOR_SCAN)
-        total_bytes, any_large = files.agg(F.sum(F.col("size") + OPEN_COST_BYTES), F.max(is_large)).first()
-        scanned = self._largest(files.where(is_large)) if any_large else []
-
-        parts = []
-        if scanned:
-            paths = paths_table(files.sparkSession, [file.file_path for file in scanned])
-            chosen = materialize(files.join(F.broadcast(paths), "file_path", "left_semi"), "large-files")
-            parts.append(lookup(self._scan(scanned), chosen, "file_path").select(*keep, "fields"))
-            files = files.join(F.broadcast(paths), "file_path", "left_anti")
-            total_bytes -= sum(file.size for file in scanned)
-        lines = self._lines(files, keep, total_bytes or 0).where(~is_blank(F.col("line_text")))
-        parts.append(lines.select(*keep, split_fields(F.col("line_text"), self.quoting).alias("fields")))
-        return reduce(DataFrame.unionByName, parts)
-
-    def lines(self, files: DataFrame) -> DataFrame:
-        """``file_path``, ``line_no`` and ``line_text`` of the lines after each header.
-
-        Exact line numbers need each file read from its start, so no file is split.
-        """
-        files = files.where("has_rows")
-        total_bytes = files.agg(F.sum(F.col("size") + OPEN_COST_BYTES)).first()[0]
-        return self._lines(files, ["file_path"], total_bytes or 0)
-
     def inspect(self, files: DataFrame) -> Contents:
         """Sum up a manifest in one job. Case does not tell column names apart."""
         unreadable = F.when(~F.col("readable") & ~F.col("is_empty"), F.struct("file_path", "read_error"))
@@ -110,35 +88,99 @@ class CsvTree:
             unreadable=next((row.bad for row in found if row.bad), None),
         )
 
-    def _lines(self, files: DataFrame, keep: Sequence[str], total_bytes: int) -> DataFrame:
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(total_bytes / TASK_BYTES), min(cores, total_bytes // (16 * OPEN_COST_BYTES)), 1)
-        carried = list(dict.fromkeys(["file_path", *keep]))
-        chunks = fetch_text(self.root, deal_out(files.select(carried), tasks, *carried), skip_header=True)
+    def fields(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep`` and ``fields`` for every row of every file. A file listed twice gives its rows twice."""
+        scanned, fetched = self._read(files, keep, self._scan_fields)
+        filled = fetched.where(~is_blank(F.col("line_text")))
+        rows = filled.select(*keep, split_fields(F.col("line_text"), self.quoting).alias("fields"))
+        return rows if scanned is None else rows.unionByName(scanned.select(rows.columns))
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """``file_path``, ``line_no`` and ``line_text`` of the lines after each header, counted from 1."""
+        scanned, fetched = self._read(files, ["file_path"], self._scan_lines)
+        return fetched if scanned is None else fetched.unionByName(scanned.select(fetched.columns))
+
+    def _read(
+        self, files: DataFrame, keep: Sequence[str], scan: Callable[[list[Row]], DataFrame]
+    ) -> tuple[DataFrame | None, DataFrame]:
+        """What ``scan`` gives for the large files, if there are any, and the lines of all others."""
+        files, path, size = files.where("has_rows"), F.col("file_path"), F.col("size")
+        is_huge = size >= self.huge_file_bytes
+        can_scan = (size >= self.large_file_bytes) & ~path.rlike(_UNFIT_FOR_SCAN) & ~(is_huge & path.endswith(".gz"))
+        total_bytes, scannable, huge = files.agg(
+            F.coalesce(F.sum(size + OPEN_COST_BYTES), F.lit(0)), F.count_if(can_scan), F.count_if(is_huge)
+        ).first()
+
+        scanned = None
+        if scannable:
+            candidates = files.where(can_scan).select(path, size, F.size("header").alias("width")).distinct()
+            largest = candidates.orderBy(size.desc(), path).limit(MAX_SCANNED_FILES).collect()
+            listed = F.broadcast(paths_table(self.root.spark, [file.file_path for file in largest]))
+            described = materialize(files.join(listed, "file_path", "left_semi"), "large-files")
+            scanned, files = lookup(scan(largest), described, "file_path"), files.join(listed, "file_path", "left_anti")
+            total_bytes -= sum(file.size for file in largest)
+            huge -= sum(file.size >= self.huge_file_bytes for file in largest)
+
+        chunks = self._fetch(files.where(~is_huge), keep, total_bytes)
+        if huge:
+            serial = self._fetch(files.where(is_huge), keep, total_bytes)
+            chunks = chunks.union(deal_out(serial, shuffle_partitions(self.root.spark), "file_path", "first_line_no"))
         lines = chunks.select(*keep, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line_text"))
-        return lines.select(*keep, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line_text")
+        return scanned, lines.select(*keep, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line_text")
 
-    def _largest(self, files: DataFrame) -> list[Row]:
-        distinct = files.select("file_path", "size", F.size("header").alias("width")).distinct()
-        return distinct.orderBy(F.desc("size"), "file_path").limit(MAX_SCANNED_FILES).collect()
+    def _fetch(self, files: DataFrame, keep: Sequence[str], total_bytes: int) -> DataFrame:
+        """One task per ``TASK_BYTES``, or more while there are idle cores and a megabyte for each."""
+        cores = self.root.spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(total_bytes / TASK_BYTES), min(cores, total_bytes >> 20), 1)
+        carried = list(dict.fromkeys(["file_path", *keep]))
+        return fetch_text(self.root, deal_out(files.select(carried), tasks, *carried), skip_header=True)
 
-    def _scan(self, files: list[Row]) -> DataFrame:
+    def _scan_fields(self, files: list[Row]) -> DataFrame:
         """One positional scan per header width. Spark notes in its log that the names differ."""
-        paths_by_width = defaultdict(list)
+        by_width = defaultdict(list)
         for file in files:
-            paths_by_width[file.width].append(f"{self.root.pattern}/{file.file_path}")
+            by_width[file.width].append(file)
         scans = []
-        for width, paths in paths_by_width.items():
+        for width, alike in by_width.items():
             names = [f"_c{position}" for position in range(width)]
             schema = ", ".join(f"{name} string" for name in names)
-            rows = self.root.spark.read.csv(paths, schema=schema, header=True, escape=self.quoting.value)
-            scans.append(rows.select(self._relative_path().alias("file_path"), F.array(*names).alias("fields")))
+            rows = self.root.spark.read.csv(self._locations(alike), schema, header=True, escape=self.quoting.value)
+            scans.append(rows.select(self._scanned_path(), F.array(*names).alias("fields")))
         return reduce(DataFrame.unionByName, scans)
 
-    def _relative_path(self) -> Column:
+    def _scan_lines(self, files: list[Row]) -> DataFrame:
+        """A first pass counts the lines of each split, from which the second can number them.
+
+        A scan gives the same partitions and order each time, so both passes see the same ids.
+        """
+        split, line_id = ["file_path", "split_start"], F.col("line_id")
+        lines = self.root.spark.read.text(self._locations(files)).select(
+            self._scanned_path(),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value").alias("line_text"),
+        )
+        counted = lines.groupBy(*split).agg(
+            F.count("*").alias("lines"),
+            F.max(line_id).alias("last_id"),
+            F.min(F.when(~is_blank(F.col("line_text")), line_id)).alias("first_filled_id"),
+        )
+        whole_file = Window.partitionBy("file_path")
+        shifted = counted.withColumn("shift", F.sum("lines").over(whole_file.orderBy("split_start")) - F.col("last_id"))
+        header_no = F.min(F.col("first_filled_id") + F.col("shift")).over(whole_file)
+        splits = materialize(shifted.select(*split, "shift", header_no.alias("header_no")), "splits")
+        numbered = lookup(lines, splits, split).withColumn("line_no", line_id + F.col("shift"))
+        return numbered.where("line_no > header_no").select("file_path", "line_no", "line_text")
+
+    def _locations(self, files: list[Row]) -> list[str]:
+        root = self.root.pattern
+        return [f"{root}/{file.file_path}" for file in files]
+
+    def _scanned_path(self) -> Column:
+        """A scanned row's ``file_path``, from the percent-encoded URI that Spark gives."""
         uri = F.col("_metadata.file_path")
         decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-        return F.substr(decoded, F.lit(len(self.root.path.rstrip("/")) + 2))
+        return F.substr(decoded, F.lit(len(self.root.path.rstrip("/")) + 2)).alias("file_path")
 
 
 def fetch_text(root: Folder, files: DataFrame, skip_header: bool) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from feedgate.sources.csv_files import CsvTree
 from feedgate.storage import Folder
 
 LINE_COLUMNS = ("line_no", "line_text")
+MAX_NAMED_FILES = 500
 
 
 def has_header() -> Column:
@@ -39,6 +40,13 @@ class Deliveries:
         """The files whose lines count as rows."""
         return self.files.where(has_header())
 
+    def narrowed_to(self, files: DataFrame) -> Deliveries:
+        """If ``files`` are few, name them in a filter, so that Parquet skips the lines of all others."""
+        paths = [row.file_path for row in files.select("file_path").take(MAX_NAMED_FILES + 1)]
+        if len(paths) > MAX_NAMED_FILES:
+            return self
+        return replace(self, lines=self.lines.where(F.col("file_path").isin(paths)))
+
     def filled_lines(self) -> DataFrame:
         return self.lines.where(~is_blank(F.col("line_text")))
 

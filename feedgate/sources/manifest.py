@@ -53,12 +53,12 @@ def list_files(root: Folder) -> DataFrame:
 
 
 def probe_files(root: Folder, paths: DataFrame, quoting: Quoting = Quoting.BACKSLASH) -> DataFrame:
-    """The manifest of the distinct ``file_path`` values in ``paths``, taken from the files.
+    """The manifest of each ``file_path`` in ``paths``, taken from the files themselves.
 
     It also has ``size``, ``has_rows`` and ``crlf``, and ``landed_at`` is the file's own time in UTC.
     It is stored, so that every later step sees the same files and none is probed twice.
     """
-    paths = _dealt_out(paths.select("file_path").distinct())
+    paths = _dealt_out(paths.select("file_path"))
     schema = StructType(paths.schema.fields + from_arrow_schema(PROBE_SCHEMA).fields)
     probed = paths.mapInArrow(FileTree(root.uri).probe, schema).select(
         "file_path",

@@ -15,9 +15,13 @@ ANY_FILE_AGE = "36500d"
 MAX_BATCH_BYTES = 256 << 30
 
 
-def scan_run_folders(folders: Sequence[Folder]) -> DataFrame:
-    """The rows of some run folders, with the union of their columns. A column a folder lacks is null."""
-    reader = folders[0].spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+def scan_run_folders(folders: Sequence[Folder], schema: str | None = None) -> DataFrame:
+    """The rows of some run folders. A column that a folder lacks is null.
+
+    Without a ``schema`` they have the union of all columns, which takes a look at every file.
+    """
+    reader = folders[0].spark.read.option("recursiveFileLookup", True)
+    reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
     return reader.parquet(*(folder.pattern for folder in folders))
 
 

@@ -82,9 +82,9 @@ class Folder:
         if not filesystem.rename(path, destination):
             raise OSError(f"Could not rename {self} to {target}")
 
-    def move_contents_to(self, target: Folder) -> None:
-        """Add this tree to ``target``, last name first. If it is interrupted, calling it again finishes it."""
-        for name, is_folder in reversed(self._visible_entries()):
+    def move_contents_to(self, target: Folder, first: str | None = None) -> None:
+        """Add this tree to ``target``, starting with the entry ``first``. A second call finishes a stopped one."""
+        for name, is_folder in sorted(self._visible_entries(), key=lambda entry: entry[0] != first):
             if is_folder and (target / name).exists():
                 (self / name).move_contents_to(target / name)
             else:

@@ -14,11 +14,11 @@ from feedgate.functions.dates import timestamp_literal, whole_seconds
 from feedgate.operators.gate import ACCEPTED, gate_files
 from feedgate.operators.row_checks import RowChecks
 from feedgate.operators.skew import lookup
-from feedgate.plans.intake import annotate_summarized
+from feedgate.plans.intake import MARKS, Annotation
 from feedgate.sinks.vendor_output import append_error_log
 from feedgate.sinks.versioned import VersionedTable
 from feedgate.sources.deliveries import Deliveries
-from feedgate.sources.rows import rows_by_contract
+from feedgate.sources.rows import ORIGIN
 from feedgate.storage import Folder, materialize, write_once
 from feedgate.streaming.runner import append_batch, batch_folder, read_batches, start_batches
 
@@ -52,18 +52,17 @@ class ContinuousIntake:
         contracts, is_accepted = self.checks.contracts, F.col("outcome") == ACCEPTED
         files = materialize(gate_files(deliveries.files, contracts), "gated-files")
         accepted = files.where(is_accepted)
-        rows = rows_by_contract(deliveries, accepted, contracts, ["file_path"])
-        summaries = materialize(self.checks.summarize_files(rows).drop("contract_id"), "file-summaries")
+        annotation = Annotation(deliveries.narrowed_to(accepted), accepted, self.checks)
 
-        annotated = annotate_summarized(deliveries, accepted, summaries, self.checks, ["file_path", "line_no"])
-        append_batch(annotated, self.root / "rows", batch_id)
+        append_batch(annotation.rows(ORIGIN), self.root / "rows", batch_id)
         write_once(batch_folder(self.root / "error_log", batch_id), lambda staged: append_error_log(files, staged))
-        outcomes = files.join(summaries.withColumnRenamed("row_count", "rows_written"), "file_path", "left").select(
+        summaries = annotation.summaries.withColumnRenamed("row_count", "rows_written")
+        outcomes = files.join(summaries, "file_path", "left").select(
             "file_path",
             "contract_id",
             is_accepted.alias("accepted"),
             *(F.coalesce(name, F.lit(0)).alias(name) for name in ("rows_written", "incomplete_rows")),
-            *(F.coalesce(name, F.lit(False)).alias(name) for name in ("duplicate_rows", "duplicate_keys")),
+            *(F.coalesce(name, F.lit(False)).alias(name) for name in MARKS),
         )
         append_batch(outcomes, self.root / "files", batch_id)
 

@@ -47,6 +47,11 @@ def test_only_optional_columns_may_be_absent(spark):
         conform_columns(rows, [Field("pay", "salary", "double")])
 
 
+def test_a_feed_must_list_the_columns_that_it_uses():
+    with pytest.raises(ValueError, match="typo"):
+        Feed(("a",), (make_rule("typo", "null"),), ())
+
+
 def test_a_feed_of_ones_own(spark):
     definition = {
         "columns": ["tag", "bought"],

@@ -22,7 +22,11 @@ BODY = '\n  \nid,name\r\n1,"a,\\"b\\""\r\n\r\n2\nid,name\n3, x ,surplus\n,\n4,""
 VALUES = [["1", 'a,"b"'], ["2", None], ["id", "name"], ["3", " x "], [None, None], ["4", None]]
 NAMES = ["a.csv", "b.csv.gz", "c.csv.GZ", "d.bz2", "_e.csv", "x y/f [1]*.csv", "x y/g+%20 é.csv", "a/b/c/d/e/h:i.csv"]
 
-READ_PATHS = pytest.mark.parametrize("large_file_bytes", [1, csv_files.LARGE_FILE_BYTES], ids=["scanned", "fetched"])
+WAYS_OF_READING = pytest.mark.parametrize(
+    "limits",
+    [{}, {"large_file_bytes": 1}, {"large_file_bytes": 1, "huge_file_bytes": 1}],
+    ids=["small", "large", "huge"],
+)
 
 
 def test_listing_shows_empty_and_hidden_files_but_no_bookkeeping(folder, tmp_path):
@@ -60,22 +64,22 @@ def test_probing(spark, folder, tmp_path):
         **dict.fromkeys(["fake.gz", "cut.gz", "endless"], (True, False, False, True, [], False)),
         **dict.fromkeys(["nothing", "d", "d/../header", "d//plain", "header/below", "", "n" * 300], absent),
     }
-    found = probe_files(folder, paths_table(spark, [*expected, "header"])).collect()
+    found = probe_files(folder, paths_table(spark, list(expected))).collect()
     assert len(found) == len(expected)
     assert {
         f.file_path: (f.exists, f.is_empty, f.readable, f.read_error is not None, f.header, f.has_rows) for f in found
     } == expected
 
 
-@READ_PATHS
-def test_rows_are_the_same_whatever_the_name_and_the_way_of_reading(folder, tmp_path, large_file_bytes):
+@WAYS_OF_READING
+def test_rows_are_the_same_whatever_the_name_and_the_way_of_reading(folder, tmp_path, limits):
     write_files(
         tmp_path / "in box", {**dict.fromkeys(NAMES, BODY), "fake.gz": b"id\n1\n", "wide.csv": "a,b,c\n1,2,3\n"}
     )
-    tree = CsvTree(folder / "in box", large_file_bytes=large_file_bytes)
+    tree = CsvTree(folder / "in box", **limits)
     rows = rows_by_header(tree, tree.manifest(), ["file_path"])
     assert bag(rows) == bag([(name, values) for name in NAMES for values in VALUES] + [("wide.csv", ["1", "2", "3"])])
-    assert ("FileScan csv" in physical_plan(rows)) == (large_file_bytes == 1)
+    assert ("FileScan csv" in physical_plan(rows)) == bool(limits)
 
 
 def test_a_large_file_is_split_over_tasks_and_loses_no_row(spark, folder, tmp_path):
@@ -94,19 +98,22 @@ def test_files_beyond_the_list_of_scanned_ones_are_fetched(folder, tmp_path, mon
     assert bag(named_values(tree, tree.manifest(), ["a"])) == bag([(str(n),) for n in range(5)])
 
 
-def test_line_numbers_run_on_across_chunks(folder, tmp_path, monkeypatch):
+@WAYS_OF_READING
+def test_line_numbers_run_on_across_chunks_and_splits(spark, folder, tmp_path, monkeypatch, limits):
     monkeypatch.setattr(file_tasks, "CHUNK_SIZE", 7)
-    write_files(tmp_path, {"a.gz": BODY})
+    write_files(tmp_path, dict.fromkeys(NAMES, BODY))
     numbered = list(enumerate(BODY.replace("\r", "").split("\n"), start=1))
-    assert bag(Deliveries.in_folder(folder).lines) == bag([("a.gz", *line) for line in numbered[3:]])
+    tree = CsvTree(folder, **limits)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9", "spark.sql.files.openCostInBytes": "1"}):
+        assert bag(tree.lines(tree.manifest())) == bag([(name, *line) for name in NAMES for line in numbered[3:]])
 
 
-@READ_PATHS
-def test_drifted_files_are_bound_by_name(folder, tmp_path, large_file_bytes):
+@WAYS_OF_READING
+def test_drifted_files_are_bound_by_name(folder, tmp_path, limits):
     write_files(
         tmp_path, {"1/a.csv": 'id,name\n1,"A ""x"""\n', "2/b.csv": "NAME,pay,id\r\nC:\\B,9,2", "3/c.csv": "id,new\n"}
     )
-    tree = CsvTree(folder, feed_tree(folder).quoting, large_file_bytes)
+    tree = CsvTree(folder, feed_tree(folder).quoting, **limits)
     files = tree.manifest()
     assert sorted(tree.inspect(files).columns) == ["id", "name", "new", "pay"]
     assert bag(named_values(tree, files, ["id", "name", "pay"])) == bag([("1", 'A "x"', None), ("2", "C:\\B", "9")])
@@ -153,14 +160,14 @@ def test_nothing_is_restored_outside_the_root(spark, folder, tmp_path):
     assert not (tmp_path / "escaped").exists()
 
 
-def test_archiving_adds_new_files_once_and_lists_them_after_their_rows(spark, folder, tmp_path, monkeypatch):
+def test_archiving_adds_new_files_once_and_publishes_lookup_tables_first(spark, folder, tmp_path, monkeypatch):
     published, rename = [], Folder.rename_to
     monkeypatch.setattr(Folder, "rename_to", lambda old, new: (published.append(new.name), rename(old, new)))
     write_files(tmp_path, {"raw/1/north/a.csv": "dob,emp_id\r\n\r\nx,1\r\n", "in/a.gz": "k\n1", "in/fake.gz": b"k\n2"})
     assert archive_feed(spark, folder / "raw", folder / "archive")
     assert archive_deliveries(spark, folder / "in", folder / "archive")
     tables = [name.removesuffix(".parquet") for name in published if name.endswith(".parquet")]
-    assert tables == ["emp_rows", "emp_files", "delivery_lines", "deliveries"]
+    assert tables == ["emp_files", "emp_rows", "delivery_lines", "deliveries"]
 
     write_files(tmp_path, {"raw/1/south/b.csv": "emp_id\n2\n"})
     assert archive_feed(spark, folder / "raw", folder / "archive")

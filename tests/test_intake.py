@@ -118,7 +118,7 @@ def test_intake_writes_annotated_rows_and_logs_every_run(spark, folder, tmp_path
         *[(1, ["7", "Ed", None], BOTH_DUPLICATES)] * 2,
     ]
     assert bag(read_annotated_csv(CsvTree(folder / "out"))) == bag(written)
-    assert bag(result.rows.select("contract_id", "values", "exception")) == bag(written)
+    assert bag(result.rows().select("contract_id", "values", "exception")) == bag(written)
     assert [run.file_path for run in result.failed_runs.collect()] == ["alpha_4.csv.gz"]
     for part in (tmp_path / "out/contract_1").glob("part-*"):
         assert next(csv.reader(part.open())) == ["id", "name", "joined", "exception"]
