@@ -6,6 +6,7 @@ import json
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -84,17 +85,17 @@ class Contracts:
         """The greatest length of a list, such as the primary key, in any contract."""
         return max((len(items(contract)) for contract in self), default=0)
 
-    def ids(self) -> Column:
-        return _constant([contract.contract_id for contract in self], "array<bigint>")
+    def constant(self, value: Callable[[Contract], Any], data_type: str) -> Column:
+        """An array with ``value`` of every contract. Catalyst folds it before any row is read."""
+        return F.from_json(F.lit(json.dumps([value(contract) for contract in self])), f"array<{data_type}>")
+
+    def term(self, value: Callable[[Contract], Any], data_type: str) -> Column:
+        """``value`` of the contract that a row's ``contract_id`` names; null if there is none."""
+        return F.get(self.constant(value, data_type), self._position)
 
     def id_table(self, spark: SparkSession) -> DataFrame:
         """One ``contract_id`` row per contract, for reports that list the idle ones too."""
-        return spark.range(1, numPartitions=1).select(F.explode(self.ids()).alias("contract_id"))
-
-    def term(self, value: Callable[[Contract], Any], data_type: str, contract_id: str = "contract_id") -> Column:
-        """``value`` of the contract that a row's ``contract_id`` names; null if there is none."""
-        values = _constant([value(contract) for contract in self], f"array<{data_type}>")
-        return F.get(values, (F.array_position(self.ids(), F.col(contract_id)) - 1).cast("int"))
+        return spark.range(1, numPartitions=1).select(F.explode(self._ids()).alias("contract_id"))
 
     def expected_headers(self) -> Column:
         return self.term(lambda contract: contract.expected_headers, "array<string>")
@@ -113,6 +114,17 @@ class Contracts:
         """The ids of all contracts whose pattern matches, in order."""
         return F.array_compact(F.array(*self._ids_if_matching(file_name), F.lit(None).cast("bigint")))
 
+    @cached_property
+    def _position(self) -> Column:
+        """Where a row's contract stands in the list. Ids without gaps, the usual case, need no search."""
+        ids, contract_id = [contract.contract_id for contract in self], F.col("contract_id")
+        if ids and ids[-1] - ids[0] == len(ids) - 1:
+            return F.when(contract_id.between(ids[0], ids[-1]), contract_id - ids[0]).cast("int")
+        return (F.array_position(self._ids(), contract_id) - 1).cast("int")
+
+    def _ids(self) -> Column:
+        return self.constant(lambda contract: contract.contract_id, "bigint")
+
     def _ids_if_matching(self, file_name: Column) -> list[Column]:
         return [F.when(file_name.rlike(contract.start_pattern), contract.contract_id) for contract in self]
 
@@ -137,8 +149,3 @@ def _java_syntax(pattern: str) -> str:
         return r"\z" if match[0] == r"\Z" else match[0]
 
     return _PYTHON_ONLY_SYNTAX.sub(translate, pattern)
-
-
-def _constant(value: Any, data_type: str) -> Column:
-    """A nested literal in one call. Catalyst folds it before any row is read."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

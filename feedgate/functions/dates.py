@@ -40,7 +40,7 @@ def is_timestamp(text: Column) -> Column:
 
     The year must have four digits, so an id that slipped into a date column is no date.
     """
-    return text.rlike(_LOOSE_TIMESTAMP) & text.try_cast("timestamp").isNotNull()
+    return text.rlike(_LOOSE_TIMESTAMP) & text.try_cast("timestamp_ntz").isNotNull()
 
 
 def age_in_years(birth: Column, on: Column) -> Column:

@@ -1,8 +1,9 @@
 """Windows over ordered rows of a key that may be too many for one task.
 
-Each key's rows are cut into chunks, such as days, that rise with the order. Windows run inside
-the chunks, and a second window over one summary row per chunk carries values across them.
-Keys and chunks must not be null.
+A key's rows are cut into chunks, such as days, that rise with the order. Windows run inside the
+chunks, and a second window over one summary row per chunk carries values across them. A key whose
+chunk is null throughout stays whole and needs no summary, so only hot keys have to pay for this.
+Keys must not be null.
 """
 
 from __future__ import annotations
@@ -21,12 +22,11 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], chunk: Column
     earlier_rows = Window.partitionBy(key, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     earlier_chunks = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
 
-    ends = chunked.groupBy(key, _CHUNK).agg(
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in values)
-    )
+    lasts = [F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in values]
+    ends = _summaries(chunked, key, *lasts)
     carried = ends.select(key, _CHUNK, *(F.last(name, True).over(earlier_chunks).alias(f"_{name}") for name in values))
     previous = {name: F.coalesce(F.last(name, True).over(earlier_rows), f"_{name}") for name in values}
-    return chunked.join(carried, [key, _CHUNK]).withColumns(previous).drop(_CHUNK, *(f"_{name}" for name in values))
+    return chunked.join(carried, [key, _CHUNK], "left").withColumns(previous).drop(*carried.columns[1:])
 
 
 def with_position_and_next(rows: DataFrame, key: str, order: str, chunk: Column) -> DataFrame:
@@ -35,15 +35,18 @@ def with_position_and_next(rows: DataFrame, key: str, order: str, chunk: Column)
     in_chunk = Window.partitionBy(key, _CHUNK).orderBy(order)
     chunks = Window.partitionBy(key).orderBy(_CHUNK)
 
-    summaries = chunked.groupBy(key, _CHUNK).agg(F.count("*").alias("_rows"), F.min(order).alias("_first"))
-    carried = summaries.select(
+    carried = _summaries(chunked, key, F.count("*").alias("_rows"), F.min(order).alias("_first")).select(
         key,
         _CHUNK,
         (F.sum("_rows").over(chunks) - F.col("_rows")).alias("_rows_before"),
         F.lead("_first").over(chunks).alias("_next_first"),
     )
     added = {
-        "position": F.col("_rows_before") + F.row_number().over(in_chunk),
+        "position": F.coalesce("_rows_before", F.lit(0)) + F.row_number().over(in_chunk),
         "next": F.coalesce(F.lead(order).over(in_chunk), "_next_first"),
     }
-    return chunked.join(carried, [key, _CHUNK]).withColumns(added).drop(_CHUNK, "_rows_before", "_next_first")
+    return chunked.join(carried, [key, _CHUNK], "left").withColumns(added).drop(*carried.columns[1:])
+
+
+def _summaries(chunked: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    return chunked.where(F.col(_CHUNK).isNotNull()).groupBy(key, _CHUNK).agg(*aggregates)

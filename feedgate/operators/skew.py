@@ -56,9 +56,12 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot = _hot_keys(rows, keys)
-    if hot is None:
+    salt_counts = _hot_keys(rows, keys)
+    if not salt_counts:
         return rows.join(table, keys, how)
+    hot = rows.sparkSession.createDataFrame(
+        pa.table({_HASH: pa.array(salt_counts, pa.int64()), _WAYS: pa.array(salt_counts.values(), pa.int32())})
+    )
 
     def with_ways(df: DataFrame) -> DataFrame:
         # Equal keys of different types would hash differently.
@@ -72,7 +75,12 @@ def lookup(
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """Whether a row's key is one of the few that hold more of ``rows`` than a partition should."""
+    return F.xxhash64(key).isin(list(_hot_keys(rows, [key])))
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     """Hashes of at most ``MAX_HOT_KEYS`` keys that overfill a partition, with their salt counts.
 
     The sample only decides where rows meet, never whether they do. It is collected so that both
@@ -83,12 +91,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     top = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect()
     total = max((count for _, count in top), default=0)
     slots = 2 * shuffle_partitions(rows.sparkSession)
-    ways = {key: math.ceil(slots * count / total) for key, count in top if key is not None and slots * count > total}
-    if not ways:
-        return None
-    return rows.sparkSession.createDataFrame(
-        pa.table({_HASH: pa.array(ways.keys(), pa.int64()), _WAYS: pa.array(ways.values(), pa.int32())})
-    )
+    return {key: math.ceil(slots * count / total) for key, count in top if key is not None and slots * count > total}
 
 
 def expanding_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

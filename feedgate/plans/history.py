@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgate.operators.employees import RECORD_VALUES, dated_records
 from feedgate.operators.sequences import with_position_and_next, with_previous
+from feedgate.operators.skew import is_hot
 from feedgate.sinks.versioned import VersionedTable
 from feedgate.storage import materialize
 
@@ -15,14 +16,15 @@ def employee_versions(rows: DataFrame, files: DataFrame) -> DataFrame:
     """One row per version, valid from the landing that brought it until the next one's.
 
     A row without a salary keeps the previous one. A placeholder id can have more rows than fits
-    one task, so the rows of an id are scanned day by day.
+    one task, so the rows of a hot id are scanned day by day.
     """
     last_of_landing = F.max(F.struct("file_path", "line_no", *RECORD_VALUES)).alias("last")
     landings = dated_records(rows, files).groupBy("employee_id", "landed_at").agg(last_of_landing)
     landings = landings.select("employee_id", "landed_at", *(f"last.{name}" for name in RECORD_VALUES))
     landings = materialize(landings, "landings")
 
-    day, person = F.to_date("landed_at"), F.struct("employee_name", "date_of_birth")
+    day = F.when(is_hot(landings, "employee_id"), F.to_date("landed_at"))
+    person = F.struct("employee_name", "date_of_birth")
     compared = with_previous(landings, "employee_id", ["landed_at"], day, old_person=person, old_salary=F.col("salary"))
     filled = compared.withColumn("salary", F.coalesce("salary", "old_salary"))
     unchanged = person.eqNullSafe(F.col("old_person")) & F.col("salary").eqNullSafe(F.col("old_salary"))

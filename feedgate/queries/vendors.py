@@ -14,6 +14,7 @@ from feedgate.reports import (
     candidate_keys,
     column_naming,
     contract_review,
+    rejections,
     resends,
     unusual_rows,
     vendor_activity,
@@ -57,6 +58,11 @@ def intake_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_files.intake_outcomes(archive.manifest, archive.requests, archive.contracts)
 
 
+def diagnose_rejected_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the sender of each rejected file has to change, and how many rows wait for it."""
+    return rejections.diagnose_rejections(*_deliveries_and_contracts(spark, data_dir))
+
+
 def check_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date values that are no timestamp, or not in their contract's format."""
     return vendor_rows.date_findings(*_deliveries_and_contracts(spark, data_dir))

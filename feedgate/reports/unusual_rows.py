@@ -24,7 +24,8 @@ def unusual_rows(deliveries: Deliveries, contracts: Contracts, top: int = 100) -
 
     A value scores by how much rarer its pattern is than is usual in its column, and by how far it
     lies outside the column's usual range. Both are on a logarithmic scale, and a row's ``score``
-    is their sum over its values. Rows with nothing unusual are not listed.
+    is their sum over its values. Of the ``rows_alike`` that stand out by the same value, such as a
+    placeholder, only the highest is listed. Rows with nothing unusual are not listed at all.
     """
     clean = assess_rows(deliveries, contracts).where(F.col("destination") == CLEAN)
     rows = materialize(clean.select("file_path", "line_no", "contract_id", "values"), "clean-rows")
@@ -51,16 +52,21 @@ def unusual_rows(deliveries: Deliveries, contracts: Contracts, top: int = 100) -
         F.max(F.struct("score", "position", "value", "reason")).alias("worst"),
     )
 
-    rank = F.row_number().over(Window.partitionBy("contract_id").orderBy(F.desc("score"), "file_path", "line_no"))
-    return per_row.withColumn("rank", rank).where(F.col("rank") <= top).select(
+    per_value = per_row.groupBy("contract_id", "worst.position", "worst.value").agg(
+        F.max(F.struct("score", "file_path", "line_no", "worst.reason")).alias("row"), F.count("*").alias("rows_alike")
+    )
+    rank = F.row_number().over(Window.partitionBy("contract_id").orderBy(F.desc("row")))
+    ranked = per_value.withColumn("rank", rank).where(F.col("rank") <= top)
+    return ranked.select(
         "contract_id",
         "rank",
-        "file_path",
-        "line_no",
-        "score",
-        F.get(contracts.expected_headers(), F.col("worst.position")).alias("column_name"),
-        F.col("worst.value").alias("unusual_value"),
-        "worst.reason",
+        "row.file_path",
+        "row.line_no",
+        "row.score",
+        F.get(contracts.expected_headers(), "position").alias("column_name"),
+        F.col("value").alias("unusual_value"),
+        "row.reason",
+        "rows_alike",
     )
 
 

@@ -13,7 +13,8 @@ from feedgate.operators.components import connected_components
 from feedgate.operators.duplicates import mark_duplicates
 from feedgate.operators.quantiles import exact_median
 from feedgate.operators.sequences import with_position_and_next, with_previous
-from feedgate.operators.skew import expanding_join, fits_broadcast, lookup
+from feedgate.operators.skew import expanding_join, fits_broadcast, is_hot, lookup
+from feedgate.plans.history import employee_versions
 from tests.support import bag, physical_plan, settings, table
 
 ROWS = 90_000
@@ -86,7 +87,7 @@ def test_chunked_windows_equal_whole_ones(spark):
     rows = table(
         spark, "key int, at int, value int", [(rng.randrange(3), at, rng.choice([None, None, at])) for at in times]
     )
-    whole, chunk = Window.partitionBy("key").orderBy("at"), F.floor(F.col("at") / 10)
+    whole, chunk = Window.partitionBy("key").orderBy("at"), F.when(F.col("key") > 0, F.floor(F.col("at") / 10))
 
     previous = F.last("value", True).over(whole.rowsBetween(Window.unboundedPreceding, -1))
     assert bag(with_previous(rows, "key", ["at"], chunk, old=F.col("value"))) == bag(rows.select("*", previous))
@@ -94,6 +95,25 @@ def test_chunked_windows_equal_whole_ones(spark):
     assert bag(with_position_and_next(rows, "key", "at", chunk)) == bag(numbered)
 
 
+def test_hot_keys_are_recognised(spark):
+    rows = skewed(spark)
+    assert bag(rows.where(is_hot(rows, "key")).select("key").distinct()) == bag([(0,)])
+
+
+def test_the_history_of_a_hot_id(spark):
+    landings = 6000
+    files = spark.range(landings).selectExpr(
+        "string(id) AS file_path", "timestamp_ntz'2025-01-01' + make_dt_interval(0, int(id)) AS landed_at"
+    )
+    salary = "if(id % 50 = 0, string(id), NULL) AS salary"
+    rows = spark.range(landings).selectExpr(
+        "string(id) AS file_path", "2L AS line_no", "'0' AS emp_id", "'A' AS emp_name", "'1990-01-01' AS dob", salary
+    )
+    versions = sorted(employee_versions(rows, files).collect())
+    assert [(row.version_no, row.salary) for row in versions] == [(n + 1, 50.0 * n) for n in range(landings // 50)]
+    assert [row.valid_to for row in versions] == [*(row.valid_from for row in versions[1:]), None]
+
+
 def test_exact_medians(spark):
     rng = random.Random(2)
     groups = {
