@@ -16,7 +16,7 @@ from feedgate.plans.archiving import archive_deliveries, archive_feed
 from feedgate.plans.backfill import backfill
 from feedgate.plans.compact import DEFAULT_FILE_BYTES, compact_zone
 from feedgate.plans.curate import curate
-from feedgate.plans.discovery import discover_raw, publish_curated, publish_processed
+from feedgate.plans.discovery import discover_raw, publish_curated, publish_processed, register_raw
 from feedgate.plans.intake import FilesRejected, run_intake
 from feedgate.plans.validate import validate
 from feedgate.plans.workflow import StageFailed, Zone, run_workflow
@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(spark or build_session(f"feedgate {args.command}"), args)
+        args.run(spark or build_session(f"feedgate {args.command}", args.master, dict(args.conf)), args)
     except (ConfigError, FilesRejected, StageFailed, UnknownTableError, FileExistsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
@@ -64,11 +64,15 @@ def _discover(spark: SparkSession, args: Arguments) -> None:
 
 
 def _validate(spark: SparkSession, args: Arguments) -> None:
+    if args.raw:
+        register_raw(spark, args.raw, args.raw_table, args.feed.columns)
     folder = validate(spark, args.raw_table, args.output, args.run_time, args.progress, args.feed)
     log.info("Wrote %s", folder or "nothing, as there are no new rows")
 
 
 def _curate(spark: SparkSession, args: Arguments) -> None:
+    if args.processed:
+        publish_processed(spark, args.processed, args.processed_table, args.feed)
     wrote = curate(spark, args.processed_table, args.output, args.run_time.date(), args.progress, args.feed)
     log.info("Wrote %s", f"to {args.output}" if wrote else "nothing, as there are no new valid rows")
 
@@ -122,6 +126,14 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedgate", description=__doc__)
+    parser.add_argument("--master", help="the Spark master (default: as Spark is configured)")
+    parser.add_argument(
+        "--conf",
+        type=lambda pair: pair.split("=", 1),
+        action="append",
+        default=[],
+        help="a Spark setting, as key=value",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     feed = argparse.ArgumentParser(add_help=False)
@@ -143,26 +155,29 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option.replace('_', '-')}", required=True, help=meaning)
         return subparser
 
-    progress_help = "folder for this job's progress; with it, only new input is read"
     command(
         "discover", _discover, "Register a zone in the catalog.", feed, root="the zone's folder", table="its name"
     ).add_argument("zone", choices=["raw", "processed", "curated"])
-    command(
+    validation = command(
         "validate",
         _validate,
         "Flag raw CSV rows and write them to a run folder.",
         scheduled,
         raw_table="catalog name of the raw zone",
         output="the processed zone",
-    ).add_argument("--progress", help=progress_help)
-    command(
+    )
+    validation.add_argument("--raw", help="the raw zone, if the catalog does not have its table yet")
+    curation = command(
         "curate",
         _curate,
         "Append the valid processed rows, typed, under the day of the run.",
         scheduled,
         processed_table="catalog name of the processed zone",
         output="the curated zone",
-    ).add_argument("--progress", help=progress_help)
+    )
+    curation.add_argument("--processed", help="the processed zone, if the catalog does not have its table yet")
+    for job in (validation, curation):
+        job.add_argument("--progress", help="folder for this job's progress; with it, only new input is read")
     command(
         "workflow",
         _workflow,

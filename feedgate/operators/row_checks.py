@@ -136,9 +136,14 @@ def exception_text(messages: Sequence[Column]) -> Column:
     return F.concat_ws(SEPARATOR, F.lit(""), *messages)
 
 
-def check_table(df: DataFrame, primary_key: Sequence[str], mandatory_fields: Sequence[str]) -> DataFrame:
-    """Add ``duplicate_row``, ``duplicate_key`` and ``null_fields`` to a table of any column types."""
-    marked = mark_duplicates(df, primary_key, [name for name in df.columns if name not in primary_key])
+def check_table(
+    df: DataFrame, primary_key: Sequence[str], mandatory_fields: Sequence[str], spread_by: Column | None = None
+) -> DataFrame:
+    """Add ``duplicate_row``, ``duplicate_key`` and ``null_fields`` to a table of any column types.
+
+    ``spread_by`` is anything that tells equal rows apart, as for ``mark_duplicates``.
+    """
+    marked = mark_duplicates(df, primary_key, [name for name in df.columns if name not in primary_key], spread_by)
     null_names = [F.when(named(name).isNull(), name) for name in mandatory_fields]
     return marked.withColumn("null_fields", F.array_compact(F.array(*null_names, F.lit(None).cast("string"))))
 

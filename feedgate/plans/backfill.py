@@ -16,6 +16,7 @@ from feedgate.sources.catalog import CatalogTable
 from feedgate.storage import Folder, Location
 
 REPLACED = "_replaced"
+LINES_PER_BLOCK = 100_000
 
 
 def backfill(
@@ -35,14 +36,15 @@ def backfill(
     """
     spark = rows.sparkSession
     output, landing_day = Folder.at(spark, output_root), F.to_date("landed_at")
-    in_range = landing_day.between(F.lit(first_day.isoformat()).cast("date"), F.lit(last_day.isoformat()).cast("date"))
+    in_range = landing_day.between(first_day.isoformat(), last_day.isoformat())
     days = files.where(in_range).select("file_path", landing_day.alias("landing_day"))
     dated = lookup(rows.where(feed.is_valid()), days, "file_path", spread_by=F.col("line_no"))
-    curated = feed.curate(feed.flag(dated), F.col("landing_day"))
+    # Gathering by day gives few files. A large file is cut into blocks, and Spark splits what is still large.
+    block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
+    gathered = dated.withColumn("_block", block).hint("rebalance", "landing_day", "_block")
 
     staged = output.staging()
-    # Rebalancing gives few files per day and, unlike repartitioning, splits a large day.
-    append_by_day(curated.hint("rebalance", *PARTITION_COLUMNS), staged)
+    append_by_day(feed.curate(feed.flag(gathered), F.col("landing_day")), staged)
     for values, folder in list(day_partitions(output)):
         if first_day <= date(*(int(values[part]) for part in PARTITION_COLUMNS)) <= last_day:
             folder.rename_to(output / REPLACED / staged.name / folder.path.removeprefix(f"{output.path}/"))

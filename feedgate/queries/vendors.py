@@ -98,7 +98,8 @@ def orphan_employee_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicate and mandatory checks on a typed table of order lines."""
     key, mandatory = ["l_orderkey", "l_linenumber"], ["l_partkey", "l_quantity", "l_shipdate"]
-    checked = check_table(Archive(spark, data_dir).table("lineitem"), key, mandatory)
+    lines = Archive(spark, data_dir).table("lineitem")
+    checked = check_table(lines, key, mandatory, spread_by=lines.metadataColumn("_metadata").row_index)
     return checked.select(*key, "duplicate_row", "duplicate_key", "null_fields")
 
 

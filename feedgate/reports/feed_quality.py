@@ -109,6 +109,7 @@ def repair_birth_dates(rows: DataFrame) -> DataFrame:
     year_first, first_is_day, second_is_day = F.length(first) == 4, first.cast("int") > 12, second.cast("int") > 12
     lean = F.sum(second_is_day.cast("int") - first_is_day.cast("int")).alias("month_first_votes")
     evidence = split.where(~year_first).groupBy("file_path").agg(lean).where(F.col("month_first_votes") > 0)
+    evidence = materialize(evidence, "month-first-files")
 
     month_first = ~first_is_day & (second_is_day | F.col("month_first_votes").isNotNull())
     method = F.when(year_first, "year_first").when(month_first, "month_first").otherwise("day_first")

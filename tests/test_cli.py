@@ -26,6 +26,15 @@ def test_the_jobs_one_by_one(spark, tmp_path, database):
     assert spark.read.parquet(f"{tmp_path}/compacted").count() == 2
 
 
+def test_the_jobs_without_a_lasting_catalog(spark, tmp_path, database):
+    write_files(tmp_path, {"raw/1/a.csv": "emp_id,emp_name,dob\n1,Ann,1990-01-01\n"})
+    raw, processed, curated = (tmp_path / zone for zone in ("raw", "processed", "curated"))
+    assert run(spark, f"validate --raw-table {database}.a --output {processed}") == 1
+    assert run(spark, f"validate --raw-table {database}.a --raw {raw} --output {processed}") == 0
+    assert run(spark, f"curate --processed-table {database}.b --processed {processed} --output {curated}") == 0
+    assert spark.read.parquet(str(curated)).count() == 1
+
+
 def test_the_workflow_with_a_feed_definition(spark, tmp_path, database):
     feed = {"columns": ["tag"], "rules": [["tag", "char", "^A"]], "fields": [{"name": "asset", "source": "tag"}]}
     write_files(tmp_path, {"feed.json": json.dumps(feed), "raw/1/a.csv": "tag\nA1\nB2\n"})
