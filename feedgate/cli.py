@@ -26,7 +26,7 @@ from feedgate.sinks.landing import restore_deliveries, restore_feed_files
 from feedgate.sources.archive import Archive
 from feedgate.sources.catalog import UnknownTableError
 from feedgate.sources.config import ConfigError
-from feedgate.storage import Folder
+from feedgate.storage import Folder, scratch_scope
 
 log = logging.getLogger("feedgate")
 
@@ -39,7 +39,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(spark or build_session(f"feedgate {args.command}", args.master, dict(args.conf)), args)
+        with scratch_scope():
+            args.run(spark or build_session(f"feedgate {args.command}", args.master, dict(args.conf)), args)
     except (ConfigError, FilesRejected, StageFailed, UnknownTableError, FileExistsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1

@@ -18,7 +18,7 @@ from feedgate.sources.csv_files import CsvTree, feed_tree
 from feedgate.sources.deliveries import Deliveries
 from feedgate.sources.manifest import list_files, probe_files
 from feedgate.sources.rows import ORIGIN, named_values
-from feedgate.storage import Folder, Location
+from feedgate.storage import Folder, Location, scratch_scope
 
 PROGRESS = "_progress"
 
@@ -69,6 +69,7 @@ def archive_deliveries(spark: SparkSession, inbox: Location, archive_root: Locat
     return _archive_new_files(tree, Folder.at(spark, archive_root), "delivery_lines", tables)
 
 
+@scratch_scope()
 def _archive_new_files(tree: CsvTree, archive: Folder, first: str, tables: Callable[[DataFrame], Tables]) -> bool:
     bookmark = Bookmark.resume(archive / PROGRESS / first, archive, publish_first=f"{first}.parquet")
     files = probe_files(tree.root, bookmark.unseen(list_files(tree.root)), tree.quoting)

@@ -9,7 +9,7 @@ from feedgate.operators.employees import RECORD_VALUES, dated_records
 from feedgate.operators.sequences import with_position_and_next, with_previous
 from feedgate.operators.skew import is_hot
 from feedgate.sinks.versioned import VersionedTable
-from feedgate.storage import materialize
+from feedgate.storage import materialize, scratch_scope
 
 
 def employee_versions(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -39,6 +39,7 @@ def employee_versions(rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def rebuild_history(history: VersionedTable, rows: DataFrame, files: DataFrame) -> DataFrame:
     """Replace the stored history, in one step, and return it."""
     history.replace(employee_versions(rows, files))

@@ -13,9 +13,10 @@ from feedgate.sources.catalog import CatalogTable
 from feedgate.sources.csv_files import feed_tree, merge_names
 from feedgate.sources.manifest import list_files, probe_files
 from feedgate.sources.rows import named_values
-from feedgate.storage import Folder, Location
+from feedgate.storage import Folder, Location, scratch_scope
 
 
+@scratch_scope()
 def validate(
     spark: SparkSession,
     raw_table: str,

@@ -12,7 +12,7 @@ from feedgate.operators.row_checks import RowChecks
 from feedgate.sinks.versioned import VersionedTable
 from feedgate.sources.deliveries import Deliveries
 from feedgate.sources.rows import rows_by_contract
-from feedgate.storage import Folder, materialize
+from feedgate.storage import Folder, materialize, scratch_scope
 
 
 def current_records(records: DataFrame) -> DataFrame:
@@ -23,6 +23,7 @@ def current_records(records: DataFrame) -> DataFrame:
     return latest.select("contract_id", "key_values", "last.*", "versions")
 
 
+@scratch_scope()
 def merge_deliveries(table_root: Folder, deliveries: Deliveries, contracts: Contracts) -> DataFrame:
     """Merge the accepted files that the table does not hold yet, in any order, and return the table.
 

@@ -18,7 +18,7 @@ from feedgate.sinks.bookmark import Bookmark
 from feedgate.sources.catalog import CatalogTable
 from feedgate.sources.csv_files import feed_tree
 from feedgate.sources.manifest import list_files, probe_files
-from feedgate.storage import Folder, Location
+from feedgate.storage import Folder, Location, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +64,7 @@ def run_workflow(
     return CatalogTable(spark, (curated or processed).table).read()
 
 
+@scratch_scope()
 def _discover_new_files(spark: SparkSession, raw: Zone, validated: Bookmark, feed: Feed) -> None:
     """Files that were validated were also discovered, unless the catalog has lost the table since."""
     tree = feed_tree(Folder.at(spark, raw.root))

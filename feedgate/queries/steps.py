@@ -196,4 +196,4 @@ def _accepted_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RowCh
 
 def _annotation(archive: Archive, contracts: Contracts) -> Annotation:
     deliveries = archive.deliveries
-    return Annotation(deliveries, gate.accepted_files(deliveries.files, contracts), RowChecks(contracts))
+    return Annotation.of(deliveries, gate.accepted_files(deliveries.files, contracts), RowChecks(contracts))

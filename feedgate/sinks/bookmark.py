@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from feedgate.storage import STAGING, Folder, StagingFolder, write_once
+from feedgate.storage import STAGING, Folder, TemporaryFolder, write_once
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class Bookmark:
 class PendingRun:
     """A run whose output is written but not yet visible. Dropping it is the same as a crash."""
 
-    staged: StagingFolder
+    staged: TemporaryFolder
     output: Folder
     inputs: DataFrame | None = None
     bookmark: Bookmark | None = None

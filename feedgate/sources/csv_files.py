@@ -149,9 +149,9 @@ class CsvTree:
         return reduce(DataFrame.unionByName, scans)
 
     def _scan_lines(self, files: list[Row]) -> DataFrame:
-        """A first pass counts the lines of each split, from which the second can number them.
+        """Lines are numbered within their split, and then shifted by the lines of the splits before it.
 
-        A scan gives the same partitions and order each time, so both passes see the same ids.
+        They are stored in between, because a second scan might be split differently.
         """
         split, line_id = ["file_path", "split_start"], F.col("line_id")
         lines = self.root.spark.read.text(self._locations(files)).select(
@@ -160,6 +160,7 @@ class CsvTree:
             F.monotonically_increasing_id().alias("line_id"),
             F.col("value").alias("line_text"),
         )
+        lines = materialize(lines, "split-lines")
         counted = lines.groupBy(*split).agg(
             F.count("*").alias("lines"),
             F.max(line_id).alias("last_id"),
@@ -169,7 +170,7 @@ class CsvTree:
         shifted = counted.withColumn("shift", F.sum("lines").over(whole_file.orderBy("split_start")) - F.col("last_id"))
         header_no = F.min(F.col("first_filled_id") + F.col("shift")).over(whole_file)
         splits = materialize(shifted.select(*split, "shift", header_no.alias("header_no")), "splits")
-        numbered = lookup(lines, splits, split).withColumn("line_no", line_id + F.col("shift"))
+        numbered = lookup(lines, splits, split, spread_by=line_id).withColumn("line_no", line_id + F.col("shift"))
         return numbered.where("line_no > header_no").select("file_path", "line_no", "line_text")
 
     def _locations(self, files: list[Row]) -> list[str]:

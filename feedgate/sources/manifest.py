@@ -31,7 +31,7 @@ from feedgate.sources.file_tasks import ENTRY_SCHEMA, PROBE_SCHEMA, FileTree
 from feedgate.storage import Folder, materialize
 
 # Folder levels whose entries are dealt out anew, before each task lists its subtrees whole.
-FAN_OUT_LEVELS = 2
+FAN_OUT_LEVELS = 3
 EPOCH = datetime(1970, 1, 1)
 
 

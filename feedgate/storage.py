@@ -5,13 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 STAGING = "_staging"
 
+_scratch_tables: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_tables", default=None)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -69,9 +73,9 @@ class Folder:
         """The visible folders directly below this one, by name."""
         return [self / name for name, is_folder in self._visible_entries() if is_folder]
 
-    def staging(self) -> StagingFolder:
+    def staging(self) -> TemporaryFolder:
         """A new, hidden place on the same file system in which to prepare output."""
-        return StagingFolder(self.spark, (self / STAGING / uuid.uuid4().hex).path)
+        return TemporaryFolder(self.spark, (self / STAGING / uuid.uuid4().hex).path)
 
     def rename_to(self, target: Folder) -> None:
         if target.exists():
@@ -101,7 +105,7 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-class StagingFolder(Folder):
+class TemporaryFolder(Folder):
     """A folder that this run named and made, and so the only kind that it may remove."""
 
     def discard(self) -> None:
@@ -126,7 +130,7 @@ def write_once(target: Folder, write: Callable[[Folder], None]) -> bool:
     return True
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder under ``spark.checkpoint.dir``, which outlives any executor."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -135,15 +139,31 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="feedgate-"))
         root = context.getCheckpointDir()
-    return Folder.at(spark, root) / f"{label}-{uuid.uuid4().hex}"
+    return TemporaryFolder(spark, (Folder.at(spark, root) / f"{label}-{uuid.uuid4().hex}").path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end, the tables that ``materialize`` made inside. Nothing may still read them."""
+    tables: list[TemporaryFolder] = []
+    token = _scratch_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for table in tables:
+            table.discard()
 
 
 def materialize(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Compute ``df`` once into a scratch table and read it from there.
 
-    This cuts the lineage, survives the loss of executors and tells Spark the true size.
+    This cuts the lineage, survives the loss of executors and tells Spark the true size. Outside a
+    ``scratch_scope`` the table stays, since a lazy result may depend on it.
     """
     folder = scratch_folder(df.sparkSession, label)
+    if (tables := _scratch_tables.get()) is not None:
+        tables.append(folder)
     df.write.partitionBy(*partition_by).parquet(folder.path)
     return df.sparkSession.read.schema(df.schema).parquet(folder.pattern).select(df.columns)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedgate.storage import Folder, write_once
+from feedgate.storage import Folder, scratch_scope, write_once
 
 
 def start(writer: DataStreamWriter, checkpoint: Folder, interval: str | None) -> StreamingQuery:
@@ -21,7 +21,8 @@ def start_batches(
     stream: DataFrame, process: Callable[[DataFrame, int], None], root: Folder, interval: str | None
 ) -> StreamingQuery:
     """Call ``process`` for each batch. The checkpoint lies under ``root``, with the output it belongs to."""
-    return start(stream.writeStream.outputMode("update").foreachBatch(process), root / "checkpoint", interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(scratch_scope()(process))
+    return start(writer, root / "checkpoint", interval)
 
 
 def batch_folder(table: Folder, batch_id: int) -> Folder:

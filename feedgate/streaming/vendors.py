@@ -52,7 +52,7 @@ class ContinuousIntake:
         contracts, is_accepted = self.checks.contracts, F.col("outcome") == ACCEPTED
         files = materialize(gate_files(deliveries.files, contracts), "gated-files")
         accepted = files.where(is_accepted)
-        annotation = Annotation(deliveries.narrowed_to(accepted), accepted, self.checks)
+        annotation = Annotation.of(deliveries.narrowed_to(accepted), accepted, self.checks)
 
         append_batch(annotation.rows(ORIGIN), self.root / "rows", batch_id)
         write_once(batch_folder(self.root / "error_log", batch_id), lambda staged: append_error_log(files, staged))

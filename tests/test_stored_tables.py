@@ -14,7 +14,7 @@ from feedgate.sinks import versioned
 from feedgate.sinks.versioned import VersionedTable
 from feedgate.sources.archive import Archive
 from feedgate.sources.deliveries import Deliveries
-from feedgate.storage import Folder, collect_at_most, scratch_folder, write_once
+from feedgate.storage import Folder, collect_at_most, materialize, scratch_folder, scratch_scope, write_once
 from tests.support import CONTRACTS, bag, deliveries_of, table, write_files
 
 
@@ -100,6 +100,16 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "x").parent == Folder.at(spark, spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_the_scratch_tables_made_inside_it_and_no_others(spark):
+    root = scratch_folder(spark, "any").parent
+    kept = materialize(spark.range(3), "kept")
+    before = root.subfolders()
+    with scratch_scope():
+        assert materialize(kept, "passing").count() == 3
+        assert len(root.subfolders()) == len(before) + 1
+    assert root.subfolders() == before and kept.count() == 3
+
+
 def test_a_bounded_collect_fails_rather_than_cuts(spark):
     assert len(collect_at_most(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="More than 2 things"):
