@@ -69,11 +69,13 @@ class Contracts:
     """
 
     def __init__(self, contracts: Iterable[Contract]):
-        self._contracts = sorted(contracts, key=lambda contract: contract.contract_id)
+        self._contracts = list(contracts)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Contracts:
-        return cls(map(Contract.from_row, collect_at_most(table, MAX_CONTRACTS, "contracts")))
+        """A table has no order of its own, so the lowest id comes first."""
+        rows = collect_at_most(table, MAX_CONTRACTS, "contracts")
+        return cls(map(Contract.from_row, sorted(rows, key=lambda row: row.contract_id)))
 
     def __iter__(self) -> Iterator[Contract]:
         return iter(self._contracts)
@@ -118,7 +120,7 @@ class Contracts:
     def _position(self) -> Column:
         """Where a row's contract stands in the list. Ids without gaps, the usual case, need no search."""
         ids, contract_id = [contract.contract_id for contract in self], F.col("contract_id")
-        if ids and ids[-1] - ids[0] == len(ids) - 1:
+        if ids and ids == list(range(ids[0], ids[0] + len(ids))):
             return F.when(contract_id.between(ids[0], ids[-1]), contract_id - ids[0]).cast("int")
         return (F.array_position(self._ids(), contract_id) - 1).cast("int")
 

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.storage import materialize
+
 SAMPLE_FRACTION = 0.002
 SAMPLE_SEED = 7
 MAX_HOT_KEYS = 1000
@@ -101,16 +103,15 @@ def expanding_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -
     the key's right rows separately, so no task produces a whole key's pairs.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / PAIR_BLOCK_ROWS).cast("int").alias(_WAYS))
-    large = sizes.where(F.col(_WAYS) > 1)
-    ways = F.coalesce(F.col(_WAYS), F.lit(1))
-    blocks = left.join(large, keys, "left").withColumn(_SALT, F.pmod(F.hash(*left.columns), ways))
-    copies = right.join(large, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    # A fixed partition count, since the few bytes going in would be coalesced into one task.
-    partitions, salted_keys = shuffle_partitions(left.sparkSession), [*keys, _SALT]
-    return (
-        blocks.drop(_WAYS)
-        .repartition(partitions, *salted_keys)
-        .join(copies.drop(_WAYS).repartition(partitions, *salted_keys).hint("merge"), salted_keys)
-        .drop(_SALT)
-    )
+    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / PAIR_BLOCK_ROWS).cast("int").alias("_blocks"))
+    large = materialize(sizes.where(F.col("_blocks") > 1), "large-groups")
+    blocks = F.coalesce("_blocks", F.lit(1))
+
+    def by_block(side: DataFrame, block: Column) -> DataFrame:
+        placed = lookup(side, large, keys, "left").withColumn("_block", block).drop("_blocks")
+        # A fixed partition count, since the few bytes going in would be coalesced into one task.
+        return placed.repartition(shuffle_partitions(side.sparkSession), *keys, "_block")
+
+    cut = by_block(left, F.pmod(F.hash(*left.columns), blocks))
+    repeated = by_block(right, F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return cut.join(repeated.hint("merge"), [*keys, "_block"]).drop("_block")

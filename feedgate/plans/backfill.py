@@ -45,12 +45,23 @@ def backfill(
 
     staged = output.staging()
     append_by_day(feed.curate(feed.flag(gathered), F.col("landing_day")), staged)
-    for values, folder in list(day_partitions(output)):
-        if first_day <= date(*(int(values[part]) for part in PARTITION_COLUMNS)) <= last_day:
-            folder.rename_to(output / REPLACED / staged.name / folder.path.removeprefix(f"{output.path}/"))
-            folder.create()
-    staged.move_contents_to(output)
+    _swap_days(staged, output, first_day, last_day)
     staged.discard()
 
     publish_curated(spark, output, table_name, feed)
     return CatalogTable(spark, table_name).read()
+
+
+def _swap_days(staged: Folder, output: Folder, first_day: date, last_day: date) -> None:
+    """Day by day, set the old folder aside and put in the rebuilt one, or an empty one if it has no rows."""
+    days = {_day(values) for root in (output, staged) for values, _ in day_partitions(root)}
+    for day in sorted(day for day in days if first_day <= day <= last_day):
+        path = f"year={day.year}/month={day.month}/day={day.day}"
+        (staged / path).create()
+        if (output / path).exists():
+            (output / path).rename_to(output / REPLACED / staged.name / path)
+        (staged / path).rename_to(output / path)
+
+
+def _day(values: dict[str, str]) -> date:
+    return date(*(int(values[part]) for part in PARTITION_COLUMNS))

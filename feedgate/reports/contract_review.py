@@ -48,8 +48,9 @@ def coverage(files: DataFrame, contracts: Contracts) -> DataFrame:
 def usable_drafts(documents: DataFrame) -> dict[str, Contracts]:
     """The drafts, by path, that are complete enough to gate files. Entry numbers serve as ids."""
     entries = documents.select("config_path").join(parse_configurations(documents), "config_path", "left")
+    collected = collect_at_most(entries.withColumn("contract_id", F.col("entry_no")), MAX_CONTRACTS, "draft entries")
     by_path = defaultdict(list)
-    for entry in collect_at_most(entries.withColumn("contract_id", F.col("entry_no")), MAX_CONTRACTS, "draft entries"):
+    for entry in sorted(collected, key=lambda entry: entry.entry_no or 0):
         by_path[entry.config_path] += [] if entry.entry_no is None else [entry]
 
     def is_usable(entry) -> bool:

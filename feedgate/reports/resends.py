@@ -12,7 +12,7 @@ from feedgate.storage import materialize
 
 # Files that share 80% of their lines meet in some band 998 times in 1000; at 30%, 4 times in 100.
 BANDS, HASHES_PER_BAND = 16, 5
-# Five standard errors of the estimate from these hashes. Pairs further below are not compared.
+# About five standard errors of the estimate from these hashes. Pairs further below are not compared.
 ESTIMATE_SLACK = 0.25
 
 

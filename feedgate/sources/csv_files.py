@@ -29,6 +29,7 @@ HUGE_FILE_BYTES = 32 << 20
 MAX_SCANNED_FILES = 100_000
 MAX_COLUMNS = 10_000
 TASK_BYTES = 128 << 20
+MIN_TASK_BYTES = 4 << 20
 OPEN_COST_BYTES = 64 << 10
 
 # Paths that Spark's sources would skip, expand as wildcards, or decode by a suffix other than .gz.
@@ -129,9 +130,9 @@ class CsvTree:
         return scanned, lines.select(*keep, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line_text")
 
     def _fetch(self, files: DataFrame, keep: Sequence[str], total_bytes: int) -> DataFrame:
-        """One task per ``TASK_BYTES``, or more while there are idle cores and a megabyte for each."""
+        """One task per ``TASK_BYTES``, or more while there are idle cores and ``MIN_TASK_BYTES`` for each."""
         cores = self.root.spark.sparkContext.defaultParallelism
-        tasks = max(math.ceil(total_bytes / TASK_BYTES), min(cores, total_bytes >> 20), 1)
+        tasks = max(math.ceil(total_bytes / TASK_BYTES), min(cores, total_bytes // MIN_TASK_BYTES), 1)
         carried = list(dict.fromkeys(["file_path", *keep]))
         return fetch_text(self.root, deal_out(files.select(carried), tasks, *carried), skip_header=True)
 

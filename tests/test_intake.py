@@ -41,6 +41,15 @@ def test_a_configuration_loads_in_order_with_defaults(folder, tmp_path):
     ]
 
 
+def test_list_order_decides_even_where_entries_state_their_ids(spark, folder, tmp_path):
+    entries = [{**ENTRY, "contract_id": 9}, {**ENTRY, "file_name_pattern": "", "compression": "gzip"}]
+    write_files(tmp_path, {"vendors.json": json.dumps(entries)})
+    contracts = load_contracts(folder / "vendors.json")
+    routed = route_files(paths_table(spark, ["alpha_1.csv", "other"]), contracts)
+    compression = contracts.term(lambda contract: contract.compression, "string")
+    assert bag(routed.select("*", compression)) == bag([("alpha_1.csv", 9, "none"), ("other", 2, "gzip")])
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -51,8 +60,9 @@ def test_a_configuration_loads_in_order_with_defaults(folder, tmp_path):
         json.dumps([{**ENTRY, "primary_key": None}]),
         json.dumps([{**ENTRY, "primary_key": "other"}]),
         json.dumps([{**ENTRY, "file_name_pattern": "a)|(b"}]),
+        json.dumps([{**ENTRY, "contract_id": 2}, ENTRY]),
     ],
-    ids=["absent", "empty", "cut off", "no array", "no key", "unknown key", "bad pattern"],
+    ids=["absent", "empty", "cut off", "no array", "no key", "unknown key", "bad pattern", "same id"],
 )
 def test_a_faulty_configuration_is_refused_by_path(folder, tmp_path, text):
     write_files(tmp_path, {} if text is None else {"vendors.json": text})

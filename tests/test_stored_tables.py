@@ -75,8 +75,9 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, folder, awkward, data
     assert 0 < outside.total() < whole.total()
     assert bag(backfill(rows.limit(0), files, folder, name, *middle)) == outside
 
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Folder, "move_contents_to", lambda *_: 1 / 0)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        rename, renames_left = Folder.rename_to, iter(range(5))
+        patch.setattr(Folder, "rename_to", lambda old, new: (next(renames_left), rename(old, new)))
         backfill(rows, files, folder, name)
     backfill(rows, files, folder, name, first_day=middle[0])
     assert bag(backfill(rows, files, folder, name, last_day=middle[1])) == whole
