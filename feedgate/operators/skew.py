@@ -15,6 +15,7 @@ SAMPLE_FRACTION = 0.002
 SAMPLE_SEED = 7
 MAX_HOT_KEYS = 1000
 PAIR_BLOCK_ROWS = 500
+MAX_EXPANSION = 16
 
 _HASH, _WAYS, _SALT = "_skew_hash", "_skew_ways", "_skew_salt"
 
@@ -33,9 +34,19 @@ def deal_out(df: DataFrame, tasks: int, *columns: str) -> DataFrame:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's estimate of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``, and small in memory too.
+
+    Spark's estimate goes by compressed bytes, and paths compress very well. So unless it is tiny,
+    the table is also measured, as text, and may be at most ``MAX_EXPANSION`` times the threshold.
+    """
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if limit < 0 or estimate > limit:
+        return False
+    if estimate * MAX_EXPANSION <= limit:
+        return True
+    measured = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (measured or 0) <= limit * MAX_EXPANSION
 
 
 def lookup(
@@ -60,7 +71,7 @@ def lookup(
 
     salt_counts = _hot_keys(rows, keys)
     if not salt_counts:
-        return rows.join(table, keys, how)
+        return rows.join(table.hint("merge"), keys, how)
     hot = rows.sparkSession.createDataFrame(
         pa.table({_HASH: pa.array(salt_counts, pa.int64()), _WAYS: pa.array(salt_counts.values(), pa.int32())})
     )
@@ -74,7 +85,7 @@ def lookup(
     spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
     salted = with_ways(rows).withColumn(_SALT, F.pmod(spread, ways)).drop(_WAYS)
     repeated = with_ways(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1))).drop(_WAYS)
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    return salted.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def is_hot(rows: DataFrame, key: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.columns import map_elements, named, positions_in
 from feedgate.functions.csv import format_field, join_fields
-from feedgate.operators.skew import lookup, shuffle_partitions
+from feedgate.operators.skew import deal_out, lookup
 from feedgate.sources.file_tasks import FileTree
 from feedgate.storage import Folder
 
@@ -59,5 +59,6 @@ def restore_documents(root: Folder, documents: DataFrame) -> None:
 
 def _write(root: Folder, pieces: DataFrame) -> None:
     root.create()
-    ordered = pieces.repartition(shuffle_partitions(root.spark), "file_path").sortWithinPartitions("file_path", "block")
+    tasks = root.spark.sparkContext.defaultParallelism
+    ordered = deal_out(pieces, tasks, "file_path").sortWithinPartitions("file_path", "block")
     ordered.mapInArrow(FileTree(root.uri).write, "file_path string").write.format("noop").mode("append").save()

@@ -48,8 +48,9 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The percent-encoded form of ``path``."""
-        return self._hadoop()[1].toUri().toASCIIString()
+        """Where the folder really is, past any Hadoop mount table, as a percent-encoded URI for pyarrow."""
+        filesystem, path = self._hadoop()
+        return (filesystem.resolvePath(path) if filesystem.exists(path) else path).toUri().toASCIIString()
 
     @property
     def pattern(self) -> str:

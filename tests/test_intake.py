@@ -110,6 +110,12 @@ def test_each_file_gets_its_first_failure(folder, tmp_path):
     assert bag(accepted_files(runs, CONTRACTS).select("file_path")) == bag(runs.where("error = ''").select("file_path"))
 
 
+def test_files_in_an_absent_folder_are_absent_too(folder):
+    assert [
+        run.outcome for run in gate_requests(folder / "absent", ["alpha_1.csv"], CONTRACTS).collect()
+    ] == ["missing_file"]
+
+
 def test_intake_writes_annotated_rows_and_logs_every_run(spark, folder, tmp_path):
     files = {
         "alpha_1.csv": HEADER + '1," Ann, \\"A\\" ",2021-3-4\n2,,soon\n',

@@ -60,6 +60,16 @@ def test_only_a_small_table_is_broadcast(spark):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed(spark), small, "key"))
 
 
+def test_a_table_that_only_looks_small_is_not_broadcast(spark, tmp_path):
+    spark.range(20_000).selectExpr("id AS key", "repeat('x', 1000) AS text").write.parquet(str(tmp_path / "table"))
+    compressed = spark.read.parquet(str(tmp_path / "table"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
+        assert fits_broadcast(compressed.select("key"))
+        rows = spark.range(10**6).toDF("key")
+        assert "BroadcastHashJoin" in physical_plan(rows.join(compressed, "key"))
+        assert "BroadcastHashJoin" not in physical_plan(lookup(rows, compressed, "key"))
+
+
 def test_the_pairs_of_one_key_are_spread(spark, fixed_partitions):
     left, right = spark.range(20_000).selectExpr("1 AS key", "id AS a"), spark.range(6).selectExpr(
         "int(id % 2) AS key", "id AS b"
