@@ -8,17 +8,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.llm.language import fit_language_model, identify_languages
+from feedgate.llm.main_text import extract_main_text
 from feedgate.llm.mixing import Mixture, mix_sources
+from feedgate.llm.neighbours import build_index, nearest_neighbours
 from feedgate.llm.packing import pack_documents
 from feedgate.llm.pii import replace_personal_data
 from feedgate.llm.quality import judge_quality
 from feedgate.llm.repeats import remove_repeated_passages
 from feedgate.llm.simhash import simhash_groups
 from feedgate.llm.text import words
+from feedgate.llm.urls import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls, label_by_host_words
 from feedgate.storage import Folder
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,6 +59,21 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page, by the rules or else by trees trained on hosts with abusive words."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, URL_RULES, fit_url_model(label_by_host_words(pages)))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the fifth of them that is ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    identified = identify_languages(docs, fit_language_model(docs.where(~F.col("held_out"))))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near copies."""
     return simhash_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
@@ -60,6 +86,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality", "votes")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors, k=5), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), window=2048, end_id=1).drop("token_ids")
