@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from feedgate.functions.columns import named
+
 STAGING = "_staging"
 
 _scratch_tables: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_tables", default=None)
@@ -166,7 +168,7 @@ def materialize(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -
     if (tables := _scratch_tables.get()) is not None:
         tables.append(folder)
     df.write.partitionBy(*partition_by).parquet(folder.path)
-    return df.sparkSession.read.schema(df.schema).parquet(folder.pattern).select(df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.pattern).select(*map(named, df.columns))
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
