@@ -11,9 +11,9 @@ and Parallel Suffix Tree Construction for Very Long Strings" (2011):
    are marked, and overlapping marks of a document merge into maximal repeated passages.
 
 Sending the words themselves would shuffle the corpus ``min_words`` times over. So the tree is cut off
-at that depth, and spelled in four letters, one for each word by its hash. A leaf also carries a 48-bit
-fingerprint of its words, which parts the leaves that only share their letters. Two different passages
-are confused only if both agree: at 13 words, about one pair in 2^73.
+at that depth, and spelled in four letters, one for each word by a hash that differs from level to level.
+A leaf also carries a 48-bit fingerprint of its words, which parts the leaves that only share their
+letters. Two different passages are confused only if both agree: at 13 words, about one pair in 2^73.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ FINGERPRINT_BITS = 48
 FIRST_PREFIX_WORDS = 7
 PREFIX_STEP_WORDS = 2
 BATCH_BYTES = 4 << 20
+PACKS = "group long, leaves binary"
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 13, max_group_suffixes: int = 1_000_000) -> DataFrame:
@@ -66,12 +67,15 @@ def repeated_windows(docs: DataFrame, min_words: int, max_group_suffixes: int) -
         raise ValueError("min_words must be positive")
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     bounds = group_bounds(texts, min_words, max_group_suffixes)
-    leaves = texts.mapInArrow(partial(_deal_leaves, min_words, bounds), "group long, leaves binary")
-    tasks = max(len(bounds) // 2, shuffle_partitions(docs.sparkSession))
-    groups = leaves.repartition(tasks, "group").groupBy("group")
-    marks = groups.applyInArrow(lambda leaves: _mark_repeats(min_words, leaves), "doc_id long, starts binary")
-    merged = marks.groupBy("doc_id").agg(F.listagg("starts").alias("starts"))
-    return materialize(merged, "repeated-windows")
+    tasks, buckets = max(len(bounds) // 2, shuffle_partitions(docs.sparkSession)), len(bounds)
+
+    def for_each_group(packs: DataFrame, function, schema: str) -> DataFrame:
+        groups = packs.repartition(tasks, "group").groupBy("group")
+        return groups.applyInArrow(lambda group: function(group), schema)
+
+    leaves = texts.mapInArrow(partial(_deal_leaves, min_words, bounds), PACKS)
+    marked = for_each_group(leaves, partial(_mark_repeats, min_words, buckets), PACKS)
+    return materialize(for_each_group(marked, _starts_by_document, "doc_id long, starts binary"), "repeated-windows")
 
 
 def group_bounds(texts: DataFrame, min_words: int, max_group_suffixes: int) -> np.ndarray:
@@ -119,20 +123,21 @@ class Leaves:
         hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64) for text in utf8(batch["text"])]
         n_words = np.array([len(of_text) for of_text in hashes])
         words = np.concatenate([*hashes, np.zeros(min_words, np.uint64)])
-        letters = (words >> np.uint64(64 - LETTER_BITS)).astype(np.uint32)
         total = len(words) - min_words
 
-        path, fingerprint = np.zeros(total, np.uint32), np.zeros(total, np.uint64)
-        for step in range(min_words):
-            fingerprint += words[step : step + total] * np.uint64(xxhash.xxh3_64_intdigest(b"", step) | 1)
-            if step < MAX_PATH_WORDS:
+        path, fingerprint = np.zeros(total, np.uint64), np.zeros(total, np.uint64)
+        for level in range(min_words):
+            hashed = words[level : level + total] * np.uint64(xxhash.xxh3_64_intdigest(b"", level) | 1)
+            fingerprint += hashed
+            if level < MAX_PATH_WORDS:
+                hashed >>= 64 - LETTER_BITS
                 path <<= LETTER_BITS
-                path |= letters[step : step + total]
+                path |= hashed
 
         suffixes = np.maximum(n_words - min_words + 1, 0)
         start = positions_within(suffixes)
         at = start + np.repeat(np.cumsum(n_words) - n_words, suffixes)
-        fingerprint = (fingerprint[at] >> np.uint64(64 - FINGERPRINT_BITS)).astype(np.int64)
+        fingerprint = (fingerprint[at] << LETTER_BITS >> 64 - FINGERPRINT_BITS).astype(np.int64)
         return cls(path[at].astype(np.int64), fingerprint, np.repeat(batch["doc_id"].to_numpy(), suffixes), start)
 
     def __getitem__(self, rows) -> Leaves:
@@ -144,12 +149,18 @@ class Leaves:
         columns = np.stack([self.path, self.fingerprint, ids, np.where(ids == 0, starts, self.start)]).astype("<i8")
         return zstandard.compress(columns.view(np.uint8).reshape(4, -1, 8).transpose(0, 2, 1).tobytes(), 1)
 
+    def packed_by(self, group: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(group, kind="stable")
+        firsts = run_starts(group[order])
+        packs = [self[rows].pack() for rows in np.split(order, firsts)[1:]]
+        return pa.record_batch({"group": group[order[firsts]], "leaves": pa.array(packs, pa.binary())})
+
     @classmethod
     def unpack(cls, packs: Iterable[bytes]) -> Leaves:
         parts = []
         for pack in packs:
             planes = np.frombuffer(zstandard.decompress(pack), np.uint8).reshape(4, 8, -1)
-            columns = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8").reshape(4, -1)
+            columns = planes.transpose(0, 2, 1).copy().view("<i8").reshape(4, -1)
             doc_id, running = np.cumsum(columns[2]), np.cumsum(columns[3])
             firsts = run_starts(doc_id)
             earlier = np.repeat((running - columns[3])[firsts], np.diff(firsts, append=len(doc_id)))
@@ -182,9 +193,11 @@ def later_leaves(leaves: Leaves, min_words: int) -> np.ndarray:
 
 
 def _count_prefixes(min_words: int, shift: int, crowded, batches) -> Iterator[pa.RecordBatch]:
-    """Count the suffixes under each prefix, or only under those that lengthen a ``crowded`` one."""
+    """Count a batch's distinct suffixes under each prefix, or only under those that lengthen a ``crowded`` one."""
     for batch in by_text_size(batches, BATCH_BYTES):
-        paths = Leaves.of(batch, min_words).path
+        leaves = Leaves.of(batch, min_words)
+        keys = np.sort(leaves.path << 31 | leaves.fingerprint >> FINGERPRINT_BITS - 31)
+        paths = keys[run_starts(keys)] >> 31
         if crowded is not None:
             paths = paths[np.isin(paths >> crowded[0], crowded[1])]
         prefixes, suffixes = np.unique(paths >> shift, return_counts=True)
@@ -202,21 +215,26 @@ def _deal_leaves(min_words: int, bounds: np.ndarray, batches) -> Iterator[pa.Rec
         group = np.searchsorted(bounds, leaves.path, "right") - 1
         settled = later_leaves(leaves, min_words)
         group[settled] = -1 - xxhash.xxh32_intdigest(leaves.doc_id[:1].tobytes())
-        order = np.argsort(group, kind="stable")
-        firsts = run_starts(group[order])
-        packs = [leaves[rows].pack() for rows in np.split(order, firsts)[1:]]
-        yield pa.record_batch({"group": group[order[firsts]], "leaves": pa.array(packs, pa.binary())})
+        yield leaves.packed_by(group)
 
 
-def _mark_repeats(min_words: int, group: pa.Table) -> pa.Table:
-    """One row for each document with later leaves in the group, and their starts as 32-bit numbers."""
+def _mark_repeats(min_words: int, buckets: int, group: pa.Table) -> pa.Table:
+    """The places of a group's later leaves, packed anew by document."""
     leaves = Leaves.unpack(group["leaves"].to_pylist())
     if group["group"][0].as_py() >= 0:
         leaves = leaves[later_leaves(leaves, min_words)]
+    places = Leaves(np.zeros_like(leaves.path), np.zeros_like(leaves.path), leaves.doc_id, leaves.start)
+    bucket = (leaves.doc_id.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.int64) % buckets
+    return pa.Table.from_batches([places.packed_by(bucket)])
+
+
+def _starts_by_document(group: pa.Table) -> pa.Table:
+    """One row for each document, with the starts of its marked windows as 32-bit numbers."""
+    leaves = Leaves.unpack(group["leaves"].to_pylist())
+    leaves = leaves[np.lexsort((leaves.start, leaves.doc_id))]
     firsts = run_starts(leaves.doc_id)
-    offsets = 4 * np.append(firsts, len(leaves.start)).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(leaves.start.astype("<u4"))]
-    return pa.table({"doc_id": leaves.doc_id[firsts], "starts": pa.Array.from_buffers(pa.binary(), len(firsts), buffers)})
+    starts = [part.tobytes() for part in np.split(leaves.start.astype("<u4"), firsts[1:])]
+    return pa.table({"doc_id": leaves.doc_id[firsts], "starts": pa.array(starts, pa.binary())})
 
 
 def _cut(texts: pa.Array, marks: pa.Array, min_words: int) -> pa.Array:
@@ -228,7 +246,7 @@ def _cut(texts: pa.Array, marks: pa.Array, min_words: int) -> pa.Array:
         word_starts = np.flatnonzero(is_space[:-1] & ~is_space[1:])
         n_words = len(word_starts)
 
-        starts = np.sort(np.frombuffer(marked.as_py() or b"", "<u4").astype(np.int64))
+        starts = np.frombuffer(marked.as_py() or b"", "<u4").astype(np.int64)
         passages = _maximal_passages(starts[starts + min_words <= n_words], min_words)
         if passages:
             at = [0, *np.append(word_starts, len(text))[np.ravel(passages)], len(text)]
