@@ -82,7 +82,7 @@ def group_bounds(texts: DataFrame, min_words: int, max_group_suffixes: int) -> n
     """The first path of each group. Only the counts of prefixes come to the driver.
 
     A prefix stands for the range of paths that begin with it, so a group is a range too. Groups
-    stay small enough to give every shuffle partition some, which changes the plan but no result.
+    stay small enough to give every core some, which changes the plan but no result.
     """
     depth = min(min_words, MAX_PATH_WORDS)
     length, crowded, counts, limit = min(depth, FIRST_PREFIX_WORDS), None, {}, max_group_suffixes
@@ -98,7 +98,7 @@ def group_bounds(texts: DataFrame, min_words: int, max_group_suffixes: int) -> n
             del counts[prefix << shift]
         length, crowded = min(depth, length + PREFIX_STEP_WORDS), (shift, np.array(too_large))
 
-    limit = min(limit, sum(counts.values()) // (4 * shuffle_partitions(texts.sparkSession)) + 1)
+    limit = min(limit, sum(counts.values()) // (4 * texts.sparkSession.sparkContext.defaultParallelism) + 1)
     bounds, filled = [0], 0
     for first_path, suffixes in sorted(counts.items()):
         if filled and filled + suffixes > limit:
