@@ -31,7 +31,14 @@ NOT_CONTENT = frozenset(
     "template textarea title video".split()
 )
 # The open siblings that an element closes, since their end tags are optional.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+CLOSES = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role that declare a part to be no article text.
 NOT_CONTENT_WORDS = frozenset(
@@ -52,7 +59,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     A page that is null, empty or without an article gives an empty text. Broken markup is read as
     far as it goes, at any depth and length. Every row stays, and columns of those names are replaced.
     """
-    extract = F.arrow_udf(lambda pages: pa.array([main_text(page.as_py() or "") for page in pages], pa.string()), "string")
+    extract = F.arrow_udf(
+        lambda pages: pa.array([main_text(page.as_py() or "") for page in pages], pa.string()), "string"
+    )
     return pages.withColumn("text", extract("html")).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -122,7 +131,9 @@ def _measure(body: Node) -> list[Node]:
     for node in reversed(list(body.walk())):
         node.holds_article |= any(child.holds_article for child in node.children)
         # A wrapper of the whole page may be a form, or have a class such as "has-sidebar".
-        node.children = [child for child in node.children if not child.excluded and (child.holds_article or not child.suspect)]
+        node.children = [
+            child for child in node.children if not child.excluded and (child.holds_article or not child.suspect)
+        ]
     nodes = list(body.walk())
     for node in reversed(nodes):
         for child in node.children:
@@ -151,8 +162,12 @@ def _dense_parts(nodes: list[Node], best: Node) -> list[Node]:
             if part.density_sum >= MIN_SHARE_OF_BEST * best.density_sum:
                 chosen.add(part)
     for sibling in best.parent.children if best.parent else []:
-        is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes) and (best.classes or best.tag == "section")
-        if (is_alike or sibling.tag in PARAGRAPHS and best.parent.parent or sibling.tag == "h1") and not sibling.is_link_list:
+        is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes) and (
+            best.classes or best.tag == "section"
+        )
+        if (
+            is_alike or sibling.tag in PARAGRAPHS and best.parent.parent or sibling.tag == "h1"
+        ) and not sibling.is_link_list:
             chosen.add(sibling)
     return [node for node in nodes[0].walk(lambda node: node.parent not in chosen) if node in chosen]
 
@@ -187,7 +202,9 @@ class _TreeBuilder(HTMLParser):
             self.pieces.append(" " if tag == "br" else "")
             return
         attributes = {name: value or "" for name, value in attrs}
-        labels = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+        labels = re.sub(
+            r"(?<=[a-z])(?=[A-Z])", " ", " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        )
         suspect = not NOT_CONTENT_WORDS.isdisjoint(re.findall("[a-z]+", labels.lower()))
         is_hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
         if tag in PARAGRAPHS or tag in CONTAINERS:
@@ -223,7 +240,9 @@ class _TreeBuilder(HTMLParser):
             self._pop()
         parent = self.block
         is_article = tag in ("article", "main") or attributes.get("role") == "main"
-        is_page_header = not parent.in_article and (tag == "header" or "header" in (attributes.get("id"), attributes.get("class")))
+        is_page_header = not parent.in_article and (
+            tag == "header" or "header" in (attributes.get("id"), attributes.get("class"))
+        )
         self.block = Node(
             tag,
             parent,

@@ -56,7 +56,9 @@ class Mixture:
         ranges = F.col(facts)["ranges"]
 
         def cut(words):
-            return F.array_join(F.flatten(F.transform(ranges, lambda r: F.slice(words, r["start"] + 1, r["length"]))), "")
+            return F.array_join(
+                F.flatten(F.transform(ranges, lambda r: F.slice(words, r["start"] + 1, r["length"]))), ""
+            )
 
         partial_text = let(F.regexp_extract_all("text", F.lit(WORD_WITH_SPACE), 0), cut)
         return chosen.withColumn("text", F.when(ranges.isNull(), F.col("text")).otherwise(partial_text)).drop(facts)
@@ -104,7 +106,9 @@ def mix_sources(
     quotas = [min(round(target), math.floor(max_epochs * size)) for target, size in zip(targets, sizes, strict=True)]
     schedule = Schedule(np.array(sizes, np.int64), np.array(quotas, np.int64), block_words, shard_blocks, seed)
     shards = spark.range(0, schedule.n_shards, 1, max(1, min(schedule.n_shards, shuffle_partitions(spark))))
-    slots = shards.mapInArrow(partial(_slots, schedule), "shard long, slot long, rank long, epoch long, block long, words long")
+    slots = shards.mapInArrow(
+        partial(_slots, schedule), "shard long, slot long, rank long, epoch long, block long, words long"
+    )
 
     length = F.least("length", F.col("words") - F.col("block_offset"))
     pieces = slots.join(blocks.hint("merge"), ["rank", "block"]).withColumn("length", length).where(F.col("length") > 0)

@@ -184,7 +184,9 @@ def _calibrate(quantiser: Quantiser, sample: np.ndarray, held_out: int, k: int,
     for query, first, second in zip(queries, *quantiser.distances(queries), strict=True):
         neighbours = np.argsort(others @ query)[-k:]
         all_cells = np.sort(np.add.outer(first, second), axis=None)
-        needed.extend(np.searchsorted(all_cells, first[first_cells[neighbours]] + second[second_cells[neighbours]], "right"))
+        needed.extend(
+            np.searchsorted(all_cells, first[first_cells[neighbours]] + second[second_cells[neighbours]], "right")
+        )
     return math.ceil(np.quantile(needed, recall)) if needed else len(quantiser.first) ** 2
 
 
@@ -194,12 +196,18 @@ def _assign_cells(quantiser: Quantiser, width: int, batches) -> Iterator[pa.Reco
         yield batch.append_column("first", pa.array(first)).append_column("second", pa.array(second))
 
 
-def _visit_cells(quantiser: Quantiser, cell_sizes: np.ndarray, cells: int, entries: int, batches) -> Iterator[pa.RecordBatch]:
+def _visit_cells(
+    quantiser: Quantiser, cell_sizes: np.ndarray, cells: int, entries: int, batches
+) -> Iterator[pa.RecordBatch]:
     """One row for each query and first centroid, with a bit for each second centroid that it visits there."""
     width, sizes = quantiser.first.shape[1] + quantiser.second.shape[1], cell_sizes.tolist()
-    for batch in (whole.slice(at, QUERIES_PER_STEP) for whole in batches for at in range(0, len(whole), QUERIES_PER_STEP)):
+    for batch in (
+        whole.slice(at, QUERIES_PER_STEP) for whole in batches for at in range(0, len(whole), QUERIES_PER_STEP)
+    ):
         visited = np.zeros((len(batch), *cell_sizes.shape), bool)
-        for marks, first, second in zip(visited, *quantiser.distances(_unit(_matrix(batch["embedding"], width))), strict=True):
+        for marks, first, second in zip(
+            visited, *quantiser.distances(_unit(_matrix(batch["embedding"], width))), strict=True
+        ):
             seen = 0
             for count, (row, column) in enumerate(cells_by_distance(first, second), start=1):
                 marks[row, column] = sizes[row][column] > 0
@@ -223,7 +231,9 @@ def _rerank(entries: pa.Table, visitors: pa.Table, width: int, k: int) -> pa.Tab
         kept = distinct[positions_within(np.diff(run_starts(twins[distinct]), append=len(distinct))) <= k]
         ids, seconds, unit = ids[kept], seconds[kept], unit[kept]
 
-        query_ids, queries = visitors["vec_id"].to_numpy(), _unit(_matrix(visitors["embedding"].combine_chunks(), width))
+        query_ids, queries = visitors["vec_id"].to_numpy(), _unit(
+            _matrix(visitors["embedding"].combine_chunks(), width)
+        )
         marks = np.frombuffer(b"".join(visitors["seconds"].to_pylist()), np.uint8).reshape(len(visitors), -1)
         visited, scores = np.unpackbits(marks, axis=1), np.full((len(queries), len(ids)), -np.inf, np.float64)
         for second in np.unique(seconds):

@@ -32,7 +32,9 @@ BATCH_BYTES = 16 << 20
 PIECE_COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long, token_ids binary"
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048, end_id: int = 1
+) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence of at most ``window`` tokens.
 
     The columns are ``doc_id``; ``start``, ``length`` and ``doc_tokens``, in tokens; ``sequence_id``,
@@ -45,7 +47,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
     """
     spark = docs.sparkSession
     vocabulary = Vocabulary.read(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    cut = partial(_cut_into_pieces, spark.sparkContext.broadcast((vocabulary.definition, vocabulary.ranks)), window, end_id)
+    cut = partial(
+        _cut_into_pieces, spark.sparkContext.broadcast((vocabulary.definition, vocabulary.ranks)), window, end_id
+    )
     schema = f"doc_id {docs.select('doc_id').dtypes[0][1]}, {PIECE_COLUMNS}"
     pieces = materialize(docs.select("doc_id", "text").mapInArrow(cut, schema), "token-pieces")
 
@@ -75,7 +79,9 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("length").alias("n_tokens"))
     token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), token_ids.alias("token_ids"))
+    return sequences.select(
+        "sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), token_ids.alias("token_ids")
+    )
 
 
 def plan_windows(histogram: Mapping[int, int], window: int) -> list[tuple[Counter, int]]:

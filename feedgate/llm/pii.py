@@ -52,7 +52,9 @@ _PERSON = (
 )
 
 
-def replace_personal_data(docs: DataFrame, secret: str | None = None, count_column: str | None = "n_entities") -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, secret: str | None = None, count_column: str | None = "n_entities"
+) -> DataFrame:
     """Put surrogates in ``text``, and the number of mentions replaced in ``count_column``, which may be None.
 
     Entities are email addresses, phone, card, account and identity numbers, IPv4 addresses, access

@@ -188,7 +188,9 @@ def _repeated_words(items: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return (window["hash"] == F.get(ordered, at - 1)["hash"]) | (window["hash"] == F.get(ordered, at + 1)["hash"])
+            return (window["hash"] == F.get(ordered, at - 1)["hash"]) | (
+                window["hash"] == F.get(ordered, at + 1)["hash"]
+            )
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

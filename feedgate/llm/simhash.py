@@ -64,7 +64,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
     nodes = prints.where(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     nodes = materialize(nodes, "distinct-fingerprints")
     roots = connected_components(spanning_links(nodes, max_distance, tile_rows))
-    components = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    components = nodes.join(roots, "node", "left").select(
+        "fingerprint", F.coalesce("root", "node").alias("component_id")
+    )
     return lookup(prints, materialize(components, "components"), "fingerprint", "left", F.col("doc_id"))
 
 
@@ -178,4 +180,6 @@ def _spanning_forest(rows: pa.RecordBatch, radius: int) -> pa.RecordBatch:
             left, right = root[left], root[right]
     linked = root != np.arange(len(nodes))
     node_type = rows.schema.field("node").type
-    return pa.record_batch({"node": pa.array(nodes[linked], node_type), "other": pa.array(nodes[root[linked]], node_type)})
+    return pa.record_batch(
+        {"node": pa.array(nodes[linked], node_type), "other": pa.array(nodes[root[linked]], node_type)}
+    )

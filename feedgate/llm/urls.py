@@ -90,7 +90,9 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 50_000, trees: int =
     suffixes = counts.select(
         "suffix",
         (F.col("urls") / max(n_urls, 1)).alias("suffix_share"),
-        ((F.col("blocked") + SUFFIX_PRIOR_URLS * block_rate) / (F.col("urls") + SUFFIX_PRIOR_URLS)).alias("suffix_rate"),
+        (
+            (F.col("blocked") + SUFFIX_PRIOR_URLS * block_rate) / (F.col("urls") + SUFFIX_PRIOR_URLS)
+        ).alias("suffix_rate"),
     )
     if n_blocked in (0, n_urls):
         return UrlModel(None, suffixes, block_rate)

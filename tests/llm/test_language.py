@@ -79,5 +79,7 @@ def test_odd_rows_clashing_columns_and_no_rows(spark, model):
 
 
 def test_the_query_on_held_out_documents_of_the_sample_corpus(spark, sample_archive):
-    found = queries.document_languages(spark, sample_archive).join(queries.read_table(spark, sample_archive, "documents"), "doc_id")
+    found = queries.document_languages(spark, sample_archive).join(
+        queries.read_table(spark, sample_archive, "documents"), "doc_id"
+    )
     assert found.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.98

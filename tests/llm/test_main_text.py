@@ -16,19 +16,24 @@ from tests.support import bag, table
 
 ONE, TWO, THREE, OTHER = (" ".join(prose(seed, n).split()) for seed, n in enumerate((80, 60, 5, 25)))
 ARTICLE = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
+SECTIONS = f"<section><p>{ONE}<p>{TWO}</section><section><p>{THREE}</section>"
 EXPECTED = f"Title\n\n{ONE}\n\n{TWO}\n\n{THREE}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9)) + "</ul>"
 REMARKS = "".join(f'<div><a href="/u">Reader {n}</a><p>{OTHER}</p></div>' for n in range(12))
 
 LAYOUTS = {
-    "semantic": f"<header>{OTHER}</header><nav>{LINKS}</nav><article>{ARTICLE}</article><aside>{OTHER}</aside><footer>{OTHER}</footer>",
+    "semantic": f"<header>{OTHER}</header><nav>{LINKS}</nav><article>{ARTICLE}</article>"
+    f"<aside>{OTHER}</aside><footer>{OTHER}</footer>",
     "unlabelled": f"<div>{LINKS}</div><div>{OTHER}</div><div>{ARTICLE}</div><div>{LINKS}</div><div>© <a>Us</a></div>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td><a>Home</a> <a>Top</a></table>",
-    "labelled": f'<div id="cookieNotice">{ONE}</div><div class="post">{ARTICLE}</div><div class="comments">{REMARKS}</div>',
-    "wrapped": f'<form><div class="has-sidebar"><main>{ARTICLE}<form>{OTHER}<input></form></main><div class="sidebar">{TWO}</div></div></form>',
-    "interrupted": f'<article>{ARTICLE}<div class="ad-slot">{OTHER}</div>{LINKS}<p hidden>x<section id="comments">{REMARKS}</section></article>',
-    "sections": f"<article><header><h1>Title</h1></header><section><p>{ONE}<p>{TWO}</section><section><p>{THREE}</section></article>",
-    "plain sections": f"{LINKS}<div><h1>Title</h1><section><p>{ONE}<p>{TWO}</section><section><p>{THREE}</section></div>",
+    "labelled": f'<div id="cookieNotice">{ONE}</div><div class="post">{ARTICLE}</div>'
+    f'<div class="comments">{REMARKS}</div>',
+    "wrapped": f'<form><div class="has-sidebar"><main>{ARTICLE}<form>{OTHER}<input></form></main>'
+    f'<div class="sidebar">{TWO}</div></div></form>',
+    "interrupted": f'<article>{ARTICLE}<div class="ad-slot">{OTHER}</div>{LINKS}<p hidden>x'
+    f'<section id="comments">{REMARKS}</section></article>',
+    "sections": f"<article><header><h1>Title</h1></header>{SECTIONS}</article>",
+    "plain sections": f"{LINKS}<div><h1>Title</h1>{SECTIONS}</div>",
     "teasers": f"<div><article><a>Other story</a><p>{OTHER}</article></div><article>{ARTICLE}</article>",
     "bare": ARTICLE,
     "deep": "<div>" * 5000 + ARTICLE,
@@ -42,8 +47,8 @@ def test_only_the_article_is_left(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> caf&eacute;\n&amp;\t<b>t<i>e</b>a &#x1F600;<br>&lt;p&gt; <a href=x>link</a>.<p><ul><li>a<li>b</ul>end"
-    assert main_text(page) == "café & tea 😀 <p> link.\n\na\n\nb\n\nend"
+    page = "<article><p> caf&eacute;\n&amp;\t<b>t<i>e</b>a &#x1F600;<br>&lt;p&gt; <a href=x>link</a>."
+    assert main_text(f"{page}<p><ul><li>a<li>b</ul>end") == "café & tea 😀 <p> link.\n\na\n\nb\n\nend"
 
 
 @pytest.mark.parametrize("page", ["", "  ", "<html></html>", f"<nav>{ONE}</nav>", LINKS, "<script>never closed"])
@@ -52,7 +57,13 @@ def test_pages_without_an_article(page):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <article> <svg/> <![x <!-- & < > x &#99999999999;".split())))
+@given(
+    st.lists(
+        st.sampled_from(
+            "<p> </p> <div> </div> <a> </a> <li> <td> <article> <svg/> <![x <!-- & < > x &#99999999999;".split()
+        )
+    )
+)
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
 

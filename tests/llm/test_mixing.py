@@ -40,7 +40,9 @@ def test_what_a_source_cannot_supply_goes_to_the_others():
 
 @pytest.mark.parametrize("count", [0, 1, 2, 5, 64, 1000])
 def test_permutations_hit_every_index_once(count):
-    orders = [permute(np.arange(count + 1), np.full(count + 1, count), np.full(count + 1, key)).tolist() for key in (1, 2)]
+    orders = [
+        permute(np.arange(count + 1), np.full(count + 1, count), np.full(count + 1, key)).tolist() for key in (1, 2)
+    ]
     assert all(sorted(order) == list(range(count + 1)) and order[-1] == count for order in orders)
     assert count < 64 or orders[0] != orders[1]
 
@@ -65,7 +67,9 @@ def test_sources_give_their_targets_and_no_word_comes_too_often(spark, no_broadc
 
     uses = Counter(word for row in mixed for word in words_of(row.text))
     assert max(uses.values()) == 2
-    assert Counter(int(word.split(":")[0]) for word in uses.elements()) == Counter({row.doc_id: row.taken for row in usage})
+    assert Counter(int(word.split(":")[0]) for word in uses.elements()) == Counter(
+        {row.doc_id: row.taken for row in usage}
+    )
     blocks = mixture.pieces.groupBy("shard", "slot").sum("length").collect()
     assert sum(block[2] != 16 for block in blocks) <= 6 and max(block.slot for block in blocks) == 19
 
@@ -80,7 +84,9 @@ def test_reruns_agree_and_seeds_differ(spark):
 def test_odd_rows_clashing_columns_and_no_rows(spark):
     docs = with_clashing_columns(documents(spark, [(1, " a  b"), (1, " a  b"), (None, "c"), (2, None), (3, "")]))
     mixture = mix_sources(docs, lambda rank: 1, budget=2)
-    assert bag(mixture.usage().select("doc_id", "size", "taken")) == bag([(1, 2, 4), (None, 1, 2), (2, 0, 0), (3, 0, 0)])
+    assert bag(mixture.usage().select("doc_id", "size", "taken")) == bag(
+        [(1, 2, 4), (None, 1, 2), (2, 0, 0), (3, 0, 0)]
+    )
     mixed = mixture.select_from(docs)
     assert mixed.columns == docs.columns
     assert bag(mixed.select("text")) == bag([(" a  b",)] * 4 + [("c",)] * 2)

@@ -20,7 +20,9 @@ def recall(found: list, vectors: dict[int, list[float]]) -> float:
     ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), np.float64)
     unit = dict(zip(vectors, matrix / np.linalg.norm(matrix, axis=1, keepdims=True), strict=True))
     assert sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id)) == sorted(found)
-    assert [row.score for row in found] == pytest.approx([unit[row.query_id] @ unit[row.vec_id] for row in found], abs=1e-12)
+    assert [row.score for row in found] == pytest.approx(
+        [unit[row.query_id] @ unit[row.vec_id] for row in found], abs=1e-12
+    )
     nearest = set()
     for query in ids[ids % 50 == 0]:
         order = ids[np.lexsort((ids, -(np.array(list(unit.values())) * unit[query]).sum(1)))]
@@ -41,7 +43,9 @@ def test_cells_come_by_rising_summed_distance():
 
 def test_clustered_vectors_need_few_cells_and_a_crowded_cell_is_tiled(spark):
     random = np.random.default_rng(1)
-    matrix = (random.normal(size=(40, 16))[random.integers(40, size=6000)] + 0.2 * random.normal(size=(6000, 16))).astype("f4")
+    matrix = (
+        random.normal(size=(40, 16))[random.integers(40, size=6000)] + 0.2 * random.normal(size=(6000, 16))
+    ).astype("f4")
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
     rows = table(spark, VECTORS, list(vectors.items()))
@@ -53,7 +57,9 @@ def test_clustered_vectors_need_few_cells_and_a_crowded_cell_is_tiled(spark):
 
 
 def test_odd_rows_clashing_columns_and_no_rows(spark):
-    usable = [(0, [1.0, 0.0, 0.0]), (1, [2.0, 2.0, 0.0]), (1, [2.0, 2.0, 0.0]), (2, [-1.0, 0.0, 0.0]), (3, [3e38, 0.0, 0.0])]
+    usable = [
+        (0, [1.0, 0.0, 0.0]), (1, [2.0, 2.0, 0.0]), (1, [2.0, 2.0, 0.0]), (2, [-1.0, 0.0, 0.0]), (3, [3e38, 0.0, 0.0])
+    ]
     others = [None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [math.nan, 1.0, 0.0], [-math.inf, 1.0, 0.0], [1.0, 0.0]]
     rows = [*usable, (None, [1.0, 0.0, 0.0]), *((50 * n, vector) for n, vector in enumerate(others, start=1))]
     vectors = with_clashing_columns(table(spark, VECTORS, rows))

@@ -31,7 +31,9 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> Path:
 def plain_ids(texts: list[str | None], name: str = "byte_bpe_50k.json") -> list[list[int]]:
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     tokenizer.encode_special_tokens = True
-    return [encoding.ids for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [
+        encoding.ids for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    ]
 
 
 def padding_of_valid_packing(pieces: list, texts: dict[int, str | None], window: int) -> float:
@@ -39,7 +41,9 @@ def padding_of_valid_packing(pieces: list, texts: dict[int, str | None], window:
     in_document, in_sequence = defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
-        assert (piece.start, piece.doc_tokens, piece.ids_crc32) == (in_document[piece.doc_id], len(ids[piece.doc_id]), zlib.crc32(own))
+        assert (piece.start, piece.doc_tokens, piece.ids_crc32) == (
+            in_document[piece.doc_id], len(ids[piece.doc_id]), zlib.crc32(own)
+        )
         in_document[piece.doc_id] += piece.length
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == in_sequence[piece.sequence_id]

@@ -50,7 +50,9 @@ def test_odd_ids_clashing_columns_and_no_rows(spark):
     docs = with_clashing_columns(documents(spark, rows))
     cut = remove_repeated_passages(docs, min_words=3)
     expected = [(None, "a b c", 3), (1, "a b c", 3), (1, "a b c", 3), (2, "d", 4), (2, "d", 4)]
-    assert bag(cut.select("doc_id", "text", "n_words", "marks", "record")) == bag([(*row, "mine", "mine") for row in expected])
+    assert bag(cut.select("doc_id", "text", "n_words", "marks", "record")) == bag(
+        [(*row, "mine", "mine") for row in expected]
+    )
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 

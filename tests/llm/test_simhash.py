@@ -62,7 +62,9 @@ def test_bit_sliced_comparison_finds_exactly_the_close_pairs_of_each_group(monke
 @pytest.mark.parametrize("tile_rows", [8, 2048])
 def test_crowded_buckets_lose_no_link(spark, no_broadcast, tile_rows):
     prints = dict(enumerate(clustered_prints(400)))
-    nodes = table(spark, "node long, fingerprint long", [(node, value - (value >> 63 << 64)) for node, value in prints.items()])
+    nodes = table(
+        spark, "node long, fingerprint long", [(node, value - (value >> 63 << 64)) for node, value in prints.items()]
+    )
     assert components(prints, spanning_links(nodes, 4, tile_rows).collect()) == close_components(prints)
 
 
@@ -70,10 +72,14 @@ def test_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SHINGLES_PER_STEP", 100)
     base = prose(1, 1500)
     texts = {n: f"{base} {prose(n, n)}" for n in range(1, 25)} | {100 + n: prose(100 + n, 30) for n in range(10)}
-    texts |= {50: base.upper(), 51: None, 52: "", 53: " \t", 54: "One two", 55: "one\nTWO", 56: "É", 57: "é", 58: "a b c d e"}
+    texts |= {
+        50: base.upper(), 51: None, 52: "", 53: " \t", 54: "One two", 55: "one\nTWO", 56: "É", 57: "é", 58: "a b c d e"
+    }
     found = by_id(simhash_groups(documents(spark, texts)))
     prints = {doc_id: fingerprint(text) for doc_id, text in texts.items()}
-    assert {doc_id: row.fingerprint for doc_id, row in found.items()} == {n: f"{value:016x}" for n, value in prints.items()}
+    assert {doc_id: row.fingerprint for doc_id, row in found.items()} == {
+        n: f"{value:016x}" for n, value in prints.items()
+    }
     assert {doc_id: row.component_id for doc_id, row in found.items()} == close_components(prints)
     assert len({prints[n] for n in range(1, 25) if found[n].component_id == 1}) > 3
 
