@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgate.feeds import EMPLOYEE_FEED, Feed
 from feedgate.plans.archiving import archive_deliveries, archive_feed
 from feedgate.plans.backfill import backfill
-from feedgate.plans.compact import DEFAULT_FILE_BYTES, compact_zone
+from feedgate.plans.compact import DEFAULT_FILE_BYTES, compact_in_place, compact_zone
 from feedgate.plans.curate import curate
 from feedgate.plans.discovery import discover_raw, publish_curated, publish_processed, register_raw
 from feedgate.plans.intake import FilesRejected, run_intake
@@ -103,18 +103,22 @@ def _restore(spark: SparkSession, args: Arguments) -> None:
     if root.exists():
         raise FileExistsError(f"{root} already exists")
     if args.kind == "feed":
-        restore_feed_files(root, archive.emp_files, archive.emp_rows, EMPLOYEE_FEED.columns)
+        restore_feed_files(root, archive.emp_files, archive.table("emp_rows", complete=True), EMPLOYEE_FEED.columns)
     else:
         restore_deliveries(root, archive.table("deliveries"), archive.table("delivery_lines"))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     archive = Archive(spark, args.archive)
-    backfill(archive.emp_rows, archive.emp_files, args.output, args.table, args.first_day, args.last_day, args.feed)
+    rows = archive.table("emp_rows", complete=True)
+    backfill(rows, archive.emp_files, args.output, args.table, args.first_day, args.last_day, args.feed)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    compact_zone(spark, args.processed, args.output, args.file_bytes)
+    if args.output:
+        compact_zone(spark, args.processed, args.output, args.file_bytes)
+    else:
+        compact_in_place(spark, args.processed, args.file_bytes)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -194,12 +198,12 @@ def _parser() -> argparse.ArgumentParser:
         "intake",
         _intake,
         "Gate vendor files by their contracts and annotate their rows.",
-        input_root="the folder that vendors deliver to",
         config="JSON file with the contracts",
         output="folder for the annotated rows",
         error_log="folder for one line per file",
     )
-    intake.add_argument("paths", nargs="+", help="files, relative to the input root")
+    intake.add_argument("paths", nargs="+", help="files, by full path or URI, or relative to the input root")
+    intake.add_argument("--input-root", help="the folder that vendors deliver to")
     intake.add_argument("--enforce-format", action="store_true", help="require dates in their contract's format")
     intake.add_argument("--fail-on-reject", dest="fail", action="store_true", help="exit with 1 if any is rejected")
 
@@ -221,9 +225,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     rebuild.add_argument("--first-day", type=date.fromisoformat, default=date.min)
     rebuild.add_argument("--last-day", type=date.fromisoformat, default=date.max)
-    command(
-        "compact", _compact, "Rewrite the processed zone as few files.", processed="the zone", output="a new folder"
-    ).add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
+    compaction = command("compact", _compact, "Rewrite the processed zone as few files.", processed="the zone")
+    compaction.add_argument("--output", help="a new folder (default: replace the zone's own contents)")
+    compaction.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
 
     query = command("query", _query, "Run a named report or job on the archive.", archive="folder of archive tables")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

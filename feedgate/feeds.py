@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -76,10 +77,10 @@ class Feed:
         absent = {rule.column: F.lit(None).cast("string") for rule in self.rules if not has_column(rows, rule.column)}
         return flag_rows(rows.withColumns(absent), self.rules)
 
-    def curate(self, processed: DataFrame, processed_on: date | Column) -> DataFrame:
-        """Processed rows to curated rows: the valid ones, typed and stamped."""
+    def curate(self, processed: DataFrame, processed_on: date | Column, keep: Sequence[str] = ()) -> DataFrame:
+        """Processed rows to curated rows: the valid ones, typed and stamped, with the columns in ``keep``."""
         valid = stamp_processing_date(filter_valid(processed, self.rules), processed_on)
-        curated = conform_columns(valid, self.fields, keep=["processed_date", *PARTITION_COLUMNS])
+        curated = conform_columns(valid, self.fields, keep=["processed_date", *keep, *PARTITION_COLUMNS])
         if self.birth_field:
             curated = derive_age(curated, self.birth_field, F.col("processed_date"))
         values = [name for name in curated.columns if name not in PARTITION_COLUMNS]

@@ -62,18 +62,26 @@ def header_names(header_line: Column, quoting: Quoting = Quoting.BACKSLASH) -> C
     """
 
     def make_unique(names: Column) -> Column:
-        def rename(name: Column, position: Column) -> Column:
-            uses = F.size(F.filter(names, lambda other: F.lower(other) == F.lower(name)))
-            stem = F.when(name == "", "_c").when(uses > 1, name)
-            return F.coalesce(F.concat(stem, position.cast("string")), name)
+        folded = F.transform(F.array(F.sort_array(F.transform(names, lambda name: F.lower(name)))), _repeated)
 
-        return F.transform(names, rename)
+        def rename_all(repeated: Column) -> Column:
+            def rename(name: Column, position: Column) -> Column:
+                stem = F.when(name == "", "_c").when(F.array_contains(repeated, F.lower(name)), name)
+                return F.coalesce(F.concat(stem, position.cast("string")), name)
+
+            return F.transform(names, rename)
+
+        return F.transform(folded, rename_all)[0]
 
     # Wrapped in an array, the line is split once and not again for every name.
     names = F.transform(F.array(split_fields(header_line, quoting)), make_unique)[0]
     return F.when(header_line != "", names).otherwise(F.array().cast("array<string>"))
 
 
+def _repeated(ordered: Column) -> Column:
+    return F.array_distinct(F.filter(ordered, lambda name, at: name == F.get(ordered, at - 1)))
+
+
 def format_field(value: Column) -> Column:
     """A value as an RFC 4180 field, in quotes where it needs them. Null is the empty field."""
     enclosed = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -83,4 +91,4 @@ def format_field(value: Column) -> Column:
 
 def join_fields(fields: Column) -> Column:
     """Formatted fields as a line. It is never blank, since readers skip blank lines."""
-    return F.when(fields == F.array(F.lit("")), '""').otherwise(F.array_join(fields, ","))
+    return F.when(fields == F.array(F.lit("")), '""').otherwise(F.array_join(fields, ",", ""))

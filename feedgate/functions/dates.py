@@ -13,7 +13,7 @@ DAYS_PER_YEAR = 365.25
 
 _NUMERIC_FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
 _SEPARATOR = re.compile("[^A-SU-Za-z']*")
-_LOOSE_TIMESTAMP = r"^ *\d{4}(-\d\d?(-\d\d?([ T]\d.*)?)?)? *\z"
+_LOOSE_TIMESTAMP = r"^ *\d{4,6}(-\d\d?(-\d\d?([ T]\d.*)?)?)? *\z"
 
 
 def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
@@ -35,10 +35,17 @@ def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
     return F.when((F.octet_length(text) == len(date_format.encode())) & text.rlike(rf"^{shape}\z"), parsed)
 
 
+def parse_timestamp(text: Column, date_format: str) -> Column:
+    """A real time written exactly in the numeric ``date_format``, else null. Absent parts are those of 1970-01-01."""
+    parts = _NUMERIC_FIELD.split(date_format)
+    pattern = "".join(part if i % 2 or not part else f"'{part}'" for i, part in enumerate(parts))
+    return F.when(parse_date(text, date_format).isNotNull(), F.to_timestamp_ntz(text, F.lit(pattern)))
+
+
 def is_timestamp(text: Column) -> Column:
     """Whether ``text`` is a real ``yyyy[-M[-d[ time]]]``, ignoring outer spaces. Null is not.
 
-    The year must have four digits, so an id that slipped into a date column is no date.
+    The year has four to six digits, as far as a timestamp reaches.
     """
     return text.rlike(_LOOSE_TIMESTAMP) & text.try_cast("timestamp_ntz").isNotNull()
 

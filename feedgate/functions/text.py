@@ -24,13 +24,17 @@ def comparable_name(name: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(name, " {2,}", " ")))
 
 
-def comparable_address(email: Column) -> Column:
-    """An email address without outer spaces and with ASCII letters in lower case; null if empty."""
-    address = F.trim(email)
-    folded = F.when(F.octet_length(address) == F.length(address), F.lower(address)).otherwise(
-        F.translate(address, string.ascii_uppercase, string.ascii_lowercase)
+def ascii_folded(text: Column) -> Column:
+    """A text without outer spaces and with ASCII letters in lower case."""
+    trimmed = F.trim(text)
+    return F.when(F.octet_length(trimmed) == F.length(trimmed), F.lower(trimmed)).otherwise(
+        F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
     )
-    return F.when(address != "", folded)
+
+
+def comparable_address(email: Column) -> Column:
+    """An email address as ``ascii_folded`` gives it; null if empty."""
+    return F.when(F.trim(email) != "", ascii_folded(email))
 
 
 def value_shape(text: Column) -> Column:

@@ -36,6 +36,29 @@ def summarize_duplicates(rows: DataFrame, by: Sequence[str], key: Column, **coun
     )
 
 
+def values_hash(values: Column) -> Column:
+    """A hash of an array of texts. Hashing the array itself would skip its nulls."""
+    return F.xxhash64(F.array_join(values, "\x1f", "\x00"))
+
+
+def suspect_duplicates(rows: DataFrame, by: Sequence[str], key: Column, **counts: Column) -> DataFrame:
+    """As ``summarize_duplicates``, but only two hashes of each row are shuffled.
+
+    In place of the marks there are ``row_witness`` and ``key_witness``: a ``values_hash`` that occurs
+    twice. Null proves that nothing repeats. Any other value names the rows that must be compared.
+    """
+    hashes = [values_hash(key).alias("_key"), values_hash(F.col("values")).alias("_row")]
+    met = [F.count_if(condition).alias(name) for name, condition in counts.items()]
+    sums = [F.sum(name).alias(name) for name in ("row_count", *counts)]
+    repeats = F.col("row_count") > 1
+    per_row = rows.groupBy(*by, *hashes).agg(F.count("*").alias("row_count"), *met)
+    per_key = per_row.withColumn("_row", F.when(repeats, F.col("_row"))).groupBy(*by, "_key").agg(
+        F.min("_row").alias("_row"), *sums
+    )
+    witnessed = per_key.withColumn("_key", F.when(repeats, F.col("_key"))).groupBy(*by)
+    return witnessed.agg(F.min("_row").alias("row_witness"), F.min("_key").alias("key_witness"), *sums)
+
+
 def mark_duplicates(
     df: DataFrame, key: Sequence[str], others: Sequence[str], spread_by: Column | None = None
 ) -> DataFrame:

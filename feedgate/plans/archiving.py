@@ -1,23 +1,28 @@
 """Keep landed files as tables, which is what the reports, merges and streams read.
 
 Each run adds only the files that no earlier run has archived. Streams follow ``emp_rows`` and
-``deliveries`` and look up the other two tables, so those are published first.
+``deliveries`` and look up the other two tables, so those are published first. Rows and lines are
+partitioned by landing day, so that a batch or a backfill reads only its own days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.feeds import EMPLOYEE_FEED
+from feedgate.functions.columns import positions_in
 from feedgate.functions.csv import Quoting
+from feedgate.functions.dates import timestamp_literal
+from feedgate.functions.text import empty_as_null
 from feedgate.sinks.bookmark import Bookmark, PendingRun
 from feedgate.sources.csv_files import CsvTree, feed_tree
-from feedgate.sources.deliveries import Deliveries
-from feedgate.sources.manifest import list_files, probe_files
-from feedgate.sources.rows import ORIGIN, named_values
+from feedgate.sources.deliveries import LANDED_ON, Deliveries
+from feedgate.sources.manifest import list_files, probe_files, verify_archives
+from feedgate.sources.rows import ORIGIN
 from feedgate.storage import Folder, Location, scratch_scope
 
 PROGRESS = "_progress"
@@ -28,9 +33,10 @@ Tables = dict[str, DataFrame]
 def archive_feed(spark: SparkSession, raw_root: Location, archive_root: Location) -> bool:
     """Add new employee files to ``emp_files`` and ``emp_rows``. Returns whether there were any.
 
-    Paths are ``<feed date>/<site>/...``. A file counts as landed when it is first seen here.
+    Paths are ``<feed date>/<site>/...``. A file counts as landed when it is first seen here. Fields
+    under names that the feed does not know, and beyond the header, are kept in order as ``other_values``.
     """
-    tree = feed_tree(Folder.at(spark, raw_root))
+    tree, now = feed_tree(Folder.at(spark, raw_root)), timestamp_literal(datetime.now(UTC).replace(tzinfo=None))
 
     def tables(files: DataFrame) -> Tables:
         tree.inspect(files).require_readable()
@@ -38,13 +44,25 @@ def archive_feed(spark: SparkSession, raw_root: Location, archive_root: Location
         listing = files.select(
             "file_path",
             F.regexp_extract("file_path", "^[^/]*/([^/]*)/", 1).alias("site"),
-            _now().alias("landed_at"),
+            now.alias("landed_at"),
             F.col("landed_at").alias("modified_at"),
             F.col("header").alias("header_names"),
             "crlf",
         )
-        rows = named_values(source, files, EMPLOYEE_FEED.columns, ORIGIN)
-        return {"emp_rows": rows, "emp_files": listing}
+        positions = positions_in(F.transform("header", lambda name: F.lower(name)), F.lit(list(EMPLOYEE_FEED.columns)))
+        rows = source.fields(files.withColumn("positions", positions), [*ORIGIN, "positions"]).select(
+            *ORIGIN,
+            *(
+                empty_as_null(F.get("fields", F.col("positions")[at])).alias(name)
+                for at, name in enumerate(EMPLOYEE_FEED.columns)
+            ),
+            F.filter("fields", lambda _, at: ~F.array_contains("positions", at)).alias("other_values"),
+            F.to_date(now).alias(LANDED_ON),
+        )
+        return {
+            "emp_rows": rows.withColumn("other_values", F.transform("other_values", empty_as_null)),
+            "emp_files": listing,
+        }
 
     return _archive_new_files(tree, Folder.at(spark, archive_root), "emp_files", tables)
 
@@ -52,19 +70,15 @@ def archive_feed(spark: SparkSession, raw_root: Location, archive_root: Location
 def archive_deliveries(spark: SparkSession, inbox: Location, archive_root: Location) -> bool:
     """Add new vendor files to ``deliveries`` and ``delivery_lines``. Returns whether there were any.
 
-    A file that cannot be read is listed without lines, as stored otherwise than its name says.
+    A file that cannot be read is listed without lines, with its true ``codec`` and its ``read_error``.
     """
     tree = CsvTree(Folder.at(spark, inbox))
 
     def tables(files: DataFrame) -> Tables:
-        listing = files.select(
-            "file_path",
-            "landed_at",
-            F.when(F.col("file_path").endswith(".gz") == F.col("readable"), "gzip").otherwise("none").alias("codec"),
-            F.when(~F.col("is_empty"), F.coalesce("header_line", F.lit(""))).alias("header_line"),
-            "crlf",
-        )
-        return {"delivery_lines": tree.lines(files), "deliveries": listing}
+        files = verify_archives(files).withColumn(LANDED_ON, F.to_date("landed_at"))
+        header_line = F.when(~F.col("is_empty"), F.coalesce("header_line", F.lit(""))).alias("header_line")
+        listing = files.select("file_path", "landed_at", "codec", header_line, "crlf", "read_error")
+        return {"delivery_lines": tree.lines(files, ["file_path", LANDED_ON]), "deliveries": listing}
 
     return _archive_new_files(tree, Folder.at(spark, archive_root), "delivery_lines", tables)
 
@@ -77,9 +91,7 @@ def _archive_new_files(tree: CsvTree, archive: Folder, first: str, tables: Calla
         return False
     staged = archive.staging()
     for name, rows in tables(files).items():
-        rows.write.parquet((staged / f"{name}.parquet").path)
+        # Spark would overlook the older files of a table that was not kept by day from its start.
+        by_day = LANDED_ON in rows.columns and not (archive / f"{name}.parquet").holds("*.parquet")
+        rows.write.partitionBy(*[LANDED_ON] * by_day).parquet((staged / f"{name}.parquet").path)
     return PendingRun(staged, archive, files, bookmark).commit()
-
-
-def _now() -> Column:
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())

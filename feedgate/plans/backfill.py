@@ -11,11 +11,12 @@ from feedgate.feeds import EMPLOYEE_FEED, Feed
 from feedgate.operators.conform import PARTITION_COLUMNS
 from feedgate.operators.skew import lookup
 from feedgate.plans.discovery import publish_curated
+from feedgate.sinks.swap import REPLACED
 from feedgate.sinks.zones import append_by_day, day_partitions
 from feedgate.sources.catalog import CatalogTable
+from feedgate.sources.deliveries import LANDED_ON, on_days
 from feedgate.storage import Folder, Location
 
-REPLACED = "_replaced"
 LINES_PER_BLOCK = 100_000
 
 
@@ -35,10 +36,7 @@ def backfill(
     before is kept under ``_replaced``.
     """
     spark = rows.sparkSession
-    output, landing_day = Folder.at(spark, output_root), F.to_date("landed_at")
-    in_range = landing_day.between(first_day.isoformat(), last_day.isoformat())
-    days = files.where(in_range).select("file_path", landing_day.alias("landing_day"))
-    dated = lookup(rows.where(feed.is_valid()), days, "file_path", spread_by=F.col("line_no"))
+    output, dated = Folder.at(spark, output_root), valid_rows_of_days(rows, files, first_day, last_day, feed)
     # Gathering by day gives few files. A large file is cut into blocks, and Spark splits what is still large.
     block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
     gathered = dated.withColumn("_block", block).hint("rebalance", "landing_day", "_block")
@@ -52,6 +50,15 @@ def backfill(
     return CatalogTable(spark, table_name).read()
 
 
+def valid_rows_of_days(rows: DataFrame, files: DataFrame, first_day: date, last_day: date, feed: Feed) -> DataFrame:
+    """The valid rows that landed in a range of days, with ``landing_day``. Other days' partitions are not read."""
+    bounds, landing_day = (first_day.isoformat(), last_day.isoformat()), F.to_date("landed_at")
+    if LANDED_ON in rows.columns:
+        rows = on_days(rows, F.col(LANDED_ON).between(*bounds))
+    days = files.where(landing_day.between(*bounds)).select("file_path", landing_day.alias("landing_day"))
+    return lookup(rows.where(feed.is_valid()), days, "file_path", spread_by=F.col("line_no"))
+
+
 def _swap_days(staged: Folder, output: Folder, first_day: date, last_day: date) -> None:
     """Day by day, set the old folder aside and put in the rebuilt one, or an empty one if it has no rows."""
     days = {_day(values) for root in (output, staged) for values, _ in day_partitions(root)}

@@ -6,7 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate.sources.zones import run_folder_of_row, scan_parquet_tree
+from feedgate.sinks.swap import finish_swaps, replace_entries
+from feedgate.sources.zones import STREAM_LOG, scan_runs, zone_entries
 from feedgate.storage import Folder, Location, write_once
 
 DEFAULT_FILE_BYTES = 256 << 20
@@ -25,18 +26,34 @@ def compact_zone(
     also keeps each run's rows together. The zone itself is left as it is.
     """
     zone, target = Folder.at(spark, zone_root), Folder.at(spark, output)
-    rows = scan_parquet_tree(zone).select(run_folder_of_row(zone).alias("run_folder"), "*")
-    row_count, file_count = rows.count(), max(math.ceil(zone.size() / file_bytes), 1)
-
-    def write(staged: Folder) -> None:
-        # Coalescing cannot split a large input, so the row limit does that. It leaves some slack,
-        # or each slightly larger task would end in a tiny second file.
-        rows_per_file = math.ceil(1.25 * row_count / file_count)
-        rows.coalesce(file_count).write.option("maxRecordsPerFile", rows_per_file).parquet(staged.path)
-        written = spark.read.schema(rows.schema).parquet(staged.pattern).count()
-        if written != row_count:
-            raise RowCountMismatch(f"{zone} has {row_count} rows, but {written} were written")
-
-    if not write_once(target, write):
+    finish_swaps(zone)
+    rows = scan_runs(zone, list(zone_entries(zone)) or [""])
+    if not write_once(target, lambda staged: _write_compacted(rows, staged, file_bytes)):
         raise FileExistsError(f"{target} already exists")
     return spark.read.schema(rows.schema).parquet(target.pattern)
+
+
+def compact_in_place(spark: SparkSession, zone_root: Location, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+    """Replace all of the zone's folders and files by compacted files in its root.
+
+    A stop loses and repeats no row: the next job that opens the zone finishes the exchange. Publish
+    the zone again afterwards. What it held before is kept under ``_replaced``.
+    """
+    zone = Folder.at(spark, zone_root)
+    if (zone / STREAM_LOG).exists():
+        raise ValueError(f"{zone} belongs to a stream, whose log would not know the new files")
+    finish_swaps(zone)
+    if names := list(zone_entries(zone)):
+        replace_entries(zone, names, lambda staged: _write_compacted(scan_runs(zone, names), staged, file_bytes))
+
+
+def _write_compacted(rows: DataFrame, staged: Folder, file_bytes: int) -> None:
+    stored_bytes = int(rows._jdf.queryExecution().analyzed().collectLeaves().head().computeStats().sizeInBytes())
+    row_count, file_count = rows.count(), max(math.ceil(stored_bytes / file_bytes), 1)
+    # Coalescing cannot split a large input, so the row limit does that. It leaves some slack,
+    # or each slightly larger task would end in a tiny second file.
+    rows_per_file = math.ceil(1.25 * row_count / file_count)
+    rows.coalesce(file_count).write.option("maxRecordsPerFile", rows_per_file).parquet(staged.path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(staged.pattern).count()
+    if written != row_count:
+        raise RowCountMismatch(f"The zone has {row_count} rows, but {written} were written")

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from feedgate.feeds import EMPLOYEE_FEED, Feed
 from feedgate.sinks.bookmark import Bookmark, PendingRun
+from feedgate.sinks.swap import finish_swaps
 from feedgate.sinks.zones import append_by_day
 from feedgate.sources.catalog import CatalogTable
 from feedgate.sources.manifest import paths_table
-from feedgate.sources.zones import scan_run_folders
+from feedgate.sources.zones import RUN_COLUMN, scan_runs, zone_entries
 from feedgate.storage import Folder, Location, collect_at_most
 
+MAX_RUNS = 1_000_000
+
 
 def curate(
     spark: SparkSession,
@@ -22,13 +27,16 @@ def curate(
     processed_on: date,
     progress_root: Location | None = None,
     feed: Feed = EMPLOYEE_FEED,
+    keep: Sequence[str] = (),
 ) -> bool:
     """Append the valid rows of the zone that ``processed_table`` names to the day ``processed_on``.
 
-    With ``progress_root`` only run folders that no earlier run has consumed are read. Returns
-    whether any row was written. The flags are pushed into the scan and nothing is shuffled.
+    With ``progress_root`` only runs that no earlier one has consumed are taken, also once they have
+    been compacted. Returns whether any row was written.
+    ``keep`` may name ``run_folder`` or raw columns to carry along. The flags are pushed into the scan,
+    and nothing is shuffled.
     """
-    return stage_curation(spark, processed_table, output_root, processed_on, progress_root, feed).commit()
+    return stage_curation(spark, processed_table, output_root, processed_on, progress_root, feed, keep).commit()
 
 
 def stage_curation(
@@ -38,17 +46,29 @@ def stage_curation(
     processed_on: date,
     progress_root: Location | None = None,
     feed: Feed = EMPLOYEE_FEED,
+    keep: Sequence[str] = (),
 ) -> PendingRun:
     """``curate`` up to its commit, for callers that inspect the output before it is published."""
     zone, output = CatalogTable(spark, processed_table).location(), Folder.at(spark, output_root)
     bookmark = Bookmark.resume(Folder.at(spark, progress_root), output) if progress_root else None
-    names = [folder.name for folder in zone.subfolders()]
-    if bookmark:
-        unseen = bookmark.unseen(paths_table(spark, names))
-        names = [row.file_path for row in collect_at_most(unseen, len(names), "run folders")]
-
-    staged = output.staging()
-    if names:
-        processed = scan_run_folders([zone / name for name in names], feed.processed_schema)
-        append_by_day(feed.curate(processed, processed_on), staged)
-    return PendingRun(staged, output, paths_table(spark, names) if names else None, bookmark)
+    for folder in (zone, output):
+        finish_swaps(folder)
+
+    def unseen(names: list[str]) -> list[str]:
+        if not bookmark or not names:
+            return names
+        return [row[0] for row in collect_at_most(bookmark.unseen(paths_table(spark, names)), MAX_RUNS, "new runs")]
+
+    entries, staged = zone_entries(zone), output.staging()
+    names = unseen(list(entries))
+    if not names:
+        return PendingRun(staged, output, None, bookmark)
+    processed = scan_runs(zone, names, feed.processed_schema)
+    if bookmark and (files := [name for name in names if not entries[name]]):
+        # A new file in the root may hold runs that were taken before they were compacted.
+        held = scan_runs(zone, files, feed.processed_schema).select(RUN_COLUMN).distinct()
+        runs = unseen([row[0] for row in collect_at_most(held, MAX_RUNS, "compacted runs")])
+        names = sorted({*names, *runs})
+        processed = processed.where(F.col(RUN_COLUMN).isin(names))
+    append_by_day(feed.curate(processed, processed_on, keep), staged)
+    return PendingRun(staged, output, paths_table(spark, names), bookmark)

@@ -6,6 +6,7 @@ Discovery only adds: running it again registers what is new and keeps the rest.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feedgate.feeds import EMPLOYEE_FEED, Feed
 from feedgate.functions.text import first_folder
 from feedgate.operators.conform import PARTITION_COLUMNS
+from feedgate.sinks.swap import finish_swaps
 from feedgate.sinks.zones import day_partitions
 from feedgate.sources.catalog import FOLDER_COLUMN, CatalogTable
 from feedgate.sources.csv_files import CsvTree, feed_tree, merge_names
-from feedgate.sources.zones import scan_run_folders
+from feedgate.sources.zones import scan_run_folders, zone_entries
 from feedgate.storage import Folder, Location, collect_at_most
 
 MAX_PARTITIONS = 1_000_000
+# The partition of the files that lie directly in the root of the processed zone.
+ROOT_PARTITION = "_root"
 
 _FOLDER_FIELD = StructField(FOLDER_COLUMN, StringType())
 
@@ -94,16 +98,25 @@ def describe_partitions(tree: CsvTree, files: DataFrame) -> DataFrame:
 
 
 def publish_processed(spark: SparkSession, root: Location, table_name: str, feed: Feed = EMPLOYEE_FEED) -> None:
-    """Register the processed zone, with each run folder as a partition. Only new folders are opened."""
+    """Register the processed zone, with each run folder as a partition, and its root as one if it holds files.
+
+    Only new folders are opened, and the root's files. Folders that compaction has replaced are dropped.
+    """
     root, table = Folder.at(spark, root), CatalogTable(spark, table_name)
-    registered = set(table.partitions()) if table.exists() else set()
-    new = [folder for folder in root.subfolders() if f"{FOLDER_COLUMN}={folder.name}" not in registered]
+    finish_swaps(root)
+    entries = zone_entries(root)
+    registered = {unquote(name.partition("=")[2]) for name in table.partitions()} if table.exists() else set()
+    new = [root / name for name, is_folder in entries.items() if not is_folder or name not in registered]
     fields = {field.name.lower(): field for field in StructType.fromDDL(feed.processed_schema)}
     for field in scan_run_folders(new).schema if new else []:
         fields.setdefault(field.name.lower(), field)
     root.create()
     table.register(root, "parquet", [*fields.values(), _FOLDER_FIELD], [FOLDER_COLUMN])
-    table.add_partitions(({FOLDER_COLUMN: folder.name}, folder) for folder in new)
+    partitions = dict(
+        (name, root / name) if is_folder else (ROOT_PARTITION, root) for name, is_folder in entries.items()
+    )
+    table.drop_partitions({FOLDER_COLUMN: name} for name in registered - partitions.keys())
+    table.add_partitions(({FOLDER_COLUMN: name}, partitions[name]) for name in partitions.keys() - registered)
 
 
 def publish_curated(spark: SparkSession, root: Location, table_name: str, feed: Feed = EMPLOYEE_FEED) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.feeds import EMPLOYEE_FEED, Feed
 from feedgate.sinks.bookmark import Bookmark, PendingRun
@@ -24,13 +24,15 @@ def validate(
     run_time: datetime,
     progress_root: Location | None = None,
     feed: Feed = EMPLOYEE_FEED,
+    files: DataFrame | None = None,
 ) -> Folder | None:
     """Flag the rows of the CSV tree that ``raw_table`` names and write them to a run folder.
 
     With ``progress_root`` only files that no earlier run has consumed are read. Returns the run
     folder, or None if there were no rows and nothing was written. The rows are not shuffled.
+    ``files`` is the tree's manifest, or that of its new files, if the caller has already taken it.
     """
-    wrote = stage_validation(spark, raw_table, output_root, run_time, progress_root, feed).commit()
+    wrote = stage_validation(spark, raw_table, output_root, run_time, progress_root, feed, files).commit()
     return Folder.at(spark, output_root) / run_folder_name(run_time) if wrote else None
 
 
@@ -41,12 +43,13 @@ def stage_validation(
     run_time: datetime,
     progress_root: Location | None = None,
     feed: Feed = EMPLOYEE_FEED,
+    files: DataFrame | None = None,
 ) -> PendingRun:
     """``validate`` up to its commit, for callers that inspect the output before it is published."""
     tree, output = feed_tree(CatalogTable(spark, raw_table).location()), Folder.at(spark, output_root)
     bookmark = Bookmark.resume(Folder.at(spark, progress_root), output) if progress_root else None
-    paths = list_files(tree.root)
-    files = probe_files(tree.root, bookmark.unseen(paths) if bookmark else paths, tree.quoting)
+    unseen = bookmark.unseen if bookmark else lambda inputs: inputs
+    files = probe_files(tree.root, unseen(list_files(tree.root)), tree.quoting) if files is None else unseen(files)
     contents = tree.inspect(files).require_readable()
 
     staged = output.staging()

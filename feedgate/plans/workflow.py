@@ -50,10 +50,11 @@ def run_workflow(
     workflow can simply be run again after a failure, and changes nothing if no file is new.
     """
     progress = Folder.at(spark, progress_root)
-    with _stage("discover raw"):
-        _discover_new_files(spark, raw, Bookmark(progress / "validate"), feed)
-    with _stage("validate"):
-        validate(spark, raw.table, processed.root, run_time, progress / "validate", feed)
+    with scratch_scope():
+        with _stage("discover raw"):
+            files = _discover_new_files(spark, raw, Bookmark(progress / "validate"), feed)
+        with _stage("validate"):
+            validate(spark, raw.table, processed.root, run_time, progress / "validate", feed, files)
     with _stage("publish processed"):
         publish_processed(spark, processed.root, processed.table, feed)
     if curated:
@@ -64,14 +65,13 @@ def run_workflow(
     return CatalogTable(spark, (curated or processed).table).read()
 
 
-@scratch_scope()
-def _discover_new_files(spark: SparkSession, raw: Zone, validated: Bookmark, feed: Feed) -> None:
+def _discover_new_files(spark: SparkSession, raw: Zone, validated: Bookmark, feed: Feed) -> DataFrame:
     """Files that were validated were also discovered, unless the catalog has lost the table since."""
     tree = feed_tree(Folder.at(spark, raw.root))
     paths = list_files(tree.root)
     if CatalogTable(spark, raw.table).exists():
         paths = validated.unseen(paths)
-    discover_raw(spark, tree.root, raw.table, feed.columns, probe_files(tree.root, paths, tree.quoting))
+    return discover_raw(spark, tree.root, raw.table, feed.columns, probe_files(tree.root, paths, tree.quoting))
 
 
 @contextmanager

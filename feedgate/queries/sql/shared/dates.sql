@@ -8,7 +8,7 @@ tested_dates AS (
     SELECT * EXCLUDE (loose, strict_format),
         loose.y <> ''
             AND try_cast(loose.y || '-' || coalesce(nullif(loose.m, ''), '1') || '-' || coalesce(nullif(loose.d, ''), '1')
-                AS DATE) IS NOT NULL AS is_timestamp,
+                AS TIMESTAMP) IS NOT NULL AS is_timestamp,
         regexp_full_match(value, regexp_replace(replace(date_format, '.', '\.'), '[yMdHms]', '\\d', 'g'))
             AND CASE strict_format
                 WHEN '%Y-%m-%d' THEN try_strptime(value, '%Y-%m-%d')
@@ -21,7 +21,7 @@ tested_dates AS (
     FROM (
         SELECT *,
             regexp_extract(value,
-                '^ *(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T](?:[01]?\d|2[0-3])(?::[0-5]?\d){0,2})?)?)? *$',
+                '^ *(\d{4,6})(?:-(\d\d?)(?:-(\d\d?)(?:[ T](?:[01]?\d|2[0-3])(?::[0-5]?\d){0,2})?)?)? *$',
                 ['y', 'm', 'd']) AS loose,
             date_format.replace('yyyy', '%Y').replace('mm', '%i').replace('MM', '%m').replace('%i', '%M')
                 .replace('dd', '%d').replace('HH', '%H').replace('ss', '%S') AS strict_format

@@ -51,9 +51,9 @@ def stream_vendor_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ContinuousIntake(scratch_folder(spark, "intake"), archive.contracts)
 
     def open_batch(listing: DataFrame) -> Deliveries:
-        return Deliveries(manifest_of_listing(listing), archive.table("delivery_lines"))
+        return Deliveries(manifest_of_listing(listing), archive.table("delivery_lines", complete=True))
 
-    job.start(archive.stream("deliveries"), open_batch).awaitTermination()
+    job.start(archive.stream("deliveries", complete=True), open_batch).awaitTermination()
     return job.read()
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from feedgate.storage import materialize
 
 SETS_PER_PASS = 256
 
-ColumnSet = tuple[int, ...]
+ColumnSet = frozenset[int]
 
 _RESULT = pa.schema(
     [
@@ -35,8 +35,8 @@ def candidate_keys(deliveries: Deliveries, contracts: Contracts, min_share: floa
     """Minimal column sets that are unique in at least ``min_share`` of a contract's accepted files.
 
     Equal rows of a file count once, and files with a single distinct row prove nothing and are
-    left out. Sets are tried by size, all contracts in one pass per size, and a set is tried only
-    if no part of it is a key already. Only a count per set comes back from the cluster.
+    left out. Each pass tries, for all contracts at once, the sets that ``KeySearch`` asks for. Only
+    a count per set comes back from the cluster.
     """
     rows = rows_by_contract(deliveries, accepted_files(deliveries.files, contracts), contracts, ["file_path"])
     rows = materialize(rows.distinct(), "distinct-rows")
@@ -44,31 +44,72 @@ def candidate_keys(deliveries: Deliveries, contracts: Contracts, min_share: floa
     files = dict(sizes.groupBy("contract_id").count().collect())
 
     by_id = {contract.contract_id: contract for contract in contracts}
-    pending = {id_: [(position,) for position in range(len(by_id[id_].expected_headers))] for id_ in files}
-    found = []
-    while any(pending.values()):
+    searches = {id_: KeySearch(len(by_id[id_].expected_headers)) for id_ in files}
+    unique_files = {}
+    while any((pending := {id_: search.next_sets() for id_, search in searches.items()}).values()):
         clashing = _files_with_clashes(rows, contracts, pending)
         for id_, column_sets in pending.items():
-            contract, failed = by_id[id_], []
             for column_set in column_sets:
-                unique_files = files[id_] - clashing[id_, column_set]
-                if unique_files < min_share * files[id_]:
-                    failed.append(column_set)
-                    continue
-                names = [contract.expected_headers[position] for position in column_set]
-                found.append((id_, ",".join(names), files[id_], unique_files, set(names) == set(contract.primary_key)))
-            pending[id_] = _next_larger(failed)
+                unique_files[id_, column_set] = files[id_] - clashing[id_, column_set]
+                searches[id_].record(column_set, unique_files[id_, column_set] >= min_share * files[id_])
+
+    found = []
+    for id_, search in searches.items():
+        for key in search.smallest_open:
+            names = [by_id[id_].expected_headers[position] for position in sorted(key)]
+            is_declared = set(names) == set(by_id[id_].primary_key)
+            found.append((id_, ",".join(names), files[id_], unique_files[id_, key], is_declared))
     return rows.sparkSession.createDataFrame(
         pa.Table.from_pylist([dict(zip(_RESULT.names, key)) for key in found], _RESULT)
     )
 
 
-def _next_larger(failed: list[ColumnSet]) -> list[ColumnSet]:
-    """The sets with one more column whose every part has failed."""
-    known = set(failed)
-    columns = sorted({position for column_set in failed for position in column_set})
-    larger = ((*column_set, position) for column_set in failed for position in columns if position > column_set[-1])
-    return [new for new in larger if known.issuperset(itertools.combinations(new, len(new) - 1))]
+class KeySearch:
+    """Finds the minimal keys among ``width`` columns without walking all sets.
+
+    A set that fails rules out all of its parts. ``smallest_open`` holds the minimal sets that are not
+    ruled out, and once all of those have passed, they are the minimal keys. Where they grow many, the
+    search also comes from above: it tries the largest sets that hold no known key, each without one of its
+    columns. That shows which columns every further key must have.
+    """
+
+    def __init__(self, width: int):
+        self.columns = frozenset(range(width))
+        self.smallest_open = {frozenset([column]) for column in self.columns}
+        self.is_key: dict[ColumnSet, bool] = {}
+
+    def next_sets(self) -> list[ColumnSet]:
+        untried = [column_set for column_set in self.smallest_open if column_set not in self.is_key]
+        if len(untried) <= len(self.columns):
+            return untried
+        wide = [
+            column_set
+            for column_set in dict.fromkeys(self._from_above())
+            if column_set and column_set not in self.is_key
+        ]
+        return wide[:SETS_PER_PASS] or untried
+
+    def record(self, column_set: ColumnSet, is_key: bool) -> None:
+        self.is_key[column_set] = is_key
+        if not is_key:
+            self.smallest_open = _also_meeting(self.smallest_open, self.columns - column_set)
+
+    def _from_above(self) -> Iterator[ColumnSet]:
+        left_out = {frozenset()}
+        for key in filter(self.is_key.get, self.smallest_open):
+            left_out = _also_meeting(left_out, key)
+            if len(left_out) > SETS_PER_PASS:
+                return
+        for largest in (self.columns - columns for columns in left_out):
+            if any(column_set <= largest for column_set in self.smallest_open):
+                yield from (largest, *(largest - {column} for column in largest))
+
+
+def _also_meeting(minimal: set[ColumnSet], columns: ColumnSet) -> set[ColumnSet]:
+    """The minimal sets that hold one of ``minimal`` and share a column with ``columns``."""
+    meeting = {column_set for column_set in minimal if column_set & columns}
+    grown = {column_set | {column} for column_set in minimal - meeting for column in columns}
+    return meeting | {column_set for column_set in grown if not any(map(column_set.issuperset, meeting))}
 
 
 def _files_with_clashes(rows: DataFrame, contracts: Contracts, sets: dict[int, list[ColumnSet]]) -> dict:
@@ -77,7 +118,9 @@ def _files_with_clashes(rows: DataFrame, contracts: Contracts, sets: dict[int, l
     size = max(len(column_set) for column_sets in sets.values() for column_set in column_sets)
     for start in range(0, max(map(len, sets.values())), SETS_PER_PASS):
         batch = {id_: column_sets[start : start + SETS_PER_PASS] for id_, column_sets in sets.items()}
-        own_sets = contracts.term(lambda contract: batch.get(contract.contract_id, []), "array<array<int>>")
+        own_sets = contracts.term(
+            lambda contract: list(map(sorted, batch.get(contract.contract_id, []))), "array<array<int>>"
+        )
         active = rows.where(F.col("contract_id").isin([id_ for id_, column_sets in batch.items() if column_sets]))
         tried = active.select("*", F.posexplode(own_sets).alias("set_no", "positions"))
         projection = map_elements(F.col("positions"), lambda position: F.get("values", position), size)

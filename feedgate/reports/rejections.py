@@ -25,7 +25,8 @@ def diagnose_rejections(deliveries: Deliveries, contracts: Contracts) -> DataFra
     named_columns = F.filter(header, lambda name: ~name.rlike(UNNAMED_COLUMN))
     diagnosis = (
         F.when(F.col("is_empty"), "no_bytes")
-        .when(~F.col("readable"), "suffix_contradicts_content")
+        .when(F.col("file_path").endswith(".gz") != (F.col("codec") == "gzip"), "suffix_contradicts_content")
+        .when(~F.col("readable"), "damaged")
         .when(~has_header(), "no_header")
         .when(F.isnull("contract_id") & F.array_contains(layouts, F.sort_array(header)), "misnamed")
         .when(F.isnull("contract_id"), "unknown_feed")

@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.contracts import Contracts
 from feedgate.functions.patterns import magnitude, value_pattern
+from feedgate.operators.sequences import with_position_and_next
 from feedgate.operators.skew import lookup
 from feedgate.reports.vendor_rows import CLEAN, assess_rows
 from feedgate.sources.deliveries import Deliveries
 from feedgate.storage import materialize
 
-# A column with at most this many values is a code list, and its values are learnt as they are.
-MAX_CODES = 30
 QUANTILE_ACCURACY = 1000
+# Rows of one score are ranked in so many chunks, since a placeholder may give a third of them the same.
+TIE_CHUNKS = 64
 
 _COLUMN = ["contract_id", "position"]
 
 
-def unusual_rows(deliveries: Deliveries, contracts: Contracts, top: int = 100) -> DataFrame:
-    """The ``top`` most unusual clean rows of each contract, with the column that stands out most.
+def unusual_rows(
+    deliveries: Deliveries, contracts: Contracts, top: int | None = None, max_codes: int = 30
+) -> DataFrame:
+    """Every clean row with something unusual, or the ``top`` ones, ranked within its contract.
 
     A value scores by how much rarer its pattern is than is usual in its column, and by how far it
     lies outside the column's usual range. Both are on a logarithmic scale, and a row's ``score``
-    is their sum over its values. Of the ``rows_alike`` that stand out by the same value, such as a
-    placeholder, only the highest is listed. Rows with nothing unusual are not listed at all.
+    is their sum over its values. ``rows_alike`` counts the rows that stand out by the same value,
+    such as a placeholder. A column with about ``max_codes`` values or fewer is a code list, and its
+    values are learnt as they are instead of by their patterns.
     """
     clean = assess_rows(deliveries, contracts).where(F.col("destination") == CLEAN)
     rows = materialize(clean.select("file_path", "line_no", "contract_id", "values"), "clean-rows")
     cells = rows.select("file_path", "line_no", "contract_id", F.posexplode("values").alias("position", "value"))
     cells = cells.withColumn("magnitude", magnitude(F.col("value")))
 
-    ranges = materialize(_learn_ranges(cells), "column-ranges")
+    ranges = materialize(_learn_ranges(cells, max_codes), "column-ranges")
     value = F.col("value")
     pattern = F.xxhash64(F.when(F.col("is_code"), value).otherwise(value_pattern(value)))
     cells = lookup(cells, ranges, _COLUMN, spread_by=F.col("line_no")).withColumn("pattern", pattern)
@@ -48,32 +52,37 @@ def unusual_rows(deliveries: Deliveries, contracts: Contracts, top: int = 100) -
     )
     scored = cells.withColumns({"score": distance + F.col("rarity"), "reason": reason}).where(F.col("score") > 0)
     per_row = scored.groupBy("contract_id", "file_path", "line_no").agg(
-        F.round(F.sum("score"), 4).alias("score"),
+        F.round(F.sum("score"), 2).alias("score"),
         F.max(F.struct("score", "position", "value", "reason")).alias("worst"),
     )
 
-    per_value = per_row.groupBy("contract_id", "worst.position", "worst.value").agg(
-        F.max(F.struct("score", "file_path", "line_no", "worst.reason")).alias("row"), F.count("*").alias("rows_alike")
-    )
-    rank = F.row_number().over(Window.partitionBy("contract_id").orderBy(F.desc("row")))
-    ranked = per_value.withColumn("rank", rank).where(F.col("rank") <= top)
-    return ranked.select(
+    odd_value = F.xxhash64("contract_id", "worst.position", "worst.value")
+    per_row = materialize(per_row.withColumn("odd_value", odd_value), "scored-rows")
+    alike = per_row.groupBy("odd_value").agg(F.count("*").alias("rows_alike"))
+    counted = lookup(per_row, materialize(alike, "odd-values"), "odd_value", spread_by=F.col("line_no"))
+
+    chunk = [
+        (-F.col("score")).alias("by_score"), F.pmod(F.hash("file_path", "line_no"), F.lit(TIE_CHUNKS)).alias("tie")
+    ]
+    ordered = counted.withColumn("order", F.struct(*chunk, "file_path", "line_no"))
+    ranked = with_position_and_next(ordered, "contract_id", "order", F.struct(*chunk))
+    return ranked.where(F.lit(True) if top is None else F.col("position") <= top).select(
         "contract_id",
-        "rank",
-        "row.file_path",
-        "row.line_no",
-        "row.score",
-        F.get(contracts.expected_headers(), "position").alias("column_name"),
-        F.col("value").alias("unusual_value"),
-        "row.reason",
+        F.col("position").alias("rank"),
+        "file_path",
+        "line_no",
+        "score",
+        F.get(contracts.expected_headers(), "worst.position").alias("column_name"),
+        F.col("worst.value").alias("unusual_value"),
+        "worst.reason",
         "rows_alike",
     )
 
 
-def _learn_ranges(cells: DataFrame) -> DataFrame:
+def _learn_ranges(cells: DataFrame, max_codes: int) -> DataFrame:
     """Per column: whether it is a code list and, if it is mostly numbers or dates, its usual range."""
     learnt = cells.groupBy(*_COLUMN).agg(
-        (F.hll_sketch_estimate(F.hll_sketch_agg("value")) <= MAX_CODES).alias("is_code"),
+        (F.hll_sketch_estimate(F.hll_sketch_agg("value")) <= max_codes).alias("is_code"),
         (2 * F.count("magnitude") > F.count("value")).alias("is_measure"),
         F.percentile_approx("magnitude", [0.05, 0.95], QUANTILE_ACCURACY).alias("bounds"),
     )

@@ -1,8 +1,9 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and settings that a job needs for a while."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +21,21 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session. The library itself works in any session and changes no setting."""
+    """Start or join a session. The library itself works in any session, and leaves its settings as they were."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Inside, ``setting`` has ``value``, unless the session has chosen one of its own."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

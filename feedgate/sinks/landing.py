@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import map_elements, named, positions_in
+from feedgate.functions.columns import named, optional_column, positions_in
 from feedgate.functions.csv import format_field, join_fields
 from feedgate.operators.skew import deal_out, lookup
-from feedgate.sources.file_tasks import FileTree
-from feedgate.storage import Folder
+from feedgate.storage import Folder, file_access
 
 LINES_PER_BLOCK = 5000
 
@@ -37,7 +37,11 @@ def restore_deliveries(root: Folder, listing: DataFrame, lines: DataFrame) -> No
 
 
 def restore_feed_files(root: Folder, files: DataFrame, rows: DataFrame, columns: Sequence[str]) -> None:
-    """Write each of ``files`` as its ``header_names`` and then its ``rows``, quoted where needed."""
+    """Write each of ``files`` as its ``header_names`` and then its ``rows``, quoted where needed.
+
+    A name is one of ``columns``, ignoring case, or else stands for the next of the row's ``other_values``.
+    Those that are left over are fields beyond the header.
+    """
     header = F.col("header_names")
     listing = files.select(
         "file_path",
@@ -45,10 +49,21 @@ def restore_feed_files(root: Folder, files: DataFrame, rows: DataFrame, columns:
         F.when(F.col("file_path").endswith(".gz"), "gzip").otherwise("none").alias("codec"),
         F.when(F.size(header) > 0, join_fields(F.transform(header, format_field))).alias("header_line"),
     )
-    layouts = files.select("file_path", positions_in(F.lit(list(columns)), header).alias("positions"))
+    known = positions_in(F.lit([name.lower() for name in columns]), F.transform(header, lambda name: F.lower(name)))
+    layouts = files.select("file_path", known.alias("known"))
+    others_before = F.transform("known", lambda _, at: F.size(F.filter(F.slice("known", 1, at), lambda one: one < 0)))
+    layouts = layouts.select(
+        "file_path",
+        F.zip_with(
+            "known", others_before, lambda at, n: F.when(at < 0, len(columns) + n).otherwise(at)
+        ).alias("positions"),
+        F.size(F.filter("known", lambda at: at < 0)).alias("named_others"),
+    )
     placed = lookup(rows, layouts, "file_path", spread_by=F.col("line_no"))
-    formatted = placed.withColumn("fields", F.array(*(format_field(named(name)) for name in columns)))
-    fields = map_elements(F.col("positions"), lambda position: F.get("fields", position), len(columns))
+    others = F.transform(F.coalesce(optional_column(rows, "other_values", "array<string>"), F.array()), format_field)
+    formatted = placed.withColumn("fields", F.concat(F.array(*(format_field(named(name)) for name in columns)), others))
+    surplus = F.slice("fields", len(columns) + F.col("named_others") + 1, F.size("fields"))
+    fields = F.concat(F.transform("positions", lambda at: F.get("fields", at)), surplus)
     restore_deliveries(root, listing, formatted.select("file_path", "line_no", join_fields(fields).alias("line_text")))
 
 
@@ -58,7 +73,13 @@ def restore_documents(root: Folder, documents: DataFrame) -> None:
 
 
 def _write(root: Folder, pieces: DataFrame) -> None:
-    root.create()
-    tasks = root.spark.sparkContext.defaultParallelism
-    ordered = deal_out(pieces, tasks, "file_path").sortWithinPartitions("file_path", "block")
-    ordered.mapInArrow(FileTree(root.uri).write, "file_path string").write.format("noop").mode("append").save()
+    """Files are prepared beside ``root``, so that nothing but whole files ever appears below it."""
+    work_folder = root.parent.staging()
+    for folder in (root, work_folder):
+        folder.create()
+    write = partial(file_access(root.spark, [root.path]).write, root.path, work_folder.path)
+    ordered = deal_out(
+        pieces, root.spark.sparkContext.defaultParallelism, "file_path"
+    ).sortWithinPartitions("file_path", "block")
+    ordered.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+    work_folder.discard()

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.contracts import Contracts
-from feedgate.sources.deliveries import Deliveries
+from feedgate.sources.deliveries import LANDED_ON, Deliveries
 from feedgate.sources.manifest import manifest_of_listing
 from feedgate.sources.zones import stream_parquet
 from feedgate.storage import Folder, Location
@@ -29,6 +29,12 @@ SCHEMAS = {
     "delivery_lines": "file_path string, line_no bigint, line_text string",
     "intake_requests": "request_id bigint, file_path string, requested_at timestamp_ntz, contract_id bigint",
 }
+# What the archiving jobs store besides. These columns are null in tables that were made otherwise.
+FURTHER_COLUMNS = {
+    "emp_rows": {"other_values": "array<string>", LANDED_ON: "date"},
+    "deliveries": {"read_error": "string"},
+    "delivery_lines": {LANDED_ON: "date"},
+}
 
 
 class Archive:
@@ -37,14 +43,17 @@ class Archive:
     def __init__(self, spark: SparkSession, root: Location):
         self.spark, self.root = spark, Folder.at(spark, root)
 
-    def table(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(f"{self.root.pattern}/{name}.parquet")
+    def table(self, name: str, complete: bool = False) -> DataFrame:
+        """A table's usual columns and, if it is to be ``complete``, its ``FURTHER_COLUMNS``."""
+        reader = self.spark.read.schema(_complete_schema(name)) if name in SCHEMAS else self.spark.read
+        rows = reader.parquet(f"{self.root.pattern}/{name}.parquet")
+        return rows if complete or name not in FURTHER_COLUMNS else rows.drop(*FURTHER_COLUMNS[name])
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, complete: bool = False) -> DataFrame:
         """A table as a stream of the files that are added to it."""
         # The source takes a plain path for a folder, but a pattern may also match a single file.
-        return stream_parquet(self.spark, f"{self.root.pattern}/{{{name}.parquet}}", SCHEMAS[name])
+        pattern = f"{self.root.pattern}/{{{name}.parquet}}"
+        return stream_parquet(self.spark, pattern, _complete_schema(name) if complete else SCHEMAS[name])
 
     @property
     def emp_files(self) -> DataFrame:
@@ -65,8 +74,12 @@ class Archive:
 
     @property
     def manifest(self) -> DataFrame:
-        return manifest_of_listing(self.table("deliveries"))
+        return manifest_of_listing(self.table("deliveries", complete=True))
 
     @property
     def deliveries(self) -> Deliveries:
         return Deliveries(self.manifest, self.table("delivery_lines"))
+
+
+def _complete_schema(name: str) -> str:
+    return ", ".join([SCHEMAS[name], *(f"{column} {kind}" for column, kind in FURTHER_COLUMNS.get(name, {}).items())])

@@ -80,6 +80,14 @@ class CatalogTable:
             self.spark.sql(f"ALTER TABLE {self._identifier} ADD COLUMNS ({_declare(added)})")
         self.spark.catalog.refreshTable(self._identifier)
 
+    def forget(self) -> None:
+        """Take the table out of the catalog, if it is an external one. No file is touched."""
+        if not self.exists():
+            return
+        if self._describe()["type"] != "EXTERNAL":
+            raise ValueError(f"The catalog owns the files of {self.name}, and would delete them")
+        self.spark.sql(f"DROP TABLE {self._identifier}")
+
     def partitions(self) -> list[str]:
         """The registered partitions, as ``name=value/...``."""
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._identifier}").collect()]
@@ -91,6 +99,12 @@ class CatalogTable:
             self.spark.sql(f"ALTER TABLE {self._identifier} ADD IF NOT EXISTS {' '.join(batch)}")
         self.spark.catalog.refreshTable(self._identifier)
 
+    def drop_partitions(self, partitions: Iterable[PartitionValues]) -> None:
+        """Forget some partitions. No file is touched."""
+        clauses = map(_partition, partitions)
+        while batch := list(itertools.islice(clauses, PARTITIONS_PER_STATEMENT)):
+            self.spark.sql(f"ALTER TABLE {self._identifier} DROP IF EXISTS {', '.join(batch)}")
+
     def _describe(self) -> dict:
         if not self.exists():
             raise UnknownTableError(self.name)

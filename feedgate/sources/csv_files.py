@@ -7,36 +7,23 @@ to names afterwards (see ``sources.rows``).
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedgate.functions.csv import Quoting, is_blank, split_fields
-from feedgate.operators.skew import deal_out, lookup, shuffle_partitions
-from feedgate.sources.file_tasks import FileTree
-from feedgate.sources.manifest import paths_table, probe_tree
+from feedgate.operators.skew import lookup
+from feedgate.sources.manifest import list_files, probe_files, verify_archives
 from feedgate.sources.rows import named_values
-from feedgate.storage import Folder, collect_at_most, materialize
+from feedgate.sources.text_files import TextFile, read_lines
+from feedgate.storage import Folder, collect_at_most
 
-LARGE_FILE_BYTES = 1 << 20
-HUGE_FILE_BYTES = 32 << 20
-MAX_SCANNED_FILES = 100_000
 MAX_COLUMNS = 10_000
-TASK_BYTES = 128 << 20
-MIN_TASK_BYTES = 4 << 20
-OPEN_COST_BYTES = 64 << 10
-
-# Paths that Spark's sources would skip, expand as wildcards, or decode by a suffix other than .gz.
-_HIDDEN = r"(^|/)[_.]"
-_WILDCARD = r"[\\\[\]{}*?:]"
-_OTHER_CODEC = r"\.(?!gz\z)(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
-_UNFIT_FOR_SCAN = f"{_HIDDEN}|{_WILDCARD}|{_OTHER_CODEC}"
+# Spark's file sources hold the path of every file that they read in one process.
+MAX_FILES_PER_READ = 2_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -57,22 +44,61 @@ class Contents:
 
 
 @dataclass(frozen=True)
-class CsvTree:
-    """The CSV files below ``root``, plain or, if the name ends in ``.gz``, gzip.
+class CsvReader:
+    """Reads the files of a manifest, plain or, if the name ends in ``.gz``, gzip.
 
-    Large files are *scanned* by Spark's file sources, which split them over tasks but need their
-    paths in one process. The others, which may be millions, are *fetched* by tasks straight from
-    the manifest, so that list of paths is bounded. A huge file that cannot be split is fetched
-    too, and its text is dealt out before it is parsed. Either way Spark does the parsing.
+    Every file is read as lines and parsed by ``split_fields``, whatever its size or name.
     """
 
+    quoting: Quoting = Quoting.BACKSLASH
+    plan: tuple[Row, ...] | None = None
+
+    def planned_for(self, files: DataFrame, *columns: str) -> CsvReader:
+        """A reader for many reads of ``files`` or of parts of them, which looks up their locations only once."""
+        weight = F.octet_length(F.to_json(F.struct("*"))).alias("weight")
+        listed = files.where("has_rows").select("location", "size", "header_no", weight, *columns)
+        return replace(self, plan=tuple(collect_at_most(listed, MAX_FILES_PER_READ, "files in one read")))
+
+    def narrowed_to(self, files: DataFrame) -> CsvReader:
+        return self.planned_for(files)
+
+    def only(self, **values: object) -> CsvReader:
+        """A planned reader, limited to the files that have these values in the columns it was planned with."""
+        return replace(self, plan=tuple(file for file in self.plan if all(file[k] == v for k, v in values.items())))
+
+    def fields(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep`` and ``fields`` for every row of every file. A file listed twice gives its rows twice."""
+        filled = self._after_header(files, keep, numbered=False).where(~is_blank(F.col("line_text")))
+        return filled.select(*keep, split_fields(F.col("line_text"), self.quoting).alias("fields"))
+
+    def lines(self, files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
+        """``keep``, ``line_no`` and ``line_text`` of the lines after each header, counted from 1."""
+        return self._after_header(files, keep, numbered=True).select(*keep, "line_no", "line_text")
+
+    def _after_header(self, files: DataFrame, keep: Sequence[str], numbered: bool) -> DataFrame:
+        plan = self.planned_for(files).plan if self.plan is None else self.plan
+        # A header on the first line lies in the first split, so the other splits need no numbers to be past it.
+        distinct = {TextFile(file.location, file.size, numbered or file.header_no > 1) for file in plan}
+        lines = read_lines(files.sparkSession, sorted(distinct))
+        described = files.where("has_rows").select(*dict.fromkeys(["location", "header_no", *keep]))
+        if sum(file.weight for file in plan) <= MAX_BROADCAST_BYTES:
+            joined = lines.join(F.broadcast(described), "location")
+        else:
+            joined = lookup(lines, described, "location", spread_by=F.col("line_no"))
+        return joined.where("line_no > header_no")
+
+
+@dataclass(frozen=True)
+class CsvTree:
+    """The CSV files below ``root``."""
+
     root: Folder
     quoting: Quoting = Quoting.BACKSLASH
-    large_file_bytes: int = LARGE_FILE_BYTES
-    huge_file_bytes: int = HUGE_FILE_BYTES
 
-    def manifest(self) -> DataFrame:
-        return probe_tree(self.root, self.quoting)
+    def manifest(self, verify: bool = False, written_by_spark: bool = False) -> DataFrame:
+        """Without ``verify`` only first bytes are read, and a large archive that is cut off fails its read."""
+        files = probe_files(self.root, list_files(self.root, written_by_spark), self.quoting)
+        return verify_archives(files, self.quoting) if verify else files
 
     def inspect(self, files: DataFrame) -> Contents:
         """Sum up a manifest in one job. Case does not tell column names apart."""
@@ -90,105 +116,13 @@ class CsvTree:
         )
 
     def fields(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` and ``fields`` for every row of every file. A file listed twice gives its rows twice."""
-        scanned, fetched = self._read(files, keep, self._scan_fields)
-        filled = fetched.where(~is_blank(F.col("line_text")))
-        rows = filled.select(*keep, split_fields(F.col("line_text"), self.quoting).alias("fields"))
-        return rows if scanned is None else rows.unionByName(scanned.select(rows.columns))
-
-    def lines(self, files: DataFrame) -> DataFrame:
-        """``file_path``, ``line_no`` and ``line_text`` of the lines after each header, counted from 1."""
-        scanned, fetched = self._read(files, ["file_path"], self._scan_lines)
-        return fetched if scanned is None else fetched.unionByName(scanned.select(fetched.columns))
-
-    def _read(
-        self, files: DataFrame, keep: Sequence[str], scan: Callable[[list[Row]], DataFrame]
-    ) -> tuple[DataFrame | None, DataFrame]:
-        """What ``scan`` gives for the large files, if there are any, and the lines of all others."""
-        files, path, size = files.where("has_rows"), F.col("file_path"), F.col("size")
-        is_huge = size >= self.huge_file_bytes
-        can_scan = (size >= self.large_file_bytes) & ~path.rlike(_UNFIT_FOR_SCAN) & ~(is_huge & path.endswith(".gz"))
-        total_bytes, scannable, huge = files.agg(
-            F.coalesce(F.sum(size + OPEN_COST_BYTES), F.lit(0)), F.count_if(can_scan), F.count_if(is_huge)
-        ).first()
-
-        scanned = None
-        if scannable:
-            candidates = files.where(can_scan).select(path, size, F.size("header").alias("width")).distinct()
-            largest = candidates.orderBy(size.desc(), path).limit(MAX_SCANNED_FILES).collect()
-            listed = F.broadcast(paths_table(self.root.spark, [file.file_path for file in largest]))
-            described = materialize(files.join(listed, "file_path", "left_semi"), "large-files")
-            scanned, files = lookup(scan(largest), described, "file_path"), files.join(listed, "file_path", "left_anti")
-            total_bytes -= sum(file.size for file in largest)
-            huge -= sum(file.size >= self.huge_file_bytes for file in largest)
-
-        chunks = self._fetch(files.where(~is_huge), keep, total_bytes)
-        if huge:
-            serial = self._fetch(files.where(is_huge), keep, total_bytes)
-            chunks = chunks.union(deal_out(serial, shuffle_partitions(self.root.spark), "file_path", "first_line_no"))
-        lines = chunks.select(*keep, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line_text"))
-        return scanned, lines.select(*keep, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line_text")
-
-    def _fetch(self, files: DataFrame, keep: Sequence[str], total_bytes: int) -> DataFrame:
-        """One task per ``TASK_BYTES``, or more while there are idle cores and ``MIN_TASK_BYTES`` for each."""
-        cores = self.root.spark.sparkContext.defaultParallelism
-        tasks = max(math.ceil(total_bytes / TASK_BYTES), min(cores, total_bytes // MIN_TASK_BYTES), 1)
-        carried = list(dict.fromkeys(["file_path", *keep]))
-        return fetch_text(self.root, deal_out(files.select(carried), tasks, *carried), skip_header=True)
-
-    def _scan_fields(self, files: list[Row]) -> DataFrame:
-        """One positional scan per header width. Spark notes in its log that the names differ."""
-        by_width = defaultdict(list)
-        for file in files:
-            by_width[file.width].append(file)
-        scans = []
-        for width, alike in by_width.items():
-            names = [f"_c{position}" for position in range(width)]
-            schema = ", ".join(f"{name} string" for name in names)
-            rows = self.root.spark.read.csv(self._locations(alike), schema, header=True, escape=self.quoting.value)
-            scans.append(rows.select(self._scanned_path(), F.array(*names).alias("fields")))
-        return reduce(DataFrame.unionByName, scans)
-
-    def _scan_lines(self, files: list[Row]) -> DataFrame:
-        """Lines are numbered within their split, and then shifted by the lines of the splits before it.
-
-        They are stored in between, because a second scan might be split differently.
-        """
-        split, line_id = ["file_path", "split_start"], F.col("line_id")
-        lines = self.root.spark.read.text(self._locations(files)).select(
-            self._scanned_path(),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line_text"),
-        )
-        lines = materialize(lines, "split-lines")
-        counted = lines.groupBy(*split).agg(
-            F.count("*").alias("lines"),
-            F.max(line_id).alias("last_id"),
-            F.min(F.when(~is_blank(F.col("line_text")), line_id)).alias("first_filled_id"),
-        )
-        whole_file = Window.partitionBy("file_path")
-        shifted = counted.withColumn("shift", F.sum("lines").over(whole_file.orderBy("split_start")) - F.col("last_id"))
-        header_no = F.min(F.col("first_filled_id") + F.col("shift")).over(whole_file)
-        splits = materialize(shifted.select(*split, "shift", header_no.alias("header_no")), "splits")
-        numbered = lookup(lines, splits, split, spread_by=line_id).withColumn("line_no", line_id + F.col("shift"))
-        return numbered.where("line_no > header_no").select("file_path", "line_no", "line_text")
-
-    def _locations(self, files: list[Row]) -> list[str]:
-        root = self.root.pattern
-        return [f"{root}/{file.file_path}" for file in files]
-
-    def _scanned_path(self) -> Column:
-        """A scanned row's ``file_path``, from the percent-encoded URI that Spark gives."""
-        uri = F.col("_metadata.file_path")
-        decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-        return F.substr(decoded, F.lit(len(self.root.path.rstrip("/")) + 2)).alias("file_path")
-
-
-def fetch_text(root: Folder, files: DataFrame, skip_header: bool) -> DataFrame:
-    """The rows of ``files``, each repeated for every chunk of ``text``, with its ``first_line_no``."""
-    schema = StructType(list(files.schema.fields)).add("first_line_no", "long").add("text", "string")
-    return files.mapInArrow(partial(FileTree(root.uri).fetch, skip_header=skip_header), schema)
+        return CsvReader(self.quoting).fields(files, keep)
+
+    def lines(self, files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
+        return CsvReader(self.quoting).lines(files, keep)
+
+    def narrowed_to(self, files: DataFrame) -> CsvReader:
+        return CsvReader(self.quoting).planned_for(files)
 
 
 def feed_tree(root: Folder) -> CsvTree:

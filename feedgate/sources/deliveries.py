@@ -15,6 +15,13 @@ from feedgate.storage import Folder
 
 LINE_COLUMNS = ("line_no", "line_text")
 MAX_NAMED_FILES = 500
+# The partition column of archived lines and rows. It is null in an archive that is not kept by day.
+LANDED_ON = "landed_on"
+
+
+def on_days(archived: DataFrame, wanted: Column) -> DataFrame:
+    """Prune the partitions for which ``wanted``, a condition on ``LANDED_ON``, is false."""
+    return archived.where(F.col(LANDED_ON).isNull() | wanted).drop(LANDED_ON)
 
 
 def has_header() -> Column:
@@ -33,7 +40,7 @@ class Deliveries:
     @classmethod
     def in_folder(cls, root: Folder) -> Deliveries:
         tree = CsvTree(root)
-        files = tree.manifest()
+        files = tree.manifest(verify=True)
         return cls(files, tree.lines(files))
 
     def readable_files(self) -> DataFrame:
@@ -41,11 +48,15 @@ class Deliveries:
         return self.files.where(has_header())
 
     def narrowed_to(self, files: DataFrame) -> Deliveries:
-        """If ``files`` are few, name them in a filter, so that Parquet skips the lines of all others."""
+        """Skip the lines of other days' files, if the archive is kept by day, and of all others if these are few."""
+        lines = self.lines
+        if LANDED_ON in lines.columns:
+            days = files.agg(F.collect_set(F.to_date("landed_at"))).first()[0]
+            lines = on_days(lines, F.col(LANDED_ON).isin(days))
         paths = [row.file_path for row in files.select("file_path").take(MAX_NAMED_FILES + 1)]
-        if len(paths) > MAX_NAMED_FILES:
-            return self
-        return replace(self, lines=self.lines.where(F.col("file_path").isin(paths)))
+        return replace(
+            self, lines=lines if len(paths) > MAX_NAMED_FILES else lines.where(F.col("file_path").isin(paths))
+        )
 
     def filled_lines(self) -> DataFrame:
         return self.lines.where(~is_blank(F.col("line_text")))

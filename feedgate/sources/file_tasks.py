@@ -1,24 +1,28 @@
-"""The file access that runs inside tasks: list, probe, fetch and write.
+"""The file access that runs inside tasks: list, probe, write and move.
 
-Spark's file sources cannot take their paths from a DataFrame, and they hide empty files and
-names that start with ``_``. These ``mapInArrow`` functions fill that gap. They move bytes only;
-all parsing is done by Spark. The module is pickled by value and imports nothing from the
-package, so executors need only pyarrow.
+Spark's file sources hide empty files and names that start with ``_`` or ``.``, and cannot look at
+only the first bytes of a file. These ``mapInArrow`` functions fill that gap. They fetch rows only from
+files that Spark cannot open. The module is pickled by value and imports nothing from the package,
+so executors need only pyarrow.
+
+A *location* is a fully qualified Hadoop path, such as ``s3a://bucket/a b.csv``.
 """
 
 from __future__ import annotations
 
+import codecs
 import errno
 import gzip
 import io
 import itertools
 import posixpath
-import re
 import sys
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,17 +32,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GZIP_MAGIC = b"\x1f\x8b"
 CHUNK_SIZE = 1 << 22
-MAX_HEADER_LENGTH = 1 << 20
-WORK_FOLDER = "_temporary"
-# Checksums, success markers and unfinished output of Hadoop tools.
-NOT_DATA = re.compile(rf"(^|/)(\.[^/]*\.crc|_SUCCESS|[^/]*\._COPYING_|{WORK_FOLDER}(/.*)?)$")
+# An archive of this size is fetched whole with its first bytes, so checking its end costs nothing.
+SMALL_ARCHIVE_BYTES = 1 << 16
+ENTRIES_PER_BATCH = 10_000
+DAMAGE = (gzip.BadGzipFile, zlib.error, EOFError)
+
+# pyarrow's S3 options and the settings of Hadoop's S3A connector that mean the same.
+S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "role_arn": "assumed.role.arn",
+    "region": "endpoint.region",
+    "endpoint_override": "endpoint",
+}
 
 ENTRY_SCHEMA = pa.schema([("file_path", pa.string()), ("is_folder", pa.bool_())])
 PROBE_SCHEMA = pa.schema(
     [
         ("size", pa.int64()),
         ("modified_micros", pa.int64()),
+        ("stored_gzip", pa.bool_()),
         ("header_line", pa.string()),
+        ("header_no", pa.int64()),
         ("has_rows", pa.bool_()),
         ("crlf", pa.bool_()),
         ("read_error", pa.string()),
@@ -48,126 +64,194 @@ PROBE_SCHEMA = pa.schema(
 Batches = Iterable[pa.RecordBatch]
 
 
-class FileTree:
-    """The files below one URI, addressed by relative path."""
+@dataclass(frozen=True)
+class Store:
+    """The locations at or below ``prefix`` lie at the percent-encoded ``uri``, which is opened with ``options``."""
 
-    def __init__(self, uri: str):
-        self.filesystem, base = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-        self.prefix = base.rstrip("/") + "/"
+    prefix: str
+    uri: str
+    options: dict = field(default_factory=dict, repr=False)
 
-    def expand(self, batches: Batches, recursive: bool) -> Batches:
-        """Replace each folder by its entries, or by all files below it."""
-        for batch in batches:
-            entries = []
-            for entry in batch.to_pylist():
-                entries.extend(self._entries(entry["file_path"], recursive) if entry["is_folder"] else [entry])
-                if len(entries) >= batch.num_rows + 10_000:
-                    yield pa.RecordBatch.from_pylist(entries, ENTRY_SCHEMA)
-                    entries = []
-            yield pa.RecordBatch.from_pylist(entries, ENTRY_SCHEMA)
-
-    def probe(self, batches: Batches) -> Batches:
+    @classmethod
+    def configured(cls, prefix: str, uri: str, settings_under: Callable[[str], dict[str, str]]) -> Store:
+        """``settings_under`` gives the Hadoop settings whose names have a prefix, without that prefix."""
+        parts = urlsplit(uri)
+        if parts.scheme == "hdfs":
+            return cls(prefix, uri, {"extra_conf": {f"dfs.{k}": v for k, v in settings_under("dfs.").items()}})
+        if parts.scheme not in ("s3", "s3a", "s3n"):
+            return cls(prefix, uri)
+        settings = settings_under("fs.s3a.") | settings_under(f"fs.s3a.bucket.{parts.netloc}.")
+        options = {option: settings[name] for option, name in S3_SETTINGS.items() if settings.get(name)}
+        if "Anonymous" in settings.get("aws.credentials.provider", ""):
+            options["anonymous"] = True
+        if "endpoint_override" in options:
+            options["force_virtual_addressing"] = settings.get("path.style.access") != "true"
+        return cls(
+            prefix, uri, {"scheme": "http" if settings.get("connection.ssl.enabled") == "false" else "https", **options}
+        )
+
+    def connect(self) -> tuple[fs.FileSystem, str]:
+        parts = urlsplit(self.uri)
+        if parts.scheme in ("s3", "s3a", "s3n"):
+            return fs.S3FileSystem(**self.options), parts.netloc + unquote(parts.path)
+        if parts.scheme == "hdfs":
+            return fs.HadoopFileSystem(f"hdfs://{parts.netloc}", 0, **self.options), unquote(parts.path)
+        return fs.FileSystem.from_uri(self.uri)
+
+
+class FileAccess:
+    """Reaches locations in some stores. Each task makes its own connections."""
+
+    def __init__(self, stores: Sequence[Store]):
+        self.stores = sorted(stores, key=lambda store: -len(store.prefix))
+        self.connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def expand(self, root: str, recursive: bool, batches: Batches) -> Batches:
+        """Replace each folder below ``root`` by its entries, or by all files below it."""
+        entries = (
+            found
+            for batch in batches
+            for entry in batch.to_pylist()
+            for found in (self._entries(root, entry["file_path"], recursive) if entry["is_folder"] else [entry])
+        )
+        while some := list(itertools.islice(entries, ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, ENTRY_SCHEMA)
+
+    def probe(self, whole_archives: bool, batches: Batches) -> Batches:
         """Append the columns of ``PROBE_SCHEMA``. They are all null for a file that is not there."""
         for batch in batches:
-            facts = [self._probe(path) if _stays_inside(path) else {} for path in batch["file_path"].to_pylist()]
+            facts = [self._probe(location, whole_archives) for location in batch["location"].to_pylist()]
             found = pa.RecordBatch.from_pylist(facts, PROBE_SCHEMA)
             yield pa.RecordBatch.from_arrays(batch.columns + found.columns, batch.schema.names + found.schema.names)
 
-    def fetch(self, batches: Batches, skip_header: bool) -> Batches:
-        """Repeat each row for every chunk of its file, with ``first_line_no`` and ``text``."""
-        for batch in batches:
-            chunks, size = [], 0
-            for index, path in enumerate(batch["file_path"].to_pylist()):
-                for line_no, text in self._chunks(path, skip_header):
-                    chunks.append((index, line_no, text))
-                    size += len(text)
-                    if size >= CHUNK_SIZE:
-                        yield _with_chunks(batch, chunks)
-                        chunks, size = [], 0
-            if chunks:
-                yield _with_chunks(batch, chunks)
-
-    def write(self, batches: Batches) -> Batches:
+    def fetch(self, batches: Batches) -> Batches:
+        """``location``, ``first_line_no`` and ``text`` of each chunk of whole lines, which end in line feeds."""
+        return _in_chunks(batches, self._chunks)
+
+    def salvage(self, batches: Batches) -> Batches:
+        """As ``fetch``, for the lines that a damaged archive holds in full."""
+        return _in_chunks(batches, self._chunks_before_damage)
+
+    def write(self, root: str, work_folder: str, batches: Batches) -> Batches:
         """Write rows of ``file_path``, ``gzip`` and ``text`` that come file by file, in order.
 
-        A file appears in one step when it is complete, so a task may be lost or run twice.
+        A file is moved in from ``work_folder`` when it is complete, so a task may be lost or run twice.
         """
         rows = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows))
         for (path, compress), chunks in itertools.groupby(rows, lambda row: (row["file_path"], row["gzip"])):
-            if not _stays_inside(path):
+            if "\0" in path or not {"", ".", ".."}.isdisjoint(path.split("/")):
                 raise ValueError(f"Not a path below the root: {path}")
-            unfinished = f"{self.prefix}{WORK_FOLDER}/{uuid.uuid4().hex}"
-            for location in (unfinished, self.prefix + path):
-                self.filesystem.create_dir(posixpath.dirname(location))
-            with self.filesystem.open_output_stream(unfinished, compression="gzip" if compress else None) as stream:
+            filesystem, finished = self.resolve(f"{root}/{path}")
+            unfinished = self.resolve(f"{work_folder}/{uuid.uuid4().hex}")[1]
+            filesystem.create_dir(posixpath.dirname(finished))
+            with filesystem.open_output_stream(unfinished, compression="gzip" if compress else None) as stream:
                 for chunk in chunks:
                     stream.write(chunk["text"].encode())
-            self.filesystem.move(unfinished, self.prefix + path)
+            filesystem.move(unfinished, finished)
         yield from ()
 
-    def _entries(self, folder: str, recursive: bool) -> Iterator[dict]:
-        for info in self.filesystem.get_file_info(fs.FileSelector(self.prefix + folder, recursive=recursive)):
-            path, is_folder = info.path.removeprefix(self.prefix), info.type == fs.FileType.Directory
-            if not (recursive and is_folder) and not NOT_DATA.search(path):
-                yield {"file_path": path, "is_folder": is_folder}
+    def move(self, source: str, target: str, batches: Batches) -> Batches:
+        """Move each ``file_path`` from one folder to another. A file that an earlier attempt moved is skipped."""
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            (filesystem, old), (_, new) = self.resolve(f"{source}/{path}"), self.resolve(f"{target}/{path}")
+            if filesystem.get_file_info(old).is_file:
+                filesystem.move(old, new)
+        yield from ()
+
+    def resolve(self, location: str) -> tuple[fs.FileSystem, str]:
+        for store in self.stores:
+            if f"{location}/".startswith(f"{store.prefix}/"):
+                if store.prefix not in self.connections:
+                    self.connections[store.prefix] = store.connect()
+                filesystem, base = self.connections[store.prefix]
+                return filesystem, base.rstrip("/") + location.removeprefix(store.prefix)
+        raise FileNotFoundError(errno.ENOENT, f"{location} lies in no mounted store")
+
+    def _entries(self, root: str, folder: str, recursive: bool) -> Iterator[dict]:
+        """All entries but the checksum that Hadoop's local file system keeps beside a file, and hides itself."""
+        filesystem, base = self.resolve(root)
+        infos = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
+        checksums = {"{}/.{}.crc".format(*posixpath.split(info.path)) for info in infos}
+        for info in infos:
+            is_folder = info.type == fs.FileType.Directory
+            if not (recursive and is_folder) and info.path not in checksums:
+                yield {"file_path": info.path.removeprefix(f"{base}/"), "is_folder": is_folder}
 
-    def _probe(self, path: str) -> dict:
+    def _probe(self, location: str | None, whole_archives: bool) -> dict:
         """Transient errors of the storage are raised, so that the task is retried and no sound file is rejected."""
+        if location is None:
+            return {}
         try:
-            info = self.filesystem.get_file_info(self.prefix + path)
+            filesystem, path = self.resolve(location)
+            info = filesystem.get_file_info(path)
         except OSError as error:
-            if error.errno not in (errno.ENAMETOOLONG, errno.EACCES, errno.ELOOP):
+            if error.errno not in (errno.ENOENT, errno.ENAMETOOLONG, errno.EACCES, errno.ELOOP):
                 raise
             return {}
         if not info.is_file:
             return {}
         found = {"size": info.size, "modified_micros": (info.mtime_ns or 0) // 1000}
+        if not info.size:
+            return found
         try:
-            return found | self._peek(path) if info.size else found
-        except (gzip.BadGzipFile, zlib.error, EOFError, PermissionError, OverflowError) as error:
-            return found | {"read_error": str(error)}
-
-    def _peek(self, path: str) -> dict:
-        with self._open(path) as text:
-            if not path.endswith(".gz") and text.buffer.peek(2).startswith(GZIP_MAGIC):
-                return {}
-            header_line = _next_filled_line(text)[1]
-            if len(header_line) >= MAX_HEADER_LENGTH:
-                raise OverflowError(f"The header is longer than {MAX_HEADER_LENGTH} characters")
-            crlf, has_rows = text.newlines == "\r\n", _next_filled_line(text)[1] != ""
-            # A cut-off archive shows only at its end, where it would fail the read of all files.
-            while path.endswith(".gz") and text.buffer.read(CHUNK_SIZE):
-                pass
-            return {"header_line": header_line, "has_rows": has_rows, "crlf": crlf}
-
-    def _chunks(self, path: str, skip_header: bool) -> Iterator[tuple[int, str]]:
-        """Whole lines, a few megabytes at a time, with every line end as a line feed."""
-        with self._open(path) as text:
-            line_no = 1 + (_next_filled_line(text)[0] if skip_header else 0)
+            with self._bytes(location) as stored:
+                found["stored_gzip"] = stored.peek(2).startswith(GZIP_MAGIC)
+                if location.endswith(".gz") or not found["stored_gzip"]:
+                    read_on = location.endswith(".gz") and (whole_archives or info.size <= SMALL_ARCHIVE_BYTES)
+                    found |= _peek(_text(stored, location), read_on)
+        except (*DAMAGE, PermissionError) as error:
+            found["read_error"] = str(error)
+        return found
+
+    def _chunks(self, location: str) -> Iterator[str]:
+        with self._bytes(location) as stored:
+            text = _text(stored, location)
             while chunk := text.read(CHUNK_SIZE) + text.readline():
-                yield line_no, chunk.removesuffix("\n")
-                line_no += chunk.count("\n")
+                yield chunk.removesuffix("\n")
+
+    def _chunks_before_damage(self, location: str) -> Iterator[str]:
+        """A carriage return at the cut is half a line end, so its line does not count."""
+        decoder = io.IncrementalNewlineDecoder(codecs.getincrementaldecoder("utf-8-sig")("replace"), translate=True)
+        pending = ""
+        with self._bytes(location) as stored, suppress(*DAMAGE):
+            archive = gzip.GzipFile(fileobj=stored)
+            while data := archive.read1(CHUNK_SIZE):
+                whole, line_end, pending = (pending + decoder.decode(data)).rpartition("\n")
+                if line_end:
+                    yield whole
 
     @contextmanager
-    def _open(self, path: str) -> Iterator[io.TextIOWrapper]:
-        with io.BufferedReader(self.filesystem.open_input_stream(self.prefix + path, compression=None)) as stored:
-            decoded = gzip.GzipFile(fileobj=stored) if path.endswith(".gz") else stored
-            yield io.TextIOWrapper(decoded, encoding="utf-8-sig", errors="replace")
+    def _bytes(self, location: str) -> Iterator[io.BufferedReader]:
+        filesystem, path = self.resolve(location)
+        with io.BufferedReader(filesystem.open_input_stream(path, compression=None), SMALL_ARCHIVE_BYTES) as stored:
+            yield stored
+
+
+def _text(stored: io.BufferedReader, location: str) -> io.TextIOWrapper:
+    decoded = gzip.GzipFile(fileobj=stored) if location.endswith(".gz") else stored
+    return io.TextIOWrapper(decoded, encoding="utf-8-sig", errors="replace")
 
 
-def _stays_inside(path: str) -> bool:
-    return "\0" not in path and all(part not in ("", ".", "..") for part in path.split("/"))
+def _peek(text: io.TextIOWrapper, read_on: bool) -> dict:
+    """The header, and whether a row follows. Only by reading on does a cut-off archive show."""
+    header_no, header_line = _next_filled_line(text)
+    crlf, has_rows = text.newlines == "\r\n", _next_filled_line(text)[1] != ""
+    while read_on and text.buffer.read(CHUNK_SIZE):
+        pass
+    return {"header_line": header_line, "header_no": header_no, "has_rows": has_rows, "crlf": crlf}
 
 
 def _next_filled_line(text: io.TextIOWrapper) -> tuple[int, str]:
     """How many lines were read up to the next one that is not blank, and that line or ``""``."""
-    for count, line in enumerate(iter(lambda: text.readline(MAX_HEADER_LENGTH), ""), start=1):
+    for count, line in enumerate(iter(text.readline, ""), start=1):
         if line.strip(" \n"):
             return count, line.removesuffix("\n")
     return 0, ""
 
 
-def _with_chunks(batch: pa.RecordBatch, chunks: list[tuple[int, int, str]]) -> pa.RecordBatch:
-    indices, line_numbers, texts = zip(*chunks)
-    repeated = batch.take(pa.array(indices))
-    return repeated.append_column("first_line_no", pa.array(line_numbers)).append_column("text", pa.array(texts))
+def _in_chunks(batches: Batches, chunks_of: Callable[[str], Iterator[str]]) -> Batches:
+    for location in (location for batch in batches for location in batch["location"].to_pylist()):
+        line_no = 1
+        for text in chunks_of(location):
+            yield pa.record_batch({"location": [location], "first_line_no": [line_no], "text": [text]})
+            line_no += text.count("\n") + 1

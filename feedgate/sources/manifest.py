@@ -1,10 +1,11 @@
 """Manifests: one row per file, saying what can be known about it without reading its rows.
 
 =============  ==========================================================================
-``file_path``  relative to the root of the tree
+``file_path``  relative to the root of the tree, or the full path or URI that was asked about
 ``exists``     false for a path that was asked about but is not there
 ``is_empty``   the file has no bytes
-``readable``   it has bytes, and is stored as gzip exactly when its name ends in ``.gz``
+``codec``      how it is stored: ``gzip`` or ``none``
+``readable``   it has bytes, is undamaged, and is stored as gzip exactly when its name ends in ``.gz``
 ``read_error`` why reading it failed; null for gzip under another name, which reads as noise
 ``header``     its column names, from ``header_line``; none unless it is readable
 ``landed_at``  when it appeared
@@ -13,25 +14,31 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedgate.functions.columns import with_pinned
+from feedgate.functions.columns import optional_column, with_pinned
 from feedgate.functions.csv import Quoting, header_names
 from feedgate.functions.dates import timestamp_literal
 from feedgate.operators.skew import deal_out
-from feedgate.sources.file_tasks import ENTRY_SCHEMA, PROBE_SCHEMA, FileTree
-from feedgate.storage import Folder, materialize
+from feedgate.sources.file_tasks import ENTRY_SCHEMA, PROBE_SCHEMA, SMALL_ARCHIVE_BYTES
+from feedgate.storage import STORE_PATTERN, Folder, collect_at_most, file_access, materialize
 
 # Folder levels whose entries are dealt out anew, before each task lists its subtrees whole.
 FAN_OUT_LEVELS = 3
+MAX_STORES = 1000
+VERIFIED_BYTES_PER_TASK = 64 << 20
+# Success markers and unfinished output of Spark's own writers.
+BOOKKEEPING = r"(^|/)(_SUCCESS|_temporary/.*|_staging/.*)\z"
 EPOCH = datetime(1970, 1, 1)
 
 
@@ -41,62 +48,131 @@ def paths_table(spark: SparkSession, paths: Sequence[str], numbered_as: str | No
     return spark.createDataFrame(pa.table({**numbers, "file_path": pa.array(paths, pa.string())}))
 
 
-def list_files(root: Folder) -> DataFrame:
-    """The ``file_path`` of every file below ``root``, empty ones and ``_`` names included."""
+def list_files(root: Folder, written_by_spark: bool = False) -> DataFrame:
+    """The ``file_path`` of every file below ``root``, empty ones and ``_`` names included.
+
+    Bookkeeping names are left out only if the folder is known to be ``written_by_spark``.
+    """
     if not root.exists():
         raise FileNotFoundError(f"{root} does not exist")
-    tree, schema = FileTree(root.uri), from_arrow_schema(ENTRY_SCHEMA)
+    expand, schema = partial(
+        file_access(root.spark, [root.path]).expand, root.path.rstrip("/")
+    ), from_arrow_schema(ENTRY_SCHEMA)
     entries = root.spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
     for _ in range(FAN_OUT_LEVELS):
-        entries = _dealt_out(entries.mapInArrow(partial(tree.expand, recursive=False), schema))
-    return entries.mapInArrow(partial(tree.expand, recursive=True), schema).select("file_path")
+        entries = _dealt_out(entries.mapInArrow(partial(expand, False), schema))
+    paths = entries.mapInArrow(partial(expand, True), schema).select("file_path")
+    return paths.where(~F.col("file_path").rlike(BOOKKEEPING)) if written_by_spark else paths
+
+
+def location_below(root: Folder) -> Column:
+    """Where each ``file_path`` lies; null for one that does not stay below ``root``."""
+    path = F.col("file_path")
+    return F.when(~path.rlike(r"(^|/)\.{0,2}(/|\z)|\x00"), F.concat(F.lit(f"{root.path.rstrip('/')}/"), path))
 
 
 def probe_files(root: Folder, paths: DataFrame, quoting: Quoting = Quoting.BACKSLASH) -> DataFrame:
-    """The manifest of each ``file_path`` in ``paths``, taken from the files themselves.
+    """The manifest of each ``file_path`` in ``paths``, taken from the first bytes of the files themselves.
 
-    It also has ``size``, ``has_rows`` and ``crlf``, and ``landed_at`` is the file's own time in UTC.
-    It is stored, so that every later step sees the same files and none is probed twice.
+    It also has ``location``, ``size``, ``header_no``, ``has_rows`` and ``crlf``, and ``landed_at`` is the
+    file's own time in UTC. It is stored, so that every later step sees the same files and none is probed twice.
     """
-    paths = _dealt_out(paths.select("file_path"))
-    schema = StructType(paths.schema.fields + from_arrow_schema(PROBE_SCHEMA).fields)
-    probed = paths.mapInArrow(FileTree(root.uri).probe, schema).select(
-        "file_path",
-        F.col("size").isNotNull().alias("exists"),
-        F.col("size").eqNullSafe(0).alias("is_empty"),
-        F.col("header_line").isNotNull().alias("readable"),
-        "read_error",
-        "header_line",
-        header_names(F.col("header_line"), quoting).alias("header"),
-        F.timestamp_add("MICROSECOND", "modified_micros", timestamp_literal(EPOCH)).alias("landed_at"),
-        "size",
-        F.col("has_rows").eqNullSafe(True).alias("has_rows"),
-        F.col("crlf").eqNullSafe(True).alias("crlf"),
-    )
-    return materialize(probed, "manifest")
+    located = _dealt_out(paths.select("file_path", location_below(root).alias("location")))
+    return materialize(_probed(located, [root.path], quoting), "manifest")
 
 
-def probe_tree(root: Folder, quoting: Quoting = Quoting.BACKSLASH) -> DataFrame:
-    return probe_files(root, list_files(root), quoting)
+def probe_named_files(paths: DataFrame, root: Folder | None = None, quoting: Quoting = Quoting.BACKSLASH) -> DataFrame:
+    """As ``probe_files``, where a ``file_path`` may also be an absolute path or a URI, in any store.
+
+    Names are literal, not percent-encoded. A file in a kind of store that the session lacks is absent.
+    """
+    spark, path = paths.sparkSession, F.col("file_path")
+    store = F.when(path.rlike(f"{STORE_PATTERN}|^/"), F.regexp_extract(path, STORE_PATTERN, 0))
+    names = [
+        row[0] for row in collect_at_most(paths.select(store.alias("store")).dropna().distinct(), MAX_STORES, "stores")
+    ]
+    roots = {name: found for name in names if (found := _root_of_store(spark, name))}
+
+    inside = paths.select(path.alias("name"), store.alias("store"))
+    inside = inside.withColumn("file_path", F.regexp_replace("name", f"{STORE_PATTERN}/+|^/+", ""))
+    places = [F.when(F.col("store") == name, location_below(found)) for name, found in roots.items()]
+    relative = F.when(F.col("store").isNull(), location_below(root)) if root else F.lit(None).cast("string")
+    located = inside.select(F.col("name").alias("file_path"), F.coalesce(relative, *places).alias("location"))
+    used = [found.path for found in (root, *roots.values()) if found]
+    return materialize(_probed(_dealt_out(located), used, quoting), "manifest")
+
+
+def list_with_sizes(root: Folder) -> DataFrame:
+    """``file_path``, ``location``, ``size`` and ``readable`` of files below ``root`` that need not be CSV."""
+    located = _dealt_out(list_files(root).withColumn("location", location_below(root)))
+    probed = _probed(located, [root.path], Quoting.BACKSLASH)
+    return materialize(probed.select("file_path", "location", "size", "readable"), "listing")
+
+
+def verify_archives(files: DataFrame, quoting: Quoting = Quoting.BACKSLASH, only: Column | None = None) -> DataFrame:
+    """The manifest after unpacking its gzip files, or ``only`` some, to their ends, where a cut-off one shows."""
+    unproven = F.col("readable") & (F.col("codec") == "gzip") & (F.col("size") > SMALL_ARCHIVE_BYTES)
+    unproven = (unproven if only is None else unproven & only).eqNullSafe(True)
+    stores = F.collect_set(F.concat(F.regexp_extract("location", STORE_PATTERN, 0), F.lit("/")))
+    size, roots = files.where(unproven).agg(F.sum("size"), stores).first()
+    if not size:
+        return files
+    tasks = max(math.ceil(size / VERIFIED_BYTES_PER_TASK), files.sparkSession.sparkContext.defaultParallelism)
+    archives = deal_out(files.where(unproven).select("file_path", "location"), tasks, "file_path")
+    verified = _probed(archives, roots, quoting, whole_archives=True)
+    return materialize(verified.unionByName(files.where(~unproven).select(verified.columns)), "manifest")
 
 
 def manifest_of_listing(deliveries: DataFrame) -> DataFrame:
-    """The manifest of a stored listing with ``file_path``, ``landed_at``, ``codec`` and ``header_line``."""
-    has_bytes = F.col("header_line").isNotNull()
+    """The manifest of a stored listing with ``file_path``, ``landed_at``, ``codec`` and ``header_line``.
+
+    The listing may also have the ``read_error`` of damaged files.
+    """
+    has_bytes, damage = F.col("header_line").isNotNull(), optional_column(deliveries, "read_error")
     named_gzip, stored_gzip = F.col("file_path").endswith(".gz"), F.col("codec") == "gzip"
-    readable = has_bytes & (named_gzip == stored_gzip)
+    readable = has_bytes & (named_gzip == stored_gzip) & damage.isNull()
     described = deliveries.select(
         "file_path",
         F.lit(True).alias("exists"),
         (~has_bytes).alias("is_empty"),
+        "codec",
         readable.alias("readable"),
-        F.when(has_bytes & named_gzip & ~stored_gzip, "Not a gzipped file").alias("read_error"),
+        F.coalesce(damage, F.when(has_bytes & named_gzip & ~stored_gzip, "Not a gzipped file")).alias("read_error"),
         F.when(readable, F.col("header_line")).alias("header_line"),
         "landed_at",
     )
     return with_pinned(described, "header", header_names(F.col("header_line")))
 
 
+def _probed(located: DataFrame, roots: Sequence[str], quoting: Quoting, whole_archives: bool = False) -> DataFrame:
+    schema = StructType(located.schema.fields + from_arrow_schema(PROBE_SCHEMA).fields)
+    return located.mapInArrow(partial(file_access(located.sparkSession, roots).probe, whole_archives), schema).select(
+        "file_path",
+        "location",
+        F.col("size").isNotNull().alias("exists"),
+        F.col("size").eqNullSafe(0).alias("is_empty"),
+        F.when(F.col("stored_gzip"), "gzip").otherwise("none").alias("codec"),
+        F.col("header_line").isNotNull().alias("readable"),
+        "read_error",
+        "header_line",
+        header_names(F.col("header_line"), quoting).alias("header"),
+        F.timestamp_add("MICROSECOND", "modified_micros", timestamp_literal(EPOCH)).alias("landed_at"),
+        "size",
+        "header_no",
+        F.col("has_rows").eqNullSafe(True).alias("has_rows"),
+        F.col("crlf").eqNullSafe(True).alias("crlf"),
+    )
+
+
+def _root_of_store(spark: SparkSession, store: str) -> Folder | None:
+    try:
+        return Folder.at(spark, f"{store}/")
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "UnsupportedFileSystemException":
+            raise
+        return None
+
+
 def _dealt_out(paths: DataFrame) -> DataFrame:
     """The cost lies in the files and not in these small rows, which Spark would coalesce into one task."""
     return deal_out(paths, paths.sparkSession.sparkContext.defaultParallelism, "file_path")

@@ -23,12 +23,26 @@ class RowSource(Protocol):
     def fields(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` and ``fields`` for every row of the files in a manifest."""
 
+    def narrowed_to(self, files: DataFrame) -> RowSource:
+        """A source that has at least the rows of ``files``, and may save reading the others."""
+
 
 def named_values(source: RowSource, files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep``, then one text column per name, matched ignoring case and null where a file lacks it."""
-    wanted = F.lit([name.lower() for name in columns]).cast("array<string>")
-    located = files.withColumn("positions", positions_in(F.transform("header", lambda name: F.lower(name)), wanted))
-    values = [empty_as_null(F.get("fields", F.get("positions", i))).alias(name) for i, name in enumerate(columns)]
+    header = F.transform("header", lambda name: F.lower(name))
+    return _bound(source, files, header, {name: name.lower() for name in columns}, keep)
+
+
+def exactly_named_values(source: RowSource, files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """As ``named_values``, where case matters."""
+    return _bound(source, files, F.col("header"), {name: name for name in columns}, keep)
+
+
+def _bound(
+    source: RowSource, files: DataFrame, header: Column, wanted: dict[str, str], keep: Sequence[str]
+) -> DataFrame:
+    located = files.withColumn("positions", positions_in(header, F.lit(list(wanted.values())).cast("array<string>")))
+    values = [empty_as_null(F.get("fields", F.get("positions", i))).alias(name) for i, name in enumerate(wanted)]
     return source.fields(located, [*keep, "positions"]).select(*keep, *values)
 
 

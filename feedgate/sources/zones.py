@@ -1,14 +1,22 @@
-"""The processed zone: one folder of flagged Parquet per validate run."""
+"""The processed zone: one folder of flagged Parquet per validate run, and files directly in the root.
+
+Those come from a stream or from compaction. Compacted rows name their run in a ``run_folder`` column.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.functions.columns import named, optional_column
 from feedgate.storage import Folder
 
+RUN_COLUMN = "run_folder"
+STREAM_LOG = "_spark_metadata"
+
 # The stream source ignores files much older than the newest it has seen, unless told otherwise.
 ANY_FILE_AGE = "36500d"
 # Bounds a batch, and so the work that a failure repeats, when a stream has much to catch up on.
@@ -30,6 +38,21 @@ def scan_parquet_tree(root: Folder) -> DataFrame:
     return scan_run_folders([root])
 
 
+def zone_entries(root: Folder) -> dict[str, bool]:
+    """Whether each entry of the zone is a folder, by name. Of a stream's files, only committed ones count."""
+    if not (root / STREAM_LOG).exists():
+        return dict(root.entries())
+    committed = root.spark.read.schema("unread int").parquet(root.path).inputFiles()
+    return {unquote(uri.rpartition("/")[2]): False for uri in sorted(committed)}
+
+
+def scan_runs(root: Folder, names: Sequence[str], schema: str | None = None) -> DataFrame:
+    """The rows of some entries of the zone, after the ``run_folder`` that they name or else lie in."""
+    rows = scan_run_folders([root / name for name in names], schema and f"{schema}, {RUN_COLUMN} string")
+    run = F.coalesce(optional_column(rows, RUN_COLUMN), run_folder_of_row(root))
+    return rows.select(run.alias(RUN_COLUMN), *(named(name) for name in rows.columns if name != RUN_COLUMN))
+
+
 def stream_parquet(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
     """The Parquet files at or below ``pattern`` as a stream, each once, whenever it appears."""
     options = {"maxFileAge": ANY_FILE_AGE, "maxBytesPerTrigger": MAX_BATCH_BYTES, "recursiveFileLookup": True}

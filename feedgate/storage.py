@@ -5,16 +5,22 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from feedgate.functions.columns import named
+from feedgate.sources.file_tasks import FileAccess, Store
 
 STAGING = "_staging"
+# Up to so many files of a folder are moved by this process, since starting tasks would take longer.
+MAX_SERIAL_MOVES = 32
+# The scheme and authority that begin a URI.
+STORE_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*|(?=/))"
 
 _scratch_tables: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_tables", default=None)
 
@@ -48,12 +54,6 @@ class Folder:
     def parent(self) -> Folder:
         return Folder(self.spark, self._hadoop()[1].getParent().toString())
 
-    @property
-    def uri(self) -> str:
-        """Where the folder really is, past any Hadoop mount table, as a percent-encoded URI for pyarrow."""
-        filesystem, path = self._hadoop()
-        return (filesystem.resolvePath(path) if filesystem.exists(path) else path).toUri().toASCIIString()
-
     @property
     def pattern(self) -> str:
         """``path`` for Spark's readers, which would take brackets and stars as wildcards."""
@@ -72,9 +72,14 @@ class Folder:
         filesystem, path = self._hadoop()
         return filesystem.getContentSummary(path).getLength()
 
+    def holds(self, glob: str) -> bool:
+        """Whether any entry matches the wildcard pattern."""
+        filesystem, pattern = Folder(self.spark, f"{self.pattern}/{glob}")._hadoop()
+        return len(filesystem.globStatus(pattern) or ()) > 0
+
     def subfolders(self) -> list[Folder]:
         """The visible folders directly below this one, by name."""
-        return [self / name for name, is_folder in self._visible_entries() if is_folder]
+        return [self / name for name, is_folder in self.entries() if is_folder]
 
     def staging(self) -> TemporaryFolder:
         """A new, hidden place on the same file system in which to prepare output."""
@@ -90,14 +95,37 @@ class Folder:
             raise OSError(f"Could not rename {self} to {target}")
 
     def move_contents_to(self, target: Folder, first: str | None = None) -> None:
-        """Add this tree to ``target``, starting with the entry ``first``. A second call finishes a stopped one."""
-        for name, is_folder in sorted(self._visible_entries(), key=lambda entry: entry[0] != first):
+        """Add this tree to ``target``, starting with the entry ``first``. A second call finishes a stopped one.
+
+        A folder that ``target`` lacks is renamed in one step. Many files for a folder that it has are moved by tasks.
+        """
+        if not self.exists():
+            return
+        filesystem, path = self._hadoop()
+        summary = filesystem.getContentSummary(path)
+        if summary.getDirectoryCount() == 1 and summary.getFileCount() > MAX_SERIAL_MOVES:
+            self._move_files_in_tasks(target)
+            return
+        for name, is_folder in sorted(self.entries(), key=lambda entry: entry[0] != first):
             if is_folder and (target / name).exists():
                 (self / name).move_contents_to(target / name)
             else:
                 (self / name).rename_to(target / name)
 
-    def _visible_entries(self) -> list[tuple[str, bool]]:
+    def _move_files_in_tasks(self, target: Folder) -> None:
+        target.create()
+        access = file_access(self.spark, [self.path, target.path])
+        top = self.spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
+        files = top.mapInArrow(partial(access.expand, self.path, False), top.schema).where(
+            "file_path NOT RLIKE '^[_.]'"
+        )
+        dealt = files.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+        dealt.mapInArrow(
+            partial(access.move, self.path, target.path), top.schema
+        ).write.format("noop").mode("append").save()
+
+    def entries(self) -> list[tuple[str, bool]]:
+        """The name of each visible entry directly below this folder, and whether it is a folder."""
         filesystem, path = self._hadoop()
         statuses = filesystem.listStatus(path) if filesystem.exists(path) else []
         entries = [(status.getPath().getName(), status.isDirectory()) for status in statuses]
@@ -105,7 +133,7 @@ class Folder:
 
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return path.getFileSystem(_hadoop_settings(self.spark)), path
 
 
 class TemporaryFolder(Folder):
@@ -119,6 +147,27 @@ class TemporaryFolder(Folder):
 Location = str | Folder
 
 
+def file_access(spark: SparkSession, locations: Iterable[str]) -> FileAccess:
+    """Access for tasks to the stores of some locations, with the session's mount tables, endpoints and credentials."""
+    settings, stores = _hadoop_settings(spark), []
+    for root in {re.match(STORE_PATTERN, location)[0] for location in locations}:
+        filesystem = Folder(spark, f"{root}/")._hadoop()[0]
+        mounts = {root: f"{root}/"}
+        if filesystem.getClass().getSimpleName().startswith("ViewFileSystem"):
+            points = filesystem.getMountPoints()
+            mounts = {
+                root + point.getMountedOnPath().toString(): point.getTargetFileSystemURIs()[0].toASCIIString()
+                for point in points
+            }
+        for prefix, uri in mounts.items():
+            stores.append(Store.configured(prefix.rstrip("/"), uri, lambda key: dict(settings.getPropsWithPrefix(key))))
+    return FileAccess(stores)
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def write_once(target: Folder, write: Callable[[Folder], None]) -> bool:
     """Create ``target`` in one step from what ``write`` puts in a staging folder.
 

@@ -11,10 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from feedgate.functions.columns import named, quoted
 from feedgate.functions.text import empty_as_null
 from feedgate.operators.employees import RECORD_VALUES, counts_by_file, dated_records, last_to_arrive
+from feedgate.session import by_default
 from feedgate.sinks.versioned import VersionedTable
 from feedgate.storage import Folder
 from feedgate.streaming.runner import append_batch, read_batches, start_batches
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Called for every batch, so that it can list the files that have landed since.
 FilesTable = Callable[[], DataFrame]
 
@@ -79,9 +83,9 @@ class LatestRecords:
 class DistinctRecords:
     """Each distinct combination of the text ``columns``, appended when it is first seen.
 
-    Seen records live in Spark's state store without expiry; for a large feed use its RocksDB
-    provider. An aggregate is used instead of ``dropDuplicates`` because it is combined before the
-    shuffle, so the copies of one record do not all travel to one task.
+    Seen records live in Spark's state store without expiry, and so on disk, in RocksDB, unless the
+    session names a provider of its own. An aggregate is used instead of ``dropDuplicates`` because it is
+    combined before the shuffle, so the copies of one record do not all travel to one task.
     """
 
     def __init__(self, root: Folder, columns: Sequence[str]):
@@ -99,7 +103,9 @@ class DistinctRecords:
             new = updated.where("_first_seen = _last_seen").select(*map(named, self.columns))
             append_batch(new, self.root / "table", batch_id, consume_on_replay=True)
 
-        return start_batches(seen, process, self.root, interval)
+        # A stream takes a copy of the settings as it starts.
+        with by_default(rows.sparkSession, STATE_STORE, ROCKSDB):
+            return start_batches(seen, process, self.root, interval)
 
     def read(self) -> DataFrame:
         return read_batches(self.root / "table", ", ".join(f"{quoted(name)} string" for name in self.columns))

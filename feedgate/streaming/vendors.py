@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Callable, Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgate.contracts import Contracts
-from feedgate.functions.dates import timestamp_literal, whole_seconds
+from feedgate.functions.dates import whole_seconds
 from feedgate.operators.gate import ACCEPTED, gate_files
 from feedgate.operators.row_checks import RowChecks
 from feedgate.operators.skew import lookup
@@ -19,6 +19,7 @@ from feedgate.sinks.vendor_output import append_error_log
 from feedgate.sinks.versioned import VersionedTable
 from feedgate.sources.deliveries import Deliveries
 from feedgate.sources.rows import ORIGIN
+from feedgate.sources.zones import scan_run_folders
 from feedgate.storage import Folder, materialize, write_once
 from feedgate.streaming.runner import append_batch, batch_folder, read_batches, start_batches
 
@@ -72,10 +73,11 @@ class PickupMonitor:
 
     Either stream may be late by any amount, which rules out a join with watermarks. Both are kept
     in a log instead, and each batch works out again only the deliveries that it can affect. The
-    log is filtered by time, so Parquet statistics skip the files of other days.
+    log has a folder per day, and a batch opens only the days within the deadline of its own events.
     """
 
     SCHEMA = "file_path string, timely_requests bigint, wait_seconds bigint"
+    EVENTS = "file_path string, at timestamp_ntz, request_id bigint"
 
     def __init__(self, root: Folder, deadline: timedelta = timedelta(hours=24)):
         self.root, self.deadline = root, deadline
@@ -90,18 +92,35 @@ class PickupMonitor:
     def read(self) -> DataFrame:
         return self.table.read().withColumn("alert", F.col("timely_requests") == 0)
 
+    def events_on(self, days: Iterable[date]) -> DataFrame:
+        """The landings and requests of some days. No other day's folder is listed."""
+        folders = [folder for day in days if (folder := self.root / "events" / f"day={day}").exists()]
+        return scan_run_folders(folders, self.EVENTS)
+
+    def _log(self, events: DataFrame, batch_id: int) -> list[date]:
+        """Add a batch to the folder of each of its days, unless a replay finds it there. Returns the days."""
+        log, staged = self.root / "events", (self.root / "events").staging()
+        dated = events.withColumn("day", F.to_date("at")).hint("rebalance", "day")
+        dated.write.partitionBy("day").parquet(staged.path)
+        days = staged.subfolders()
+        for day in days:
+            if not (logged := batch_folder(log / day.name, batch_id)).exists():
+                day.rename_to(logged)
+        staged.discard()
+        return [date.fromisoformat(day.name.removeprefix("day=")) for day in days]
+
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        new = append_batch(batch, self.root / "events", batch_id)
-        first, last = new.agg(F.min("at"), F.max("at")).first()
-        if first is None:
+        new = materialize(batch, "new-events")
+        days = self._log(new, batch_id)
+        if not days:
             return
-        log = read_batches(self.root / "events", new.schema)
+        reach = range(-(-self.deadline // timedelta(days=1)) + 1)
+        landing_days = {day - timedelta(days=back) for day in days for back in reach}
         at, landed_at, is_request = F.col("at"), F.col("landed_at"), F.col("request_id").isNotNull()
-        since, until, latest = map(timestamp_literal, (first - self.deadline, last, last + self.deadline))
-        landed = log.where(~is_request & at.between(since, until)).select("file_path", at.alias("landed_at"))
+        landed = self.events_on(landing_days).where(~is_request).select("file_path", at.alias("landed_at"))
         landed = materialize(landed.join(new.select("file_path").distinct(), "file_path", "left_semi"), "affected")
 
-        requests = log.where(is_request & at.between(since, latest))
+        requests = self.events_on({day + timedelta(days=on) for day in landing_days for on in reach}).where(is_request)
         asked = lookup(requests, landed, "file_path", spread_by=F.col("request_id"))
         in_time = asked.where(at.between(landed_at, landed_at + F.lit(self.deadline)))
         timely = in_time.groupBy("file_path").agg(

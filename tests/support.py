@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import random
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -60,6 +61,12 @@ def write_files(root: Path, files: dict[str, str | bytes]) -> None:
         (root / name).write_bytes(content)
 
 
+def cut_archive(header: str) -> bytes:
+    """A made-up gzip file that is too large to be read whole with its first bytes, and stops short of its end."""
+    draw = random.Random(0)
+    return gzip.compress((header + "".join(f"{n},{draw.random()},\n" for n in range(20_000))).encode())[:-100]
+
+
 def deliveries_of(
     spark: SparkSession, files: dict[str, list[str]], landed: dict[str, datetime] | None = None
 ) -> Deliveries:
@@ -74,14 +81,17 @@ def deliveries_of(
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def physical_plan(df: DataFrame) -> str:

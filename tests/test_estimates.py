@@ -229,6 +229,10 @@ def test_planted_oddities_rank_first(spark):
     deliveries = deliveries_of(spark, {"pay": [",".join(row) for row in [names, *rows, *broken]]})
 
     top = unusual_rows(deliveries, PAY, top=len(planted)).collect()
+    everything = sorted(unusual_rows(deliveries, PAY).collect(), key=lambda row: row.rank)
+    assert [row.rank for row in everything] == list(range(1, len(everything) + 1))
+    assert everything[: len(top)] == sorted(top, key=lambda row: row.rank)
+    assert sorted(everything, key=lambda row: -row.score) == everything
     assert sorted(row.rank for row in top) == [1, 2, 3, 4, 5]
     assert {
         row.line_no - 2: (names.index(row.column_name), row.unusual_value or "", row.reason) for row in top

@@ -5,34 +5,49 @@ from __future__ import annotations
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedgate import storage
 from feedgate.feeds import EMPLOYEE_FEED
 from feedgate.plans.archiving import archive_deliveries, archive_feed
+from feedgate.reports.rejections import diagnose_rejections
+from feedgate.reports.vendor_files import storage_audit
 from feedgate.sinks.landing import restore_deliveries, restore_documents, restore_feed_files
-from feedgate.sources import csv_files, file_tasks
+from feedgate.sources import csv_files, file_tasks, text_files
 from feedgate.sources.archive import Archive
 from feedgate.sources.csv_files import CsvTree, feed_tree, scan_csv_tree
 from feedgate.sources.deliveries import Deliveries
-from feedgate.sources.manifest import list_files, paths_table, probe_files
+from feedgate.sources.manifest import list_files, paths_table, probe_files, verify_archives
 from feedgate.sources.rows import named_values, rows_by_header
 from feedgate.storage import Folder
-from tests.support import bag, physical_plan, settings, table, write_files
-
-BODY = '\n  \nid,name\r\n1,"a,\\"b\\""\r\n\r\n2\nid,name\n3, x ,surplus\n,\n4,""'
-VALUES = [["1", 'a,"b"'], ["2", None], ["id", "name"], ["3", " x "], [None, None], ["4", None]]
-NAMES = ["a.csv", "b.csv.gz", "c.csv.GZ", "d.bz2", "_e.csv", "x y/f [1]*.csv", "x y/g+%20 é.csv", "a/b/c/d/e/h:i.csv"]
-
-WAYS_OF_READING = pytest.mark.parametrize(
-    "limits",
-    [{}, {"large_file_bytes": 1}, {"large_file_bytes": 1, "huge_file_bytes": 1}],
-    ids=["small", "large", "huge"],
-)
-
-
-def test_listing_shows_empty_and_hidden_files_but_no_bookkeeping(folder, tmp_path):
-    data = ["empty.csv", "_a.csv", ".b.csv", "1/2/3/4/5/deep.csv"]
-    write_files(tmp_path, dict.fromkeys([*data, "_SUCCESS", "1/.c.csv.crc", "1/_temporary/0/part"], ""))
-    assert bag(list_files(folder)) == bag([(path,) for path in data])
+from tests.support import CONTRACTS, bag, cut_archive, physical_plan, settings, table, write_files
+
+BODY = '\n  \nid,name\r\n1,"a,\\"b\\""\r\n\r\n2\nid,name\n3, x ,surplus\n,\n\t\n\f\n5,"open,x\n6,"Cy" \n7,"a""b"\n4,""'
+VALUES = [["1", 'a,"b"'], ["2", None], ["id", "name"], ["3", " x "], [None, None], ["\t", None], ["\f", None]]
+VALUES += [["5", '"open'], ["6", '"Cy" '], ["7", 'a""b'], ["4", None]]
+ORDINARY = ["a.csv", "b.csv.gz", "x y/f [1]*{a,b}.csv", "x y/g+%20 é.csv", "_temporary/x.csv"]
+NAMES = [*ORDINARY, "c.csv.GZ", "d.bz2", "_e.csv", "_e.csv.gz", "a/b/c/d/e/h:i.csv"]
+
+
+@pytest.fixture(params=["small", "split", "huge"])
+def any_size(request, spark, monkeypatch):
+    """Makes the small files of a test take the plans of large ones."""
+    if request.param == "huge":
+        monkeypatch.setattr(text_files, "HUGE_ARCHIVE_BYTES", 1)
+        monkeypatch.setattr(csv_files, "MAX_BROADCAST_BYTES", 0)
+    split_bytes = {"small": "128m", "split": "9", "huge": "40"}[request.param]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        yield
+
+
+def test_listing_hides_bookkeeping_only_where_spark_wrote(folder, tmp_path):
+    data = ["empty.csv", "_a.csv", ".b.csv", "1/2/3/4/5/deep.csv", "1/.c.csv.crc", "d._COPYING_"]
+    bookkeeping = ["_SUCCESS", "1/_temporary/0/part"]
+    write_files(tmp_path, dict.fromkeys([*data, *bookkeeping, ".empty.csv.crc"], ""))
+    assert bag(list_files(folder, written_by_spark=True)) == bag([(path,) for path in data])
+    assert bag(storage_audit(CsvTree(folder).manifest(), CONTRACTS).select("file_path")) == bag(
+        [(path,) for path in data + bookkeeping]
+    )
     with pytest.raises(FileNotFoundError):
         list_files(folder / "absent")
 
@@ -50,7 +65,7 @@ def test_probing(spark, folder, tmp_path):
             "fake.gz": b"a,b\n",
             "cut.gz": whole[:-20],
             "hidden": whole,
-            "endless": "x" * (file_tasks.MAX_HEADER_LENGTH + 1),
+            "long": "x" * 2_000_000,
         },
     )
     absent = (False, False, False, False, [], False)
@@ -61,7 +76,8 @@ def test_probing(spark, folder, tmp_path):
         "blank": (True, False, True, False, [], False),
         "real.gz": (True, False, True, False, ["a", "b"], True),
         "hidden": (True, False, False, False, [], False),
-        **dict.fromkeys(["fake.gz", "cut.gz", "endless"], (True, False, False, True, [], False)),
+        "long": (True, False, True, False, ["x" * 2_000_000], False),
+        **dict.fromkeys(["fake.gz", "cut.gz"], (True, False, False, True, [], False)),
         **dict.fromkeys(["nothing", "d", "d/../header", "d//plain", "header/below", "", "n" * 300], absent),
     }
     found = probe_files(folder, paths_table(spark, list(expected))).collect()
@@ -71,15 +87,34 @@ def test_probing(spark, folder, tmp_path):
     } == expected
 
 
-@WAYS_OF_READING
-def test_rows_are_the_same_whatever_the_name_and_the_way_of_reading(folder, tmp_path, limits):
-    write_files(
-        tmp_path / "in box", {**dict.fromkeys(NAMES, BODY), "fake.gz": b"id\n1\n", "wide.csv": "a,b,c\n1,2,3\n"}
-    )
-    tree = CsvTree(folder / "in box", **limits)
-    rows = rows_by_header(tree, tree.manifest(), ["file_path"])
-    assert bag(rows) == bag([(name, values) for name in NAMES for values in VALUES] + [("wide.csv", ["1", "2", "3"])])
-    assert ("FileScan csv" in physical_plan(rows)) == bool(limits)
+def test_only_verifying_reads_a_large_archive_to_its_end(folder, tmp_path):
+    write_files(tmp_path, {"cut.gz": cut_archive("a,b\n"), "sound.csv": "a\n"})
+    files = CsvTree(folder).manifest()
+    assert bag(files.select("file_path", "readable")) == bag([("cut.gz", True), ("sound.csv", True)])
+    assert bag(verify_archives(files).select("file_path", "readable")) == bag([("cut.gz", False), ("sound.csv", True)])
+
+
+def test_rows_are_the_same_whatever_the_name_and_the_size(folder, tmp_path, any_size):
+    others = {
+        "fake.gz": b"id\n1\n", "wide.csv": "\ufeffa,b,c\n1,2,3\na,b,c\n", "bad.csv": b"a\n\xff", "_bad.csv": b"a\n\xff"
+    }
+    write_files(tmp_path / "in box", {**dict.fromkeys(NAMES, BODY), **others})
+    tree = CsvTree(folder / "in box")
+    expected = [(name, values) for name in NAMES for values in VALUES]
+    expected += [
+        ("wide.csv", ["1", "2", "3"]), ("wide.csv", ["a", "b", "c"]), ("bad.csv", ["\ufffd"]), ("_bad.csv", ["\ufffd"])
+    ]
+    assert bag(rows_by_header(tree, tree.manifest(), ["file_path"])) == bag(expected)
+
+
+def test_ordinary_files_of_any_size_are_read_by_spark_without_a_shuffle(folder, tmp_path):
+    padded = BODY + "\n" + " " * 2_000_000
+    write_files(tmp_path, {**dict.fromkeys(ORDINARY, BODY), "large.csv": padded, "large.csv.gz": padded})
+    tree = CsvTree(folder)
+    rows = rows_by_header(tree, tree.manifest(), [])
+    plan = physical_plan(rows)
+    assert "FileScan text" in plan and "MapInArrow" not in plan and "hashpartitioning" not in plan
+    assert bag(rows) == bag([(values,) for values in VALUES] * (len(ORDINARY) + 2))
 
 
 def test_a_large_file_is_split_over_tasks_and_loses_no_row(spark, folder, tmp_path):
@@ -91,29 +126,26 @@ def test_a_large_file_is_split_over_tasks_and_loses_no_row(spark, folder, tmp_pa
     assert tuple(totals) == (150_000, 150_000, True)
 
 
-def test_files_beyond_the_list_of_scanned_ones_are_fetched(folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_SCANNED_FILES", 2)
-    write_files(tmp_path, {f"{n}.csv": f"a\n{n}\n" for n in range(5)})
-    tree = CsvTree(folder, large_file_bytes=1)
-    assert bag(named_values(tree, tree.manifest(), ["a"])) == bag([(str(n),) for n in range(5)])
+def test_many_small_files_share_tasks(folder, tmp_path):
+    write_files(tmp_path, {f"{n}.csv": f"a\n{n}\n" for n in range(100)})
+    rows = scan_csv_tree(folder)
+    assert bag(rows.select("a")) == bag([(str(n),) for n in range(100)])
+    assert rows.select(F.spark_partition_id()).distinct().count() == 1
 
 
-@WAYS_OF_READING
-def test_line_numbers_run_on_across_chunks_and_splits(spark, folder, tmp_path, monkeypatch, limits):
+def test_line_numbers_run_on_across_chunks_and_splits(folder, tmp_path, monkeypatch, any_size):
     monkeypatch.setattr(file_tasks, "CHUNK_SIZE", 7)
     write_files(tmp_path, dict.fromkeys(NAMES, BODY))
     numbered = list(enumerate(BODY.replace("\r", "").split("\n"), start=1))
-    tree = CsvTree(folder, **limits)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9", "spark.sql.files.openCostInBytes": "1"}):
-        assert bag(tree.lines(tree.manifest())) == bag([(name, *line) for name in NAMES for line in numbered[3:]])
+    tree = CsvTree(folder)
+    assert bag(tree.lines(tree.manifest())) == bag([(name, *line) for name in NAMES for line in numbered[3:]])
 
 
-@WAYS_OF_READING
-def test_drifted_files_are_bound_by_name(folder, tmp_path, limits):
+def test_drifted_files_are_bound_by_name(folder, tmp_path, any_size):
     write_files(
         tmp_path, {"1/a.csv": 'id,name\n1,"A ""x"""\n', "2/b.csv": "NAME,pay,id\r\nC:\\B,9,2", "3/c.csv": "id,new\n"}
     )
-    tree = CsvTree(folder, feed_tree(folder).quoting, **limits)
+    tree = feed_tree(folder)
     files = tree.manifest()
     assert sorted(tree.inspect(files).columns) == ["id", "name", "new", "pay"]
     assert bag(named_values(tree, files, ["id", "name", "pay"])) == bag([("1", 'A "x"', None), ("2", "C:\\B", "9")])
@@ -127,9 +159,9 @@ def test_an_unreadable_feed_file_fails_the_scan(folder, tmp_path):
 
 def test_restored_feed_files_read_back_as_their_rows(spark, folder, awkward):
     archive = Archive(spark, awkward)
-    restore_feed_files(folder, archive.emp_files, archive.emp_rows, EMPLOYEE_FEED.columns)
+    restore_feed_files(folder / "raw", archive.emp_files, archive.emp_rows, EMPLOYEE_FEED.columns)
     expected = EMPLOYEE_FEED.without_empty_values(archive.emp_rows).drop("line_no")
-    assert bag(scan_csv_tree(folder, EMPLOYEE_FEED.columns)) == bag(expected)
+    assert bag(scan_csv_tree(folder / "raw", EMPLOYEE_FEED.columns)) == bag(expected)
 
 
 def test_restored_deliveries_have_the_manifest_and_rows_of_their_listing(spark, folder, awkward):
@@ -177,3 +209,63 @@ def test_archiving_adds_new_files_once_and_publishes_lookup_tables_first(spark,
     assert bag(archive.emp_rows.select("line_no", "emp_id", "dob")) == bag([(3, "1", "x"), (2, "2", None)])
     assert bag(archive.manifest.select("file_path", "readable")) == bag([("a.gz", True), ("fake.gz", False)])
     assert bag(archive.deliveries.lines) == bag([("a.gz", 2, "1")])
+
+
+def test_the_archive_keeps_unknown_and_surplus_columns(spark, folder, tmp_path):
+    files = {
+        "1/a/wide.csv": 'EMP_ID,phone,emp_name,dob,email,room,Salary\n'
+        '1,555,Ann,1990-01-01,a@x,"2,b",100\n2,,,,,,,extra\n',
+        "1/a/narrow.csv": "dob,emp_id\r\n,3\r\n",
+    }
+    write_files(tmp_path / "raw", files)
+    archive_feed(spark, folder / "raw", folder / "archive")
+    archive = Archive(spark, folder / "archive")
+    restore_feed_files(
+        folder / "again", archive.emp_files, archive.table("emp_rows", complete=True), EMPLOYEE_FEED.columns
+    )
+    assert {name: (tmp_path / "again" / name).read_bytes().decode() for name in files} == files
+
+
+def test_a_cut_archive_keeps_its_codec_and_gets_its_own_diagnosis(spark, folder, tmp_path):
+    write_files(tmp_path / "in", {"beta_1.csv.gz": cut_archive("id,name,joined\n"), "beta_2.csv.gz": b"id\n"})
+    archive_deliveries(spark, folder / "in", folder / "archive")
+    archive = Archive(spark, folder / "archive")
+    diagnosed = diagnose_rejections(archive.deliveries, CONTRACTS).join(archive.table("deliveries"), "file_path")
+    assert bag(diagnosed.select("file_path", "codec", "diagnosis")) == bag(
+        [("beta_1.csv.gz", "gzip", "damaged"), ("beta_2.csv.gz", "none", "suffix_contradicts_content")]
+    )
+
+
+def test_tasks_get_the_object_store_settings_of_the_session():
+    # These credentials are made up.
+    hadoop = {
+        "fs.s3a.endpoint": "store.example:9000",
+        "fs.s3a.path.style.access": "true",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.s3a.access.key": "general",
+        "fs.s3a.secret.key": "made-up",
+        "fs.s3a.bucket.inbox.access.key": "for-inbox",
+    }
+
+    def under(prefix: str) -> dict[str, str]:
+        return {name.removeprefix(prefix): value for name, value in hadoop.items() if name.startswith(prefix)}
+
+    store = file_tasks.Store.configured("s3a://inbox", "s3a://inbox/", under)
+    assert store.options == {
+        "scheme": "http",
+        "endpoint_override": "store.example:9000",
+        "force_virtual_addressing": False,
+        "access_key": "for-inbox",
+        "secret_key": "made-up",
+    }
+    filesystem, path = file_tasks.FileAccess([store]).resolve("s3a://inbox/a b.csv")
+    assert (filesystem.type_name, path) == ("s3", "inbox/a b.csv") and "made-up" not in repr(store)
+
+
+def test_many_files_are_moved_by_tasks(folder, tmp_path, monkeypatch):
+    names = [f"day/part-{n}" for n in range(2 * storage.MAX_SERIAL_MOVES)]
+    write_files(tmp_path, {**{f"from/{name}": name for name in names}, "to/day/earlier": ""})
+    monkeypatch.setattr(Folder, "rename_to", lambda old, new: pytest.fail(f"{old} was moved outside the tasks"))
+    for _ in range(2):
+        (folder / "from").move_contents_to(folder / "to")
+    assert all((tmp_path / "to" / name).read_text() == name for name in names)

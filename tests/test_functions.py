@@ -86,7 +86,10 @@ def test_other_date_formats(spark, date_format, good, bad):
 
 def test_lenient_timestamps(spark):
     good = ["2021", "2021-03", "2021-3-4", " 2021-03-04 ", "2021-03-04 01:02:03", "2021-03-04T01:02"]
-    bad = ["04-03-2021", "04-03-21", "2021-02-30", "2021-03-04 25:00:00", "105881", "20210304", "\t2021", "", None]
+    good += ["12021-03-04", "105881", "294247-01-10"]
+    bad = [
+        "04-03-2021", "04-03-21", "2021-02-30", "2021-03-04 25:00:00", "294247-01-11", "20210304", "\t2021", "", None
+    ]
     check(spark, is_timestamp, {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)})
 
 

@@ -7,17 +7,30 @@ import gzip
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedgate.contracts import Contract, Contracts, DateColumn
+from feedgate.operators import duplicates
 from feedgate.operators.gate import accepted_files, route_files
 from feedgate.operators.row_checks import annotate_table
 from feedgate.plans.intake import FilesRejected, gate_requests, run_intake
 from feedgate.plans.quarantine import split_vendor_rows
+from feedgate.reports.contract_review import usable_drafts
 from feedgate.sinks.vendor_output import read_annotated_csv, read_error_log
 from feedgate.sources.config import ConfigError, load_contracts, read_configurations
 from feedgate.sources.csv_files import CsvTree
 from feedgate.sources.manifest import paths_table
-from tests.support import CONTRACTS, MEMBERS, bag, deliveries_of, physical_plan, table, write_files
+from tests.support import (
+    CONTRACTS,
+    MEMBERS,
+    bag,
+    cut_archive,
+    deliveries_of,
+    physical_plan,
+    settings,
+    table,
+    write_files,
+)
 
 HEADER, ROW = "id,name,joined\n", "1,Ann,2021-03-04\n"
 ENTRY = {
@@ -80,6 +93,20 @@ def test_a_broken_configuration_does_not_hide_the_others(folder, tmp_path):
     assert bag(loaded) == bag([("_good.json", 1, ["id"], "none", None), ("_good.json", 2, None, "none", None), *failed])
 
 
+def test_only_one_whole_array_of_objects_is_a_configuration(spark, folder, tmp_path):
+    entry = json.dumps(ENTRY)
+    malformed = ['["{oops"]', json.dumps([entry]), f'[{entry}],"x":1', f"[{entry}]]", f"[{entry}],[]", f"[{entry},]"]
+    malformed += [f"[{entry},null]", f"[[{entry}]]", '[""]', json.dumps("[]"), "null"]
+    drafts = {str(n): text for n, text in enumerate(malformed)} | {
+        "large": json.dumps([{**ENTRY, "memo": "x" * 700}] * 3000)
+    }
+    write_files(tmp_path, drafts)
+    loaded = read_configurations(folder).groupBy("config_path").agg(F.max("entry_no"), F.count("load_error"))
+    assert bag(loaded) == bag([("large", 3000, 0), *((str(n), 0, 1) for n in range(len(malformed)))])
+    stored = table(spark, "config_drafts", [*((text, text) for text in malformed), ("sound", f" \n[{entry}]\n")])
+    assert list(usable_drafts(stored)) == ["sound"]
+
+
 def test_patterns_match_at_the_start_of_the_base_name(spark):
     patterns = ["x|y", r"(?P<the_day>\d)_(?P=the_day)\Z", r"a\.csv"]
     contracts = Contracts(Contract(number, pattern, ("k",)) for number, pattern in enumerate(patterns))
@@ -149,6 +176,47 @@ def test_intake_writes_annotated_rows_and_logs_every_run(spark, folder, tmp_path
     assert read_annotated_csv(CsvTree(folder / "out")).count() == len(written) + 4
 
 
+def test_files_may_be_named_by_full_path_or_uri_in_any_store(spark, folder, tmp_path):
+    write_files(
+        tmp_path,
+        {"vendors.json": json.dumps([ENTRY]), "a b/alpha_1.csv": HEADER + ROW, "mounted/alpha_2.csv": HEADER + ROW},
+    )
+    found = [f"{tmp_path}/a b/alpha_1.csv", f"file://{tmp_path}/a b/alpha_1.csv", "viewfs://vendors/in/alpha_2.csv"]
+    absent = [
+        "alpha_1.csv", f"{tmp_path}/alpha_3.csv", "nosuch://store/alpha_4.csv", "viewfs://vendors/out/alpha_2.csv"
+    ]
+    with settings(spark, {"fs.viewfs.mounttable.vendors.link./in": f"file://{tmp_path}/mounted"}):
+        run_intake(spark, None, found + absent, folder / "vendors.json", "viewfs://vendors/in/out", folder / "log")
+        assert read_annotated_csv(CsvTree(folder / "mounted/out")).count() == len(found)
+    logged = dict(read_error_log(folder / "log").collect())
+    assert logged == dict.fromkeys(found, "") | {name: f"File does not exist: {name}" for name in absent}
+
+
+def test_a_large_cut_archive_is_rejected_and_stops_no_other_file(spark, folder, tmp_path):
+    files = {"alpha_1.csv.gz": cut_archive(HEADER), "alpha_2.csv.gz": HEADER + ROW + "\t\n"}
+    write_files(tmp_path, {"vendors.json": json.dumps([{**ENTRY, "compression": "gzip"}]), **files})
+    result = run_intake(spark, folder, list(files), *(folder / name for name in ("vendors.json", "out", "log")))
+    assert bag(result.runs.select("file_path", "outcome")) == bag(zip(files, ["unreadable", "accepted"], strict=True))
+    assert bag(read_annotated_csv(CsvTree(folder / "out")).select("fields")) == bag(
+        [(ROW.strip().split(","),), (["\t", None, None],)]
+    )
+
+
+def test_duplicates_stay_exact_when_hashes_collide(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(duplicates, "values_hash", lambda values: F.length(F.get(values, 0)).cast("long"))
+    files = {
+        "alpha_1.csv": "1,A,\n2,B,\n",
+        "alpha_2.csv": "1,A,\n2,B,\n33,C,\n33,D,\n",
+        "alpha_3.csv": "1,A,\n1,B,\n33,C,\n33,C,\n",
+    }
+    write_files(
+        tmp_path, {"vendors.json": json.dumps([ENTRY]), **{name: HEADER + rows for name, rows in files.items()}}
+    )
+    result = run_intake(spark, folder, list(files), *(folder / name for name in ("vendors.json", "out", "log")))
+    texts = ["", "; Duplicate id detected", BOTH_DUPLICATES]
+    assert bag(result.rows().select("file_path", "exception").distinct()) == bag(zip(files, texts, strict=True))
+
+
 @pytest.mark.parametrize(
     ("options", "expected"),
     [

@@ -85,6 +85,7 @@ def test_distinct_records(folder, arriving, in_waves, awkward):
     in_waves(lambda: job.start(arriving.stream("emp_rows")).awaitTermination(), "emp_rows")
     sql = "SELECT DISTINCT nullif(emp_id, '') AS emp_id, nullif(salary, '') AS salary FROM emp_rows"
     assert_matches_sql(job.read(), sql, awkward)
+    assert "RocksDB" in Path((folder / "job/checkpoint/offsets/0").path.removeprefix("file:")).read_text()
 
 
 def test_continuous_intake(spark, folder, archive, arriving, in_waves, awkward):
