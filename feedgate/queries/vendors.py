@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.contracts import Contracts
 from feedgate.operators.row_checks import check_table
+from feedgate.plans import typed_tables
 from feedgate.plans.quarantine import split_vendor_rows
 from feedgate.plans.vendor_records import merge_deliveries
+from feedgate.queries import workspace
 from feedgate.reports import (
     candidate_keys,
     column_naming,
     contract_review,
     rejections,
     resends,
+    rosters,
     unusual_rows,
+    value_drift,
     vendor_activity,
     vendor_files,
     vendor_rows,
@@ -114,6 +118,28 @@ def upsert_vendor_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("file_path", "line_no", "contract_id", "key_values", "fields", "versions")
 
 
+def publish_vendor_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a typed table for each contract, and describe its columns."""
+    folder, database = workspace(spark)
+    published = typed_tables.publish_vendor_tables(
+        *_deliveries_and_contracts(spark, data_dir), folder / "tables", database
+    )
+    return typed_tables.describe_vendor_tables(published, folder / "tables", database)
+
+
+def reconcile_vendor_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each roster row disagrees with the employee's record of that time."""
+    archive = Archive(spark, data_dir)
+    return rosters.reconcile_rosters(
+        archive.deliveries, archive.emp_rows, archive.emp_files, archive.table("employee_master")
+    )
+
+
+def vendor_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column's values are, week by week, from those of all earlier weeks."""
+    return value_drift.value_drift(*_deliveries_and_contracts(spark, data_dir))
+
+
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acceptance, duplicates and incomplete rows per contract."""
     return vendor_activity.scorecard(*_deliveries_and_contracts(spark, data_dir))
@@ -173,7 +199,7 @@ def learn_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unusual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contract's clean rows that look most unlike the rest."""
+    """Each contract's clean rows that look unlike the rest, the most unusual first."""
     return unusual_rows.unusual_rows(*_deliveries_and_contracts(spark, data_dir))
 
 
