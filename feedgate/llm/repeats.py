@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from feedgate.llm.batches import by_text_size, positions_within, run_starts, utf8
 from feedgate.llm.text import unused_name, with_fields
 from feedgate.operators.skew import shuffle_partitions
+from feedgate.session import by_default
 from feedgate.storage import materialize
 
 LETTER_BITS = 2
@@ -75,7 +76,10 @@ def repeated_windows(docs: DataFrame, min_words: int, max_group_suffixes: int) -
 
     leaves = texts.mapInArrow(partial(_deal_leaves, min_words, bounds), PACKS)
     marked = for_each_group(leaves, partial(_mark_repeats, min_words, buckets), PACKS)
-    return materialize(for_each_group(marked, _starts_by_document, "doc_id long, starts binary"), "repeated-windows")
+    # The shuffled leaves are over twice the size of the corpus, and nothing reads them again.
+    with by_default(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        starts = for_each_group(marked, _starts_by_document, "doc_id long, starts binary")
+        return materialize(starts, "repeated-windows")
 
 
 def group_bounds(texts: DataFrame, min_words: int, max_group_suffixes: int) -> np.ndarray:
