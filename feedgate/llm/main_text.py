@@ -50,6 +50,7 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # A part beside the densest one must have this share of its density sum, unless the markup is alike.
 MIN_SHARE_OF_BEST = 0.3
+MIN_SHARE_OF_THREAD = 0.05
 MAX_LINK_SHARE = 0.5
 
 
@@ -99,6 +100,12 @@ class Node:
             yield node
             node = node.parent
 
+    @property
+    def is_thread(self) -> bool:
+        """Whether most children are boxes with a link each, as comments and teasers are."""
+        boxes = sum(child.tag in CONTAINERS and child.link_tags > 0 for child in self.children)
+        return boxes >= 3 and 2 * boxes > len(self.children)
+
     @property
     def is_link_list(self) -> bool:
         return self.link_chars > MAX_LINK_SHARE * self.chars and (self.link_tags > 1 or self.tag in ("ul", "ol"))
@@ -107,8 +114,7 @@ class Node:
 def main_text(html: str) -> str:
     body = _TreeBuilder().parse(html)
     nodes = _measure(body)
-    declared = [node for node in nodes if node.in_article and node.chars > node.link_chars]
-    best = max(declared or nodes, key=lambda node: (node.density_sum, bool(node.children)))
+    best = _heart([node for node in nodes if node.in_article and node.chars > node.link_chars] or nodes)
     if not best.chars or best.is_link_list:
         return ""
     article = next((node for node in best.path() if node.tag == "article"), None)
@@ -147,6 +153,14 @@ def _measure(body: Node) -> list[Node]:
     return nodes
 
 
+def _heart(nodes: list[Node]) -> Node:
+    """The node with the greatest density sum. A thread of comments gives way to a fair part under a headline."""
+    best = max(nodes, key=lambda node: (node.density_sum, bool(node.children)))
+    titled = [node for node in nodes if any(child.tag == "h1" for child in node.children)]
+    rival = max(titled, key=lambda node: node.density_sum, default=best)
+    return rival if best.is_thread and rival.density_sum >= MIN_SHARE_OF_THREAD * best.density_sum else best
+
+
 def _dense_parts(nodes: list[Node], best: Node) -> list[Node]:
     """``best``, the parts that reach the threshold of its path, and the headings next to those, in page order."""
     path = set(best.path())
@@ -156,22 +170,23 @@ def _dense_parts(nodes: list[Node], best: Node) -> list[Node]:
         densest[node] = max([node, *(densest[child] for child in node.children)], key=lambda one: one.density_sum)
 
     chosen = {best}
-    for node in nodes[0].walk(lambda node: node.density >= threshold):
+    for node in nodes[0].walk(lambda node: node.density >= threshold and (node in path or not node.is_thread)):
         part = densest[node]
-        if part not in path and part.in_article == best.in_article:
-            if part.density_sum >= MIN_SHARE_OF_BEST * best.density_sum:
-                chosen.add(part)
-    for sibling in best.parent.children if best.parent else []:
-        is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes) and (
-            best.classes or best.tag == "section"
-        )
-        if (
-            is_alike or sibling.tag in PARAGRAPHS and best.parent.parent or sibling.tag == "h1"
-        ) and not sibling.is_link_list:
-            chosen.add(sibling)
+        is_apart = part not in path and part.in_article == best.in_article and not part.is_thread
+        if is_apart and part.density_sum >= MIN_SHARE_OF_BEST * best.density_sum:
+            chosen.add(part)
+    if best.parent:
+        chosen.update(sibling for sibling in best.parent.children if _continues(sibling, best))
     return [node for node in nodes[0].walk(lambda node: node.parent not in chosen) if node in chosen]
 
 
+def _continues(sibling: Node, part: Node) -> bool:
+    """Whether a sibling is a further section of ``part``, its headline, or loose text in the same wrapper."""
+    is_alike = (sibling.tag, sibling.classes) == (part.tag, part.classes) and (part.classes or part.tag == "section")
+    is_loose_text = sibling.tag in PARAGRAPHS and part.parent.tag != "body"
+    return bool(is_alike or is_loose_text or sibling.tag == "h1") and not sibling.is_link_list
+
+
 class _TreeBuilder(HTMLParser):
     """Builds a tree of block elements. Inline elements are part of a block of text, and only links count as tags."""
 

@@ -35,6 +35,8 @@ LAYOUTS = {
     "sections": f"<article><header><h1>Title</h1></header>{SECTIONS}</article>",
     "plain sections": f"{LINKS}<div><h1>Title</h1>{SECTIONS}</div>",
     "teasers": f"<div><article><a>Other story</a><p>{OTHER}</article></div><article>{ARTICLE}</article>",
+    "unlabelled comments": f"{LINKS}<div><div>{ARTICLE}</div><div><h2>Replies</h2>{REMARKS * 5}</div></div>",
+    "two columns": f"{LINKS}<div><div><h1>Title</h1><p>{ONE}</div></div><div><div><p>{TWO}<p>{THREE}</div></div>",
     "bare": ARTICLE,
     "deep": "<div>" * 5000 + ARTICLE,
 }

@@ -63,9 +63,8 @@ def test_the_longest_fitting_rule_wins(spark):
 def test_features(spark):
     features = lexical_features(F.lit("ab://a-1.b/c/d.txt?x=1&y#z&z"))
     found = spark.range(1).withColumns(features).first()
-    assert (
-        found.host_depth, found.path_depth, found.host_hyphens, found.parameters, found.extension_length
-    ) == (1, 2, 1, 2, 3)
+    counts = {"host_depth": 1, "path_depth": 2, "host_hyphens": 1, "parameters": 2, "extension_length": 3}
+    assert {name: found[name] for name in counts} == counts
     assert (found.host_digit_ratio, found.host_entropy) == pytest.approx((0.2, math.log2(5)))
 
 
