@@ -55,9 +55,8 @@ def list_files(root: Folder, written_by_spark: bool = False) -> DataFrame:
     """
     if not root.exists():
         raise FileNotFoundError(f"{root} does not exist")
-    expand, schema = partial(
-        file_access(root.spark, [root.path]).expand, root.path.rstrip("/")
-    ), from_arrow_schema(ENTRY_SCHEMA)
+    expand = partial(file_access(root.spark, [root.path]).expand, root.path.rstrip("/"))
+    schema = from_arrow_schema(ENTRY_SCHEMA)
     entries = root.spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
     for _ in range(FAN_OUT_LEVELS):
         entries = _dealt_out(entries.mapInArrow(partial(expand, False), schema))
@@ -88,10 +87,8 @@ def probe_named_files(paths: DataFrame, root: Folder | None = None, quoting: Quo
     """
     spark, path = paths.sparkSession, F.col("file_path")
     store = F.when(path.rlike(f"{STORE_PATTERN}|^/"), F.regexp_extract(path, STORE_PATTERN, 0))
-    names = [
-        row[0] for row in collect_at_most(paths.select(store.alias("store")).dropna().distinct(), MAX_STORES, "stores")
-    ]
-    roots = {name: found for name in names if (found := _root_of_store(spark, name))}
+    named = collect_at_most(paths.select(store.alias("store")).dropna().distinct(), MAX_STORES, "stores")
+    roots = {row.store: found for row in named if (found := _root_of_store(spark, row.store))}
 
     inside = paths.select(path.alias("name"), store.alias("store"))
     inside = inside.withColumn("file_path", F.regexp_replace("name", f"{STORE_PATTERN}/+|^/+", ""))
