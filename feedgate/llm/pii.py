@@ -50,6 +50,7 @@ _PERSON = (
     rf"(?=\p{{Lu}})(?:(?:{'|'.join(names.TITLES)})\.? (?:(?:{'|'.join(_GIVEN_NAMES)}) )?|(?:{'|'.join(_GIVEN_NAMES)}) )"
     rf"(?:\p{{Lu}}\. )?{_NAME_PART}"
 )
+_ANY_MENTION = f"{_START}(?:{_ENTITY}|{_PERSON}){_END}"
 
 
 def replace_personal_data(
@@ -67,7 +68,10 @@ def replace_personal_data(
 
     A text without entities, null included, is unchanged. Ids may be null or repeat.
     """
-    mentions = materialize(find_mentions(docs), "mentions")
+    # Only the few documents that mention someone are stored and shuffled. The others pass straight through.
+    has_mention = F.col("text").rlike(_ANY_MENTION).eqNullSafe(True)
+    affected = materialize(docs.where(has_mention), "personal-documents")
+    mentions = materialize(find_mentions(affected), "mentions")
     entities = materialize(mentions.select("type", "value").distinct(), "entities")
     secret = secret or docs.sparkSession.conf.get(SECRET_SETTING, None) or _digest(entities)
     surrogates = assign_surrogates(entities, hashlib.sha256(secret.encode()).hexdigest())
@@ -76,13 +80,16 @@ def replace_personal_data(
     replaced = mentions.join(surrogates, ["type", "value"]).withColumn("surrogate", _in_format_of_mention())
     in_order = F.sort_array(F.collect_set(F.struct("position", "surrogate")))["surrogate"]
     edits = replaced.groupBy("key", "people").agg(in_order.alias("surrogates"))
-    edited, facts = attach(docs, document_key(), materialize(edits, "surrogate-edits"))
+    edited, facts = attach(affected, document_key(), materialize(edits, "surrogate-edits"))
 
     edit = F.col(facts)
     rewritten = _interleave(F.split("text", _mention_pattern(edit["people"])), edit["surrogates"])
     text = F.when(edit.isNull(), F.col("text")).otherwise(rewritten)
-    counted = {count_column: F.coalesce(F.array_size(edit["surrogates"]), F.lit(0))} if count_column else {}
-    return edited.withColumns({"text": text, **counted}).drop(facts)
+    clean = docs.where(~has_mention)
+    if count_column:
+        edited = edited.withColumn(count_column, F.coalesce(F.array_size(edit["surrogates"]), F.lit(0)))
+        clean = clean.withColumn(count_column, F.lit(0))
+    return clean.union(edited.withColumn("text", text).drop(facts))
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
@@ -102,7 +109,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
         return let(people, all_mentions)
 
-    found = let(F.regexp_extract_all(text, F.lit(f"{_START}(?:{_ENTITY}|{_PERSON}){_END}"), 0), with_people)
+    found = let(F.regexp_extract_all(text, F.lit(_ANY_MENTION), 0), with_people)
     rows = docs.select(document_key().alias("key"), F.posexplode(found).alias("position", "found"))
     mention = F.col("found.mention")
     kind = F.coalesce(
