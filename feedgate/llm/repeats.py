@@ -14,6 +14,7 @@ Sending the words themselves would shuffle the corpus ``min_words`` times over.
 at that depth, and spelled in four letters, one for each word by a hash that differs from level to level.
 A leaf also carries a 48-bit fingerprint of its words, which parts the leaves that only share their
 letters. Two different passages are confused only if both agree: at 13 words, about one pair in 2^73.
+There are only 4 to the power of ``min_words`` paths to make groups of, so very short windows suit small corpora only.
 """
 
 from __future__ import annotations
