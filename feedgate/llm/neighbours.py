@@ -60,10 +60,10 @@ class MultiIndex:
     cells_to_visit: int
 
 
-def build_index(vectors: DataFrame, k: int = 5, recall: float = 0.96, max_sample: int = 20_000) -> MultiIndex:
+def build_index(vectors: DataFrame, k: int = 5, recall: float = 0.98, max_sample: int = 20_000) -> MultiIndex:
     """Index every row of ``vec_id`` and ``embedding``. Other columns are ignored.
 
-    The driver fits the centroids to at most ``max_sample`` rows, chosen by a hash of the id. It holds
+    This process fits the centroids to at most ``max_sample`` rows, chosen by a hash of the id. It holds
     some of those out as queries, and measures against brute force how many cells hold ``recall`` of
     their ``k`` neighbours. Neighbours lie closer in the whole table, so recall there tends to be higher.
 
