@@ -54,7 +54,7 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, max_examples: int = 6000, seed: int = 0) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter are ignored.
 
-    The driver fits the classifiers to the features of at most ``max_examples`` whole texts, 8 kB
+    This process fits the classifiers to the features of at most ``max_examples`` whole texts, 8 kB
     each. They are chosen by a hash of the text, so that every language gets about an equal share.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(HAS_LETTER)).select("lang", "text")

@@ -25,7 +25,7 @@ from feedgate.operators.skew import shuffle_partitions
 from feedgate.storage import collect_at_most, materialize
 
 MAX_SOURCES = 100_000
-FEISTEL_ROUNDS = 4
+FEISTEL_STEPS = 4
 WORD_WITH_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 
 Weights = Mapping[str | None, float] | Callable[[int], float]
@@ -186,7 +186,7 @@ def permute(index: np.ndarray, count: np.ndarray, key: np.ndarray) -> np.ndarray
         bits = half_bits[walking]
         mask = (1 << bits) - 1
         left, right = result[walking] >> bits, result[walking] & mask
-        for step in range(FEISTEL_ROUNDS):
+        for step in range(FEISTEL_STEPS):
             left, right = right, left ^ (_mix(_mix(key[walking] + step) + right) & mask)
         result[walking] = left << bits | right
         walking = walking[result[walking] >= count[walking]]

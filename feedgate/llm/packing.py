@@ -43,7 +43,7 @@ def pack_documents(
 
     Every document ends in ``end_id``, so a null or empty text is one token. Repeated rows and rows
     without an id are all packed. Other columns are ignored. Reruns agree, however the rows are
-    partitioned. Only the driver reads ``tokenizer_file``; its default lies in ``$TOKENIZER_DIR``.
+    partitioned. Only this process reads ``tokenizer_file``; its default lies in ``$TOKENIZER_DIR``.
     """
     spark = docs.sparkSession
     vocabulary = Vocabulary.read(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -124,7 +124,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
     ``base_failed`` marks texts too short or too repetitive to be judged, null and empty ones among
     them. Any other is ``kept`` if its ``quality`` reaches ``min_probability``. Repeated rows each
     count and get the same verdict. Other columns are ignored. The model is fitted to all rows, and
-    only its patterns of votes, at most three to the number of rules, come to the driver.
+    only its patterns of votes, at most three to the number of rules, are collected.
     """
     return _judged(docs, rules, min_probability).drop("key")
 

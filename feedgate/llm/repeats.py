@@ -84,7 +84,7 @@ def repeated_windows(docs: DataFrame, min_words: int, max_group_suffixes: int) -
 
 
 def group_bounds(texts: DataFrame, min_words: int, max_group_suffixes: int) -> np.ndarray:
-    """The first path of each group. Only the counts of prefixes come to the driver.
+    """The first path of each group. Only the counts of prefixes are collected.
 
     A prefix stands for the range of paths that begin with it, so a group is a range too. Groups
     stay small enough to give every core some, which changes the plan but no result.
