@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from feedgate.operators.skew import deal_out, lookup, shuffle_partitions
 from feedgate.storage import Folder, file_access, materialize
 
-OPEN_COST_BYTES = 16 << 10
+OPEN_COST_BYTES = 8 << 10
 GZIP_EXPANSION = 4
 # Files whose sizes differ by more than this factor do not share a task.
 SIZE_CLASS_FACTOR = 16
 # The lines of a larger archive, which one task must unpack, are dealt out before they are parsed.
 HUGE_ARCHIVE_BYTES = 32 << 20
+# So many local files are looked up faster than a job can be started for it.
+MAX_SERIAL_LOCAL_FILES = 10_000
 UNNUMBERED = 1 << 62
 
 # Names that Spark's sources skip, cannot address, or decode by a suffix other than .gz.
@@ -78,6 +80,8 @@ def _scans(spark: SparkSession, files: list[TextFile]) -> list[DataFrame]:
     per_core = sum(file.cost for file in files) // cores
     split_bytes = min(conf.filesMaxPartitionBytes(), max(conf.filesOpenCostInBytes(), per_core))
     reader = _session_with_single_splits(spark, split_bytes)
+    if all(file.location.startswith("file:") for file in files):
+        reader.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", MAX_SERIAL_LOCAL_FILES)
 
     def kind(file: TextFile) -> str | int:
         if file.is_gzip and file.size >= HUGE_ARCHIVE_BYTES:
@@ -101,7 +105,9 @@ def _scans(spark: SparkSession, files: list[TextFile]) -> list[DataFrame]:
         if name == "serial":
             lines = deal_out(lines, shuffle_partitions(spark), "location", "line_no")
         elif name not in ("split", 0):
-            lines = lines.coalesce(math.ceil(len(alike) * max(file.cost for file in alike) / split_bytes))
+            # Neighbours in size are merged, so some tasks get only the largest. None gets over four splits' worth.
+            costs = [file.cost for file in alike]
+            lines = lines.coalesce(math.ceil(math.sqrt(sum(costs) * len(costs) * max(costs)) / split_bytes))
         scans.append(lines)
     return scans
 
