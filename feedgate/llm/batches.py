@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def utf8(texts: pa.Array) -> list[bytes]:
+def utf8(texts: pa.Array) -> Iterator[bytes]:
     """Texts as bytes, null as empty. ``bytes.split`` then yields exactly their words."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return (text.as_buffer().to_pybytes() if text.is_valid else b"" for text in texts)
+
+
+def releasing_memory(task: Callable[[Iterable], Iterable]) -> Callable[[Iterable], Iterator]:
+    """The task, handing freed memory back at its end. An idle Python worker would keep it from its executor."""
+
+    def run(batches: Iterable) -> Iterator:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
 
 
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:

@@ -23,12 +23,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.batches import by_text_size
+from feedgate.llm.batches import by_text_size, releasing_memory
 from feedgate.llm.offsets import with_offset
 from feedgate.llm.tokens import Encoder, Vocabulary
 from feedgate.storage import materialize
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 PIECE_COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long, token_ids binary"
 
 
@@ -51,7 +51,7 @@ def pack_documents(
         _cut_into_pieces, spark.sparkContext.broadcast((vocabulary.definition, vocabulary.ranks)), window, end_id
     )
     schema = f"doc_id {docs.select('doc_id').dtypes[0][1]}, {PIECE_COLUMNS}"
-    pieces = materialize(docs.select("doc_id", "text").mapInArrow(cut, schema), "token-pieces")
+    pieces = materialize(docs.select("doc_id", "text").mapInArrow(releasing_memory(cut), schema), "token-pieces")
 
     histogram = dict(pieces.groupBy("length").count().collect())
     buckets = F.lit([math.isqrt(histogram.get(length, 0)) + 1 for length in range(window + 1)])[F.col("length")]

@@ -17,8 +17,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from feedgate.llm.batches import positions_within, run_starts, slices_by_weight, utf8
+from feedgate.llm.batches import positions_within, releasing_memory, run_starts, slices_by_weight, utf8
 from feedgate.llm.text import attach, document_key
 from feedgate.operators.components import connected_components
 from feedgate.operators.skew import lookup, shuffle_partitions
@@ -55,10 +56,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
-    fingerprint = F.arrow_udf(
-        lambda texts: pa.array([simhash(text, shingle_words) for text in utf8(texts)], pa.int64()), "long"
-    )
-    prints = docs.select(document_key().alias("key"), "doc_id", fingerprint("text").alias("fingerprint"))
+    keyed = docs.select(document_key().alias("key"), "doc_id", "text")
+    schema = StructType([*keyed.schema.fields[:2], StructField("fingerprint", LongType())])
+    prints = keyed.mapInArrow(releasing_memory(partial(_fingerprints, shingle_words)), schema)
     prints = materialize(prints, "fingerprints")
     # Equal fingerprints are one node, however many copies there are.
     nodes = prints.where(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
@@ -91,7 +91,9 @@ def spanning_links(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataF
     )
     dealt = tiled.repartition(shuffle_partitions(nodes.sparkSession), "group").sortWithinPartitions("group")
     node_type = nodes.schema["node"].dataType.simpleString()
-    return dealt.mapInArrow(partial(_link_groups, max_distance), f"node {node_type}, other {node_type}")
+    return dealt.mapInArrow(
+        releasing_memory(partial(_link_groups, max_distance)), f"node {node_type}, other {node_type}"
+    )
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -142,6 +144,12 @@ def close_pairs(prints: np.ndarray, group_ends: np.ndarray, radius: int) -> Iter
         yield probe[row], word[row] * LANES + lane
 
 
+def _fingerprints(shingle_words: int, batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        prints = pa.array([simhash(text, shingle_words) for text in utf8(batch["text"])], pa.int64())
+        yield batch.drop_columns("text").append_column("fingerprint", prints)
+
+
 def _lanes_from(first: np.ndarray) -> np.ndarray:
     return np.where(first < LANES, ALL_LANES << np.clip(first, 0, LANES - 1).astype(np.uint64), np.uint64(0))
 
