@@ -1,10 +1,12 @@
 """Packing documents into training sequences by minimum bin slack (Gupta and Ho, 1999).
 
-A document is cut into whole windows and one remainder, which is never cut again. The plan is made
-from the histogram of lengths alone, which has no more entries than a window has tokens. The longest
-remaining length opens a window, subset-sum finds the lengths that fill the rest best, and that
-pattern is repeated as often as the counts allow. Pieces then find their places by their rank among
-pieces of equal length.
+A document is cut into whole windows and one remainder. The plan is made from the histogram of lengths
+alone, which has no more entries than a window has tokens. The longest remaining length opens a window,
+subset-sum finds the lengths that fill the rest best, and that pattern is repeated as often as the
+counts allow. Pieces then find their places by their rank among pieces of equal length.
+
+Some lengths fill no window well, such as many just over a half. Only if they would waste too much are
+those laid end to end instead, which cuts a remainder once more at most.
 """
 
 from __future__ import annotations
@@ -31,15 +33,19 @@ from feedgate.storage import materialize
 BATCH_BYTES = 8 << 20
 PIECE_COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long, token_ids binary"
 
+# Multisets of lengths, each with the number of windows it fills.
+Plan = list[tuple[Counter, int]]
+
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048, end_id: int = 1
+    docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048, end_id: int = 1, max_padding: float = 0.01
 ) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence of at most ``window`` tokens.
 
     The columns are ``doc_id``; ``start``, ``length`` and ``doc_tokens``, in tokens; ``sequence_id``,
     from 0 without gaps; ``offset`` in that sequence; ``token_ids``, as little-endian unsigned numbers
     of 16 bits if the vocabulary allows and else of 32; and ``ids_crc32``, a checksum of them at 32 bits.
+    Apart from the last sequence, padding comes to at most ``max_padding`` times the number of tokens.
 
     Every document ends in ``end_id``, so a null or empty text is one token. Repeated rows and rows
     without an id are all packed. Other columns are ignored. Reruns agree, however the rows are
@@ -59,10 +65,11 @@ def pack_documents(
     ranked = with_offset(identified, "length", "identity", F.lit(1), buckets).withColumnRenamed("offset", "rank")
 
     # The plan has a few entries for each possible length, whatever the size of the corpus.
-    places = F.broadcast(spark.createDataFrame(_places(plan_windows(histogram, window))))
+    plan, leftovers = without_slack(plan_windows(histogram, window), window, max_padding)
+    places = F.broadcast(spark.createDataFrame(_places([*plan, (leftovers, 1)])))
     rank = F.col("rank") - F.col("first_rank")
     placed = ranked.join(places, "length").where((rank >= 0) & (rank < F.col("windows") * F.col("copies")))
-    return placed.select(
+    packed = placed.select(
         "doc_id",
         "start",
         "length",
@@ -72,6 +79,7 @@ def pack_documents(
         (F.col("first_offset") + rank % F.col("copies") * F.col("length")).alias("offset"),
         "token_ids",
     )
+    return _wrap_around(packed, window) if _tokens(leftovers) > window else packed
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -84,8 +92,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def plan_windows(histogram: Mapping[int, int], window: int) -> list[tuple[Counter, int]]:
-    """Multisets of lengths, each with the number of windows it fills, that use up ``histogram`` exactly."""
+def plan_windows(histogram: Mapping[int, int], window: int) -> Plan:
+    """Patterns that use up ``histogram`` exactly."""
     remaining = dict(sorted(histogram.items(), reverse=True))
     plan = []
     while remaining:
@@ -102,6 +110,18 @@ def plan_windows(histogram: Mapping[int, int], window: int) -> list[tuple[Counte
     return plan
 
 
+def without_slack(plan: Plan, window: int, max_padding: float) -> tuple[Plan, Counter]:
+    """Give up the emptiest patterns until the others pad little enough. Returns those, and the lengths set free."""
+    kept, leftovers = sorted(plan, key=lambda entry: -_tokens(entry[0])), Counter()
+    tokens = sum(_tokens(pattern) * windows for pattern, windows in plan)
+    padding = window * sum(windows for _, windows in plan) - tokens
+    while kept and padding > max_padding * tokens:
+        pattern, windows = kept.pop()
+        padding -= (window - _tokens(pattern)) * windows
+        leftovers.update({length: copies * windows for length, copies in pattern.items()})
+    return kept, leftovers
+
+
 def fullest_subset(available: Mapping[int, int], room: int) -> Counter:
     """The multiset of ``available`` lengths whose sum comes closest to ``room``, favouring those listed first.
 
@@ -127,7 +147,32 @@ def fullest_subset(available: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _places(plan: list[tuple[Counter, int]]) -> pa.Table:
+def _tokens(pattern: Counter) -> int:
+    return sum(length * copies for length, copies in pattern.items())
+
+
+def _wrap_around(pieces: DataFrame, window: int) -> DataFrame:
+    """Continue an overlong last sequence in further ones, cutting the pieces that cross the end of a window."""
+    length, skipped, taken = F.col("length"), F.col("skipped"), F.col("taken")
+    room = window - F.col("offset") % window
+    parts = pieces.withColumn("skipped", F.explode(F.array_compact(F.array(F.lit(0), F.when(room < length, room)))))
+    parts = parts.withColumn("taken", F.when(skipped == 0, F.least(length, room)).otherwise(length - skipped))
+
+    width = F.expr("octet_length(token_ids) div length")
+    ids = F.substring("token_ids", (skipped * width + 1).cast("int"), (taken * width).cast("int"))
+    wide_ids = F.when(width == 2, F.unhex(F.regexp_replace(F.hex(ids), "(?<id>.{4})", "${id}0000"))).otherwise(ids)
+    moved = {
+        "start": F.col("start") + skipped,
+        "length": taken,
+        "ids_crc32": F.when(taken < length, F.crc32(wide_ids)).otherwise(F.col("ids_crc32")),
+        "sequence_id": F.col("sequence_id") + F.expr(f"(offset + skipped) div {window}"),
+        "offset": (F.col("offset") + skipped) % window,
+        "token_ids": ids,
+    }
+    return parts.withColumns(moved).select(pieces.columns)
+
+
+def _places(plan: Plan) -> pa.Table:
     """For each length in each pattern, the ranks that it takes and where in which sequences they go."""
     rows, ranks, sequence = [], Counter(), 0
     for pattern, windows in plan:

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from feedgate.llm import queries
-from feedgate.llm.packing import assemble_sequences, fullest_subset, pack_documents, plan_windows
+from feedgate.llm.packing import assemble_sequences, fullest_subset, pack_documents, plan_windows, without_slack
 from feedgate.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import bag
@@ -36,8 +36,8 @@ def plain_ids(texts: list[str | None], name: str = "byte_bpe_50k.json") -> list[
     ]
 
 
-def padding_of_valid_packing(pieces: list, texts: dict[int, str | None], window: int) -> float:
-    ids = {doc_id: [*found, 1] for doc_id, found in zip(texts, plain_ids(list(texts.values())), strict=True)}
+def padding_of_valid_packing(pieces: list, texts: dict[int, str | None], window: int, end_id: int = 1) -> float:
+    ids = {doc_id: [*found, end_id] for doc_id, found in zip(texts, plain_ids(list(texts.values())), strict=True)}
     in_document, in_sequence = defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
@@ -82,6 +82,31 @@ def test_the_plan_uses_every_piece_once(histogram):
     assert used == Counter(histogram)
 
 
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 64), st.integers(1, 10**12)), st.sampled_from([0, 0.01, 0.2]))
+def test_the_patterns_that_stay_pad_little_and_no_piece_is_lost(histogram, max_padding):
+    kept, used = without_slack(plan_windows(histogram, 64), 64, max_padding)
+    padding = sum((64 - sum(pattern.elements())) * windows for pattern, windows in kept)
+    for pattern, windows in kept:
+        used.update({length: copies * windows for length, copies in pattern.items()})
+    assert used == Counter(histogram)
+    assert padding <= max_padding * sum(length * count for length, count in histogram.items())
+
+
+@pytest.mark.parametrize("end_id, stored", [(1, "<u2"), (70_000, "<u4")])
+def test_lengths_that_fill_no_window_are_cut_to_fit(spark, end_id, stored):
+    texts = {**{n: " a" * 34 for n in range(100)}, 100: " the" * 28, 101: " of" * 150}
+    docs = documents(spark, texts)
+    pieces = pack_documents(docs, window=64, end_id=end_id)
+    rows = pieces.collect()
+    assert padding_of_valid_packing(rows, texts, 64, end_id) < 0.02
+    assert all(zlib.crc32(np.frombuffer(row.token_ids, stored).astype("<u4")) == row.ids_crc32 for row in rows)
+    assert max(Counter(row.doc_id for row in rows if row.doc_id < 100).values()) == 2
+
+    uncut = pack_documents(docs, window=64, end_id=end_id, max_padding=1)
+    assert uncut.dtypes == pieces.dtypes and padding_of_valid_packing(uncut.collect(), texts, 64, end_id) > 0.4
+
+
 def test_sequences_hold_every_id_once_whatever_the_partitioning(spark, no_broadcast):
     texts = dict(enumerate([None, *AWKWARD_TEXTS, prose(0, 20_000), *["same"] * 40, *(prose(n, n) for n in range(60))]))
     docs = documents(spark, texts)
