@@ -1,4 +1,4 @@
-"""The given names and titles by which people are recognised, and the letters that surrogates are made of."""
+"""The words by which people and streets are recognised, and the letters that surrogates are made of."""
 
 # Common given names that are no ordinary word, by script and gender.
 GIVEN_NAMES = {
@@ -23,6 +23,14 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Seño
 # Endings of family names that tell gender, which a surrogate keeps.
 GENDERED_ENDINGS = "ская ский ова ева ина ов ев ин ska ski ová ova ος ης ας ου".split()
 
+# The words for kinds of street, which a surrogate keeps.
+STREET_WORDS = {
+    "en": "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St".split(),
+    "de": "allee gasse platz straße strasse weg".split(),
+    "fr": "allée avenue boulevard chemin impasse rue".split(),
+    "es": "Avenida Calle Paseo Plaza".split(),
+}
+
 # A character is replaced by another of its class.
 DIGITS = "0123456789"
 HEX_LETTERS = "abcdef"

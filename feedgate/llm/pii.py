@@ -25,22 +25,40 @@ ATTEMPTS_IN_FORMAT = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_NAMES = "password|passwd|pwd|secret|token|api_key|apikey|api-key|access_key"
 _SECRET_LEAD = rf"(?i:{_SECRET_NAMES})[\"']?[ \t]{{0,3}}[=:][ \t]{{0,3}}[\"']?"
+_HEX = r"\p{XDigit}"
+_GROUP = rf"(?::{_HEX}{{1,4}})"
+_STREET = {language: f"(?:{'|'.join(words)})" for language, words in names.STREET_WORDS.items()}
+_STREET_NAME = r"\p{Lu}\p{Ll}{1,30}+(?:[ -]\p{Lu}\p{Ll}{1,30}+){0,2}"
+_PARTICLES = r"(?:de la |de l'|des |del |du |de )?"
+_HOUSE = r"\d{1,4}[a-z]?(?![ .,-]\d)"
+# The part of an address that says what kind of street it is.
+_KIND_OF_STREET = (
+    rf"(?<= ){_STREET['en']}$|{_STREET['de']}(?= \d)|(?<!\S)(?:{_STREET['fr']}|{_STREET['es']}) {_PARTICLES}"
+)
 
-# In order of precedence. Every repeat is bounded or possessive, so long texts take linear time.
+# In order of precedence. Every repeat is bounded or ends its match, so long texts take linear time.
 PATTERNS = {
     "email": r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
     "access_key": r"(?:AKIA|ASIA)[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36}",
-    "secret": rf"{_SECRET_LEAD}(?=[^\s\"',;]{{0,200}}[\d_!@#$%&*+/])[^\s\"',;]{{5,200}}[^\s\"',;.]",
+    "secret": rf"{_SECRET_LEAD}(?=[^\s\"',;]{{0,200}}[\d_!@#$%&*+/])[^\s\"',;]{{5,}}[^\s\"',;.]",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    "ipv6": rf"(?i:[23]{_HEX}{{3}}|f[cd]{_HEX}{{2}}|fe80)(?:{_GROUP}{{7}}|{_GROUP}{{0,6}}:{_GROUP}{{1,6}})",
+    "mac": rf"(?<!\b{_HEX}{{2}}[:-]){_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})(?![:-]{_HEX})",
     "card": r"(?<!\d\.)(?:\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}|\d{15,16})",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "phone": (
         r"(?:\+\d{1,3}[ .-]?|1[ .-])?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{1,4}){2,5}"
     ),
+    "street": (
+        rf"\d{{1,5}},? (?:{_STREET_NAME} {_STREET['en']}|{_STREET['fr']} {_PARTICLES}{_STREET_NAME})"
+        rf"|(?=\p{{Lu}}\p{{Ll}}{{2,40}}+ \d)\p{{L}}{{3,30}}{_STREET['de']} {_HOUSE}"
+        rf"|{_STREET['es']} {_PARTICLES}{_STREET_NAME},? {_HOUSE}"
+    ),
 }
 NUMBERS = ("card", "national_id", "phone")
+HEX_ADDRESSES = ("ipv6", "mac")
 
 _START, _END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
 _ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
@@ -58,10 +76,11 @@ def replace_personal_data(
 ) -> DataFrame:
     """Put surrogates in ``text``, and the number of mentions replaced in ``count_column``, which may be None.
 
-    Entities are email addresses, phone, card, account and identity numbers, IPv4 addresses, access
-    keys, assigned passwords and tokens, and people. A person is a known given name or a title before
-    a family name; both parts are then replaced wherever they stand in that document. Surrogates keep
-    separators, case, script and gender, a phone's country code and a card's network and check digit.
+    Entities are email, IP, hardware and street addresses, phone, card, account and identity numbers,
+    access keys, assigned passwords and tokens of any length, and people. A person is a known given name
+    or a title before a family name; both parts are then replaced wherever they stand in that document.
+    Surrogates keep separators, case, script and gender, a phone's country code, a card's network and the
+    kind of a street. Cards and accounts get valid check digits.
 
     ``secret`` defaults to the setting ``spark.feedgate.pii.secret``. Without either, a digest of the
     corpus' own entities serves: reruns agree, but other corpora get other surrogates.
@@ -122,7 +141,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         F.when(kind == "phone", F.regexp_replace(F.regexp_replace(mention, r"^(?:\+1|1[ .-])", ""), r"[^\d+]", ""))
         .when(kind.isin(*NUMBERS), F.regexp_replace(mention, r"\D", ""))
         .when(kind == "iban", F.replace(mention, F.lit(" ")))
-        .when(kind == "email", F.lower(mention))
+        .when(kind.isin("email", "ipv6"), F.lower(mention))
+        .when(kind == "mac", F.translate(F.lower(mention), "-", ":"))
         .when(kind == "secret", F.regexp_replace(mention, f"^{_SECRET_LEAD}", ""))
         .otherwise(mention)
     )
@@ -163,7 +183,7 @@ def _candidate(key: str, attempt: int) -> Column:
         F.when(kind == "phone", F.regexp_extract(value, r"^\+(?:7|2[07]|3[0-469]|4[013-9]|[5689][1-6]|\d{3})", 0)),
         F.when(kind == "card", F.left(value, F.lit(1))),
         F.when(kind == "iban", F.left(value, F.lit(2))),
-        F.when(kind == "access_key", F.left(value, F.lit(4))),
+        F.when(kind.isin("access_key", "ipv6"), F.left(value, F.lit(4))),
         F.lit(""),
     )
     kept_end = F.coalesce(
@@ -172,18 +192,28 @@ def _candidate(key: str, attempt: int) -> Column:
         F.lit(""),
     )
     inner = F.substr(value, F.length(kept_start) + 1, F.length(value) - F.length(kept_start) - F.length(kept_end))
-    filler = F.when(kind.isin("ip", *NUMBERS), "0").when(kind == "iban", "0").otherwise("x")
+    filler = F.when(kind.isin("ip", "iban", *HEX_ADDRESSES, *NUMBERS), "0").otherwise("x")
+    is_hex = kind.isin(*HEX_ADDRESSES) | inner.rlike(rf"^{_HEX}{{12,}}$")
     longer = F.concat(inner, F.repeat(filler, max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)))
 
     def draw(digest: Column) -> Column:
-        scrambled = F.concat(kept_start, _scramble(longer, digest), kept_end)
-        address = _ip_address(value, digest) if attempt < 2 * ATTEMPTS_IN_FORMAT else scrambled
-        return F.when(kind == "ip", address).when(kind == "card", let(scrambled, _with_luhn_digit)).otherwise(scrambled)
+        def in_form(scrambled: Column) -> Column:
+            street_word = F.regexp_extract(value, _KIND_OF_STREET, 0)
+            street = F.overlay(scrambled, street_word, F.regexp_instr(value, F.lit(_KIND_OF_STREET)))
+            return (
+                F.when(kind == "ip", _ip_address(value, digest) if attempt < 2 * ATTEMPTS_IN_FORMAT else scrambled)
+                .when(kind == "card", _with_luhn_digit(scrambled))
+                .when(kind == "iban", _with_iban_digits(scrambled))
+                .when(kind == "street", street)
+                .otherwise(scrambled)
+            )
+
+        return let(F.concat(kept_start, _scramble(longer, digest, is_hex), kept_end), in_form)
 
     return let(F.sha2(F.concat_ws("\x1f", F.lit(key), kind, F.lit(str(attempt)), value), 256), draw)
 
 
-def _scramble(value: Column, digest: Column) -> Column:
+def _scramble(value: Column, digest: Column, is_hex: Column) -> Column:
     """Replace each letter or digit by a keyed choice from its class. Han stays Han and hex stays hex."""
     classes = [names.DIGITS, *names.LETTER_CLASSES, *(letters.upper() for letters in names.LETTER_CLASSES)]
 
@@ -192,7 +222,9 @@ def _scramble(value: Column, digest: Column) -> Column:
             def pick(options: str) -> Column:
                 return F.substr(F.lit(options), F.pmod(F.xxhash64(digest, at), len(options)).cast("int") + 1, F.lit(1))
 
-            choice = F.when(is_hex & F.contains(F.lit(names.HEX_LETTERS), character), pick(names.HEX_LETTERS))
+            lower, upper = names.HEX_LETTERS, names.HEX_LETTERS.upper()
+            choice = F.when(is_hex & F.contains(F.lit(lower), character), pick(lower))
+            choice = choice.when(is_hex & F.contains(F.lit(upper), character), pick(upper))
             for options in classes:
                 choice = choice.when(F.contains(F.lit(options), character), pick(options))
             for script, letters in names.OTHER_SCRIPTS.items():
@@ -201,7 +233,7 @@ def _scramble(value: Column, digest: Column) -> Column:
 
         return F.array_join(F.transform(F.regexp_extract_all(value, F.lit("(?s)."), 0), replace), "")
 
-    return let(value.rlike(r"^[0-9a-f]{12,}$"), scramble)
+    return let(is_hex, scramble)
 
 
 def _ip_address(value: Column, digest: Column) -> Column:
@@ -224,17 +256,27 @@ def _with_luhn_digit(number: Column) -> Column:
     return F.concat(body, F.pmod(-F.aggregate(terms, F.lit(0), lambda a, b: a + b), 10).cast("string"))
 
 
+def _with_iban_digits(account: Column) -> Column:
+    """The account number with valid check digits after its country (ISO 7064, modulo 97)."""
+    country, rest = F.left(account, F.lit(2)), F.substr(account, F.lit(5))
+    characters = F.regexp_extract_all(F.concat(rest, country, F.lit("00")), F.lit("."), 0)
+    numbers = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
+    remainder = F.aggregate(numbers, F.lit(0), lambda left, n: (left * F.when(n < 10, 10).otherwise(100) + n) % 97)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), rest)
+
+
 def _in_format_of_mention() -> Column:
     """The surrogate, written as the mention is: with its separators, its case or its assignment."""
     kind, mention, surrogate = F.col("type"), F.col("mention"), F.col("surrogate")
     lead = F.when(kind == "phone", F.regexp_extract(mention, r"^(?:\+1|1[ .-])", 0)).otherwise("")
     places = F.split(F.substr(mention, F.length(lead) + 1), r"[A-Z\d]")
     laid_out = F.concat(lead, _interleave(places, F.regexp_extract_all(surrogate, F.lit(r"[A-Z\d]"), 0)))
+    separated = F.when((kind == "mac") & mention.contains("-"), F.translate(surrogate, ":", "-")).otherwise(surrogate)
     return (
         F.when(kind.isin("iban", *NUMBERS), laid_out)
         .when(kind == "secret", F.concat(F.regexp_extract(mention, f"^{_SECRET_LEAD}", 0), surrogate))
-        .when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate))
-        .otherwise(surrogate)
+        .when(kind.isin("email", *HEX_ADDRESSES) & (mention == F.upper(mention)), F.upper(separated))
+        .otherwise(separated)
     )
 
 
