@@ -2,8 +2,9 @@
 
 Every node's density is its characters per tag, adjusted for its share of links. The node whose children's
 densities have the largest sum is the heart of the article. The least density on its path from the body
-is the threshold that any other part must reach. Parts that the markup itself declares to be something
-else, such as scripts, menus and comments, are left out before densities are computed.
+is the threshold that any other part must reach. An ``article`` element then widens the choice, and the
+threshold holds inside it too. Parts that the markup itself declares to be something else, such as scripts,
+menus and comments, are left out before densities are computed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 # Kinds of HTML element.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre dt figcaption caption summary".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("p pre dt figcaption caption summary".split())
 CONTAINERS = frozenset(
     "address article aside blockquote center dd details dialog div dl fieldset figure footer form header hgroup "
     "li main menu nav ol section table tbody td tfoot th thead tr ul".split()
@@ -30,6 +32,9 @@ NOT_CONTENT = frozenset(
     "aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
+POSTS = frozenset("article div li section".split())
+# Parts of a story that have few characters per tag by their nature.
+STRUCTURES = HEADINGS | frozenset("blockquote dl figure ol pre table ul".split())
 # The open siblings that an element closes, since their end tags are optional.
 CLOSES = {
     "li": {"li"},
@@ -52,6 +57,7 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 MIN_SHARE_OF_BEST = 0.3
 MIN_SHARE_OF_THREAD = 0.05
 MAX_LINK_SHARE = 0.5
+MAX_BYLINE_CHARS = 60
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -79,12 +85,15 @@ class Node:
     suspect: bool = False
     holds_article: bool = False
     in_article: bool = False
+    is_discussion: bool = False
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
     density: float = 0.0
     density_sum: float = 0.0
+    densest: Node | None = None
+    first_block: Node | None = None
 
     def walk(self, enters=lambda node: True) -> Iterator[Node]:
         """This node and those below it in page order, without those that ``enters`` refuses."""
@@ -106,6 +115,18 @@ class Node:
         boxes = sum(child.tag in CONTAINERS and child.link_tags > 0 for child in self.children)
         return boxes >= 3 and 2 * boxes > len(self.children)
 
+    @property
+    def is_post(self) -> bool:
+        """Whether this is a box that opens with a linked byline, which a section with links in its prose does not."""
+        byline = self.first_block
+        if self.tag not in POSTS or not byline or byline.parent.tag in HEADINGS | {"td", "th"}:
+            return False
+        return byline.link_tags > 0 and byline.chars <= MAX_BYLINE_CHARS and byline.chars < self.chars
+
+    @property
+    def is_titled(self) -> bool:
+        return any(child.tag == "h1" for child in self.children)
+
     @property
     def is_link_list(self) -> bool:
         return self.link_chars > MAX_LINK_SHARE * self.chars and (self.link_tags > 1 or self.tag in ("ul", "ol"))
@@ -114,13 +135,17 @@ class Node:
 def main_text(html: str) -> str:
     body = _TreeBuilder().parse(html)
     nodes = _measure(body)
-    best = _heart([node for node in nodes if node.in_article and node.chars > node.link_chars] or nodes)
+    best = _heart(nodes)
+    if best.is_link_list:
+        # Enough menus add up to more than a short story.
+        best = _heart([node for node in nodes if node.in_article and node.chars > node.link_chars] or nodes)
     if not best.chars or best.is_link_list:
         return ""
-    article = next((node for node in best.path() if node.tag == "article"), None)
-    parts = [article] if article else _dense_parts(nodes, best)
-    blocks = (node.text for part in parts for node in part.walk(lambda node: not node.is_link_list))
-    return "\n\n".join(filter(None, blocks))
+    threshold = min(node.density for node in best.path())
+    dense = _dense_parts(body, best, threshold)
+    chosen = dense | _articles(nodes, best, dense)
+    parts = [node for node in body.walk(lambda node: node.parent not in chosen) if node in chosen]
+    return "\n\n".join(block.text for block in _story(parts, best, dense, threshold))
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -150,34 +175,97 @@ def _measure(body: Node) -> list[Node]:
     for node in reversed(nodes):
         node.density = composite_density(node, body)
         node.density_sum = sum(child.density for child in node.children if node.tag not in PARAGRAPHS)
+        node.densest = max([node, *(child.densest for child in node.children)], key=lambda one: one.density_sum)
+        node.first_block = node if node.text else next((one.first_block for one in node.children if one.chars), None)
+        node.is_discussion = node.link_tags >= 3 and _is_discussion(node)
     return nodes
 
 
-def _heart(nodes: list[Node]) -> Node:
-    """The node with the greatest density sum. A thread of comments gives way to a fair part under a headline."""
-    best = max(nodes, key=lambda node: (node.density_sum, bool(node.children)))
-    titled = [node for node in nodes if any(child.tag == "h1" for child in node.children)]
-    rival = max(titled, key=lambda node: node.density_sum, default=best)
-    return rival if best.is_thread and rival.density_sum >= MIN_SHARE_OF_THREAD * best.density_sum else best
+def _is_discussion(node: Node) -> bool:
+    """Whether a node is a thread of posts, with at most a heading and a note of its own."""
+    if node.is_titled:
+        return False
+    posts = [child for child in node.children if child.is_post or child.is_discussion]
+    own_chars = node.chars - sum(post.chars for post in posts)
+    return (len(posts) >= 3 or any(post.is_discussion for post in posts)) and own_chars <= 2 * MAX_BYLINE_CHARS
 
 
-def _dense_parts(nodes: list[Node], best: Node) -> list[Node]:
-    """``best``, the parts that reach the threshold of its path, and the headings next to those, in page order."""
+def _heart(nodes: list[Node]) -> Node:
+    """The node with the greatest density sum. A thread of comments gives way to a fair part marked as a story."""
+    best = max(nodes, key=lambda node: (node.density_sum, bool(node.children), node.in_article))
+    if not best.is_thread:
+        return best
+    rivals = [node for node in nodes if node.is_titled]
+    if best.is_discussion:
+        beside = nodes[0].walk(lambda node: node is not best)
+        rivals += [node for node in beside if node.in_article and not node.is_discussion]
+    rival = max(rivals, key=lambda node: node.density_sum, default=best)
+    return rival if rival.density_sum >= MIN_SHARE_OF_THREAD * best.density_sum else best
+
+
+def _dense_parts(body: Node, best: Node, threshold: float) -> set[Node]:
+    """``best``, the parts that reach the threshold of its path, and the headings next to those."""
     path = set(best.path())
-    threshold = min(node.density for node in path)
-    densest = {}
-    for node in reversed(nodes):
-        densest[node] = max([node, *(densest[child] for child in node.children)], key=lambda one: one.density_sum)
-
     chosen = {best}
-    for node in nodes[0].walk(lambda node: node.density >= threshold and (node in path or not node.is_thread)):
-        part = densest[node]
-        is_apart = part not in path and part.in_article == best.in_article and not part.is_thread
-        if is_apart and part.density_sum >= MIN_SHARE_OF_BEST * best.density_sum:
+    for node in body.walk(lambda node: node.density >= threshold and (node in path or not node.is_thread)):
+        part = node.densest
+        if part not in path and not part.is_thread and part.density_sum >= MIN_SHARE_OF_BEST * best.density_sum:
             chosen.add(part)
     if best.parent:
         chosen.update(sibling for sibling in best.parent.children if _continues(sibling, best))
-    return [node for node in nodes[0].walk(lambda node: node.parent not in chosen) if node in chosen]
+    return chosen
+
+
+def _articles(nodes: list[Node], best: Node, dense: set[Node]) -> set[Node]:
+    """The ``article`` around ``best``, and the story under the page's headline if no other part holds that."""
+
+    def article_of(part: Node) -> Node:
+        return next((node for node in part.path() if node.tag == "article"), part)
+
+    found = {article_of(best)}
+    titled = [node for node in nodes if node.in_article and node.is_titled]
+    if titled and not any(node.tag == "h1" for part in dense | found for node in part.walk()):
+        found.add(article_of(max(titled, key=lambda node: node.density_sum)))
+    return found
+
+
+def _story(parts: list[Node], best: Node, dense: set[Node], threshold: float) -> list[Node]:
+    """The blocks of ``parts`` without lists of links, notices and comments, unless those leave only headings."""
+    path = set(best.path())
+    kept = path | dense
+    notices = {box for node in path for box in _thin_boxes(node, kept, best, threshold)}
+    strays = {box for box in notices if box.link_tags}
+    for node in path:
+        posts = [child for child in node.children if child.is_post and child not in kept]
+        if len(posts) >= 3 and not node.is_discussion:
+            strays.update(posts)
+
+    def blocks(leaves_out) -> list[Node]:
+        walks = (part.walk(lambda node: node in path or not (node.is_link_list or leaves_out(node))) for part in parts)
+        return [node for walk in walks for node in walk if node.text]
+
+    found = blocks(lambda node: node in strays or node.is_discussion and node not in dense)
+    # Between two blocks of the story, a thin box without links is a lead or a short paragraph.
+    thin = {node for box in notices for node in box.walk()}
+    firm = [place for place, block in enumerate(found) if block not in thin]
+    if all(found[place].parent.tag in HEADINGS for place in firm):
+        return blocks(lambda node: False)
+    return found[firm[0] : firm[-1] + 1]
+
+
+def _thin_boxes(parent: Node, kept: set[Node], best: Node, threshold: float) -> list[Node]:
+    """Plain boxes below the threshold. Those of one class count together, as a story may have one per paragraph."""
+    boxes = [child for child in parent.children if child.tag in ("article", "div") and child not in kept]
+    sums = Counter()
+    for box in boxes:
+        sums[box.classes] += 0 if box.is_discussion else box.densest.density_sum
+    return [
+        box
+        for box in boxes
+        if box.density < threshold
+        and sums[box.classes] < MIN_SHARE_OF_BEST * best.density_sum
+        and not any(node.tag in STRUCTURES for node in box.walk())
+    ]
 
 
 def _continues(sibling: Node, part: Node) -> bool:

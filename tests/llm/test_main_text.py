@@ -20,6 +20,8 @@ SECTIONS = f"<section><p>{ONE}<p>{TWO}</section><section><p>{THREE}</section>"
 EXPECTED = f"Title\n\n{ONE}\n\n{TWO}\n\n{THREE}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9)) + "</ul>"
 REMARKS = "".join(f'<div><a href="/u">Reader {n}</a><p>{OTHER}</p></div>' for n in range(12))
+NOTICE = "<div>We store small files on your device.</div>"
+OFFER = '<div>Get our letter <a href="/join">every week</a> for free.</div>'
 
 LAYOUTS = {
     "semantic": f"<header>{OTHER}</header><nav>{LINKS}</nav><article>{ARTICLE}</article>"
@@ -37,6 +39,14 @@ LAYOUTS = {
     "teasers": f"<div><article><a>Other story</a><p>{OTHER}</article></div><article>{ARTICLE}</article>",
     "unlabelled comments": f"{LINKS}<div><div>{ARTICLE}</div><div><h2>Replies</h2>{REMARKS * 5}</div></div>",
     "two columns": f"{LINKS}<div><div><h1>Title</h1><p>{ONE}</div></div><div><div><p>{TWO}<p>{THREE}</div></div>",
+    "story beside a teaser": f"<div>{ARTICLE}</div><article><p>{OTHER}</p></article>",
+    "story after a main teaser": f"{LINKS}<main><article><p>{THREE}</article></main><div>{ARTICLE}</div>",
+    "notices in the article": f"<article>{NOTICE}<h1>Title</h1><p>{ONE}</p>{OFFER}<p>{TWO}<p>{THREE}{NOTICE}</article>",
+    "notice beside the story": f"<article><div>{ARTICLE}</div>{NOTICE}</article>",
+    "thread in the article": f"<article>{ARTICLE}<div><h2>Replies</h2><div>{REMARKS}</div></div></article>",
+    "thread beside the story": f"<article><div>{ARTICLE}</div><div>{REMARKS}</div></article>",
+    "loose comments": f"<article>{ARTICLE}{REMARKS}</article>",
+    "thread after the article": f"<article><header><h1>Title</h1></header>{SECTIONS}</article><div>{REMARKS}</div>",
     "bare": ARTICLE,
     "deep": "<div>" * 5000 + ARTICLE,
 }
@@ -48,6 +58,28 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- <p>y -->{LAYOUTS[layout]}</body></html>") == EXPECTED
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        f'<div class="lead">{THREE}</div><div><p>{ONE}<p>{TWO}</div>',
+        f"<div>{OTHER}</div>" * 12 + f"<div>{THREE}</div>",
+        "<div>" + f'<section><p>{OTHER} <a href="/x">source</a></section>' * 9 + "</div>",
+        f"<p>{ONE}<p>{TWO}</p><div><table>" + '<tr><td><a href="/x">Name</a><td>some value' * 4 + "</table></div>",
+        f"<div>{REMARKS}</div>",
+    ],
+    ids=["lead", "box per paragraph", "sections with links", "table", "only posts"],
+)
+def test_thin_parts_of_a_story_stay(story):
+    words = re.sub("<[^>]*>", " ", story).split()
+    assert main_text(f"<article><h1>Title</h1>{story}</article>").split() == ["Title", *words]
+
+
+@pytest.mark.parametrize("beside", [f"<p>{ONE}" * 9, LINKS * 300], ids=["text", "menus"])
+def test_a_short_article_stays_beside_a_denser_part(beside):
+    page = f"<article><h1>Title</h1><p>{THREE}</article><div>{beside}</div>"
+    assert main_text(page).startswith(f"Title\n\n{THREE}")
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> caf&eacute;\n&amp;\t<b>t<i>e</b>a &#x1F600;<br>&lt;p&gt; <a href=x>link</a>."
     assert main_text(f"{page}<p><ul><li>a<li>b</ul>end") == "café & tea 😀 <p> link.\n\na\n\nb\n\nend"
