@@ -53,6 +53,11 @@ NOT_CONTENT_WORDS = frozenset(
 )
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# A section that is not closed is only its opening, so that it takes no tag or text with it.
+MARKED_SECTION = re.compile(r"<!\[(?:CDATA\[(?:(?!<!\[).)*?\]\]>|[^<>]*>)?", re.DOTALL)
+# Python refuses to convert thousands of digits, and eight are already past the last code point.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # A part beside the densest one must have this share of its density sum, unless the markup is alike.
 MIN_SHARE_OF_BEST = 0.3
 MIN_SHARE_OF_THREAD = 0.05
@@ -63,8 +68,8 @@ MAX_BYLINE_CHARS = 60
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the article in ``html`` with its blocks parted by a blank line, and its ``n_chars``.
 
-    A page that is null, empty or without an article gives an empty text. Broken markup is read as
-    far as it goes, at any depth and length. Every row stays, and columns of those names are replaced.
+    A page that is null, empty or without an article gives an empty text. Broken markup is read to
+    its end, at any depth and length. Every row stays, and columns of those names are replaced.
     """
     extract = F.arrow_udf(
         lambda pages: pa.array([main_text(page.as_py() or "") for page in pages], pa.string()), "string"
@@ -287,15 +292,16 @@ class _TreeBuilder(HTMLParser):
         self.pieces, self.run = [], Node("")
 
     def parse(self, html: str) -> Node:
-        try:
-            self.feed(html)
-            self.close()
-        except (AssertionError, ValueError):
-            # The standard parser gives up on some malformed declarations and character references.
-            self.rawdata = ""
+        self.feed(LONG_REFERENCE.sub(r"&#\1", html))
+        self.close()
         self._end_text()
         return self.body
 
+    def parse_html_declaration(self, i):
+        """Skip a marked section like a comment. The standard parser raises on one that it does not know."""
+        section = MARKED_SECTION.match(self.rawdata, i)
+        return section.end() if section else super().parse_html_declaration(i)
+
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "head", "body"):
             return

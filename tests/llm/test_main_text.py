@@ -85,6 +85,19 @@ def test_references_white_space_and_inline_markup():
     assert main_text(f"{page}<p><ul><li>a<li>b</ul>end") == "café & tea 😀 <p> link.\n\na\n\nb\n\nend"
 
 
+# Markup made up and broken for the test.
+@pytest.mark.parametrize("mark", ["<![x y]>", "<![ if ]>", "<![", "<![]>", "<![if IE>", "<![CDATA[ a > b ]]>"])
+def test_text_after_a_marked_section_is_read(mark):
+    assert main_text(f"<title>{mark}</title><nav>{LINKS}{mark}</nav><div>{ARTICLE}</div>") == EXPECTED
+    assert main_text(f"<article><h1>Title</h1><p>{ONE}{mark}</p><p>{TWO}<p>{THREE}<![endif]>") == EXPECTED
+
+
+def test_text_after_an_overlong_character_reference_is_read():
+    # References made up and broken for the test.
+    huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    assert main_text(f'<p title="{huge}">a {huge} {padded}<p>{ONE}') == f"a \ufffd A\n\n{ONE}"
+
+
 @pytest.mark.parametrize("page", ["", "  ", "<html></html>", f"<nav>{ONE}</nav>", LINKS, "<script>never closed"])
 def test_pages_without_an_article(page):
     assert main_text(page) == ""
