@@ -56,7 +56,7 @@ class CsvReader:
     def planned_for(self, files: DataFrame, *columns: str) -> CsvReader:
         """A reader for many reads of ``files`` or of parts of them, which looks up their locations only once."""
         weight = F.octet_length(F.to_json(F.struct("*"))).alias("weight")
-        listed = files.where("has_rows").select("location", "size", "header_no", weight, *columns)
+        listed = files.where("has_rows").select("location", "size", weight, *columns)
         return replace(self, plan=tuple(collect_at_most(listed, MAX_FILES_PER_READ, "files in one read")))
 
     def narrowed_to(self, files: DataFrame) -> CsvReader:
@@ -68,17 +68,16 @@ class CsvReader:
 
     def fields(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` and ``fields`` for every row of every file. A file listed twice gives its rows twice."""
-        filled = self._after_header(files, keep, numbered=False).where(~is_blank(F.col("line_text")))
+        filled = self._after_header(files, keep).where(~is_blank(F.col("line_text")))
         return filled.select(*keep, split_fields(F.col("line_text"), self.quoting).alias("fields"))
 
     def lines(self, files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
         """``keep``, ``line_no`` and ``line_text`` of the lines after each header, counted from 1."""
-        return self._after_header(files, keep, numbered=True).select(*keep, "line_no", "line_text")
+        return self._after_header(files, keep).select(*keep, "line_no", "line_text")
 
-    def _after_header(self, files: DataFrame, keep: Sequence[str], numbered: bool) -> DataFrame:
+    def _after_header(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
         plan = self.planned_for(files).plan if self.plan is None else self.plan
-        # A header on the first line lies in the first split, so the other splits need no numbers to be past it.
-        distinct = {TextFile(file.location, file.size, numbered or file.header_no > 1) for file in plan}
+        distinct = {TextFile(file.location, file.size) for file in plan}
         lines = read_lines(files.sparkSession, sorted(distinct))
         described = files.where("has_rows").select(*dict.fromkeys(["location", "header_no", *keep]))
         if sum(file.weight for file in plan) <= MAX_BROADCAST_BYTES:

@@ -1,15 +1,14 @@
 """Numbered lines of text files, read by Spark's text source.
 
-The source gives no line numbers, and a header can only be told from a row by its number. So each
-split of a file is read as a partition of its own, in which Spark counts the rows. The partitions of
-small files are then merged into tasks of the usual size, without a shuffle.
+The source gives no line numbers, and a header can only be told from a row by its number. So the
+scan, which Spark splits and packs itself, runs twice. The first pass finds where each split starts in
+its partition and how many lines it has. Joined to the second, that gives every line its number.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -21,34 +20,25 @@ from pyspark.sql import functions as F
 from feedgate.operators.skew import deal_out, lookup, shuffle_partitions
 from feedgate.storage import Folder, file_access, materialize
 
+# Spark's default of 4 MB would give a task to every few tiny files.
 OPEN_COST_BYTES = 8 << 10
-GZIP_EXPANSION = 4
-# Files whose sizes differ by more than this factor do not share a task.
-SIZE_CLASS_FACTOR = 16
+MIN_TASK_BYTES = 4 << 20
 # The lines of a larger archive, which one task must unpack, are dealt out before they are parsed.
 HUGE_ARCHIVE_BYTES = 32 << 20
 # So many local files are looked up faster than a job can be started for it.
 MAX_SERIAL_LOCAL_FILES = 10_000
-UNNUMBERED = 1 << 62
 
 # Names that Spark's sources skip, cannot address, or decode by a suffix other than .gz.
 _CLOSED_TO_SPARK = re.compile(r"^[_.]|:|\._COPYING_\Z|\.(?!gz\Z)(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\Z")
 
 
 class TextFile(NamedTuple):
-    """With ``numbered`` unset, the lines past a file's first split get numbers from ``UNNUMBERED`` on."""
-
     location: str
     size: int
-    numbered: bool = True
-
-    @property
-    def is_gzip(self) -> bool:
-        return self.location.endswith(".gz")
 
     @property
-    def cost(self) -> int:
-        return self.size * (GZIP_EXPANSION if self.is_gzip else 1) + OPEN_COST_BYTES
+    def is_huge_archive(self) -> bool:
+        return self.location.endswith(".gz") and self.size >= HUGE_ARCHIVE_BYTES
 
     @property
     def opens_in_spark(self) -> bool:
@@ -59,8 +49,10 @@ def read_lines(spark: SparkSession, files: Sequence[TextFile]) -> DataFrame:
     """``location``, ``line_no`` from 1 and ``line_text`` of every line, whatever a file's size or name."""
     # Starting from no rows also keeps the result in the caller's session.
     parts = [spark.range(0).selectExpr("string(NULL)", "id", "string(NULL)").toDF("location", "line_no", "line_text")]
-    if ordinary := [file for file in files if file.opens_in_spark]:
-        parts += _scans(spark, ordinary)
+    if ordinary := [file for file in files if file.opens_in_spark and not file.is_huge_archive]:
+        parts.append(_numbered(_scan(spark, ordinary)))
+    if huge := [file for file in files if file.opens_in_spark and file.is_huge_archive]:
+        parts.append(deal_out(_numbered(_scan(spark, huge)), shuffle_partitions(spark), "location", "line_no"))
     if others := [file.location for file in files if not file.opens_in_spark]:
         listed = spark.createDataFrame(pa.table({"location": others}))
         parts.append(lines_through_tasks(listed, file_access(spark, others).fetch))
@@ -75,69 +67,42 @@ def lines_through_tasks(files: DataFrame, read: Callable) -> DataFrame:
     return lines.select("location", (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line_text")
 
 
-def _scans(spark: SparkSession, files: list[TextFile]) -> list[DataFrame]:
-    conf, cores = spark._jsparkSession.sessionState().conf(), spark.sparkContext.defaultParallelism
-    per_core = sum(file.cost for file in files) // cores
-    split_bytes = min(conf.filesMaxPartitionBytes(), max(conf.filesOpenCostInBytes(), per_core))
-    reader = _session_with_single_splits(spark, split_bytes)
+def _reading_session(spark: SparkSession, files: list[TextFile]) -> SparkSession:
+    """A copy of the session, whose settings a scan keeps. So it is packed alike each time, even if executors come."""
+    cores = spark.sparkContext.defaultParallelism
+    worthwhile_tasks = math.ceil(sum(file.size + OPEN_COST_BYTES for file in files) / MIN_TASK_BYTES)
+    reader = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    reader.conf.set("spark.sql.files.openCostInBytes", OPEN_COST_BYTES)
+    reader.conf.set("spark.sql.files.minPartitionNum", min(cores, worthwhile_tasks))
+    reader.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
     if all(file.location.startswith("file:") for file in files):
         reader.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", MAX_SERIAL_LOCAL_FILES)
-
-    def kind(file: TextFile) -> str | int:
-        if file.is_gzip and file.size >= HUGE_ARCHIVE_BYTES:
-            return "serial"
-        if not file.is_gzip and file.size > split_bytes and file.numbered:
-            return "split"
-        return max(0, int(math.log(split_bytes / file.cost, SIZE_CLASS_FACTOR)))
-
-    kinds = defaultdict(list)
-    for file in files:
-        kinds[kind(file)].append(file)
-
-    scans = []
-    for name, alike in kinds.items():
-        lines = _lines_by_split(reader, alike)
-        if name == "split":
-            lines = _with_lines_before(lines)
-        else:
-            lines = lines.withColumn("before", F.when(F.col("split_start") == 0, 0).otherwise(UNNUMBERED))
-        lines = lines.select("location", (F.col("before") + F.col("number")).alias("line_no"), "line_text")
-        if name == "serial":
-            lines = deal_out(lines, shuffle_partitions(spark), "location", "line_no")
-        elif name not in ("split", 0):
-            # Neighbours in size are merged, so some tasks get only the largest. None gets over four splits' worth.
-            costs = [file.cost for file in alike]
-            lines = lines.coalesce(math.ceil(math.sqrt(sum(costs) * len(costs) * max(costs)) / split_bytes))
-        scans.append(lines)
-    return scans
-
-
-def _session_with_single_splits(spark: SparkSession, split_bytes: int) -> SparkSession:
-    """A copy of the session in which opening a split fills a partition. A scan keeps its session's settings."""
-    reader = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    reader.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-    reader.conf.set("spark.sql.files.openCostInBytes", split_bytes)
-    reader.conf.unset("spark.sql.files.maxPartitionNum")
-    reader.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
     return reader
 
 
-def _lines_by_split(reader: SparkSession, files: list[TextFile]) -> DataFrame:
+def _scan(spark: SparkSession, files: list[TextFile]) -> DataFrame:
+    """Each line with its split and its ``place`` in its partition."""
+    reader = _reading_session(spark, files)
     strict = reader.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, recursiveFileLookup=True)
-    lines = strict.text([Folder(reader, file.location).pattern for file in files])
-    uri = F.col("_metadata.file_path")
-    decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    return lines.select(
-        decoded.alias("location"),
+    return strict.text([Folder(reader, file.location).pattern for file in files]).select(
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        (F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1).alias("number"),
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place"),
         F.make_valid_utf8("value").alias("line_text"),
     )
 
 
-def _with_lines_before(lines: DataFrame) -> DataFrame:
-    """Add the number of lines in the earlier splits of each line's file, which takes a scan of its own."""
-    split = ["location", "split_start"]
-    running = F.sum("count").over(Window.partitionBy("location").orderBy("split_start"))
-    splits = lines.groupBy(*split).count().select(*split, (running - F.col("count")).alias("before"))
-    return lookup(lines, materialize(splits, "splits"), split, spread_by=F.col("number"))
+def _numbered(lines: DataFrame) -> DataFrame:
+    split = ["uri", "split_start"]
+    uri = F.col("uri")
+    decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    running = F.sum("count").over(Window.partitionBy("uri").orderBy("split_start"))
+    counted = lines.groupBy(*split).agg(F.min("place").alias("first"), F.count("*").alias("count"))
+    splits = counted.withColumns({"location": decoded, "before": running - F.col("count")})
+    joined = lookup(lines, materialize(splits, "splits"), split, "left", spread_by=F.col("place"))
+
+    # A file that gained or lost lines between the passes would shift the numbers of those packed after it.
+    number = F.col("place") - F.col("first") + 1
+    changed = F.raise_error(F.concat(F.lit("Files changed while they were read, at or before "), uri))
+    line_no = F.when(number.between(1, F.col("count")), F.col("before") + number).otherwise(changed)
+    return joined.select(F.coalesce("location", changed).alias("location"), line_no.alias("line_no"), "line_text")

@@ -133,6 +133,26 @@ def test_many_small_files_share_tasks(folder, tmp_path):
     assert rows.select(F.spark_partition_id()).distinct().count() == 1
 
 
+def test_files_of_all_sizes_are_packed_by_one_scan(spark, folder, tmp_path):
+    lengths = {"a.csv": 1, "b.csv.gz": 40, "c.csv": 3_000, "d.csv": 30_000, "e.csv": 50_000}
+    texts = {name: "n\n" + "".join(f"{n}\n" for n in range(2, length + 2)) for name, length in lengths.items()}
+    write_files(tmp_path, texts)
+    tree = CsvTree(folder)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150000"}):
+        lines = tree.lines(tree.manifest())
+    assert physical_plan(lines).count("FileScan text") == 1
+    assert bag(lines.where("string(line_no) = line_text").groupBy("file_path").count()) == bag(lengths.items())
+
+
+def test_a_file_that_changes_during_a_read_fails_it(folder, tmp_path):
+    write_files(tmp_path, {"a.csv": "n\n1\n2\n3\n", "b.csv": "n\n4\n"})
+    tree = CsvTree(folder)
+    lines = tree.lines(tree.manifest())
+    write_files(tmp_path, {"a.csv": "n\n12345\n"})
+    with pytest.raises(Exception, match="Files changed while they were read"):
+        lines.collect()
+
+
 def test_line_numbers_run_on_across_chunks_and_splits(folder, tmp_path, monkeypatch, any_size):
     monkeypatch.setattr(file_tasks, "CHUNK_SIZE", 7)
     write_files(tmp_path, dict.fromkeys(NAMES, BODY))
