@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,11 @@ def optional_column(df: DataFrame, name: str, data_type: str = "string") -> Colu
     return named(name) if has_column(df, name) else F.lit(None).cast(data_type)
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A nested literal. It reaches the JVM in one call, where ``lit`` makes one for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def map_elements(items: Column, function: Callable[[Column], Column], longest: int | None) -> Column:
     """``transform``, compiled to straight code when the array is known to be short."""
     if longest is None or longest > MAX_UNROLLED:
