@@ -18,6 +18,7 @@ from feedgate.llm.quality import judge_quality
 from feedgate.llm.repeats import remove_repeated_passages
 from feedgate.llm.simhash import simhash_groups
 from feedgate.llm.text import words
+from feedgate.llm.toxicity import fit_lexicon, score_toxicity
 from feedgate.llm.urls import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls, label_by_host_words
 from feedgate.storage import Folder
 
@@ -100,3 +101,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), window=2048, end_id=1).drop("token_ids")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon that has not seen the labels of the quarter that is ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents")
+    lexicon = fit_lexicon(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, lexicon, threshold=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_terms")
