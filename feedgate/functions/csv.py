@@ -7,6 +7,7 @@ quotes enclose, nothing is trimmed and an empty field is null.
 
 from __future__ import annotations
 
+import re
 from enum import Enum
 
 from pyspark.sql import Column
@@ -31,7 +32,7 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def split_fields(line: Column, quoting: Quoting = Quoting.BACKSLASH) -> Column:
+def split_fields(line: Column, quoting: Quoting = Quoting.BACKSLASH, separator: str = ",") -> Column:
     """All fields of a line, without their enclosing quotes. An empty field is ``""`` here."""
 
     def unquote(field: Column) -> Column:
@@ -39,9 +40,10 @@ def split_fields(line: Column, quoting: Quoting = Quoting.BACKSLASH) -> Column:
         enclosed = field.startswith('"') & field.endswith('"')
         return F.when(enclosed, F.regexp_replace(inner, _ESCAPE[quoting], "$1")).otherwise(field)
 
-    pattern = rf"(?s)\G({_QUOTED_FIELD[quoting]}|[^,]*+),"
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(pattern))
-    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, ","))
+    between = re.escape(separator)
+    pattern = rf"(?s)\G({_QUOTED_FIELD[quoting]}|[^{between}]*+){between}"
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(pattern))
+    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, between))
 
 
 def values_at(fields: Column, positions: Column, longest: int | None = None) -> Column:

@@ -41,22 +41,21 @@ def values_hash(values: Column) -> Column:
     return F.xxhash64(F.array_join(values, "\x1f", "\x00"))
 
 
-def suspect_duplicates(rows: DataFrame, by: Sequence[str], key: Column, **counts: Column) -> DataFrame:
-    """As ``summarize_duplicates``, but only two hashes of each row are shuffled.
+def suspect_duplicates(rows: DataFrame, by: Sequence[str], **counts: Column) -> DataFrame:
+    """As ``summarize_duplicates`` for rows that have a ``row_hash`` and a ``key_hash``, which is all that is shuffled.
 
-    In place of the marks there are ``row_witness`` and ``key_witness``: a ``values_hash`` that occurs
-    twice. Null proves that nothing repeats. Any other value names the rows that must be compared.
+    In place of the marks there are ``row_witness`` and ``key_witness``: a hash that occurs twice.
+    Null proves that nothing repeats. Any other value names the rows that must be compared.
     """
-    hashes = [values_hash(key).alias("_key"), values_hash(F.col("values")).alias("_row")]
+    hashes = F.posexplode(F.array("row_hash", "key_hash")).alias("_kind", "_hash")
     met = [F.count_if(condition).alias(name) for name, condition in counts.items()]
-    sums = [F.sum(name).alias(name) for name in ("row_count", *counts)]
-    repeats = F.col("row_count") > 1
-    per_row = rows.groupBy(*by, *hashes).agg(F.count("*").alias("row_count"), *met)
-    per_key = per_row.withColumn("_row", F.when(repeats, F.col("_row"))).groupBy(*by, "_key").agg(
-        F.min("_row").alias("_row"), *sums
+    per_hash = rows.select("*", hashes).groupBy(*by, "_kind", "_hash").agg(F.count("*").alias("row_count"), *met)
+    is_row, repeated = F.col("_kind") == 0, F.when(F.col("row_count") > 1, F.col("_hash"))
+    return per_hash.groupBy(*by).agg(
+        F.min(F.when(is_row, repeated)).alias("row_witness"),
+        F.min(F.when(~is_row, repeated)).alias("key_witness"),
+        *(F.sum(F.when(is_row, F.col(name))).alias(name) for name in ("row_count", *counts)),
     )
-    witnessed = per_key.withColumn("_key", F.when(repeats, F.col("_key"))).groupBy(*by)
-    return witnessed.agg(F.min("_row").alias("row_witness"), F.min("_key").alias("key_witness"), *sums)
 
 
 def mark_duplicates(

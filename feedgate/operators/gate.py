@@ -124,8 +124,12 @@ def first_failure(contracts: Contracts) -> Column:
 
 def gate_files(files: DataFrame, contracts: Contracts) -> DataFrame:
     """Add ``contract_id``, ``outcome`` and ``error`` to every file of a manifest."""
-    gated = with_pinned(route_files(files, contracts), "_verdict", first_failure(contracts))
-    return gated.select("*", "_verdict.*").drop("_verdict")
+    return judge_routed_files(route_files(files, contracts), contracts)
+
+
+def judge_routed_files(files: DataFrame, contracts: Contracts) -> DataFrame:
+    """Add ``outcome`` and ``error`` to files that already have their ``contract_id``."""
+    return with_pinned(files, "_verdict", first_failure(contracts)).select("*", "_verdict.*").drop("_verdict")
 
 
 def passes_gate(contracts: Contracts) -> Column:

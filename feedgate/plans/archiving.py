@@ -9,19 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.feeds import EMPLOYEE_FEED
 from feedgate.functions.columns import positions_in
-from feedgate.functions.csv import Quoting
+from feedgate.functions.csv import is_blank, split_fields
 from feedgate.functions.dates import timestamp_literal
 from feedgate.functions.text import empty_as_null
 from feedgate.sinks.bookmark import Bookmark, PendingRun
 from feedgate.sources.csv_files import CsvTree, feed_tree
-from feedgate.sources.deliveries import LANDED_ON, Deliveries
-from feedgate.sources.manifest import list_files, probe_files, verify_archives
+from feedgate.sources.deliveries import LANDED_ON
+from feedgate.sources.manifest import list_files, probe_files
 from feedgate.sources.rows import ORIGIN
 from feedgate.storage import Folder, Location, scratch_scope
 
@@ -40,7 +41,6 @@ def archive_feed(spark: SparkSession, raw_root: Location, archive_root: Location
 
     def tables(files: DataFrame) -> Tables:
         tree.inspect(files).require_readable()
-        source = Deliveries(files, tree.lines(files), Quoting.DOUBLED)
         listing = files.select(
             "file_path",
             F.regexp_extract("file_path", "^[^/]*/([^/]*)/", 1).alias("site"),
@@ -50,7 +50,9 @@ def archive_feed(spark: SparkSession, raw_root: Location, archive_root: Location
             "crlf",
         )
         positions = positions_in(F.transform("header", lambda name: F.lower(name)), F.lit(list(EMPLOYEE_FEED.columns)))
-        rows = source.fields(files.withColumn("positions", positions), [*ORIGIN, "positions"]).select(
+        located, line = files.withColumn("positions", positions), F.col("line_text")
+        lines = tree.lines(located, ["file_path", "positions"])
+        rows = lines.where(~is_blank(line)).withColumn("fields", split_fields(line, tree.quoting)).select(
             *ORIGIN,
             *(
                 empty_as_null(F.get("fields", F.col("positions")[at])).alias(name)
@@ -75,7 +77,7 @@ def archive_deliveries(spark: SparkSession, inbox: Location, archive_root: Locat
     tree = CsvTree(Folder.at(spark, inbox))
 
     def tables(files: DataFrame) -> Tables:
-        files = verify_archives(files).withColumn(LANDED_ON, F.to_date("landed_at"))
+        files = files.withColumn(LANDED_ON, F.to_date("landed_at"))
         header_line = F.when(~F.col("is_empty"), F.coalesce("header_line", F.lit(""))).alias("header_line")
         listing = files.select("file_path", "landed_at", "codec", header_line, "crlf", "read_error")
         return {"delivery_lines": tree.lines(files, ["file_path", LANDED_ON]), "deliveries": listing}
@@ -85,13 +87,14 @@ def archive_deliveries(spark: SparkSession, inbox: Location, archive_root: Locat
 
 @scratch_scope()
 def _archive_new_files(tree: CsvTree, archive: Folder, first: str, tables: Callable[[DataFrame], Tables]) -> bool:
-    bookmark = Bookmark.resume(archive / PROGRESS / first, archive, publish_first=f"{first}.parquet")
+    publish = partial(Folder.move_contents_to, first=f"{first}.parquet")
+    bookmark = Bookmark.resume(archive / PROGRESS / first, archive, publish)
     files = probe_files(tree.root, bookmark.unseen(list_files(tree.root)), tree.quoting)
     if files.isEmpty():
         return False
     staged = archive.staging()
-    for name, rows in tables(files).items():
+    for name, rows in (table for wave in tree.waves(files) for table in tables(wave).items()):
         # Spark would overlook the older files of a table that was not kept by day from its start.
         by_day = LANDED_ON in rows.columns and not (archive / f"{name}.parquet").holds("*.parquet")
-        rows.write.partitionBy(*[LANDED_ON] * by_day).parquet((staged / f"{name}.parquet").path)
-    return PendingRun(staged, archive, files, bookmark).commit()
+        rows.write.mode("append").partitionBy(*[LANDED_ON] * by_day).parquet((staged / f"{name}.parquet").path)
+    return PendingRun(staged, archive, files, bookmark, publish).commit()

@@ -11,10 +11,11 @@ from feedgate.feeds import EMPLOYEE_FEED, Feed
 from feedgate.operators.conform import PARTITION_COLUMNS
 from feedgate.operators.skew import lookup
 from feedgate.plans.discovery import publish_curated
-from feedgate.sinks.swap import REPLACED
+from feedgate.sinks.swap import REPLACED, finish_swaps
 from feedgate.sinks.zones import append_by_day, day_partitions
 from feedgate.sources.catalog import CatalogTable
 from feedgate.sources.deliveries import LANDED_ON, on_days
+from feedgate.sources.rows import ORIGIN
 from feedgate.storage import Folder, Location
 
 LINES_PER_BLOCK = 100_000
@@ -42,7 +43,8 @@ def backfill(
     gathered = dated.withColumn("_block", block).hint("rebalance", "landing_day", "_block")
 
     staged = output.staging()
-    append_by_day(feed.curate(feed.flag(gathered), F.col("landing_day")), staged)
+    append_by_day(feed.curate(feed.flag(gathered), F.col("landing_day"), keep=ORIGIN), staged)
+    finish_swaps(output)
     _swap_days(staged, output, first_day, last_day)
     staged.discard()
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from feedgate.feeds import EMPLOYEE_FEED, Feed
 from feedgate.sinks.bookmark import Bookmark, PendingRun
+from feedgate.sinks.published import PublishedDays
 from feedgate.sinks.swap import finish_swaps
 from feedgate.sinks.zones import append_by_day
 from feedgate.sources.catalog import CatalogTable
 from feedgate.sources.manifest import paths_table
+from feedgate.sources.rows import ORIGIN, ORIGIN_SCHEMA
 from feedgate.sources.zones import RUN_COLUMN, scan_runs, zone_entries
 from feedgate.storage import Folder, Location, collect_at_most
 
@@ -28,15 +30,18 @@ def curate(
     progress_root: Location | None = None,
     feed: Feed = EMPLOYEE_FEED,
     keep: Sequence[str] = (),
+    curated_table: str | None = None,
 ) -> bool:
     """Append the valid rows of the zone that ``processed_table`` names to the day ``processed_on``.
 
     With ``progress_root`` only runs that no earlier one has consumed are taken, also once they have
     been compacted. Returns whether any row was written.
-    ``keep`` may name ``run_folder`` or raw columns to carry along. The flags are pushed into the scan,
-    and nothing is shuffled.
+    Rows keep their origin, and ``keep`` may name ``run_folder`` or raw columns to carry along too. The flags
+    are pushed into the scan, and nothing is shuffled. If the output is published as ``curated_table``,
+    a reader of that name sees all of the run or none, also on a day that already has rows.
     """
-    return stage_curation(spark, processed_table, output_root, processed_on, progress_root, feed, keep).commit()
+    job = (spark, processed_table, output_root, processed_on, progress_root, feed, keep, curated_table)
+    return stage_curation(*job).commit()
 
 
 def stage_curation(
@@ -47,10 +52,12 @@ def stage_curation(
     progress_root: Location | None = None,
     feed: Feed = EMPLOYEE_FEED,
     keep: Sequence[str] = (),
+    curated_table: str | None = None,
 ) -> PendingRun:
     """``curate`` up to its commit, for callers that inspect the output before it is published."""
     zone, output = CatalogTable(spark, processed_table).location(), Folder.at(spark, output_root)
-    bookmark = Bookmark.resume(Folder.at(spark, progress_root), output) if progress_root else None
+    publish = PublishedDays(CatalogTable(spark, curated_table) if curated_table else None).add
+    bookmark = Bookmark.resume(Folder.at(spark, progress_root), output, publish) if progress_root else None
     for folder in (zone, output):
         finish_swaps(folder)
 
@@ -63,12 +70,12 @@ def stage_curation(
     names = unseen(list(entries))
     if not names:
         return PendingRun(staged, output, None, bookmark)
-    processed = scan_runs(zone, names, feed.processed_schema)
+    processed = scan_runs(zone, names, f"{feed.processed_schema}, {ORIGIN_SCHEMA}")
     if bookmark and (files := [name for name in names if not entries[name]]):
         # A new file in the root may hold runs that were taken before they were compacted.
         held = scan_runs(zone, files, feed.processed_schema).select(RUN_COLUMN).distinct()
         runs = unseen([row[0] for row in collect_at_most(held, MAX_RUNS, "compacted runs")])
         names = sorted({*names, *runs})
         processed = processed.where(F.col(RUN_COLUMN).isin(names))
-    append_by_day(feed.curate(processed, processed_on, keep), staged)
-    return PendingRun(staged, output, paths_table(spark, names), bookmark)
+    append_by_day(feed.curate(processed, processed_on, list(dict.fromkeys([*keep, *ORIGIN]))), staged)
+    return PendingRun(staged, output, paths_table(spark, names), bookmark, publish)

@@ -15,10 +15,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feedgate.feeds import EMPLOYEE_FEED, Feed
 from feedgate.functions.text import first_folder
 from feedgate.operators.conform import PARTITION_COLUMNS
+from feedgate.sinks.published import PublishedDays
 from feedgate.sinks.swap import finish_swaps
-from feedgate.sinks.zones import day_partitions
-from feedgate.sources.catalog import FOLDER_COLUMN, CatalogTable
+from feedgate.sinks.zones import day_partitions, day_path, day_values
+from feedgate.sources.catalog import CatalogTable
 from feedgate.sources.csv_files import CsvTree, feed_tree, merge_names
+from feedgate.sources.manifest import FOLDER_COLUMN, Depth
+from feedgate.sources.rows import ORIGIN
 from feedgate.sources.zones import scan_run_folders, zone_entries
 from feedgate.storage import Folder, Location, collect_at_most
 
@@ -44,10 +47,11 @@ def discover_raw(
 ) -> DataFrame:
     """Register a CSV tree with every column of its headers and its top-level folders as partitions.
 
-    ``files`` is a manifest that limits the search, say to new files. Returns the manifest used.
+    ``files`` is a manifest that limits the search, say to new files. Without it only headers are read.
+    Returns the manifest used.
     """
     tree, table = feed_tree(Folder.at(spark, root)), CatalogTable(spark, table_name)
-    files = tree.manifest() if files is None else files
+    files = tree.manifest(Depth.HEADER) if files is None else files
     columns = merge_names(known_columns, tree.inspect(files).columns)
     if columns or table.exists():
         register_raw(spark, tree.root, table_name, columns)
@@ -101,6 +105,7 @@ def publish_processed(spark: SparkSession, root: Location, table_name: str, feed
     """Register the processed zone, with each run folder as a partition, and its root as one if it holds files.
 
     Only new folders are opened, and the root's files. Folders that compaction has replaced are dropped.
+    The origin of the rows stays in the files, here and in the curated zone, and is no column of the table.
     """
     root, table = Folder.at(spark, root), CatalogTable(spark, table_name)
     finish_swaps(root)
@@ -109,7 +114,8 @@ def publish_processed(spark: SparkSession, root: Location, table_name: str, feed
     new = [root / name for name, is_folder in entries.items() if not is_folder or name not in registered]
     fields = {field.name.lower(): field for field in StructType.fromDDL(feed.processed_schema)}
     for field in scan_run_folders(new).schema if new else []:
-        fields.setdefault(field.name.lower(), field)
+        if field.name not in ORIGIN:
+            fields.setdefault(field.name.lower(), field)
     root.create()
     table.register(root, "parquet", [*fields.values(), _FOLDER_FIELD], [FOLDER_COLUMN])
     partitions = dict(
@@ -120,8 +126,12 @@ def publish_processed(spark: SparkSession, root: Location, table_name: str, feed
 
 
 def publish_curated(spark: SparkSession, root: Location, table_name: str, feed: Feed = EMPLOYEE_FEED) -> None:
-    """Register the curated zone and its days."""
+    """Register the curated zone and its days, and forget the days that are gone."""
     root, table = Folder.at(spark, root), CatalogTable(spark, table_name)
     root.create()
     table.register(root, "parquet", feed.curated_schema(spark).fields, PARTITION_COLUMNS)
-    table.add_partitions(day_partitions(root))
+    PublishedDays(table).settle(root)
+    registered = set(table.partitions())
+    days = {day_path(values): (values, folder) for values, folder in day_partitions(root)}
+    table.drop_partitions(map(day_values, registered - days.keys()))
+    table.add_partitions(days[path] for path in days.keys() - registered)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedgate.functions.columns import named
 from feedgate.operators.skew import lookup
 from feedgate.sinks.swap import REPLACED, finish_swaps, replace_entries
-from feedgate.sources.zones import scan_runs
+from feedgate.sources.zones import require_origins, scan_runs
 from feedgate.storage import STAGING, Folder, materialize, scratch_scope, write_once
 
 
@@ -42,12 +42,16 @@ def erase_employees(zones: Sequence[ErasableZone], ids: DataFrame, audit: Folder
 
     Returns, for each zone and source file, the rows before, erased and after, and stores those counts,
     without any id, under ``audit``. A stopped erasure loses no other row; run it again with the same folders.
+    A zone whose rows lack their file is refused first. On the zones of a workflow, call this in ``workflow.upkeep``.
 
     Afterwards no file below a zone holds an erased row. The files that did, and the zone's older
     versions and unfinished output, lie in ``to_destroy``, which must be on the same file system. This
     library deletes nothing that an earlier run wrote, so the erasure is complete only once the owner
     has destroyed that folder.
     """
+    for zone in zones:
+        finish_swaps(zone.root)
+        require_origins(zone.root, ["file_path"])
     listed = materialize(ids.select(_comparable(named(ids.columns[0])).alias("_id")).dropna().distinct(), "erased-ids")
     reports = [_erase(zone, listed, audit / zone.name, to_destroy / zone.name) for zone in zones]
     return reduce(DataFrame.union, reports)
@@ -59,7 +63,6 @@ def _comparable(employee: Column) -> Column:
 
 def _erase(zone: ErasableZone, listed: DataFrame, audit: Folder, to_destroy: Folder) -> DataFrame:
     root, spark = zone.root, zone.root.spark
-    finish_swaps(root)
     if names := [name for name, _ in root.entries()]:
         rows = zone.read()
         marked = lookup(

@@ -12,7 +12,7 @@ from feedgate.operators.conform import PARTITION_COLUMNS
 from feedgate.sinks.swap import finish_swaps, replace_entries
 from feedgate.sinks.zones import append_by_day
 from feedgate.sources.rows import ORIGIN
-from feedgate.sources.zones import scan_runs, zone_entries
+from feedgate.sources.zones import require_origins, scan_runs, zone_entries
 from feedgate.storage import Folder, materialize, scratch_scope
 
 WITHDRAWN_ON = "withdrawn_on"
@@ -22,14 +22,16 @@ WITHDRAWN_ON = "withdrawn_on"
 def revalidate(processed: Folder, curated: Folder, withdrawn: Folder, feed: Feed, processed_on: date) -> None:
     """Renew the flags by ``feed``'s rules, add the rows that now pass and withdraw those that now fail.
 
-    Rows are matched by ``file_path`` and ``line_no``, which both zones must have. Rows that stay keep
-    their day, and added ones are processed on ``processed_on``. Withdrawn rows go to their own table.
+    Rows are matched by ``file_path`` and ``line_no``; a zone that lacks them is refused before anything is
+    written. Rows that stay keep their day, and added ones are processed on ``processed_on``. Withdrawn rows go
+    to their own table. On the zones of a workflow, call this inside ``workflow.upkeep``.
 
     Each step compares what is stored with the rules and is swapped in whole. So after a stop the job is
     simply run again, and once it has finished, the same rules change nothing further.
     """
     for folder in (processed, curated, withdrawn):
         finish_swaps(folder)
+        require_origins(folder)
     if not (names := list(zone_entries(processed))):
         return
     _renew_flags(processed, names, feed)

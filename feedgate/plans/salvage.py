@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgate.functions.csv import is_blank
 from feedgate.operators.skew import lookup
 from feedgate.sources.csv_files import CsvTree
-from feedgate.sources.text_files import lines_through_tasks
+from feedgate.sources.text_files import fetch_as_blocks, lines_of_blocks
 from feedgate.storage import Folder, file_access, materialize, scratch_scope, write_once
 
 LOADED, SALVAGED, LOG = "loaded", "salvaged", "log"
@@ -27,7 +27,7 @@ def load_archives(inbox: Folder, output: Folder) -> bool:
 
     def write(staged: Folder) -> None:
         tree = CsvTree(inbox)
-        archives = tree.manifest(verify=True).where(F.col("file_path").endswith(".gz") & (F.col("codec") == "gzip"))
+        archives = tree.manifest().where(F.col("file_path").endswith(".gz") & (F.col("codec") == "gzip"))
         _rows(tree.lines(archives)).write.parquet((staged / LOADED).path)
         _salvaged_rows(inbox, archives.where("NOT readable")).write.parquet((staged / SALVAGED).path)
         archives.select("file_path", "codec", "read_error").write.parquet((staged / LOG).path)
@@ -58,9 +58,8 @@ def _rows(lines: DataFrame) -> DataFrame:
 
 def _salvaged_rows(inbox: Folder, damaged: DataFrame) -> DataFrame:
     """Spark's text source would fail on these files, so tasks unpack them as far as they go."""
-    lines = materialize(
-        _rows(lines_through_tasks(damaged, file_access(inbox.spark, [inbox.path]).salvage)), "salvaged-lines"
-    )
+    blocks = fetch_as_blocks(damaged, file_access(inbox.spark, [inbox.path]).salvage)
+    lines = materialize(_rows(lines_of_blocks(blocks)), "salvaged-lines")
     headers = lines.groupBy("location").agg(F.min("line_no").alias("header_no"))
     files = materialize(damaged.select("location", "file_path").join(headers, "location"), "salvaged-files")
     rows = lookup(lines, files, "location", spread_by=F.col("line_no")).where("line_no > header_no")

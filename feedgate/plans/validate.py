@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.feeds import EMPLOYEE_FEED, Feed
+from feedgate.functions.columns import named
 from feedgate.sinks.bookmark import Bookmark, PendingRun
 from feedgate.sinks.zones import run_folder_name, write_run_folder
 from feedgate.sources.catalog import CatalogTable
 from feedgate.sources.csv_files import feed_tree, merge_names
 from feedgate.sources.manifest import list_files, probe_files
-from feedgate.sources.rows import named_values
+from feedgate.sources.rows import ORIGIN, named_values
 from feedgate.storage import Folder, Location, scratch_scope
 
+# A sender's column of such a name would pass for the origin, and is stored with "raw_" before it.
+RESERVED = re.compile(f"(raw_)*({'|'.join(ORIGIN)})", re.IGNORECASE)
+
 
 @scratch_scope()
 def validate(
@@ -25,14 +30,18 @@ def validate(
     progress_root: Location | None = None,
     feed: Feed = EMPLOYEE_FEED,
     files: DataFrame | None = None,
+    wave_files: int | None = None,
 ) -> Folder | None:
     """Flag the rows of the CSV tree that ``raw_table`` names and write them to a run folder.
 
     With ``progress_root`` only files that no earlier run has consumed are read. Returns the run
-    folder, or None if there were no rows and nothing was written. The rows are not shuffled.
+    folder, or None if there were no rows and nothing was written. Each file is scanned once and no row is
+    shuffled. Every row is stored with its origin: ``file_path``, and a ``line_no`` that rises through the file.
+
+    A run takes a backlog of any size, ``wave_files`` at a time, and commits it as a whole.
     ``files`` is the tree's manifest, or that of its new files, if the caller has already taken it.
     """
-    wrote = stage_validation(spark, raw_table, output_root, run_time, progress_root, feed, files).commit()
+    wrote = stage_validation(spark, raw_table, output_root, run_time, progress_root, feed, files, wave_files).commit()
     return Folder.at(spark, output_root) / run_folder_name(run_time) if wrote else None
 
 
@@ -44,6 +53,7 @@ def stage_validation(
     progress_root: Location | None = None,
     feed: Feed = EMPLOYEE_FEED,
     files: DataFrame | None = None,
+    wave_files: int | None = None,
 ) -> PendingRun:
     """``validate`` up to its commit, for callers that inspect the output before it is published."""
     tree, output = feed_tree(CatalogTable(spark, raw_table).location()), Folder.at(spark, output_root)
@@ -58,5 +68,8 @@ def stage_validation(
             raise FileExistsError(f"{output} already holds a run of {run_time}")
         found = {name.lower() for name in contents.columns}
         columns = merge_names([name for name in feed.columns if name.lower() in found], contents.columns)
-        write_run_folder(feed.flag(named_values(tree, files, columns)), staged, run_time)
+        stored = [f"raw_{name}" if RESERVED.fullmatch(name) else name for name in columns]
+        for wave in tree.waves(files, wave_files):
+            rows = named_values(tree, wave, columns, keep=ORIGIN).toDF(*ORIGIN, *stored)
+            write_run_folder(feed.flag(rows.select(*map(named, stored), *ORIGIN)), staged, run_time)
     return PendingRun(staged, output, files if contents.has_files else None, bookmark)

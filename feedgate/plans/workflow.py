@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,9 @@ from feedgate.storage import Folder, Location, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# The progress folders of the two jobs.
+VALIDATED, CURATED = "validate", "curate"
+
 
 @dataclass(frozen=True)
 class Zone:
@@ -48,21 +51,50 @@ def run_workflow(
 
     A stage starts only after the one before it succeeded. Each job keeps its own progress, so the
     workflow can simply be run again after a failure, and changes nothing if no file is new.
+    Wherever it stops, a reader of either table's name sees all rows of a run or none.
     """
     progress = Folder.at(spark, progress_root)
     with scratch_scope():
         with _stage("discover raw"):
-            files = _discover_new_files(spark, raw, Bookmark(progress / "validate"), feed)
+            files = _discover_new_files(spark, raw, Bookmark(progress / VALIDATED), feed)
         with _stage("validate"):
-            validate(spark, raw.table, processed.root, run_time, progress / "validate", feed, files)
+            validate(spark, raw.table, processed.root, run_time, progress / VALIDATED, feed, files)
+    _publish_and_curate(spark, processed, curated, progress, run_time.date(), feed)
+    return CatalogTable(spark, (curated or processed).table).read()
+
+
+@contextmanager
+def upkeep(
+    spark: SparkSession,
+    processed: Zone,
+    curated: Zone,
+    progress_root: Location,
+    today: date,
+    feed: Feed = EMPLOYEE_FEED,
+) -> Iterator[tuple[Folder, Folder]]:
+    """The folders of a workflow's two zones, for a job that rewrites them, such as revalidation or erasure.
+
+    What a stopped workflow has left undone is finished first, so that both zones hold the same runs.
+    Afterwards the tables are published again.
+    """
+    progress, roots = Folder.at(spark, progress_root), [Folder.at(spark, zone.root) for zone in (processed, curated)]
+    Bookmark.resume(progress / VALIDATED, roots[0])
+    _publish_and_curate(spark, processed, curated, progress, today, feed)
+    yield roots[0], roots[1]
+    publish_processed(spark, processed.root, processed.table, feed)
+    publish_curated(spark, curated.root, curated.table, feed)
+
+
+def _publish_and_curate(
+    spark: SparkSession, processed: Zone, curated: Zone | None, progress: Folder, today: date, feed: Feed
+) -> None:
     with _stage("publish processed"):
         publish_processed(spark, processed.root, processed.table, feed)
     if curated:
         with _stage("curate"):
-            curate(spark, processed.table, curated.root, run_time.date(), progress / "curate", feed)
+            curate(spark, processed.table, curated.root, today, progress / CURATED, feed, curated_table=curated.table)
         with _stage("publish curated"):
             publish_curated(spark, curated.root, curated.table, feed)
-    return CatalogTable(spark, (curated or processed).table).read()
 
 
 def _discover_new_files(spark: SparkSession, raw: Zone, validated: Bookmark, feed: Feed) -> DataFrame:

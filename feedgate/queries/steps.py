@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from feedgate.contracts import Contract, Contracts
+from feedgate.contracts import Contracts
 from feedgate.feeds import BIRTH_DATE_ISO, EMPLOYEE_FEED, NAME_LETTERS
 from feedgate.operators import conform, flags, gate
 from feedgate.operators.employees import valid_records
@@ -19,7 +19,7 @@ from feedgate.sinks.zones import append_by_day, write_run_folder
 from feedgate.sources.archive import Archive
 from feedgate.sources.csv_files import CsvTree
 from feedgate.sources.rows import ORIGIN, rows_by_contract
-from feedgate.storage import materialize, scratch_folder
+from feedgate.storage import scratch_folder
 
 EXAMPLE_RULES = (
     ("emp_id", "null"),
@@ -104,8 +104,8 @@ def check_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).manifest.select("file_path", gate.check_size().alias("error"))
 
 
-def check_files_readable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery, with an error if reading its header fails."""
+def check_listing_readable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery, with an error if reading it failed when it was archived."""
     return Archive(spark, data_dir).manifest.select("file_path", gate.check_readable().alias("error"))
 
 
@@ -166,15 +166,8 @@ def annotate_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_annotated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the annotated rows as headed CSV per contract and read them back, ``exception`` last."""
     archive, output = Archive(spark, data_dir), scratch_folder(spark, "vendor-output")
-    contracts = archive.contracts
-    # The archive holds all contracts' lines in one table, which is split once and not read by each.
-    rows = materialize(_annotation(archive, contracts).rows(), "annotated", partition_by=("contract_id",))
-
-    def write(contract: Contract) -> None:
-        vendor_output.append_annotated_csv(rows.where(rows.contract_id == contract.contract_id), contract, output)
-
     output.create()
-    vendor_output.for_each_contract(spark, vendor_output.contracts_in(rows, contracts), write)
+    _annotation(archive, archive.contracts).append_to(output)
     return vendor_output.read_annotated_csv(CsvTree(output))
 
 

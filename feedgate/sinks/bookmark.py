@@ -4,46 +4,68 @@ A run writes its output to a hidden folder, records its inputs, and only then mo
 into place. Recording is the commit: a run that stops before it leaves nothing visible, and the
 next run finishes the move of one that stops after it. New inputs are found by an anti-join, so
 their age does not matter and no process holds the list. Runs of one job must not overlap.
+
+Each run adds a folder to the progress. Whenever there are ``MERGE_FAN_IN`` of one tier, they are merged
+into one of the next, so a job opens few folders and rewrites each path only a few times in its life.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from feedgate.sinks.swap import finish_swaps, replace_entries
 from feedgate.storage import STAGING, Folder, TemporaryFolder, write_once
 
+MERGE_FAN_IN = 16
+
+# Moves what a run has staged into its output folder. A second call must finish a stopped one.
+Publish = Callable[[Folder, Folder], None]
+
 
 @dataclass(frozen=True)
 class Bookmark:
-    """The ``progress`` folder belongs to one job and one output folder.
-
-    ``publish_first`` names an output subfolder that must become visible before the others.
-    """
+    """The ``progress`` folder belongs to one job and one output folder."""
 
     progress: Folder
-    publish_first: str | None = None
 
     @classmethod
-    def resume(cls, progress: Folder, output: Folder, publish_first: str | None = None) -> Bookmark:
+    def resume(cls, progress: Folder, output: Folder, publish: Publish = Folder.move_contents_to) -> Bookmark:
         """Open the bookmark and publish what a run committed but did not get to move."""
         for staged in (output / STAGING).subfolders():
             if (progress / staged.name).exists():
-                staged.move_contents_to(output, publish_first)
-        return cls(progress, publish_first)
+                publish(staged, output)
+        # Only now may the runs lose the names by which their output is recognised.
+        bookmark = cls(progress)
+        bookmark._merge_runs()
+        return bookmark
 
     def unseen(self, inputs: DataFrame) -> DataFrame:
         """The rows of ``inputs`` whose ``file_path`` no committed run has consumed."""
-        if not self.progress.exists():
-            return inputs
-        consumed = self.progress.spark.read.schema("file_path string").option("recursiveFileLookup", True)
-        return inputs.join(consumed.parquet(self.progress.pattern), "file_path", "left_anti")
+        finish_swaps(self.progress)
+        runs = self.progress.subfolders()
+        return inputs.join(self._consumed(runs), "file_path", "left_anti") if runs else inputs
 
     def record(self, run_name: str, inputs: DataFrame) -> None:
         paths = inputs.select("file_path").hint("rebalance")
         write_once(self.progress / run_name, lambda folder: paths.write.parquet(folder.path))
 
+    def _consumed(self, runs: list[Folder]) -> DataFrame:
+        return self.progress.spark.read.schema("file_path string").parquet(*(run.pattern for run in runs))
+
+    def _merge_runs(self) -> None:
+        finish_swaps(self.progress)
+        for tier in range(max(map(_tier, self.progress.subfolders()), default=0) + 1):
+            runs = [run for run in self.progress.subfolders() if _tier(run) == tier]
+            if len(runs) < MERGE_FAN_IN:
+                continue
+            writer, name = self._consumed(runs).hint("rebalance").write, f"tier-{tier + 1}-{uuid.uuid4().hex}"
+            replace_entries(self.progress, [run.name for run in runs], lambda new: writer.parquet((new / name).path))
+
 
 @dataclass(frozen=True)
 class PendingRun:
@@ -53,12 +75,18 @@ class PendingRun:
     output: Folder
     inputs: DataFrame | None = None
     bookmark: Bookmark | None = None
+    publish: Publish = Folder.move_contents_to
 
     def commit(self) -> bool:
         """Record the progress and publish the output. Returns whether there was any output."""
         has_output = bool(self.staged.subfolders())
         if self.bookmark and self.inputs is not None:
             self.bookmark.record(self.staged.name, self.inputs)
-        self.staged.move_contents_to(self.output, self.bookmark and self.bookmark.publish_first)
+        self.publish(self.staged, self.output)
         self.staged.discard()
         return has_output
+
+
+def _tier(run: Folder) -> int:
+    merged = re.match(r"tier-(\d+)-", run.name)
+    return int(merged[1]) if merged else 0

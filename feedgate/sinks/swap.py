@@ -7,6 +7,7 @@ deleted: the old entries are kept under ``_replaced`` for their owner to expire.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from urllib.parse import quote, unquote
 
@@ -27,6 +28,12 @@ def replace_entries(folder: Folder, names: Iterable[str], write: Callable[[Folde
     finish_swaps(folder)
 
 
+def add_entries(folder: Folder, written: Folder) -> None:
+    """Add the contents of ``written``, a finished folder on the same file system, which is gone afterwards."""
+    written.rename_to(folder / _COMMITTED / uuid.uuid4().hex / _NEW)
+    finish_swaps(folder)
+
+
 def finish_swaps(folder: Folder) -> None:
     """Carry out the exchanges that were committed. Every step may be repeated."""
     for swap in (folder / _COMMITTED).subfolders():

@@ -16,9 +16,9 @@ def run_folder_name(run_time: datetime) -> str:
 
 
 def write_run_folder(rows: DataFrame, root: Folder, run_time: datetime) -> Folder:
-    """Write ``rows``, unpartitioned, to a new folder named for the run."""
+    """Add ``rows``, unpartitioned, to the folder named for the run."""
     folder = root / run_folder_name(run_time)
-    rows.write.parquet(folder.path)
+    rows.write.mode("append").parquet(folder.path)
     return folder
 
 
@@ -36,3 +36,11 @@ def day_partitions(root: Folder) -> Iterator[tuple[dict[str, str], Folder]]:
         for month in year.subfolders():
             for day in month.subfolders():
                 yield dict(folder.name.split("=") for folder in (year, month, day)), day
+
+
+def day_path(values: dict[str, str]) -> str:
+    return "/".join(f"{name}={value}" for name, value in values.items())
+
+
+def day_values(path: str) -> dict[str, str]:
+    return dict(part.split("=") for part in path.split("/"))

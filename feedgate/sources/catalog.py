@@ -6,16 +6,16 @@ import itertools
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from feedgate.functions.columns import quoted
 from feedgate.functions.text import first_folder
 from feedgate.sources.csv_files import scan_csv_tree
+from feedgate.sources.manifest import FOLDER_COLUMN
 from feedgate.storage import Folder
 
-FOLDER_COLUMN = "partition_0"
 PARTITIONS_PER_STATEMENT = 500
 
 PartitionValues = Mapping[str, object]
@@ -45,14 +45,17 @@ class CatalogTable:
         partitioning = description.get("partition_columns", [])
         return [column["name"] for column in description["columns"] if column["name"] not in partitioning]
 
-    def read(self) -> DataFrame:
-        """The table's rows. A CSV table also has ``file_path``.
+    def read(self, partitions: Column | str | None = None) -> DataFrame:
+        """The rows of the table, or of the ``partitions`` that meet a condition. A CSV table also has ``file_path``.
 
-        Use this rather than ``spark.table`` for CSV, which would bind all files by position.
+        Use this rather than ``spark.table`` for CSV, which would bind all files by position. The condition
+        is applied before any folder is listed or file probed; a filter on the result would come after both.
         """
+        condition = F.expr(partitions) if isinstance(partitions, str) else partitions
         if self._describe()["provider"].lower() != "csv":
-            return self.spark.table(self._identifier)
-        rows = scan_csv_tree(self.location(), self.columns())
+            rows = self.spark.table(self._identifier)
+            return rows if condition is None else rows.where(condition)
+        rows = scan_csv_tree(self.location(), self.columns(), condition)
         return rows.select(first_folder(F.col("file_path")).alias(FOLDER_COLUMN), "*")
 
     def register(
@@ -105,6 +108,18 @@ class CatalogTable:
         while batch := list(itertools.islice(clauses, PARTITIONS_PER_STATEMENT)):
             self.spark.sql(f"ALTER TABLE {self._identifier} DROP IF EXISTS {', '.join(batch)}")
 
+    def point_partition(self, values: PartitionValues, folder: Folder) -> None:
+        """From now on, read a partition from another folder."""
+        self.spark.sql(f"ALTER TABLE {self._identifier} {_partition(values)} SET LOCATION {_literal(folder)}")
+        self.spark.catalog.refreshTable(self._identifier)
+
+    def note(self, name: str) -> str:
+        """The value of a table property, or ``""``."""
+        return self._describe().get("table_properties", {}).get(name, "")
+
+    def set_note(self, name: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._identifier} SET TBLPROPERTIES ({_literal(name)} = {_literal(value)})")
+
     def _describe(self) -> dict:
         if not self.exists():
             raise UnknownTableError(self.name)

@@ -7,23 +7,24 @@ to names afterwards (see ``sources.rows``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedgate.functions.csv import Quoting, is_blank, split_fields
-from feedgate.operators.skew import lookup
-from feedgate.sources.manifest import list_files, probe_files, verify_archives
+from feedgate.operators.numbering import numbered
+from feedgate.sources.layouts import lines_after_header
+from feedgate.sources.manifest import Depth, list_files, probe_files
 from feedgate.sources.rows import named_values
-from feedgate.sources.text_files import TextFile, read_lines
 from feedgate.storage import Folder, collect_at_most
 
 MAX_COLUMNS = 10_000
 # Spark's file sources hold the path of every file that they read in one process.
 MAX_FILES_PER_READ = 2_000_000
-MAX_BROADCAST_BYTES = 256 << 20
+# Jobs stay well below that, by reading any number of files in waves of this many.
+WAVE_FILES = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,59 +46,49 @@ class Contents:
 
 @dataclass(frozen=True)
 class CsvReader:
-    """Reads the files of a manifest, plain or, if the name ends in ``.gz``, gzip.
+    """Reads the files of a manifest, plain or gzip, each once and with one parser, whatever its size or name.
 
-    Every file is read as lines and parsed by ``split_fields``, whatever its size or name.
+    ``keep`` may name ``file_path``, ``line_no`` and columns of the manifest that many files share a value of.
     """
 
     quoting: Quoting = Quoting.BACKSLASH
-    plan: tuple[Row, ...] | None = None
-
-    def planned_for(self, files: DataFrame, *columns: str) -> CsvReader:
-        """A reader for many reads of ``files`` or of parts of them, which looks up their locations only once."""
-        weight = F.octet_length(F.to_json(F.struct("*"))).alias("weight")
-        listed = files.where("has_rows").select("location", "size", weight, *columns)
-        return replace(self, plan=tuple(collect_at_most(listed, MAX_FILES_PER_READ, "files in one read")))
-
-    def narrowed_to(self, files: DataFrame) -> CsvReader:
-        return self.planned_for(files)
-
-    def only(self, **values: object) -> CsvReader:
-        """A planned reader, limited to the files that have these values in the columns it was planned with."""
-        return replace(self, plan=tuple(file for file in self.plan if all(file[k] == v for k, v in values.items())))
 
     def fields(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` and ``fields`` for every row of every file. A file listed twice gives its rows twice."""
-        filled = self._after_header(files, keep).where(~is_blank(F.col("line_text")))
+        """``keep`` and ``fields`` for every row of every file. ``line_no`` orders a file's rows and may have gaps."""
+        filled = lines_after_header(files, keep, MAX_FILES_PER_READ).where(~is_blank(F.col("line_text")))
         return filled.select(*keep, split_fields(F.col("line_text"), self.quoting).alias("fields"))
 
     def lines(self, files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
-        """``keep``, ``line_no`` and ``line_text`` of the lines after each header, counted from 1."""
-        return self._after_header(files, keep).select(*keep, "line_no", "line_text")
+        """``keep``, the true ``line_no`` and ``line_text`` of the lines after each header.
 
-    def _after_header(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
-        plan = self.planned_for(files).plan if self.plan is None else self.plan
-        distinct = {TextFile(file.location, file.size) for file in plan}
-        lines = read_lines(files.sparkSession, sorted(distinct))
-        described = files.where("has_rows").select(*dict.fromkeys(["location", "header_no", *keep]))
-        if sum(file.weight for file in plan) <= MAX_BROADCAST_BYTES:
-            joined = lines.join(F.broadcast(described), "location")
-        else:
-            joined = lookup(lines, described, "location", spread_by=F.col("line_no"))
-        return joined.where("line_no > header_no")
+        The numbers cost a further pass over those plain files that are large enough to be split.
+        """
+        lines = lines_after_header(files, keep, MAX_FILES_PER_READ, consecutive=True)
+        return lines.select(*keep, "line_no", "line_text")
 
+    def waves(self, files: DataFrame, size: int | None = None) -> Iterator[DataFrame]:
+        """A manifest in parts of at most ``size`` files, by default ``WAVE_FILES``. No file is in two of them."""
+        size = min(size or WAVE_FILES, MAX_FILES_PER_READ)
+        if files.count() <= size:
+            yield files
+            return
+        queue, total = numbered(files.dropDuplicates(["file_path"]), "_place", "file_path")
+        for first in range(0, total, size):
+            yield queue.where(F.col("_place").between(first, first + size - 1)).drop("_place")
 
-@dataclass(frozen=True)
-class CsvTree:
+
+class CsvTree(CsvReader):
     """The CSV files below ``root``."""
 
-    root: Folder
-    quoting: Quoting = Quoting.BACKSLASH
+    def __init__(self, root: Folder, quoting: Quoting = Quoting.BACKSLASH):
+        super().__init__(quoting)
+        self.root = root
 
-    def manifest(self, verify: bool = False, written_by_spark: bool = False) -> DataFrame:
-        """Without ``verify`` only first bytes are read, and a large archive that is cut off fails its read."""
-        files = probe_files(self.root, list_files(self.root, written_by_spark), self.quoting)
-        return verify_archives(files, self.quoting) if verify else files
+    def manifest(
+        self, depth: Depth = Depth.TEXT, written_by_spark: bool = False, folders: Column | None = None
+    ) -> DataFrame:
+        """See ``list_files`` for what narrows it."""
+        return probe_files(self.root, list_files(self.root, written_by_spark, folders), self.quoting, depth)
 
     def inspect(self, files: DataFrame) -> Contents:
         """Sum up a manifest in one job. Case does not tell column names apart."""
@@ -114,25 +105,16 @@ class CsvTree:
             unreadable=next((row.bad for row in found if row.bad), None),
         )
 
-    def fields(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return CsvReader(self.quoting).fields(files, keep)
-
-    def lines(self, files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
-        return CsvReader(self.quoting).lines(files, keep)
-
-    def narrowed_to(self, files: DataFrame) -> CsvReader:
-        return CsvReader(self.quoting).planned_for(files)
-
 
 def feed_tree(root: Folder) -> CsvTree:
     """A feed's raw zone, whose files double their quotes as RFC 4180 has it."""
     return CsvTree(root, Quoting.DOUBLED)
 
 
-def scan_csv_tree(root: Folder, known_columns: Sequence[str] = ()) -> DataFrame:
-    """Every row below ``root`` as ``file_path`` and the union of all files' columns, as text."""
+def scan_csv_tree(root: Folder, known_columns: Sequence[str] = (), folders: Column | None = None) -> DataFrame:
+    """Every row below ``root``, or in some of its ``folders``, as ``file_path`` and all files' columns as text."""
     tree = feed_tree(root)
-    files = tree.manifest()
+    files = tree.manifest(folders=folders)
     columns = merge_names(known_columns, tree.inspect(files).require_readable().columns)
     return named_values(tree, files, columns, keep=["file_path"])
 

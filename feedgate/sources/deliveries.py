@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +40,7 @@ class Deliveries:
     @classmethod
     def in_folder(cls, root: Folder) -> Deliveries:
         tree = CsvTree(root)
-        files = tree.manifest(verify=True)
+        files = tree.manifest()
         return cls(files, tree.lines(files))
 
     def readable_files(self) -> DataFrame:
@@ -58,6 +58,10 @@ class Deliveries:
             self, lines=lines if len(paths) > MAX_NAMED_FILES else lines.where(F.col("file_path").isin(paths))
         )
 
+    def waves(self, files: DataFrame) -> Iterator[DataFrame]:
+        """As for ``RowSource``. A table of lines is read at once, however many files it holds."""
+        yield files.dropDuplicates(["file_path"])
+
     def filled_lines(self) -> DataFrame:
         return self.lines.where(~is_blank(F.col("line_text")))
 

@@ -1,9 +1,8 @@
-"""The file access that runs inside tasks: list, probe, write and move.
+"""The file access that runs inside tasks: list, probe, unpack, write, copy and move.
 
-Spark's file sources hide empty files and names that start with ``_`` or ``.``, and cannot look at
-only the first bytes of a file. These ``mapInArrow`` functions fill that gap. They fetch rows only from
-files that Spark cannot open. The module is pickled by value and imports nothing from the package,
-so executors need only pyarrow.
+Spark's file sources hide empty files and names that start with ``_`` or ``.``, cannot look at only the
+first bytes of a file, and fail a whole job on one damaged archive. These ``mapInArrow`` functions fill
+those gaps. The module is pickled by value and imports nothing from the package, so executors need only pyarrow.
 
 A *location* is a fully qualified Hadoop path, such as ``s3a://bucket/a b.csv``.
 """
@@ -16,6 +15,7 @@ import gzip
 import io
 import itertools
 import posixpath
+import re
 import sys
 import uuid
 import zlib
@@ -31,9 +31,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GZIP_MAGIC = b"\x1f\x8b"
-CHUNK_SIZE = 1 << 22
-# An archive of this size is fetched whole with its first bytes, so checking its end costs nothing.
-SMALL_ARCHIVE_BYTES = 1 << 16
+CHUNK_SIZE = 1 << 16
+BUFFER_BYTES = 1 << 16
+BATCH_CHARACTERS = 1 << 22
 ENTRIES_PER_BATCH = 10_000
 DAMAGE = (gzip.BadGzipFile, zlib.error, EOFError)
 
@@ -46,6 +46,8 @@ S3_SETTINGS = {
     "region": "endpoint.region",
     "endpoint_override": "endpoint",
 }
+# Settings of other connectors that say where a store is or who may use it, which tasks must not ignore.
+ACCESS_SETTING = re.compile(r"account|auth|credential|endpoint|\.url|secret|token")
 
 ENTRY_SCHEMA = pa.schema([("file_path", pa.string()), ("is_folder", pa.bool_())])
 PROBE_SCHEMA = pa.schema(
@@ -55,11 +57,15 @@ PROBE_SCHEMA = pa.schema(
         ("stored_gzip", pa.bool_()),
         ("header_line", pa.string()),
         ("header_no", pa.int64()),
+        ("header_offset", pa.int64()),
         ("has_rows", pa.bool_()),
         ("crlf", pa.bool_()),
         ("read_error", pa.string()),
     ]
 )
+BLOCK_SCHEMA = pa.schema(
+    {"file_no": "int64", "location": "string", "first_line_no": "int64", "text": "string", "damage": "string"}
+)
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -78,7 +84,12 @@ class Store:
         parts = urlsplit(uri)
         if parts.scheme == "hdfs":
             return cls(prefix, uri, {"extra_conf": {f"dfs.{k}": v for k, v in settings_under("dfs.").items()}})
+        if parts.scheme == "file":
+            return cls(prefix, uri)
         if parts.scheme not in ("s3", "s3a", "s3n"):
+            family = "azure" if parts.scheme.startswith(("abfs", "wasb")) else parts.scheme
+            if unmet := sorted(filter(ACCESS_SETTING.search, settings_under(f"fs.{family}."))):
+                raise ValueError(f"Tasks cannot open {prefix} with the session's setting fs.{family}.{unmet[0]}")
             return cls(prefix, uri)
         settings = settings_under("fs.s3a.") | settings_under(f"fs.s3a.bucket.{parts.netloc}.")
         options = {option: settings[name] for option, name in S3_SETTINGS.items() if settings.get(name)}
@@ -117,13 +128,31 @@ class FileAccess:
         while some := list(itertools.islice(entries, ENTRIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, ENTRY_SCHEMA)
 
-    def probe(self, whole_archives: bool, batches: Batches) -> Batches:
-        """Append the columns of ``PROBE_SCHEMA``. They are all null for a file that is not there."""
+    def probe(self, by_content: bool, batches: Batches) -> Batches:
+        """Append the columns of ``PROBE_SCHEMA``, from first bytes. They are all null for a file that is not there.
+
+        A file is taken for gzip by its name, or else ``by_content``.
+        """
         for batch in batches:
-            facts = [self._probe(location, whole_archives) for location in batch["location"].to_pylist()]
+            facts = [self._probe(location, by_content) for location in batch["location"].to_pylist()]
             found = pa.RecordBatch.from_pylist(facts, PROBE_SCHEMA)
             yield pa.RecordBatch.from_arrays(batch.columns + found.columns, batch.schema.names + found.schema.names)
 
+    def unpack(self, batches: Batches) -> Batches:
+        """Read each file to its end, and give rows of ``BLOCK_SCHEMA``.
+
+        There is one for each chunk of a file whose ``keep_text`` is true, and one with the ``damage`` of a file
+        that cannot be read to its end. Its chunks so far are then void, and the next file is read.
+        """
+        rows, characters = [], 0
+        for row in (row for batch in batches for file in batch.to_pylist() for row in self._unpack(**file)):
+            rows.append(row)
+            characters += len(row.get("text", ""))
+            if characters >= BATCH_CHARACTERS or len(rows) >= ENTRIES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
+                rows, characters = [], 0
+        yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
+
     def fetch(self, batches: Batches) -> Batches:
         """``location``, ``first_line_no`` and ``text`` of each chunk of whole lines, which end in line feeds."""
         return _in_chunks(batches, self._chunks)
@@ -158,6 +187,16 @@ class FileAccess:
                 filesystem.move(old, new)
         yield from ()
 
+    def copy(self, source: str, target: str, batches: Batches) -> Batches:
+        """Copy each ``file_path`` that the target folder lacks. It gets its name only when it is complete."""
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            (filesystem, old), (_, new) = self.resolve(f"{source}/{path}"), self.resolve(f"{target}/{path}")
+            if not filesystem.get_file_info(new).is_file:
+                unfinished = self.resolve(f"{target}/_{uuid.uuid4().hex}")[1]
+                filesystem.copy_file(old, unfinished)
+                filesystem.move(unfinished, new)
+        yield from ()
+
     def resolve(self, location: str) -> tuple[fs.FileSystem, str]:
         for store in self.stores:
             if f"{location}/".startswith(f"{store.prefix}/"):
@@ -177,7 +216,7 @@ class FileAccess:
             if not (recursive and is_folder) and info.path not in checksums:
                 yield {"file_path": info.path.removeprefix(f"{base}/"), "is_folder": is_folder}
 
-    def _probe(self, location: str | None, whole_archives: bool) -> dict:
+    def _probe(self, location: str | None, by_content: bool) -> dict:
         """Transient errors of the storage are raised, so that the task is retried and no sound file is rejected."""
         if location is None:
             return {}
@@ -196,16 +235,24 @@ class FileAccess:
         try:
             with self._bytes(location) as stored:
                 found["stored_gzip"] = stored.peek(2).startswith(GZIP_MAGIC)
-                if location.endswith(".gz") or not found["stored_gzip"]:
-                    read_on = location.endswith(".gz") and (whole_archives or info.size <= SMALL_ARCHIVE_BYTES)
-                    found |= _peek(_text(stored, location), read_on)
+                as_gzip = found["stored_gzip"] if by_content else location.endswith(".gz")
+                if as_gzip or not found["stored_gzip"]:
+                    found |= _peek(_text(stored, as_gzip))
         except (*DAMAGE, PermissionError) as error:
             found["read_error"] = str(error)
         return found
 
+    def _unpack(self, file_no: int, location: str, keep_text: bool) -> Iterator[dict]:
+        try:
+            for line_no, text in _numbered(self._chunks(location)):
+                if keep_text:
+                    yield {"file_no": file_no, "location": location, "first_line_no": line_no, "text": text}
+        except DAMAGE as error:
+            yield {"file_no": file_no, "damage": str(error)}
+
     def _chunks(self, location: str) -> Iterator[str]:
         with self._bytes(location) as stored:
-            text = _text(stored, location)
+            text = _text(stored, stored.peek(2).startswith(GZIP_MAGIC))
             while chunk := text.read(CHUNK_SIZE) + text.readline():
                 yield chunk.removesuffix("\n")
 
@@ -223,35 +270,40 @@ class FileAccess:
     @contextmanager
     def _bytes(self, location: str) -> Iterator[io.BufferedReader]:
         filesystem, path = self.resolve(location)
-        with io.BufferedReader(filesystem.open_input_stream(path, compression=None), SMALL_ARCHIVE_BYTES) as stored:
+        with io.BufferedReader(filesystem.open_input_stream(path, compression=None), BUFFER_BYTES) as stored:
             yield stored
 
 
-def _text(stored: io.BufferedReader, location: str) -> io.TextIOWrapper:
-    decoded = gzip.GzipFile(fileobj=stored) if location.endswith(".gz") else stored
-    return io.TextIOWrapper(decoded, encoding="utf-8-sig", errors="replace")
+def _text(stored: io.BufferedReader, as_gzip: bool) -> io.TextIOWrapper:
+    return io.TextIOWrapper(gzip.GzipFile(fileobj=stored) if as_gzip else stored, "utf-8-sig", errors="replace")
 
 
-def _peek(text: io.TextIOWrapper, read_on: bool) -> dict:
-    """The header, and whether a row follows. Only by reading on does a cut-off archive show."""
-    header_no, header_line = _next_filled_line(text)
-    crlf, has_rows = text.newlines == "\r\n", _next_filled_line(text)[1] != ""
-    while read_on and text.buffer.read(CHUNK_SIZE):
-        pass
-    return {"header_line": header_line, "header_no": header_no, "has_rows": has_rows, "crlf": crlf}
+def _peek(text: io.TextIOWrapper) -> dict:
+    """The header, a byte offset at or before which it starts, and whether a row follows."""
+    header_no, offset, header_line = _next_filled_line(text)
+    crlf, has_rows = text.newlines == "\r\n", _next_filled_line(text)[2] != ""
+    place = {"header_no": header_no, "header_offset": len(codecs.BOM_UTF8) + offset}
+    return {"header_line": header_line, **place, "has_rows": has_rows, "crlf": crlf}
 
 
-def _next_filled_line(text: io.TextIOWrapper) -> tuple[int, str]:
-    """How many lines were read up to the next one that is not blank, and that line or ``""``."""
+def _next_filled_line(text: io.TextIOWrapper) -> tuple[int, int, str]:
+    """The number of the next line that is not blank, the most bytes that precede it, and that line or ``""``."""
+    offset = 0
     for count, line in enumerate(iter(text.readline, ""), start=1):
         if line.strip(" \n"):
-            return count, line.removesuffix("\n")
-    return 0, ""
+            return count, offset, line.removesuffix("\n")
+        offset += len(line) + 1
+    return 0, 0, ""
+
+
+def _numbered(chunks: Iterator[str]) -> Iterator[tuple[int, str]]:
+    line_no = 1
+    for text in chunks:
+        yield line_no, text
+        line_no += text.count("\n") + 1
 
 
 def _in_chunks(batches: Batches, chunks_of: Callable[[str], Iterator[str]]) -> Batches:
     for location in (location for batch in batches for location in batch["location"].to_pylist()):
-        line_no = 1
-        for text in chunks_of(location):
+        for line_no, text in _numbered(chunks_of(location)):
             yield pa.record_batch({"location": [location], "first_line_no": [line_no], "text": [text]})
-            line_no += text.count("\n") + 1

@@ -1,4 +1,4 @@
-"""Manifests: one row per file, saying what can be known about it without reading its rows.
+"""Manifests: one row per file, saying what can be known about it without parsing its rows.
 
 =============  ==========================================================================
 ``file_path``  relative to the root of the tree, or the full path or URI that was asked about
@@ -10,6 +10,10 @@
 ``header``     its column names, from ``header_line``; none unless it is readable
 ``landed_at``  when it appeared
 =============  ==========================================================================
+
+A cut-off archive shows only at its end. So every gzip file, whatever its size, is inflated once while the
+manifest is taken. That pass gives the verdict and, if rows will be read, stores the text as small blocks that
+any number of tasks can parse.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import datetime
+from enum import Enum, auto
 from functools import partial
 
 import pyarrow as pa
@@ -30,37 +35,55 @@ from feedgate.functions.columns import optional_column, with_pinned
 from feedgate.functions.csv import Quoting, header_names
 from feedgate.functions.dates import timestamp_literal
 from feedgate.operators.skew import deal_out
-from feedgate.sources.file_tasks import ENTRY_SCHEMA, PROBE_SCHEMA, SMALL_ARCHIVE_BYTES
-from feedgate.storage import STORE_PATTERN, Folder, collect_at_most, file_access, materialize
+from feedgate.sources.file_tasks import BLOCK_SCHEMA, ENTRY_SCHEMA, PROBE_SCHEMA
+from feedgate.sources.text_files import CLOSED_TO_SPARK
+from feedgate.storage import STORE_PATTERN, Folder, collect_at_most, file_access, materialize, scratch_table
 
 # Folder levels whose entries are dealt out anew, before each task lists its subtrees whole.
 FAN_OUT_LEVELS = 3
 MAX_STORES = 1000
-VERIFIED_BYTES_PER_TASK = 64 << 20
+PACKED_BYTES_PER_TASK = 64 << 20
+# Row groups of unpacked blocks are small, since a reader holds one whole and a split takes whole ones.
+BLOCKS_PER_ROW_GROUP = 128
+FOLDER_COLUMN = "partition_0"
 # Success markers and unfinished output of Spark's own writers.
 BOOKKEEPING = r"(^|/)(_SUCCESS|_temporary/.*|_staging/.*)\z"
 EPOCH = datetime(1970, 1, 1)
 
 
+class Depth(Enum):
+    """How far a manifest reads into gzip files."""
+
+    HEADER = auto()
+    VERDICT = auto()
+    TEXT = auto()
+
+
 def paths_table(spark: SparkSession, paths: Sequence[str], numbered_as: str | None = None) -> DataFrame:
     """A ``file_path`` column and, if it is given a name, a column that counts them from 1."""
     numbers = {numbered_as: pa.array(range(1, len(paths) + 1), pa.int64())} if numbered_as else {}
     return spark.createDataFrame(pa.table({**numbers, "file_path": pa.array(paths, pa.string())}))
 
 
-def list_files(root: Folder, written_by_spark: bool = False) -> DataFrame:
+def list_files(root: Folder, written_by_spark: bool = False, folders: Column | None = None) -> DataFrame:
     """The ``file_path`` of every file below ``root``, empty ones and ``_`` names included.
 
-    Bookkeeping names are left out only if the folder is known to be ``written_by_spark``.
+    Bookkeeping names are left out only if the folder is known to be ``written_by_spark``. ``folders`` is a
+    condition on ``FOLDER_COLUMN``, the name of a top-level folder, or null for a file that lies in none.
+    Folders that fail it are never opened.
     """
     if not root.exists():
         raise FileNotFoundError(f"{root} does not exist")
     expand = partial(file_access(root.spark, [root.path]).expand, root.path.rstrip("/"))
     schema = from_arrow_schema(ENTRY_SCHEMA)
-    entries = root.spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
-    for _ in range(FAN_OUT_LEVELS):
-        entries = _dealt_out(entries.mapInArrow(partial(expand, False), schema))
-    paths = entries.mapInArrow(partial(expand, True), schema).select("file_path")
+    top = root.spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
+    entries = top.mapInArrow(partial(expand, False), schema)
+    if folders is not None:
+        named = entries.withColumn(FOLDER_COLUMN, F.when(F.col("is_folder"), F.col("file_path")))
+        entries = named.where(folders).drop(FOLDER_COLUMN)
+    for level in range(1, FAN_OUT_LEVELS + 1):
+        entries = _dealt_out(entries).mapInArrow(partial(expand, level == FAN_OUT_LEVELS), schema)
+    paths = entries.select("file_path")
     return paths.where(~F.col("file_path").rlike(BOOKKEEPING)) if written_by_spark else paths
 
 
@@ -70,17 +93,24 @@ def location_below(root: Folder) -> Column:
     return F.when(~path.rlike(r"(^|/)\.{0,2}(/|\z)|\x00"), F.concat(F.lit(f"{root.path.rstrip('/')}/"), path))
 
 
-def probe_files(root: Folder, paths: DataFrame, quoting: Quoting = Quoting.BACKSLASH) -> DataFrame:
-    """The manifest of each ``file_path`` in ``paths``, taken from the first bytes of the files themselves.
+def probe_files(
+    root: Folder,
+    paths: DataFrame,
+    quoting: Quoting = Quoting.BACKSLASH,
+    depth: Depth = Depth.TEXT,
+    by_content: bool = False,
+) -> DataFrame:
+    """The manifest of each ``file_path`` in ``paths``, taken from the files themselves.
 
     It also has ``location``, ``size``, ``header_no``, ``has_rows`` and ``crlf``, and ``landed_at`` is the
     file's own time in UTC. It is stored, so that every later step sees the same files and none is probed twice.
+    ``by_content`` decodes each file by its true codec, so that a false suffix does not make it unreadable.
     """
     located = _dealt_out(paths.select("file_path", location_below(root).alias("location")))
-    return materialize(_probed(located, [root.path], quoting), "manifest")
+    return _to_depth(_probed(located, [root.path], quoting, by_content), depth)
 
 
-def probe_named_files(paths: DataFrame, root: Folder | None = None, quoting: Quoting = Quoting.BACKSLASH) -> DataFrame:
+def probe_named_files(paths: DataFrame, root: Folder | None = None, depth: Depth = Depth.TEXT) -> DataFrame:
     """As ``probe_files``, where a ``file_path`` may also be an absolute path or a URI, in any store.
 
     Names are literal, not percent-encoded. A file in a kind of store that the session lacks is absent.
@@ -96,28 +126,46 @@ def probe_named_files(paths: DataFrame, root: Folder | None = None, quoting: Quo
     relative = F.when(F.col("store").isNull(), location_below(root)) if root else F.lit(None).cast("string")
     located = inside.select(F.col("name").alias("file_path"), F.coalesce(relative, *places).alias("location"))
     used = [found.path for found in (root, *roots.values()) if found]
-    return materialize(_probed(_dealt_out(located), used, quoting), "manifest")
+    return _to_depth(_probed(_dealt_out(located), used, Quoting.BACKSLASH, False), depth)
+
 
+def needs_unpacking() -> Column:
+    """Whether a file's text must come through a task, since Spark could not split it or not even open it."""
+    return (F.col("codec") == "gzip") | F.col("location").rlike(CLOSED_TO_SPARK)
 
-def list_with_sizes(root: Folder) -> DataFrame:
-    """``file_path``, ``location``, ``size`` and ``readable`` of files below ``root`` that need not be CSV."""
-    located = _dealt_out(list_files(root).withColumn("location", location_below(root)))
-    probed = _probed(located, [root.path], Quoting.BACKSLASH)
-    return materialize(probed.select("file_path", "location", "size", "readable"), "listing")
 
+def read_to_the_end(files: DataFrame, keep_text: Column, only: Column | None = None) -> DataFrame:
+    """Deepen a manifest of headers, or ``only`` some of its files. A damaged archive becomes unreadable, alone.
 
-def verify_archives(files: DataFrame, quoting: Quoting = Quoting.BACKSLASH, only: Column | None = None) -> DataFrame:
-    """The manifest after unpacking its gzip files, or ``only`` some, to their ends, where a cut-off one shows."""
-    unproven = F.col("readable") & (F.col("codec") == "gzip") & (F.col("size") > SMALL_ARCHIVE_BYTES)
-    unproven = (unproven if only is None else unproven & only).eqNullSafe(True)
+    Where ``keep_text`` holds, the same pass stores the file's text in the table that ``unpacked_in`` then names.
+    """
+    spark = files.sparkSession
+    is_due = F.col("readable") & needs_unpacking() & (keep_text | (F.col("codec") == "gzip"))
+    is_due = is_due if only is None else is_due & only
+    due = files.where(is_due).select("file_no", "location", keep_text.alias("keep_text"), "size")
     stores = F.collect_set(F.concat(F.regexp_extract("location", STORE_PATTERN, 0), F.lit("/")))
-    size, roots = files.where(unproven).agg(F.sum("size"), stores).first()
+    size, roots = due.agg(F.sum("size"), stores).first()
     if not size:
         return files
-    tasks = max(math.ceil(size / VERIFIED_BYTES_PER_TASK), files.sparkSession.sparkContext.defaultParallelism)
-    archives = deal_out(files.where(unproven).select("file_path", "location"), tasks, "file_path")
-    verified = _probed(archives, roots, quoting, whole_archives=True)
-    return materialize(verified.unionByName(files.where(~unproven).select(verified.columns)), "manifest")
+
+    tasks = max(math.ceil(size / PACKED_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    dealt, table = deal_out(due.drop("size"), tasks, "file_no"), scratch_table(spark, "unpacked")
+    blocks = dealt.mapInArrow(file_access(spark, roots).unpack, from_arrow_schema(BLOCK_SCHEMA))
+    blocks.write.option("parquet.block.row.count.limit", BLOCKS_PER_ROW_GROUP).parquet(table.path)
+
+    damaged, sound = unpacked_blocks(table).select("file_no", "damage").dropna(), F.col("damage").isNull()
+    verdicts = {
+        **{name: F.col(name) & sound for name in ("readable", "has_rows", "crlf")},
+        "read_error": F.coalesce("damage", "read_error"),
+        "header_line": F.when(sound, F.col("header_line")),
+        "header": F.when(sound, F.col("header")).otherwise(F.array()),
+        "unpacked_in": F.when(is_due & keep_text, table.path),
+    }
+    return materialize(files.join(damaged, "file_no", "left").withColumns(verdicts).select(files.columns), "manifest")
+
+
+def unpacked_blocks(table: Folder) -> DataFrame:
+    return table.spark.read.schema(from_arrow_schema(BLOCK_SCHEMA)).parquet(table.pattern)
 
 
 def manifest_of_listing(deliveries: DataFrame) -> DataFrame:
@@ -141,9 +189,14 @@ def manifest_of_listing(deliveries: DataFrame) -> DataFrame:
     return with_pinned(described, "header", header_names(F.col("header_line")))
 
 
-def _probed(located: DataFrame, roots: Sequence[str], quoting: Quoting, whole_archives: bool = False) -> DataFrame:
+def _to_depth(probed: DataFrame, depth: Depth) -> DataFrame:
+    files = materialize(probed, "manifest")
+    return files if depth is Depth.HEADER else read_to_the_end(files, F.lit(depth is Depth.TEXT))
+
+
+def _probed(located: DataFrame, roots: Sequence[str], quoting: Quoting, by_content: bool) -> DataFrame:
     schema = StructType(located.schema.fields + from_arrow_schema(PROBE_SCHEMA).fields)
-    return located.mapInArrow(partial(file_access(located.sparkSession, roots).probe, whole_archives), schema).select(
+    return located.mapInArrow(partial(file_access(located.sparkSession, roots).probe, by_content), schema).select(
         "file_path",
         "location",
         F.col("size").isNotNull().alias("exists"),
@@ -156,8 +209,11 @@ def _probed(located: DataFrame, roots: Sequence[str], quoting: Quoting, whole_ar
         F.timestamp_add("MICROSECOND", "modified_micros", timestamp_literal(EPOCH)).alias("landed_at"),
         "size",
         "header_no",
+        "header_offset",
         F.col("has_rows").eqNullSafe(True).alias("has_rows"),
         F.col("crlf").eqNullSafe(True).alias("crlf"),
+        F.monotonically_increasing_id().alias("file_no"),
+        F.lit(None).cast("string").alias("unpacked_in"),
     )
 
 

@@ -5,10 +5,10 @@ Names are looked up once per file. A row then only picks its fields by position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.contracts import Contracts
@@ -17,14 +17,15 @@ from feedgate.functions.csv import all_positions, values_at
 from feedgate.functions.text import empty_as_null
 
 ORIGIN = ("file_path", "line_no")
+ORIGIN_SCHEMA = "file_path string, line_no long"
 
 
 class RowSource(Protocol):
     def fields(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` and ``fields`` for every row of the files in a manifest."""
 
-    def narrowed_to(self, files: DataFrame) -> RowSource:
-        """A source that has at least the rows of ``files``, and may save reading the others."""
+    def waves(self, files: DataFrame) -> Iterator[DataFrame]:
+        """A manifest in parts for one call of ``fields`` each, which together read every file once."""
 
 
 def named_values(source: RowSource, files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -1,108 +1,113 @@
-"""Numbered lines of text files, read by Spark's text source.
+"""Lines of plain text files, each with its place, from one pass of Spark's text source.
 
-The source gives no line numbers, and a header can only be told from a row by its number. So the
-scan, which Spark splits and packs itself, runs twice. The first pass finds where each split starts in
-its partition and how many lines it has. Joined to the second, that gives every line its number.
+The source tells no line's place in its file. So a file that is too small to be split is read as one *block*
+of lines, which are numbered as they are unfolded; Spark still packs many such files into a task. A larger
+file gets a task for each split, where a line's place in the task is its place in the split.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedgate.operators.skew import deal_out, lookup, shuffle_partitions
-from feedgate.storage import Folder, file_access, materialize
+from feedgate.operators.numbering import ROW_BITS
+from feedgate.operators.skew import deal_out, lookup
+from feedgate.storage import Folder, materialize
 
+MAX_BLOCK_BYTES = 8 << 20
 # Spark's default of 4 MB would give a task to every few tiny files.
-OPEN_COST_BYTES = 8 << 10
+OPEN_COST_BYTES = 32 << 10
 MIN_TASK_BYTES = 4 << 20
-# The lines of a larger archive, which one task must unpack, are dealt out before they are parsed.
-HUGE_ARCHIVE_BYTES = 32 << 20
 # So many local files are looked up faster than a job can be started for it.
 MAX_SERIAL_LOCAL_FILES = 10_000
 
-# Names that Spark's sources skip, cannot address, or decode by a suffix other than .gz.
-_CLOSED_TO_SPARK = re.compile(r"^[_.]|:|\._COPYING_\Z|\.(?!gz\Z)(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\Z")
+# Names that Spark's sources skip, cannot address, or decode by their suffix.
+CLOSED_TO_SPARK = r"/[_.][^/]*\z|:[^/]*\z|\._COPYING_\z|\.(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
+# The size of each file, by its location.
+Sizes = Mapping[str, int]
 
-class TextFile(NamedTuple):
-    location: str
-    size: int
 
-    @property
-    def is_huge_archive(self) -> bool:
-        return self.location.endswith(".gz") and self.size >= HUGE_ARCHIVE_BYTES
+def max_block_bytes(spark: SparkSession) -> int:
+    return min(MAX_BLOCK_BYTES, _max_split_bytes(spark))
 
-    @property
-    def opens_in_spark(self) -> bool:
-        return not _CLOSED_TO_SPARK.search(self.location.rpartition("/")[2])
 
+def read_as_blocks(spark: SparkSession, files: Sizes) -> DataFrame:
+    """``location``, ``first_line_no`` and the ``text`` of each file, with line feeds only between its lines."""
+    worthwhile_tasks = math.ceil((sum(files.values()) + OPEN_COST_BYTES * len(files)) / MIN_TASK_BYTES)
+    tasks = min(spark.sparkContext.defaultParallelism, worthwhile_tasks)
+    scanned, text = _scan(spark, files, True, openCostInBytes=OPEN_COST_BYTES, minPartitionNum=tasks), F.col("text")
+    for tidied in (
+        F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text),
+        F.expr("replace(replace(text, chr(13) || chr(10), chr(10)), chr(13), chr(10))"),
+        F.when(text.endswith("\n"), F.substr(text, F.lit(1), F.length(text) - 1)).otherwise(text),
+    ):
+        scanned = scanned.withColumn("text", tidied)
+    return scanned.select("location", F.lit(1).cast("long").alias("first_line_no"), "text")
 
-def read_lines(spark: SparkSession, files: Sequence[TextFile]) -> DataFrame:
-    """``location``, ``line_no`` from 1 and ``line_text`` of every line, whatever a file's size or name."""
-    # Starting from no rows also keeps the result in the caller's session.
-    parts = [spark.range(0).selectExpr("string(NULL)", "id", "string(NULL)").toDF("location", "line_no", "line_text")]
-    if ordinary := [file for file in files if file.opens_in_spark and not file.is_huge_archive]:
-        parts.append(_numbered(_scan(spark, ordinary)))
-    if huge := [file for file in files if file.opens_in_spark and file.is_huge_archive]:
-        parts.append(deal_out(_numbered(_scan(spark, huge)), shuffle_partitions(spark), "location", "line_no"))
-    if others := [file.location for file in files if not file.opens_in_spark]:
-        listed = spark.createDataFrame(pa.table({"location": others}))
-        parts.append(lines_through_tasks(listed, file_access(spark, others).fetch))
-    return reduce(DataFrame.union, parts)
 
-
-def lines_through_tasks(files: DataFrame, read: Callable) -> DataFrame:
-    """The same columns for each ``location`` in ``files``, from the chunks of text that ``read`` gives."""
+def fetch_as_blocks(files: DataFrame, fetch: Callable) -> DataFrame:
+    """The same columns for the blocks that the task function ``fetch`` gives for each ``location`` in ``files``."""
     dealt = deal_out(files.select("location"), files.sparkSession.sparkContext.defaultParallelism, "location")
-    chunks = dealt.mapInArrow(read, "location string, first_line_no long, text string")
-    lines = chunks.select("location", "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line_text"))
-    return lines.select("location", (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line_text")
+    return dealt.mapInArrow(fetch, "location string, first_line_no long, text string")
 
 
-def _reading_session(spark: SparkSession, files: list[TextFile]) -> SparkSession:
-    """A copy of the session, whose settings a scan keeps. So it is packed alike each time, even if executors come."""
-    cores = spark.sparkContext.defaultParallelism
-    worthwhile_tasks = math.ceil(sum(file.size + OPEN_COST_BYTES for file in files) / MIN_TASK_BYTES)
-    reader = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    reader.conf.set("spark.sql.files.openCostInBytes", OPEN_COST_BYTES)
-    reader.conf.set("spark.sql.files.minPartitionNum", min(cores, worthwhile_tasks))
-    reader.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-    if all(file.location.startswith("file:") for file in files):
-        reader.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", MAX_SERIAL_LOCAL_FILES)
-    return reader
+def lines_of_blocks(blocks: DataFrame) -> DataFrame:
+    """``line_no`` and ``line_text`` of every line, after the other columns of its block."""
+    lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line_text"))
+    return lines.withColumn("line_no", F.col("first_line_no") + F.col("line_no")).drop("first_line_no", "text")
+
+
+def read_in_splits(spark: SparkSession, files: Sizes, min_split_bytes: int, consecutive: bool) -> DataFrame:
+    """``location``, ``line_no`` and ``line_text`` of every line.
+
+    Numbers are true in a file's first split. Later splits count on from their byte offset, so numbers rise
+    through the file, with gaps. To make them ``consecutive``, a further pass counts the lines of each split.
+    """
+    fair_share = max(sum(files.values()) // spark.sparkContext.defaultParallelism, MIN_TASK_BYTES)
+    size = max(min(_max_split_bytes(spark), fair_share), min_split_bytes)
+    # With an open cost of a whole split, no two share a task.
+    scanned = _scan(spark, files, False, openCostInBytes=size, maxPartitionBytes=size)
+    lines = scanned.withColumn("place", F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1) + 1)
+    split, start, place = ["location", "split_start"], F.col("split_start"), F.col("place")
+    # A split also takes a line that starts at its very end, so the first may have one line more than it has bytes.
+    line_no = F.when(start > 0, start + 1).otherwise(0) + place
+    if consecutive:
+        before = F.sum("count").over(Window.partitionBy("location").orderBy(start)) - F.col("count")
+        splits = materialize(lines.groupBy(*split).count().withColumn("before", before), "splits")
+        lines = lookup(lines, splits, split, "left", spread_by=place)
+        line_no = F.when(place <= F.col("count"), F.col("before") + place).otherwise(changed_while_read())
+    return lines.select("location", line_no.alias("line_no"), F.col("text").alias("line_text"))
+
+
+def changed_while_read() -> Column:
+    return F.raise_error(F.concat(F.lit("Files changed while they were read, such as "), "location"))
 
 
-def _scan(spark: SparkSession, files: list[TextFile]) -> DataFrame:
-    """Each line with its split and its ``place`` in its partition."""
-    reader = _reading_session(spark, files)
+def _max_split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _scan(spark: SparkSession, files: Sizes, whole: bool, **packing: int) -> DataFrame:
+    """The scan belongs to a copy of the session and keeps its settings, so it is packed alike each time."""
+    reader = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    settings = {f"files.{name}": value for name, value in packing.items()}
+    settings["sources.useV1SourceList"] = "text,parquet"
+    settings["sources.parallelPartitionDiscovery.parallelism"] = spark.sparkContext.defaultParallelism
+    if all(location.startswith("file:") for location in files):
+        settings["sources.parallelPartitionDiscovery.threshold"] = MAX_SERIAL_LOCAL_FILES
+    reader.conf.unset("spark.sql.files.maxPartitionNum")
+    for name, value in settings.items():
+        reader.conf.set(f"spark.sql.{name}", value)
+
     strict = reader.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, recursiveFileLookup=True)
-    return strict.text([Folder(reader, file.location).pattern for file in files]).select(
-        F.col("_metadata.file_path").alias("uri"),
+    uri = F.col("_metadata.file_path")
+    location = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    return strict.text([Folder(reader, location).pattern for location in sorted(files)], wholetext=whole).select(
+        location.alias("location"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place"),
-        F.make_valid_utf8("value").alias("line_text"),
+        F.make_valid_utf8("value").alias("text"),
     )
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    split = ["uri", "split_start"]
-    uri = F.col("uri")
-    decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    running = F.sum("count").over(Window.partitionBy("uri").orderBy("split_start"))
-    counted = lines.groupBy(*split).agg(F.min("place").alias("first"), F.count("*").alias("count"))
-    splits = counted.withColumns({"location": decoded, "before": running - F.col("count")})
-    joined = lookup(lines, materialize(splits, "splits"), split, "left", spread_by=F.col("place"))
-
-    # A file that gained or lost lines between the passes would shift the numbers of those packed after it.
-    number = F.col("place") - F.col("first") + 1
-    changed = F.raise_error(F.concat(F.lit("Files changed while they were read, at or before "), uri))
-    line_no = F.when(number.between(1, F.col("count")), F.col("before") + number).otherwise(changed)
-    return joined.select(F.coalesce("location", changed).alias("location"), line_no.alias("line_no"), "line_text")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.functions.columns import named, optional_column
+from feedgate.sources.rows import ORIGIN, ORIGIN_SCHEMA
 from feedgate.storage import Folder
 
 RUN_COLUMN = "run_folder"
@@ -23,6 +24,18 @@ ANY_FILE_AGE = "36500d"
 MAX_BATCH_BYTES = 256 << 30
 
 
+class UntraceableRows(ValueError):
+    """A zone holds rows that do not say which source file they came from."""
+
+
+def require_origins(root: Folder, columns: Sequence[str] = ORIGIN) -> None:
+    """Refuse a zone in which any row lacks its origin. Parquet's null counts spare reading the others."""
+    if root.entries():
+        origins = scan_run_folders([root], ORIGIN_SCHEMA)
+        if not origins.where(" OR ".join(f"{name} IS NULL" for name in columns)).isEmpty():
+            raise UntraceableRows(f"{root} has rows without {' or '.join(columns)}; load it again from its raw files")
+
+
 def scan_run_folders(folders: Sequence[Folder], schema: str | None = None) -> DataFrame:
     """The rows of some run folders. A column that a folder lacks is null.
 

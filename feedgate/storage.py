@@ -104,7 +104,7 @@ class Folder:
         filesystem, path = self._hadoop()
         summary = filesystem.getContentSummary(path)
         if summary.getDirectoryCount() == 1 and summary.getFileCount() > MAX_SERIAL_MOVES:
-            self._move_files_in_tasks(target)
+            self._transfer_files(FileAccess.move, target)
             return
         for name, is_folder in sorted(self.entries(), key=lambda entry: entry[0] != first):
             if is_folder and (target / name).exists():
@@ -112,17 +112,19 @@ class Folder:
             else:
                 (self / name).rename_to(target / name)
 
-    def _move_files_in_tasks(self, target: Folder) -> None:
+    def copy_files_to(self, target: Folder) -> None:
+        """Give ``target`` a copy of each visible file directly in this folder that it lacks."""
+        self._transfer_files(FileAccess.copy, target)
+
+    def _transfer_files(self, transfer: Callable, target: Folder) -> None:
         target.create()
         access = file_access(self.spark, [self.path, target.path])
         top = self.spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
-        files = top.mapInArrow(partial(access.expand, self.path, False), top.schema).where(
-            "file_path NOT RLIKE '^[_.]'"
-        )
+        entries = top.mapInArrow(partial(access.expand, self.path, False), top.schema)
+        files = entries.where("NOT is_folder AND file_path NOT RLIKE '^[_.]'")
         dealt = files.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
-        dealt.mapInArrow(
-            partial(access.move, self.path, target.path), top.schema
-        ).write.format("noop").mode("append").save()
+        transferred = dealt.mapInArrow(partial(transfer, access, self.path, target.path), top.schema)
+        transferred.write.format("noop").mode("append").save()
 
     def entries(self) -> list[tuple[str, bool]]:
         """The name of each visible entry directly below this folder, and whether it is a folder."""
@@ -207,16 +209,29 @@ def scratch_scope() -> Iterator[None]:
             table.discard()
 
 
+def scratch_table(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A scratch folder that the enclosing ``scratch_scope``, if there is one, removes at its end."""
+    folder = scratch_folder(spark, label)
+    if (tables := _scratch_tables.get()) is not None:
+        tables.append(folder)
+    return folder
+
+
 def materialize(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Compute ``df`` once into a scratch table and read it from there.
 
     This cuts the lineage, survives the loss of executors and tells Spark the true size. Outside a
     ``scratch_scope`` the table stays, since a lazy result may depend on it.
     """
-    folder = scratch_folder(df.sparkSession, label)
-    if (tables := _scratch_tables.get()) is not None:
-        tables.append(folder)
-    df.write.partitionBy(*partition_by).parquet(folder.path)
+    return materialize_all([df], label, partition_by)
+
+
+def materialize_all(parts: Iterable[DataFrame], label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """``materialize`` for the union of one or more parts, which are planned and computed one after the other."""
+    folder = None
+    for df in parts:
+        folder = folder or scratch_table(df.sparkSession, label)
+        df.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return df.sparkSession.read.schema(df.schema).parquet(folder.pattern).select(*map(named, df.columns))
 
 

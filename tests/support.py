@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import gzip
+import itertools
 import random
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedgate.contracts import Contract, Contracts, DateColumn
 from feedgate.sources.archive import SCHEMAS
+from feedgate.sources.catalog import CatalogTable
 from feedgate.sources.deliveries import Deliveries
 from feedgate.sources.manifest import manifest_of_listing
+from feedgate.storage import Folder
 
 NOON = datetime(2025, 5, 1, 12)
 
@@ -61,10 +65,50 @@ def write_files(root: Path, files: dict[str, str | bytes]) -> None:
         (root / name).write_bytes(content)
 
 
-def cut_archive(header: str) -> bytes:
-    """A made-up gzip file that is too large to be read whole with its first bytes, and stops short of its end."""
+def cut_archive(header: str, rows: int = 20_000) -> bytes:
+    """A made-up gzip file that stops short of its end."""
     draw = random.Random(0)
-    return gzip.compress((header + "".join(f"{n},{draw.random()},\n" for n in range(20_000))).encode())[:-100]
+    return gzip.compress((header + "".join(f"{n},{draw.random()},\n" for n in range(rows))).encode(), 1)[:-100]
+
+
+@contextmanager
+def stopping_at(step: int):
+    """Ends the job inside, without an error, before its so-manieth rename or change of the catalog.
+
+    Yields a list that has an entry afterwards if the job did not get to its end.
+    """
+    count, stops = itertools.count(), []
+
+    def limited(act):
+        def limited_act(*arguments):
+            if next(count) == step:
+                stops.append(act.__name__)
+                raise KeyboardInterrupt
+            act(*arguments)
+
+        return limited_act
+
+    steps = {"rename_to": Folder} | dict.fromkeys(["add_partitions", "point_partition", "set_note"], CatalogTable)
+    with pytest.MonkeyPatch.context() as patch, suppress(KeyboardInterrupt):
+        for name, owner in steps.items():
+            patch.setattr(owner, name, limited(getattr(owner, name)))
+        yield stops
+
+
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """Yields a list that afterwards holds the final physical plan of every query that ran inside."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest(count: int) -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList().takeRight(count)
+        return [runs.apply(at) for at in range(runs.size())]
+
+    before = max((run.executionId() for run in latest(1)), default=-1)
+    yield plans
+    descriptions = (run.physicalPlanDescription() for run in latest(200) if run.executionId() > before)
+    plans += [text.split("\n\n")[0].split("== Initial Plan ==")[0] for text in descriptions]
 
 
 def deliveries_of(

@@ -20,10 +20,14 @@ from feedgate.plans.discovery import (
 )
 from feedgate.plans.validate import stage_validation, validate
 from feedgate.plans.workflow import StageFailed, Zone, run_workflow
+from feedgate.sinks import bookmark
+from feedgate.sources import csv_files
 from feedgate.sources.catalog import CatalogTable, UnknownTableError
 from feedgate.sources.csv_files import feed_tree
+from feedgate.sources.file_tasks import FileAccess
+from feedgate.sources.manifest import paths_table
 from feedgate.sources.zones import scan_parquet_tree
-from tests.support import bag, write_files
+from tests.support import bag, executed_plans, stopping_at, write_files
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2025, 5, day, 6) for day in (26, 27, 28))
 FOUR, FIVE = "emp_id,emp_name,dob,email\r\n", "emp_id,emp_name,dob,email,salary\r\n"
@@ -115,6 +119,54 @@ def test_validate_takes_each_file_once_whatever_happens(spark, folder, tmp_path,
     assert ids(scan_parquet_tree(output), "salary") == [(1, None), (2, None), (3, "100")]
 
 
+def test_validate_stores_origins_from_one_scan_without_a_shuffle(spark, folder, tmp_path, raw_table, no_broadcast):
+    write_files(tmp_path / "raw", {"1/a.csv": one_row(1), "1/b c.csv": "\nemp_id,Line_No\n2,x\n\n3,y"})
+    with executed_plans(spark) as plans:
+        run = validate(spark, raw_table, folder / "processed", MONDAY)
+    (plan,) = [plan for plan in plans if "Scan text" in plan]
+    assert plan.count("Scan text") == 1 and "Exchange" not in plan
+    assert ids(scan_parquet_tree(run), "file_path", "line_no", "raw_Line_No") == [
+        (1, "1/a.csv", 2, None),
+        (2, "1/b c.csv", 3, "x"),
+        (3, "1/b c.csv", 5, "y"),
+    ]
+
+
+def test_a_backlog_of_more_files_than_one_read_may_take_drains(spark, folder, tmp_path, raw_table, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_FILES_PER_READ", 3)
+    write_files(tmp_path / "raw", {f"1/{n}.csv{'.gz' * (n % 2)}": one_row(n, [FOUR, FIVE][n // 7]) for n in range(8)})
+    run = validate(spark, raw_table, folder / "processed", MONDAY, folder / "progress")
+    assert ids(spark.read.parquet(run.path), "salary") == [*((n, None) for n in range(7)), (7, "100")]
+    assert validate(spark, raw_table, folder / "processed", TUESDAY, folder / "progress") is None
+
+
+def test_progress_stays_in_few_folders_and_forgets_nothing(spark, folder, monkeypatch):
+    monkeypatch.setattr(bookmark, "MERGE_FAN_IN", 2)
+    for run in range(7):
+        with stopping_at(run):
+            bookmark.Bookmark.resume(folder / "progress", folder / "output")
+        progress = bookmark.Bookmark.resume(folder / "progress", folder / "output")
+        progress.record(f"run{run}", paths_table(spark, [str(run)]))
+    assert sorted(run.name[:6] for run in progress.progress.subfolders()) == ["run6", "tier-1", "tier-2"]
+    assert bag(progress.unseen(paths_table(spark, list("01234567")))) == bag([("7",)])
+
+
+def test_a_read_of_some_partitions_opens_no_other_folder(spark, folder, tmp_path, raw_table, monkeypatch):
+    files = {"1/x/a.csv": one_row(1), "2/x/b.csv": one_row(2), "3/x/c.csv.gz": b"made-up damage", "d.csv": one_row(4)}
+    write_files(tmp_path / "raw", files)
+    table, entries = CatalogTable(spark, raw_table), FileAccess._entries
+
+    def guarded(access, root, listed, recursive):
+        assert not listed.startswith("3")
+        return entries(access, root, listed, recursive)
+
+    monkeypatch.setattr(FileAccess, "_entries", guarded)
+    assert bag(table.read("partition_0 = '2'").select("partition_0", "emp_id")) == bag([("2", "2")])
+    assert bag(table.read("partition_0 < '2' OR partition_0 IS NULL").select("emp_id")) == bag([("1",), ("4",)])
+    with pytest.raises(Exception, match="AssertionError"):
+        table.read()
+
+
 def test_validate_refuses_to_reuse_a_run_folder(spark, folder, tmp_path, raw_table):
     write_files(tmp_path / "raw", {"1/a.csv": one_row(1)})
     validate(spark, raw_table, folder / "processed", MONDAY)

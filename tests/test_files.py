@@ -13,14 +13,14 @@ from feedgate.plans.archiving import archive_deliveries, archive_feed
 from feedgate.reports.rejections import diagnose_rejections
 from feedgate.reports.vendor_files import storage_audit
 from feedgate.sinks.landing import restore_deliveries, restore_documents, restore_feed_files
-from feedgate.sources import csv_files, file_tasks, text_files
+from feedgate.sources import file_tasks, layouts, text_files
 from feedgate.sources.archive import Archive
 from feedgate.sources.csv_files import CsvTree, feed_tree, scan_csv_tree
 from feedgate.sources.deliveries import Deliveries
-from feedgate.sources.manifest import list_files, paths_table, probe_files, verify_archives
+from feedgate.sources.manifest import Depth, list_files, paths_table, probe_files
 from feedgate.sources.rows import named_values, rows_by_header
 from feedgate.storage import Folder
-from tests.support import CONTRACTS, bag, cut_archive, physical_plan, settings, table, write_files
+from tests.support import CONTRACTS, bag, cut_archive, executed_plans, physical_plan, settings, table, write_files
 
 BODY = '\n  \nid,name\r\n1,"a,\\"b\\""\r\n\r\n2\nid,name\n3, x ,surplus\n,\n\t\n\f\n5,"open,x\n6,"Cy" \n7,"a""b"\n4,""'
 VALUES = [["1", 'a,"b"'], ["2", None], ["id", "name"], ["3", " x "], [None, None], ["\t", None], ["\f", None]]
@@ -29,15 +29,11 @@ ORDINARY = ["a.csv", "b.csv.gz", "x y/f [1]*{a,b}.csv", "x y/g+%20 é.csv", "_te
 NAMES = [*ORDINARY, "c.csv.GZ", "d.bz2", "_e.csv", "_e.csv.gz", "a/b/c/d/e/h:i.csv"]
 
 
-@pytest.fixture(params=["small", "split", "huge"])
-def any_size(request, spark, monkeypatch):
-    """Makes the small files of a test take the plans of large ones."""
-    if request.param == "huge":
-        monkeypatch.setattr(text_files, "HUGE_ARCHIVE_BYTES", 1)
-        monkeypatch.setattr(csv_files, "MAX_BROADCAST_BYTES", 0)
-    split_bytes = {"small": "128m", "split": "9", "huge": "40"}[request.param]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        yield
+@pytest.fixture(params=["small", "split", "mixed"])
+def any_size(request, monkeypatch):
+    """Makes all or some of the small files of a test take the plans of large ones."""
+    split_bytes = {"small": 128 << 20, "split": 9, "mixed": 20}[request.param]
+    monkeypatch.setattr(text_files, "_max_split_bytes", lambda spark: split_bytes)
 
 
 def test_listing_hides_bookkeeping_only_where_spark_wrote(folder, tmp_path):
@@ -87,11 +83,35 @@ def test_probing(spark, folder, tmp_path):
     } == expected
 
 
-def test_only_verifying_reads_a_large_archive_to_its_end(folder, tmp_path):
-    write_files(tmp_path, {"cut.gz": cut_archive("a,b\n"), "sound.csv": "a\n"})
-    files = CsvTree(folder).manifest()
-    assert bag(files.select("file_path", "readable")) == bag([("cut.gz", True), ("sound.csv", True)])
-    assert bag(verify_archives(files).select("file_path", "readable")) == bag([("cut.gz", False), ("sound.csv", True)])
+@pytest.mark.parametrize("depth", [Depth.VERDICT, Depth.TEXT])
+def test_a_damaged_archive_fails_alone_and_alike_at_every_size(folder, tmp_path, depth):
+    sound = gzip.compress(b"a,b\n" + b"1,2\n" * 100_000)
+    damaged = {f"cut{rows}.gz": cut_archive("a,b\n", rows) for rows in (60, 20_000, 600_000)}
+    damaged["checksum.gz"] = sound[:-8] + bytes(8)
+    write_files(tmp_path, {**damaged, "sound.gz": sound, "sound.csv": "a\n1\n"})
+    tree = CsvTree(folder)
+    files = tree.manifest(depth)
+    verdicts = [(name, False, True, []) for name in damaged]
+    verdicts += [("sound.gz", True, False, ["a", "b"]), ("sound.csv", True, False, ["a"])]
+    assert bag(files.selectExpr("file_path", "readable", "read_error IS NOT NULL", "header")) == bag(verdicts)
+    if depth is Depth.TEXT:
+        counts = tree.fields(files, ["file_path"]).groupBy("file_path").count()
+        assert dict(counts.collect()) == {"sound.gz": 100_000, "sound.csv": 1}
+    else:
+        with pytest.raises(ValueError, match="without the text of .*sound.gz"):
+            tree.fields(files, [])
+
+
+def test_an_archive_is_inflated_once_and_parsed_by_many_tasks(spark, folder, tmp_path):
+    text = "n,text\n" + "".join(f"{n},{'x' * 90}\n" for n in range(2, 300_002))
+    write_files(tmp_path, {"large.csv.gz": gzip.compress(text.encode(), 1)})
+    tree = CsvTree(folder)
+    files = tree.manifest()
+    write_files(tmp_path, {"large.csv.gz": b"never opened again"})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300k"}):
+        rows = tree.fields(files, ["line_no"]).selectExpr("*", "spark_partition_id() AS task")
+        in_place, tasks = rows.selectExpr("count_if(line_no = fields[0])", "count(DISTINCT task)").first()
+    assert in_place == 300_000 and tasks > 2
 
 
 def test_rows_are_the_same_whatever_the_name_and_the_size(folder, tmp_path, any_size):
@@ -133,24 +153,45 @@ def test_many_small_files_share_tasks(folder, tmp_path):
     assert rows.select(F.spark_partition_id()).distinct().count() == 1
 
 
-def test_files_of_all_sizes_are_packed_by_one_scan(spark, folder, tmp_path):
-    lengths = {"a.csv": 1, "b.csv.gz": 40, "c.csv": 3_000, "d.csv": 30_000, "e.csv": 50_000}
-    texts = {name: "n\n" + "".join(f"{n}\n" for n in range(2, length + 2)) for name, length in lengths.items()}
+def test_files_of_all_sizes_and_layouts_are_scanned_once_and_joined_to_nothing(spark, folder, tmp_path, no_broadcast):
+    shapes = {"a": ("n,x", 1), "b": ("x,n", 40), "c": ("n", 3_000), "d": ("n,x", 30_000), "e": ("x,y,n", 50_000)}
+    texts = {
+        name: "\n".join([header, *(header.replace("n", str(n)) for n in range(length)), header])
+        for name, (header, length) in shapes.items()
+    }
+    write_files(tmp_path, texts)
+    tree = feed_tree(folder)
+    files = tree.manifest()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150000"}), executed_plans(spark) as plans:
+        rows = named_values(tree, files, ["n"], ["file_path", "line_no"])
+        read = sorted(rows.collect())
+    (plan,) = [plan for plan in plans if "Scan text" in plan]
+    assert "Exchange" not in plan and "Join" not in plan and plan.count("Scan text") == 3
+    assert len({row[:2] for row in read}) == len(read)
+    assert [(row.file_path, row.n) for row in read] == [
+        (name, n) for name, (_, length) in shapes.items() for n in [*map(str, range(length)), "n"]
+    ]
+
+
+def test_files_of_one_header_may_differ_in_layout(folder, tmp_path, monkeypatch, any_size):
+    monkeypatch.setattr(layouts, "MAX_HEADERS_PER_SCAN", 2)
+    texts = {"1/a": "k\n1", "2/b": "k\n2", "2/c": "\r\n" * 30 + "k\r3", "2/d": "j\n4", "1/e": b"\xed\xa0\x80\n5"}
     write_files(tmp_path, texts)
     tree = CsvTree(folder)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150000"}):
-        lines = tree.lines(tree.manifest())
-    assert physical_plan(lines).count("FileScan text") == 1
-    assert bag(lines.where("string(line_no) = line_text").groupBy("file_path").count()) == bag(lengths.items())
+    files = tree.manifest().withColumn("day", F.substring("file_path", 1, 1))
+    assert bag(tree.fields(files, ["day"])) == bag([(day, [value]) for day, value in zip("12221", "12345")])
 
 
-def test_a_file_that_changes_during_a_read_fails_it(folder, tmp_path):
-    write_files(tmp_path, {"a.csv": "n\n1\n2\n3\n", "b.csv": "n\n4\n"})
+def test_a_file_that_changes_during_a_read_fails_it(folder, tmp_path, monkeypatch):
+    write_files(tmp_path, {"a.csv": "n\n12345\n", "b.csv": "n\n4\n"})
     tree = CsvTree(folder)
-    lines = tree.lines(tree.manifest())
-    write_files(tmp_path, {"a.csv": "n\n12345\n"})
-    with pytest.raises(Exception, match="Files changed while they were read"):
-        lines.collect()
+    files = tree.manifest()
+    monkeypatch.setattr(text_files, "MAX_BLOCK_BYTES", 6)
+    reads = [tree.lines(files.where(F.col("file_path") == name)) for name in ("a.csv", "b.csv")]
+    write_files(tmp_path, {"a.csv": "n\n1\n2\n3\n", "b.csv": "m\n4\n"})
+    for lines in reads:
+        with pytest.raises(Exception, match="Files changed while they were read"):
+            lines.collect()
 
 
 def test_line_numbers_run_on_across_chunks_and_splits(folder, tmp_path, monkeypatch, any_size):
@@ -282,6 +323,11 @@ def test_tasks_get_the_object_store_settings_of_the_session():
     assert (filesystem.type_name, path) == ("s3", "inbox/a b.csv") and "made-up" not in repr(store)
 
 
+def test_a_store_whose_settings_tasks_cannot_follow_is_refused():
+    with pytest.raises(ValueError, match="gs://inbox .* fs.gs.auth.type"):
+        file_tasks.Store.configured("gs://inbox", "gs://inbox/", lambda prefix: {"auth.type": "USER_CREDENTIALS"})
+
+
 def test_many_files_are_moved_by_tasks(folder, tmp_path, monkeypatch):
     names = [f"day/part-{n}" for n in range(2 * storage.MAX_SERIAL_MOVES)]
     write_files(tmp_path, {**{f"from/{name}": name for name in names}, "to/day/earlier": ""})

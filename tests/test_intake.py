@@ -16,7 +16,9 @@ from feedgate.operators.row_checks import annotate_table
 from feedgate.plans.intake import FilesRejected, gate_requests, run_intake
 from feedgate.plans.quarantine import split_vendor_rows
 from feedgate.reports.contract_review import usable_drafts
+from feedgate.reports.vendor_files import storage_audit
 from feedgate.sinks.vendor_output import read_annotated_csv, read_error_log
+from feedgate.sources import csv_files
 from feedgate.sources.config import ConfigError, load_contracts, read_configurations
 from feedgate.sources.csv_files import CsvTree
 from feedgate.sources.manifest import paths_table
@@ -26,6 +28,7 @@ from tests.support import (
     bag,
     cut_archive,
     deliveries_of,
+    executed_plans,
     physical_plan,
     settings,
     table,
@@ -202,6 +205,32 @@ def test_a_large_cut_archive_is_rejected_and_stops_no_other_file(spark, folder,
     )
 
 
+def test_the_gate_and_the_audit_judge_a_cut_archive_alike_at_every_size(folder, tmp_path):
+    files = {f"beta_{rows}.csv.gz": cut_archive(HEADER, rows) for rows in (60, 100_000)}
+    files["beta_1.csv.gz"] = cut_archive("other\n", 100_000)
+    write_files(tmp_path, files)
+    assert {run.outcome for run in gate_requests(folder, list(files), CONTRACTS).collect()} == {"unreadable"}
+    assert not any(file.readable for file in storage_audit(CsvTree(folder).manifest(), CONTRACTS).collect())
+
+
+def test_intake_scans_its_files_once_with_or_without_duplicates(spark, folder, tmp_path, no_broadcast):
+    files = {"alpha_1.csv": HEADER + ROW, "alpha_2.csv": HEADER + ROW * 2}
+    write_files(tmp_path, {"vendors.json": json.dumps([ENTRY]), **files})
+    with executed_plans(spark) as plans:
+        result = run_intake(spark, folder, list(files), *(folder / name for name in ("vendors.json", "out", "log")))
+        assert bag(result.rows().select("exception")) == bag([("",), (BOTH_DUPLICATES,), (BOTH_DUPLICATES,)])
+    _configuration, parsing = [plan for plan in plans if "Scan text" in plan]
+    assert parsing.count("Scan text") == 1 and "Exchange" not in parsing
+
+
+def test_intake_takes_more_files_than_one_read_may(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_FILES_PER_READ", 2)
+    files = {f"alpha_{n}.csv": f"{HEADER}{n},Ann,\n" for n in range(3)}
+    write_files(tmp_path, {"vendors.json": json.dumps([ENTRY]), **files})
+    run_intake(spark, folder, [*files, "alpha_1.csv"], *(folder / name for name in ("vendors.json", "out", "log")))
+    assert sorted(row.id for row in spark.read.csv(f"{folder}/out/contract_1", header=True).collect()) == list("0112")
+
+
 def test_duplicates_stay_exact_when_hashes_collide(spark, folder, tmp_path, monkeypatch):
     monkeypatch.setattr(duplicates, "values_hash", lambda values: F.length(F.get(values, 0)).cast("long"))
     files = {
