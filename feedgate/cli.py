@@ -13,24 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.feeds import EMPLOYEE_FEED, Feed
 from feedgate.plans.archiving import archive_deliveries, archive_feed
+from feedgate.plans.audit import AuditedTable
 from feedgate.plans.backfill import backfill
 from feedgate.plans.compact import DEFAULT_FILE_BYTES, compact_in_place, compact_zone
 from feedgate.plans.curate import curate
 from feedgate.plans.discovery import discover_raw, publish_curated, publish_processed, register_raw
 from feedgate.plans.intake import FilesRejected, run_intake
+from feedgate.plans.recall import recall_files
+from feedgate.plans.reload import reload_rejected
 from feedgate.plans.validate import validate
-from feedgate.plans.workflow import StageFailed, Zone, run_workflow
+from feedgate.plans.workflow import StageFailed, Zone, run_workflow, upkeep
 from feedgate.queries import employees, steps, streams, vendors
 from feedgate.session import build_session
 from feedgate.sinks.landing import restore_deliveries, restore_feed_files
 from feedgate.sources.archive import Archive
 from feedgate.sources.catalog import UnknownTableError
-from feedgate.sources.config import ConfigError
+from feedgate.sources.config import ConfigError, load_contracts
+from feedgate.sources.manifest import paths_table
+from feedgate.sources.zones import UntraceableRows
 from feedgate.storage import Folder, scratch_scope
 
 log = logging.getLogger("feedgate")
 
 Arguments = argparse.Namespace
+JOB_ERRORS = (ConfigError, FilesRejected, StageFailed, UnknownTableError, UntraceableRows)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -41,7 +47,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         with scratch_scope():
             args.run(spark or build_session(f"feedgate {args.command}", args.master, dict(args.conf)), args)
-    except (ConfigError, FilesRejected, StageFailed, UnknownTableError, FileExistsError, FileNotFoundError) as error:
+    except (*JOB_ERRORS, FileExistsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -93,6 +99,25 @@ def _intake(spark: SparkSession, args: Arguments) -> None:
         log.info("%s: %d", outcome, count)
 
 
+def _reload(spark: SparkSession, args: Arguments) -> None:
+    inbox, output, config = (Folder.at(spark, place) for place in (args.input_root, args.output, args.config))
+    log.info("Loaded %d rows", reload_rejected(inbox, load_contracts(config), output, args.enforce_format).count())
+
+
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    register_raw(spark, args.raw, f"{args.table}_raw", args.feed.columns)
+    table = AuditedTable(Folder.at(spark, args.output), args.table, args.feed, args.min_valid_share)
+    version = table.run(f"{args.table}_raw", spark.read.parquet(args.sites), args.run_time)
+    log.info("%s is at version %d", args.table, version)
+
+
+def _recall(spark: SparkSession, args: Arguments) -> None:
+    zones = Zone(args.processed, f"{args.database}.processed"), Zone(args.curated, f"{args.database}.curated")
+    withdrawn, progress = Folder.at(spark, args.withdrawn), Folder.at(spark, args.progress)
+    with upkeep(spark, *zones, progress, args.run_time.date(), args.feed) as (processed, curated):
+        recall_files(paths_table(spark, args.paths), processed, curated, withdrawn, progress)
+
+
 def _archive(spark: SparkSession, args: Arguments) -> None:
     job = archive_feed if args.kind == "feed" else archive_deliveries
     log.info("Archived %s", "the new files" if job(spark, args.root, args.archive) else "nothing, as no file is new")
@@ -204,8 +229,39 @@ def _parser() -> argparse.ArgumentParser:
     )
     intake.add_argument("paths", nargs="+", help="files, by full path or URI, or relative to the input root")
     intake.add_argument("--input-root", help="the folder that vendors deliver to")
-    intake.add_argument("--enforce-format", action="store_true", help="require dates in their contract's format")
     intake.add_argument("--fail-on-reject", dest="fail", action="store_true", help="exit with 1 if any is rejected")
+    repair = command(
+        "reload",
+        _reload,
+        "Repair and load the vendor files that were rejected only for their form.",
+        input_root="the folder that vendors deliver to",
+        config="JSON file with the contracts",
+        output="folder for the annotated rows, the log and the progress",
+    )
+    for job in (intake, repair):
+        job.add_argument("--enforce-format", action="store_true", help="require dates in their contract's format")
+
+    command(
+        "audit",
+        _audit,
+        "Validate new raw files, hold back bad batches and publish the rest as the table's next version.",
+        scheduled,
+        raw="the raw zone",
+        sites="Parquet table with the file_path and site of each file",
+        output="folder for the versions, the held batches and the progress",
+        table="the name to publish",
+    ).add_argument("--min-valid-share", type=float, default=AuditedTable.min_valid_share)
+    command(
+        "recall",
+        _recall,
+        "Take wrongly sent files back out of the zones of a workflow.",
+        scheduled,
+        processed="the processed zone",
+        curated="the curated zone",
+        progress="the workflow's progress",
+        database="where the workflow publishes",
+        withdrawn="folder for the rows that are taken out",
+    ).add_argument("paths", nargs="+", help="files, relative to the raw zone")
 
     for name, run, summary, root in (
         ("archive", _archive, "Add newly landed files to the archive.", "the folder in which they land"),

@@ -64,3 +64,24 @@ def test_restoring_and_archiving_again(spark, tmp_path, awkward):
     for name in ("emp_files", "emp_rows", "deliveries"):
         counts = {spark.read.parquet(f"{root}/{name}.parquet").count() for root in (awkward, tmp_path / "archive")}
         assert len(counts) == 1
+
+
+def test_recalling_auditing_and_reloading(spark, tmp_path, database):
+    people = {f"raw/1/{name}.csv": f"emp_id,emp_name,dob\n{name},Ann,1990-01-01\n" for name in "ab"}
+    write_files(tmp_path, {**people, "config": json.dumps([ENTRY]), "input-root/alpha_1.csv": "ID;name;joined\n1;Ann"})
+    spark.sql("SELECT '1/a.csv' AS file_path, 'north' AS site").write.parquet(f"{tmp_path}/sites")
+
+    def places(*names: str) -> str:
+        return " ".join(f"--{name} {tmp_path}/{name}" for name in names)
+
+    zones = f"{places('processed', 'curated', 'progress')} --database {database}"
+    commands = [
+        f"workflow {places('raw')} {zones}",
+        f"recall 1/a.csv {places('withdrawn')} {zones}",
+        f"audit {places('raw', 'sites')} --output {tmp_path}/audited --table {database}.audited",
+        f"reload {places('input-root', 'config', 'output')}",
+    ]
+    assert [run(spark, command) for command in commands] == [0] * len(commands)
+    assert [row.employee_id for row in spark.table(f"{database}.curated").collect()] == ["b"]
+    assert dict(spark.table(f"{database}.audited").select("employee_id", "site").collect()) == {"a": "north", "b": None}
+    assert spark.read.csv(f"{tmp_path}/output/rows/contract_1", header=True).first().name == "Ann"
