@@ -3,12 +3,15 @@
 Every node's density is its characters per tag, adjusted for its share of links. The node whose children's
 densities have the largest sum is the heart of the article. The least density on its path from the body
 is the threshold that any other part must reach. An ``article`` element then widens the choice, and the
-threshold holds inside it too. Parts that the markup itself declares to be something else, such as scripts,
-menus and comments, are left out before densities are computed.
+threshold holds inside it too.
+
+Only elements that are hidden, or by their tag something else, such as scripts and menus, are left out beforehand.
+A class or id never removes a block. It weighs the block's density down, and the densities then decide.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections import Counter
@@ -45,12 +48,19 @@ CLOSES = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that declare a part to be no article text.
+# Words in a class, id or role that suggest a part is no article text.
 NOT_CONTENT_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that only say where such a part lies or how it is built, as in "ad-slot". Others change the meaning.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container content form global icons inner item left link "
+    "links list main page panel posts primary right secondary section signup site slot text thread top unit wrap "
+    "wrapper".split()
+)
+COMMENT_WORDS = frozenset("comment comments replies".split())
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # A section that is not closed is only its opening, so that it takes no tag or text with it.
@@ -63,13 +73,16 @@ MIN_SHARE_OF_BEST = 0.3
 MIN_SHARE_OF_THREAD = 0.05
 MAX_LINK_SHARE = 0.5
 MAX_BYLINE_CHARS = 60
+MAX_NOTICE_CHARS = 400
+# What a part's density is multiplied by if a label says that it is no article text, or only hints at it.
+DECLARED, HINTED = 0.02, 0.5
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the article in ``html`` with its blocks parted by a blank line, and its ``n_chars``.
 
     A page that is null, empty or without an article gives an empty text. Broken markup is read to
-    its end, at any depth and length. Every row stays, and columns of those names are replaced.
+    its end, at any depth and length. Every row stays, no rows give none, and columns of those names are replaced.
     """
     extract = F.arrow_udf(
         lambda pages: pa.array([main_text(page.as_py() or "") for page in pages], pa.string()), "string"
@@ -79,7 +92,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 @dataclass(eq=False)
 class Node:
-    """An element, or a block of ``text`` with its inline markup. Counts include all descendants."""
+    """An element, or a block of ``text`` with its inline markup. Counts include all descendants.
+
+    ``weight`` comes from the node's own labels, and ``trust`` is the product of the weights on its path.
+    """
 
     tag: str
     parent: Node | None = None
@@ -87,14 +103,16 @@ class Node:
     text: str = ""
     children: list[Node] = field(default_factory=list)
     excluded: bool = False
-    suspect: bool = False
+    weight: float = 1.0
+    trust: float = 1.0
     holds_article: bool = False
     in_article: bool = False
     is_discussion: bool = False
-    chars: int = 0
-    tags: int = 0
-    link_chars: int = 0
-    link_tags: int = 0
+    chars: float = 0
+    tags: float = 0
+    link_chars: float = 0
+    link_tags: float = 0
+    listed_chars: float = 0
     density: float = 0.0
     density_sum: float = 0.0
     densest: Node | None = None
@@ -132,9 +150,19 @@ class Node:
     def is_titled(self) -> bool:
         return any(child.tag == "h1" for child in self.children)
 
+    @property
+    def is_marked(self) -> bool:
+        """Whether the markup presents this as part of a story."""
+        return self.in_article or self.is_titled
+
     @property
     def is_link_list(self) -> bool:
-        return self.link_chars > MAX_LINK_SHARE * self.chars and (self.link_tags > 1 or self.tag in ("ul", "ol"))
+        """Whether most characters are ``listed_chars``, those of links that stand in no sentence."""
+        return self.listed_chars > MAX_LINK_SHARE * self.chars and (self.link_tags > 1 or self.tag in ("ul", "ol"))
+
+    @property
+    def is_prose(self) -> bool:
+        return bool(self.text) and self.parent.tag not in HEADINGS and not self.is_link_list
 
 
 def main_text(html: str) -> str:
@@ -143,8 +171,13 @@ def main_text(html: str) -> str:
     best = _heart(nodes)
     if best.is_link_list:
         # Enough menus add up to more than a short story.
-        best = _heart([node for node in nodes if node.in_article and node.chars > node.link_chars] or nodes)
-    if not best.chars or best.is_link_list:
+        best = _heart([node for node in nodes if node.is_marked and node.chars > node.link_chars] or nodes)
+    if best.trust <= DECLARED:
+        # So does a sidebar that is long enough, despite its weight.
+        trusted = (node for node in nodes if node.is_marked and node.trust > DECLARED)
+        best = _heart(list(filter(_has_paragraph, trusted)) or nodes)
+    is_lone_notice = best.trust <= DECLARED and sum(bool(node.text) for node in nodes) == 1
+    if not best.chars or best.is_link_list or is_lone_notice:
         return ""
     threshold = min(node.density for node in best.path())
     dense = _dense_parts(body, best, threshold)
@@ -163,22 +196,26 @@ def composite_density(node: Node, body: Node) -> float:
 
 
 def _measure(body: Node) -> list[Node]:
-    """Remove what the markup rules out, and give the remaining nodes their counts and densities."""
+    """Remove what its tag rules out, and give all other nodes their counts and weighted densities."""
     for node in reversed(list(body.walk())):
         node.holds_article |= any(child.holds_article for child in node.children)
-        # A wrapper of the whole page may be a form, or have a class such as "has-sidebar".
-        node.children = [
-            child for child in node.children if not child.excluded and (child.holds_article or not child.suspect)
-        ]
+        node.children = [child for child in node.children if not child.excluded]
+        # A wrapper of the whole page may be a form, or have any class.
+        node.weight = 1.0 if node.holds_article else node.weight
     nodes = list(body.walk())
+    for notice in _notices_around_the_headline(nodes):
+        notice.weight = DECLARED
+    for node in nodes[1:]:
+        node.trust = node.parent.trust * node.weight
     for node in reversed(nodes):
         for child in node.children:
-            node.chars += child.chars
-            node.tags += child.tags + bool(child.tag)
-            node.link_chars += child.link_chars
-            node.link_tags += child.link_tags
+            node.chars += child.weight * child.chars
+            node.tags += child.weight * (child.tags + bool(child.tag))
+            node.link_chars += child.weight * child.link_chars
+            node.link_tags += child.weight * child.link_tags
+            node.listed_chars += child.weight * child.listed_chars
     for node in reversed(nodes):
-        node.density = composite_density(node, body)
+        node.density = node.trust * composite_density(node, body)
         node.density_sum = sum(child.density for child in node.children if node.tag not in PARAGRAPHS)
         node.densest = max([node, *(child.densest for child in node.children)], key=lambda one: one.density_sum)
         node.first_block = node if node.text else next((one.first_block for one in node.children if one.chars), None)
@@ -186,6 +223,41 @@ def _measure(body: Node) -> list[Node]:
     return nodes
 
 
+def _has_paragraph(node: Node) -> bool:
+    blocks = (child.first_block for child in node.children if child.tag in ("", "p") and child.weight > DECLARED)
+    return node.tag not in HEADINGS and any(block and block.is_prose for block in blocks)
+
+
+def _notices_around_the_headline(nodes: list[Node]) -> Iterator[Node]:
+    """Lone boxes of a little loose text, outside the box that holds the page's headline and its paragraphs."""
+
+    def is_bare(node: Node) -> bool:
+        return node.tag == "div" and len(node.children) == 1 and 0 < len(node.children[0].text) <= MAX_NOTICE_CHARS
+
+    story = next((node for node in nodes if node.is_titled and any(one.tag == "p" for one in node.children)), None)
+    for outer in story.parent.path() if story and story.parent and not story.in_article else ():
+        for bare, run in itertools.groupby(outer.children, is_bare):
+            if bare and len(boxes := list(run)) == 1:
+                yield from boxes
+
+
+def _closing_posts(parent: Node, path: set[Node]) -> list[Node]:
+    """The posts after the last of a story's text, however few, with the heading that leads in to them."""
+
+    def holds_only_posts(box: Node) -> bool:
+        outermost = (node for node in box.walk(lambda node: not node.parent.is_post) if node.is_post)
+        in_posts = sum(post.chars for post in outermost if post.first_block.listed_chars)
+        return in_posts > 0 and box.chars - in_posts <= MAX_BYLINE_CHARS
+
+    rest = [child for child in parent.children if child in path or child.chars and child.weight > DECLARED]
+    closing = []
+    while rest and rest[-1] not in path and (rest[-1].is_link_list or holds_only_posts(rest[-1])):
+        closing.append(rest.pop())
+    if closing and rest and rest[-1].tag in HEADINGS - {"h1"}:
+        closing.append(rest.pop())
+    return closing
+
+
 def _is_discussion(node: Node) -> bool:
     """Whether a node is a thread of posts, with at most a heading and a note of its own."""
     if node.is_titled:
@@ -244,10 +316,20 @@ def _story(parts: list[Node], best: Node, dense: set[Node], threshold: float) ->
         posts = [child for child in node.children if child.is_post and child not in kept]
         if len(posts) >= 3 and not node.is_discussion:
             strays.update(posts)
+        if not node.is_discussion:
+            strays.update(_closing_posts(node, path))
+
+    has_own_text = _has_paragraph(best)
+
+    def is_outweighed(node: Node) -> bool:
+        is_minor = node.densest.density_sum < MIN_SHARE_OF_BEST * best.density_sum
+        return node.weight <= DECLARED and (is_minor or has_own_text and node.trust < best.trust)
 
     def blocks(leaves_out) -> list[Node]:
-        walks = (part.walk(lambda node: node in path or not (node.is_link_list or leaves_out(node))) for part in parts)
-        return [node for walk in walks for node in walk if node.text]
+        def enters(node: Node) -> bool:
+            return node in path or not (node.is_link_list or is_outweighed(node) or leaves_out(node))
+
+        return [node for part in filter(enters, parts) for node in part.walk(enters) if node.text]
 
     found = blocks(lambda node: node in strays or node.is_discussion and node not in dense)
     # Between two blocks of the story, a thin box without links is a lead or a short paragraph.
@@ -280,6 +362,23 @@ def _continues(sibling: Node, part: Node) -> bool:
     return bool(is_alike or is_loose_text or sibling.tag == "h1") and not sibling.is_link_list
 
 
+def _weight_of_labels(tag: str, attributes: dict[str, str]) -> float:
+    """``DECLARED`` for a name like "ad-slot", but only ``HINTED`` for one like "share-price" or "has-sidebar"."""
+    weight = 1.0
+    for attribute in ("class", "id", "role"):
+        for label in attributes.get(attribute, "").split():
+            words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
+            if words & NOT_CONTENT_WORDS:
+                # The id of a section tends to be its title, which may be about anything.
+                is_title = (tag, attribute) == ("section", "id") and not words & COMMENT_WORDS
+                weight = min(weight, HINTED if is_title or words - NOT_CONTENT_WORDS - LAYOUT_WORDS else DECLARED)
+    return weight
+
+
+def _is_sentence(text: str) -> bool:
+    return text.rstrip().endswith((".", "!", "?", "。")) and any(map(str.isalpha, text))
+
+
 class _TreeBuilder(HTMLParser):
     """Builds a tree of block elements. Inline elements are part of a block of text, and only links count as tags."""
 
@@ -289,7 +388,7 @@ class _TreeBuilder(HTMLParser):
         self.open: list[tuple[str, Node | None, bool]] = []
         self.open_counts = Counter()
         self.hidden = 0
-        self.pieces, self.run = [], Node("")
+        self.pieces, self.unlinked, self.run = [], [], Node("")
 
     def parse(self, html: str) -> Node:
         self.feed(LONG_REFERENCE.sub(r"&#\1", html))
@@ -311,20 +410,17 @@ class _TreeBuilder(HTMLParser):
             self.pieces.append(" " if tag == "br" else "")
             return
         attributes = {name: value or "" for name, value in attrs}
-        labels = re.sub(
-            r"(?<=[a-z])(?=[A-Z])", " ", " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        )
-        suspect = not NOT_CONTENT_WORDS.isdisjoint(re.findall("[a-z]+", labels.lower()))
+        weight = _weight_of_labels(tag, attributes)
         is_hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
         if tag in PARAGRAPHS or tag in CONTAINERS:
-            is_comment = not {"comment", "comments"}.isdisjoint(labels.lower().split())
-            self._open_block(tag, attributes, suspect, is_hidden or is_comment)
+            self._open_block(tag, attributes, weight, is_hidden)
             return
         if tag == "a":
             self.handle_endtag("a")
             self.run.link_tags += not self.hidden
             self.run.tags += not self.hidden
-        self._push(tag, None, suspect or is_hidden or tag in NOT_CONTENT)
+        # An inline element has no density of its own to weigh.
+        self._push(tag, None, weight <= DECLARED or is_hidden or tag in NOT_CONTENT)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -341,24 +437,27 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         if not self.hidden:
             self.pieces.append(data)
-            self.run.link_chars += len(data.strip()) if self.open_counts["a"] else 0
+            if self.open_counts["a"]:
+                self.run.link_chars += len(data.strip())
+            else:
+                self.unlinked.append(data)
 
-    def _open_block(self, tag: str, attributes: dict[str, str], suspect: bool, excluded: bool) -> None:
+    def _open_block(self, tag: str, attributes: dict[str, str], weight: float, excluded: bool) -> None:
         self._end_text()
         while self.block.tag in PARAGRAPHS or self.block.tag in CLOSES.get(tag, ()):
             self._pop()
         parent = self.block
         is_article = tag in ("article", "main") or attributes.get("role") == "main"
-        is_page_header = not parent.in_article and (
-            tag == "header" or "header" in (attributes.get("id"), attributes.get("class"))
-        )
+        is_page_header = not parent.in_article and tag == "header"
+        if tag == "form" or not parent.in_article and "header" in (attributes.get("id"), attributes.get("class")):
+            weight = DECLARED
         self.block = Node(
             tag,
             parent,
             attributes.get("class", ""),
             excluded=excluded or bool(self.hidden) or tag in NOT_CONTENT - {"form"} or is_page_header,
-            suspect=suspect or tag == "form",
-            holds_article=tag in ("main", "h1") or is_article and not parent.in_article and not suspect,
+            weight=weight,
+            holds_article=tag in ("main", "h1") or is_article and not parent.in_article and weight > DECLARED,
             in_article=is_article or parent.in_article,
         )
         parent.children.append(self.block)
@@ -382,5 +481,6 @@ class _TreeBuilder(HTMLParser):
         if text := " ".join("".join(self.pieces).split()):
             run = self.run
             run.parent, run.in_article, run.text, run.chars = self.block, self.block.in_article, text, len(text)
+            run.listed_chars = run.link_chars and run.link_chars * (not _is_sentence("".join(self.unlinked)))
             self.block.children.append(run)
-        self.pieces, self.run = [], Node("")
+        self.pieces, self.unlinked, self.run = [], [], Node("")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import html
+import math
+import random
 import re
 
 import pytest
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedgate.llm import queries
-from feedgate.llm.main_text import extract_main_text, main_text
+from feedgate.llm.main_text import _measure, _TreeBuilder, extract_main_text, main_text
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import bag, table
 
@@ -20,6 +22,7 @@ SECTIONS = f"<section><p>{ONE}<p>{TWO}</section><section><p>{THREE}</section>"
 EXPECTED = f"Title\n\n{ONE}\n\n{TWO}\n\n{THREE}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9)) + "</ul>"
 REMARKS = "".join(f'<div><a href="/u">Reader {n}</a><p>{OTHER}</p></div>' for n in range(12))
+REMARK = f'<div><a href="/u">A reader</a><p>{OTHER}</p></div>'
 NOTICE = "<div>We store small files on your device.</div>"
 OFFER = '<div>Get our letter <a href="/join">every week</a> for free.</div>'
 
@@ -47,6 +50,11 @@ LAYOUTS = {
     "thread beside the story": f"<article><div>{ARTICLE}</div><div>{REMARKS}</div></article>",
     "loose comments": f"<article>{ARTICLE}{REMARKS}</article>",
     "thread after the article": f"<article><header><h1>Title</h1></header>{SECTIONS}</article><div>{REMARKS}</div>",
+    "one comment": f"<article>{ARTICLE}{REMARK}</article>",
+    "two comments under a heading": f"<article>{ARTICLE}<h2>Replies</h2>{REMARK * 2}</article>",
+    "one comment in a box": f"<div>{ARTICLE}<section><h2>Replies</h2><ol><li>{REMARK}</ol></section></div>",
+    "huge labelled parts": f'<div>{ARTICLE}</div><div id="sidebar">{f"<p>{ONE}" * 400}</div>',
+    "misleading label": f'<div class="sidebar">{ARTICLE.replace("h1", "h2")}</div><div class="ad">{OTHER}</div>',
     "bare": ARTICLE,
     "deep": "<div>" * 5000 + ARTICLE,
 }
@@ -80,6 +88,46 @@ def test_a_short_article_stays_beside_a_denser_part(beside):
     assert main_text(page).startswith(f"Title\n\n{THREE}")
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article class="post category-cookies"><h2>Title</h2><p>{ONE}<p>{TWO}</article>',
+        f'<main><article class="post tag-social-media"><h2>Title</h2><p>{ONE}<p>{TWO}</article></main>',
+        f'<h1>Title</h1><div class="content has-sidebar"><p>{ONE}<p>{TWO}</div>',
+        f'<h1>Title</h1><div class="widget"><p>{ONE}<p>{TWO}</div>',
+        f'<article>{ARTICLE}<section id="related-work"><h2>Related work</h2><p>{OTHER}</section></article>',
+        f'<article>{ARTICLE}<section id="cookies"><h2>Cookies</h2><p>{OTHER}</section></article>',
+        f'<article>{ARTICLE}<p>It closed at <span class="share-price">41.50</span> today.</p></article>',
+        f"<article><p>{ONE}<p>See <a>the annual report</a> and <a>the court ruling</a> too.<p>{TWO}</article>",
+    ],
+    ids=["category", "tag", "modifier", "only text", "section", "section title", "inline", "sentence of links"],
+)
+def test_a_word_in_a_label_or_a_share_of_links_removes_no_article_text(page):
+    assert main_text(f"{LINKS}{page}").split() == re.sub("<[^>]*>", " ", page).split()
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_box_with_the_greatest_density_sum_is_chosen(seed):
+    draw = random.Random(seed)
+    boxes = [[(" ".join(prose(draw.random(), 15).split()), "link") for _ in range(2)] for _ in range(3)]
+    story = [(" ".join(prose(draw.random(), 90).split()), "") for _ in range(draw.randint(4, 8))]
+    boxes.insert(draw.randrange(4), story)
+    paragraphs = [(f"{text} {link}".strip(), link) for box in boxes for text, link in box]
+    link_share = sum(len(link) for _, link in paragraphs) / sum(len(text) for text, _ in paragraphs)
+
+    def density(text: str, link: str) -> float:
+        chars = len(f"{text} {link}".strip())
+        base = math.log(chars / (chars - len(link)) * len(link) + link_share * chars + math.e)
+        return chars * math.log(chars / max(len(link), 1), max(base, 2))
+
+    markup = ("".join(f"<p>{text} {link and f'<a>{link}</a>'}</p>" for text, link in box) for box in boxes)
+    page = "".join(f"<div>{box}</div>" for box in markup)
+    sums = [sum(density(*paragraph) for paragraph in box) for box in boxes]
+    nodes = _measure(_TreeBuilder().parse(page))
+    assert [node.density_sum for node in nodes if node.tag == "div"] == pytest.approx(sums)
+    assert main_text(page) == "\n\n".join(text for text, _ in boxes[sums.index(max(sums))])
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> caf&eacute;\n&amp;\t<b>t<i>e</b>a &#x1F600;<br>&lt;p&gt; <a href=x>link</a>."
     assert main_text(f"{page}<p><ul><li>a<li>b</ul>end") == "café & tea 😀 <p> link.\n\na\n\nb\n\nend"
@@ -130,3 +178,9 @@ def test_the_query_returns_the_article_element_of_each_sample_page(spark, sample
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page.html)[1].replace("<br>", " "))
         texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         assert page.text == "\n\n".join(filter(None, texts))
+
+
+def test_sample_pages_need_neither_classes_nor_semantic_tags(spark, sample_archive):
+    for page in queries.read_table(spark, sample_archive, "pages").collect():
+        plain = re.sub(r"<(/?)(?:article|aside|div|footer|header|main|nav)\b[^>]*>", r"<\1div>", page.html)
+        assert main_text(plain) == main_text(page.html)
