@@ -8,15 +8,17 @@ loss is weighted by how well its classifier does on that language (Escalera et a
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.functions.columns import constant
+from feedgate.llm.sampling import uniform
 from feedgate.llm.text import with_fields
-from feedgate.storage import collect_at_most
+from feedgate.storage import collect_at_most, materialize
 
 UNDETERMINED = "und"
 FEATURE_BITS = 12
@@ -27,51 +29,66 @@ MAX_LANGUAGES = 1000
 MAX_EXHAUSTIVE_LANGUAGES = 7
 EPOCHS, BATCH_EXAMPLES, MIN_STEPS, LEARNING_RATE, WEIGHT_DECAY = 10, 64, 400, 0.05, 1e-5
 
+# The distance of the runner-up where there is only one language.
+FAR = 1e9
+
 HAS_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``code`` and ``reliability`` have a row for each language and a column for each bit, as ``weights`` has."""
+    """``code`` and ``reliability`` have a row for each language and a column for each bit, as ``weights`` has.
+
+    ``usual_gaps`` is by how much each language's codeword tends to be nearer than any other to a text in it.
+    """
 
     languages: tuple[str, ...]
     code: np.ndarray
     weights: np.ndarray
     reliability: np.ndarray
+    usual_gaps: np.ndarray | None = None
 
     def decode(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each row the nearest language, its share of belief, and its lead over the runner-up."""
+        """For each row the nearest language, its share of belief, and its lead over the runner-up.
+
+        The lead is the gap between their distances, as a share of the usual gap where that is known.
+        """
         margins = features @ self.weights
         distances = sum(
             np.logaddexp(0, -bit * margins) @ (self.reliability * (self.code == bit)).T for bit in (-1, 1)
         )
         beliefs = np.exp(distances.min(1, keepdims=True) - distances)
         beliefs /= beliefs.sum(1, keepdims=True)
-        ranked = np.sort(np.pad(beliefs, ((0, 0), (1, 0))), axis=1)
-        return distances.argmin(1), ranked[:, -1], ranked[:, -1] - ranked[:, -2]
+        nearest, ranked = distances.argmin(1), np.sort(np.pad(distances, ((0, 0), (0, 1)), constant_values=FAR), axis=1)
+        gaps = ranked[:, 1] - ranked[:, 0]
+        return nearest, beliefs.max(1), gaps if self.usual_gaps is None else gaps / self.usual_gaps[nearest]
 
 
 def fit_language_model(labelled: DataFrame, max_examples: int = 6000, seed: int = 0) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter are ignored.
 
     This process fits the classifiers to the features of at most ``max_examples`` whole texts, 8 kB
-    each. They are chosen by a hash of the text, so that every language gets about an equal share.
+    each. They are chosen by a hash of the text, so that every language gets about an equal share, and one
+    text at least. Repeated texts count once.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(HAS_LETTER)).select("lang", "text")
-    counts = dict(collect_at_most(known.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
-    if not counts:
+    known = known.withColumn("draw", uniform(F.lit(seed), "text"))
+    distinct = materialize(known.select("lang", "draw").distinct(), "labelled-texts")
+    spread = collect_at_most(distinct.groupBy("lang").agg(F.count("*"), F.min("draw")), MAX_LANGUAGES, "languages")
+    if not spread:
         return LanguageModel((), np.zeros((0, 0)), np.zeros((0, 0)), np.zeros((0, 0)))
 
     # About the rank of a text within its language. Each language's first few are taken first.
-    sizes = F.map_from_arrays(F.lit(list(counts)), F.lit([float(count) for count in counts.values()]))
-    rank = (F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5) * sizes[F.col("lang")]
-    share = _equal_share(list(counts.values()), max_examples)
+    own = constant({lang: values for lang, *values in spread}, "map<string,array<double>>")[F.col("lang")]
+    ranked = distinct.withColumn("rank", (F.col("draw") - own[1]) * own[0])
+    share = _equal_share([row[1] for row in spread], max_examples)
+    chosen = ranked.where(F.col("rank") <= share).orderBy("rank", "lang").limit(max(max_examples, len(spread)))
     vector = F.arrow_udf(
         lambda texts: pa.array([ngram_features(text.as_py()).astype("<f2").tobytes() for text in texts], pa.binary()),
         "binary",
     )
-    sample = known.withColumn("rank", rank).where(F.col("rank") <= share).select("rank", "lang", vector("text"))
-    rows = sample.orderBy("rank", "lang").limit(max_examples).collect()
+    sample = known.join(F.broadcast(chosen), ["lang", "draw"]).distinct()
+    rows = sorted(sample.select("rank", "lang", vector("text")).collect())
 
     languages = tuple(sorted({row[1] for row in rows}))
     features = np.frombuffer(b"".join(row[2] for row in rows), "<f2").reshape(len(rows), -1).astype(np.float32)
@@ -81,17 +98,20 @@ def fit_language_model(labelled: DataFrame, max_examples: int = 6000, seed: int
     weights = _fit_bits(features, code[labels], random)
     right = (features @ weights) * code[labels] > 0
     accuracy = np.stack([(right[labels == at].sum(0) + 1) / ((labels == at).sum() + 2) for at in range(len(languages))])
-    return LanguageModel(languages, code, weights, accuracy * code.shape[1] / accuracy.sum(1, keepdims=True).clip(1e-9))
+    reliability = accuracy * code.shape[1] / accuracy.sum(1, keepdims=True).clip(1e-9)
+    gaps = LanguageModel(languages, code, weights, reliability).decode(features)[2]
+    usual_gaps = np.array([max(np.median(gaps[labels == at]), 1) for at in range(len(languages))])
+    return LanguageModel(languages, code, weights, reliability, usual_gaps)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.5) -> DataFrame:
-    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``, if the runner-up is within ``min_lead``.
+    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``, if its lead is below ``min_lead``.
 
     Only the whole ``text`` is looked at. If it is null or has no letter, or the model knows no
     language, the result is ``und``, 0 and not ambiguous. Ties go to the first language by name.
-    Columns of those names are replaced.
+    Every row stays, repeated ones too, and columns of those names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.code, model.weights, model.reliability))
+    shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
     predict = F.arrow_udf(
         lambda texts: _predict(LanguageModel(*shared.value), texts, min_lead),
         "lang_pred string, score double, ambiguous boolean",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -59,6 +60,31 @@ def test_an_even_blend_is_less_certain_and_can_be_flagged(spark, model):
     assert blend.ambiguous and not pure.ambiguous
 
 
+def test_even_blends_are_flagged_by_default(spark, model):
+    blends = [(f"{text_in(n % 4, n, 60)} {text_in((n + 1) % 4, n, 60)}", "blend") for n in range(100, 120)]
+    pure = [(text_in(n % 4, n, 120), "pure") for n in range(100, 120)]
+    identified = identify_languages(table(spark, LABELLED, blends + pure), model)
+    assert bag(identified.select("lang", "ambiguous")) == bag([("blend", True), ("pure", False)] * 20)
+
+
+def test_decoding_agrees_with_a_plain_sum_of_weighted_losses_and_ties_go_to_the_first(model):
+    for features in (ngram_features(text_in(n % 6, n, 3)) for n in range(30)):
+        margins = features @ model.weights
+        losses = [
+            sum(weight * math.log1p(math.exp(-bit * margin)) for bit, weight, margin in zip(*row, margins, strict=True))
+            for row in zip(model.code, model.reliability, strict=True)
+        ]
+        assert model.decode(features[None])[0] == losses.index(min(losses))
+    tied = LanguageModel(("a", "b"), np.array([[1], [-1]]), np.zeros((1, 1)), np.ones((2, 1)))
+    assert [value[0] for value in tied.decode(np.ones((1, 1)))] == [0, 0.5, 0]
+
+
+def test_a_language_of_many_copies_of_one_text_is_learnt(spark):
+    copies = spark.range(100_000).selectExpr(f"'{text_in(5, 0)}' AS text", "'l5' AS lang")
+    assert fit_language_model(copies, max_examples=50).languages == ("l5",)
+    assert fit_language_model(copies.union(corpus(spark, [90] * 2, 0)), max_examples=50).languages == ("l0", "l1", "l5")
+
+
 def test_the_whole_text_counts(spark, model, monkeypatch):
     long = f"{text_in(0, 1, 2000)} {text_in(2, 1, 300_000)}"
     assert identify_languages(table(spark, LABELLED, [(long, None)]), model).first().lang_pred == "l2"
