@@ -12,8 +12,8 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +21,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.llm.batches import positions_within, run_starts
+from feedgate.llm.sampling import bounded_sample
 from feedgate.operators.skew import shuffle_partitions
-from feedgate.storage import materialize
+from feedgate.storage import collect_at_most, materialize
 
-MAX_CENTROIDS = 256
+MAX_CENTROIDS = 1024
+MAX_LENGTHS = 32
 ENTRIES_PER_CELL = 12
 KMEANS_STEPS = 12
 CALIBRATION_QUERIES = 400
 QUERIES_PER_STEP = 256
+CELL_MARKS_PER_STEP = 1 << 24
 ROUNDING = 1e-9
 
 
@@ -58,24 +61,32 @@ class MultiIndex:
     entries: DataFrame
     cell_sizes: np.ndarray
     cells_to_visit: int
+    other_lengths: tuple[MultiIndex, ...] = ()
 
 
 def build_index(vectors: DataFrame, k: int = 5, recall: float = 0.98, max_sample: int = 20_000) -> MultiIndex:
     """Index every row of ``vec_id`` and ``embedding``. Other columns are ignored.
 
-    This process fits the centroids to at most ``max_sample`` rows, chosen by a hash of the id. It holds
-    some of those out as queries, and measures against brute force how many cells hold ``recall`` of
-    their ``k`` neighbours. Neighbours lie closer in the whole table, so recall there tends to be higher.
+    This process fits the centroids to at most ``max_sample`` rows, chosen by a hash of the id. Some of those
+    are held out as queries. Spark finds their ``k`` neighbours among all rows by brute force, which shows how
+    many cells hold ``recall`` of them. So the share of cells that a query visits falls as the table grows.
 
-    A row takes no part if its id is null, or if its vector is null, zero, holds a null or a non-finite
-    number, or has another length than most. Rows that share an id are found as one, by the nearest.
+    A row takes no part if its id is null, or if its vector is null, zero, or holds a null or a non-finite
+    number. Vectors of each length are indexed and searched on their own, and more than ``MAX_LENGTHS``
+    lengths raise. Rows that share an id are found as one, by the nearest. No rows give an index that finds nothing.
     """
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-    width, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = _usable(vectors, width)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).toArrow()["embedding"].combine_chunks()
-    random = np.random.default_rng(0)
-    sample = random.permutation(np.unique(_unit(_matrix(sample, width)), axis=0)) if n_rows else np.ones((1, width))
+    lengths = collect_at_most(_usable(vectors).groupBy(F.size("embedding")).count(), MAX_LENGTHS, "vector lengths")
+    commonest, *others = (
+        _build_for_length(_usable(vectors, width), width, n_rows, k, recall, max_sample)
+        for width, n_rows in sorted(lengths, key=lambda row: (-row[1], row[0])) or [(1, 0)]
+    )
+    return replace(commonest, other_lengths=tuple(others))
+
+
+def _build_for_length(usable: DataFrame, width: int, n_rows: int, k: int, recall: float, max_sample: int) -> MultiIndex:
+    sample = bounded_sample(usable, n_rows, max_sample, "vec_id").toArrow()["embedding"].combine_chunks()
+    sample = _matrix(sample, width) if len(sample) else np.ones((1, width))
+    sample = np.random.default_rng(0).permutation(np.unique(_unit(sample), axis=0))
 
     held_out = min(CALIBRATION_QUERIES, len(sample) // 4)
     n_centroids = max(1, min(math.isqrt(n_rows // ENTRIES_PER_CELL), MAX_CENTROIDS, len(sample) // 2))
@@ -85,9 +96,9 @@ def build_index(vectors: DataFrame, k: int = 5, recall: float = 0.98, max_sample
     schema = f"vec_id long, embedding {usable.dtypes[1][1]}, first long, second long"
     entries = materialize(usable.mapInArrow(partial(_assign_cells, quantiser, width), schema), "multi-index")
     cell_sizes = np.zeros((n_centroids, n_centroids), np.int64)
-    for first, second, count in entries.groupBy("first", "second").count().collect():
-        cell_sizes[first, second] = count
-    return MultiIndex(quantiser, entries, cell_sizes, _calibrate(quantiser, sample, held_out, k, recall))
+    first, second, count = (column.to_numpy() for column in entries.groupBy("first", "second").count().toArrow())
+    cell_sizes[first, second] = count
+    return MultiIndex(quantiser, entries, cell_sizes, _calibrate(quantiser, entries, sample[:held_out], k, recall))
 
 
 def nearest_neighbours(
@@ -99,6 +110,11 @@ def nearest_neighbours(
     entries if there are so many. Queries take part on the same terms as indexed rows. A task compares
     about ``block_rows`` queries with as many entries, however crowded a cell is.
     """
+    found = (_search(one, queries, k, min_candidates, block_rows) for one in (index, *index.other_lengths))
+    return reduce(DataFrame.union, found)
+
+
+def _search(index: MultiIndex, queries: DataFrame, k: int, min_candidates: int, block_rows: int) -> DataFrame:
     spark = queries.sparkSession
     width = index.quantiser.first.shape[1] + index.quantiser.second.shape[1]
     usable = _usable(queries, width)
@@ -177,17 +193,31 @@ def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
-def _calibrate(quantiser: Quantiser, sample: np.ndarray, held_out: int, k: int, recall: float) -> int:
-    queries, others = sample[:held_out], sample[held_out:]
-    first_cells, second_cells = quantiser.cells(others)
+def _calibrate(quantiser: Quantiser, entries: DataFrame, queries: np.ndarray, k: int, recall: float) -> int:
+    """How many cells hold ``recall`` of the true neighbours of some queries. A query's own copies do not count."""
+
+    def nearest_in_partition(batches) -> Iterator[pa.RecordBatch]:
+        best = np.zeros((3, len(queries), 0))
+        for batch in (whole.slice(at, 2048) for whole in batches for at in range(0, len(whole), 2048)):
+            scores = queries @ _unit(_matrix(batch["embedding"], queries.shape[1])).T
+            scores[scores > 1 - ROUNDING] = -np.inf
+            seen = np.broadcast_arrays(scores, batch["first"].to_numpy(), batch["second"].to_numpy())
+            best = np.concatenate([best, seen], axis=2)
+            if best.shape[2] > k:
+                best = np.take_along_axis(best, np.argpartition(-best[:1], k, axis=2)[:, :, :k], axis=2)
+        query, place = np.nonzero(np.isfinite(best[0]))
+        yield pa.record_batch([query, *best[:, query, place]], ["query", "score", "first", "second"])
+
+    found = entries.mapInArrow(nearest_in_partition, "query long, score double, first double, second double")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "first", "second"))
+    neighbours = np.array(found.withColumn("rank", rank).where(F.col("rank") <= k).drop("score").collect(), int)
+    if not len(neighbours):
+        return len(quantiser.first) ** 2
     needed = []
-    for query, first, second in zip(queries, *quantiser.distances(queries), strict=True):
-        neighbours = np.argsort(others @ query)[-k:]
-        all_cells = np.sort(np.add.outer(first, second), axis=None)
-        needed.extend(
-            np.searchsorted(all_cells, first[first_cells[neighbours]] + second[second_cells[neighbours]], "right")
-        )
-    return math.ceil(np.quantile(needed, recall)) if needed else len(quantiser.first) ** 2
+    for query, (first, second) in enumerate(zip(*quantiser.distances(queries), strict=True)):
+        own, all_cells = neighbours[neighbours[:, 0] == query], np.add.outer(first, second)
+        needed += [np.count_nonzero(all_cells <= distance) for distance in all_cells[own[:, 1], own[:, 2]]]
+    return math.ceil(np.quantile(needed, recall))
 
 
 def _assign_cells(quantiser: Quantiser, width: int, batches) -> Iterator[pa.RecordBatch]:
@@ -201,9 +231,8 @@ def _visit_cells(
 ) -> Iterator[pa.RecordBatch]:
     """One row for each query and first centroid, with a bit for each second centroid that it visits there."""
     width, sizes = quantiser.first.shape[1] + quantiser.second.shape[1], cell_sizes.tolist()
-    for batch in (
-        whole.slice(at, QUERIES_PER_STEP) for whole in batches for at in range(0, len(whole), QUERIES_PER_STEP)
-    ):
+    step = min(QUERIES_PER_STEP, CELL_MARKS_PER_STEP // cell_sizes.size)
+    for batch in (whole.slice(at, step) for whole in batches for at in range(0, len(whole), step)):
         visited = np.zeros((len(batch), *cell_sizes.shape), bool)
         for marks, first, second in zip(
             visited, *quantiser.distances(_unit(_matrix(batch["embedding"], width))), strict=True

@@ -68,6 +68,19 @@ def test_odd_rows_clashing_columns_and_no_rows(spark):
     assert search(vectors.where("vec_id = 0")) == search(vectors.limit(0)) == []
 
 
+def test_vectors_of_a_rarer_length_find_each_other(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (50, [1.0, 0.0, 0.0]), (51, [0.0, 1.0, 0.0]), (52, [1.0, 1.0, 0.0])]
+    assert [row[:3] for row in sorted(search(table(spark, VECTORS, rows)))] == [(0, 1, 1), (50, 1, 52), (50, 2, 51)]
+
+
+def test_the_share_of_cells_visited_falls_as_the_table_outgrows_the_sample(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(12_000, 8)).astype("f4").tolist()))
+    rows = table(spark, VECTORS, list(vectors.items()))
+    small, large = (build_index(rows.where(f"vec_id < {count}"), max_sample=1000) for count in (1000, 12_000))
+    assert large.cells_to_visit / large.cell_sizes.size < 0.5 * small.cells_to_visit / small.cell_sizes.size
+    assert recall(nearest_neighbours(large, rows.where("vec_id % 50 = 0")).collect(), vectors) >= 0.9
+
+
 def test_the_query_on_the_sample_vectors(spark, sample_archive):
     vectors = dict(queries.read_table(spark, sample_archive, "embeddings").select("vec_id", "embedding").collect())
     assert recall(queries.nearest_embeddings(spark, sample_archive).collect(), vectors) >= 0.9
