@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.llm.sampling import bounded_sample
 from feedgate.llm.text import let, unused_name
 from feedgate.operators.skew import lookup
 from feedgate.storage import materialize
@@ -80,12 +81,14 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 50_000, trees: int =
     """Learn from ``url`` and ``blocked``. Rows in which either is null are ignored.
 
     Suffix statistics cover all labelled rows. The trees are fitted to at most ``max_examples``, chosen
-    by a hash of the URL.
+    by hash among the distinct ones. Without rows of both labels, the model gives every URL their block rate.
     """
     known = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
-    counts = known.groupBy(_suffix().alias("suffix")).agg(F.count("*").alias("urls"), F.sum("label").alias("blocked"))
+    counts = known.groupBy(_suffix().alias("suffix")).agg(
+        F.count("*").alias("urls"), F.sum("label").alias("blocked"), F.approx_count_distinct("url").alias("different")
+    )
     counts = materialize(counts, "url-suffixes")
-    n_urls, n_blocked = (total or 0 for total in counts.agg(F.sum("urls"), F.sum("blocked")).first())
+    n_urls, n_blocked, n_different = (total or 0 for total in counts.agg(*map(F.sum, counts.columns[1:])).first())
     block_rate = n_blocked / max(n_urls, 1)
     suffixes = counts.select(
         "suffix",
@@ -97,7 +100,7 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 50_000, trees: int =
     if n_blocked in (0, n_urls):
         return UrlModel(None, suffixes, block_rate)
 
-    sample = materialize(known.orderBy(F.xxhash64("url"), "url", "label").limit(max_examples), "labelled-urls")
+    sample = materialize(bounded_sample(known.distinct(), n_different, max_examples, "url", "label"), "labelled-urls")
     tasks = -(-min(n_urls, max_examples) // EXAMPLES_PER_TASK)
     examples = _with_features(sample, suffixes, block_rate).select("features", "label").coalesce(tasks)
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=2, seed=0)
@@ -109,6 +112,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
 
     A rule's verdict overrides the model's. A URL that is null or lacks ``://`` has an empty host and
     path, fits no rule and is judged by the model. Every row stays, and columns of those names are replaced.
+    Of fitting rules of equal length, the first listed wins. No rows give no rows.
     """
     scored = model.score(pages, "block_probability")
     parsed = scored.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})

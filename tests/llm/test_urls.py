@@ -86,3 +86,17 @@ def test_the_query_blocks_abusive_hosts_that_no_rule_covers(spark, sample_archiv
     unruled = queries.url_verdicts(spark, sample_archive).where("rule IS NULL")
     is_right = F.col("host").rlike("casino|pills|spam|bets|adult|ads-") == (F.col("verdict") == "block")
     assert unruled.agg(F.avg(is_right.cast("int"))).first()[0] > 0.98
+
+
+def test_rules_agree_with_plain_string_operations(spark, model):
+    hosts = ["example.org", "A.Example.ORG", "notexample.org", "x.com", "com", "x.net", ""]
+    paths = ["", "/", "/es/", "/es", "/en/12", "/fr/a?b", "/de/#c", "?/de/"]
+    urls = [f"{start}{host}{path}" for start in ("http://", "") for host in hosts for path in paths]
+
+    def rule_of(url: str) -> str | None:
+        host, slash, path = url.partition("://")[2].split("?")[0].split("#")[0].partition("/")
+        on_host = [rule for rule in queries.URL_RULES if f".{host.lower()}".endswith(f".{rule.host}")]
+        return max((rule.text for rule in on_host if (slash + path).startswith(rule.path)), key=len, default=None)
+
+    judged = judge_urls(table(spark, "url string", [(url,) for url in urls]), queries.URL_RULES, model)
+    assert bag(judged.select("url", "rule")) == bag([(url, rule_of(url)) for url in urls])
