@@ -11,6 +11,7 @@ those laid end to end instead, which cuts a remainder once more at most.
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import zlib
@@ -22,9 +23,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.functions.columns import constant
 from feedgate.llm.batches import by_text_size, releasing_memory
 from feedgate.llm.offsets import with_offset
 from feedgate.llm.tokens import Encoder, Vocabulary
@@ -38,7 +40,12 @@ Plan = list[tuple[Counter, int]]
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048, end_id: int = 1, max_padding: float = 0.01
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    window: int = 2048,
+    end_id: int = 1,
+    max_padding: float = 0.01,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence of at most ``window`` tokens.
 
@@ -47,15 +54,17 @@ def pack_documents(
     of 16 bits if the vocabulary allows and else of 32; and ``ids_crc32``, a checksum of them at 32 bits.
     Apart from the last sequence, padding comes to at most ``max_padding`` times the number of tokens.
 
-    Every document ends in ``end_id``, so a null or empty text is one token. Repeated rows and rows
-    without an id are all packed. Other columns are ignored. Reruns agree, however the rows are
-    partitioned. Only this process reads ``tokenizer_file``; its default lies in ``$TOKENIZER_DIR``.
+    Every document ends in ``end_id``, so a null or empty text is one token, and a long one takes as many
+    sequences as it needs. Rows without an id are packed too, and repeated rows are spread apart. No rows give
+    no pieces. Other columns are ignored. Reruns agree, however the rows are partitioned.
+
+    Only this process reads ``tokenizer_file``; its default lies in ``$TOKENIZER_DIR``. A text that spells a
+    special token gets that token's id, as from the tokenizer itself, unless ``specials_as_text``.
     """
     spark = docs.sparkSession
     vocabulary = Vocabulary.read(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    cut = partial(
-        _cut_into_pieces, spark.sparkContext.broadcast((vocabulary.definition, vocabulary.ranks)), window, end_id
-    )
+    shared = spark.sparkContext.broadcast((vocabulary.definition, vocabulary.ranks))
+    cut = partial(_cut_into_pieces, shared, specials_as_text, window, end_id)
     schema = f"doc_id {docs.select('doc_id').dtypes[0][1]}, {PIECE_COLUMNS}"
     pieces = materialize(docs.select("doc_id", "text").mapInArrow(releasing_memory(cut), schema), "token-pieces")
 
@@ -63,6 +72,10 @@ def pack_documents(
     buckets = F.lit([math.isqrt(histogram.get(length, 0)) + 1 for length in range(window + 1)])[F.col("length")]
     identified = pieces.withColumn("identity", F.struct("doc_id", "start", "ids_crc32", "doc_tokens"))
     ranked = with_offset(identified, "length", "identity", F.lit(1), buckets).withColumnRenamed("offset", "rank")
+    # Copies get neighbouring ranks, and similar lengths neighbouring sequences. Both are scattered.
+    counts = [histogram.get(length, 1) for length in range(window + 1)]
+    cycle = constant([(count, _stride(count)) for count in counts], "array<array<long>>")[F.col("length")]
+    ranked = ranked.withColumn("rank", _scattered(F.col("rank"), cycle[0], cycle[1]))
 
     # The plan has a few entries for each possible length, whatever the size of the corpus.
     plan, leftovers = without_slack(plan_windows(histogram, window), window, max_padding)
@@ -79,6 +92,9 @@ def pack_documents(
         (F.col("first_offset") + rank % F.col("copies") * F.col("length")).alias("offset"),
         "token_ids",
     )
+    sequence, movable = F.col("sequence_id"), max(sum(windows for _, windows in plan) - 1, 1)
+    moved = _scattered(sequence, F.lit(movable), F.lit(_stride(movable)))
+    packed = packed.withColumn("sequence_id", F.when(sequence < movable, moved).otherwise(sequence))
     return _wrap_around(packed, window) if _tokens(leftovers) > window else packed
 
 
@@ -172,6 +188,15 @@ def _wrap_around(pieces: DataFrame, window: int) -> DataFrame:
     return parts.withColumns(moved).select(pieces.columns)
 
 
+def _stride(count: int) -> int:
+    """A step that visits all of ``count`` places in a circle. Near the golden section, it keeps neighbours apart."""
+    return next(step for step in itertools.count(round(0.618 * count)) if math.gcd(step, count) == 1)
+
+
+def _scattered(place: Column, count: Column, stride: Column) -> Column:
+    return (place.cast("decimal(17)") * stride % count).cast("long")
+
+
 def _places(plan: Plan) -> pa.Table:
     """For each length in each pattern, the ranks that it takes and where in which sequences they go."""
     rows, ranks, sequence = [], Counter(), 0
@@ -186,11 +211,13 @@ def _places(plan: Plan) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
 
 
-def _cut_into_pieces(vocabulary: Broadcast, window: int, end_id: int, batches) -> Iterator[pa.RecordBatch]:
+def _cut_into_pieces(
+    vocabulary: Broadcast, specials_as_text: bool, window: int, end_id: int, batches
+) -> Iterator[pa.RecordBatch]:
     numbers = dict.fromkeys(["start", "length", "ids_crc32", "doc_tokens"], pa.int64())
     piece_type, encoder = pa.struct({**numbers, "token_ids": pa.binary()}), None
     for batch in by_text_size(batches, BATCH_BYTES):
-        encoder = encoder or Encoder(Vocabulary(*vocabulary.value))
+        encoder = encoder or Encoder(Vocabulary(*vocabulary.value), specials_as_text)
         stored = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         ids, bounds = encoder.encode(batch["text"])
         rows, pieces = [], []

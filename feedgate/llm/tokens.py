@@ -34,7 +34,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts without special tokens; the string of a special token is ordinary text.
+    """Encodes texts without adding special tokens. The string of one gives its id, unless ``specials_as_text``.
 
     A byte-level BPE never joins a space to the character before it, unless that is white space too.
     So texts are cut at such spaces and each distinct chunk is encoded once a batch, short Latin ones
@@ -42,9 +42,10 @@ class Encoder:
     tokenizer gets the texts whole.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, specials_as_text: bool = False):
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = specials_as_text
+        self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.merger = vocabulary.ranks and tiktoken.Encoding(
@@ -70,10 +71,12 @@ class Encoder:
         id_lists = pa.list_(pa.uint32())
         parts = [pa.array([], id_lists)]
         for part in slices_by_weight(pc.binary_length(chunks).to_numpy(), BYTES_PER_CALL):
-            is_short = pc.match_substring_regex(chunks[part], SHORT_LATIN_CHUNK).to_pylist()
+            is_short = pc.match_substring_regex(chunks[part], SHORT_LATIN_CHUNK)
+            for special in self.specials if self.merger else ():
+                is_short = pc.and_not(is_short, pc.match_substring(chunks[part], special))
             ids = [
                 self.merger.encode_ordinary(chunk) if short and self.merger else self._encode(chunk)
-                for chunk, short in zip(chunks[part].to_pylist(), is_short, strict=True)
+                for chunk, short in zip(chunks[part].to_pylist(), is_short.to_pylist(), strict=True)
             ]
             parts.append(pa.array(ids, id_lists))
         return pa.concat_arrays(parts)
@@ -90,6 +93,10 @@ def _spaces_after_words(data: np.ndarray) -> np.ndarray:
     return found
 
 
+def _stays_in_its_chunk(added: dict) -> bool:
+    return added["special"] and " " not in added["content"] and not (added["lstrip"] or added["rstrip"])
+
+
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     """Ranks for ``tiktoken``, if ids rise in the order of the merges and nothing else alters a text."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
@@ -98,7 +105,7 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and all(token["special"] for token in definition.get("added_tokens", []))
+        and all(_stays_in_its_chunk(token) for token in definition.get("added_tokens", []))
     )
     if not is_plain or "merges" not in model:
         return None

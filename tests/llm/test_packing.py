@@ -22,6 +22,7 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import bag
 
 AWKWARD_TEXTS = ["", " ", "a  b \n c\t d  ", "it's 'tis é à  ü  x  y", "<|endoftext|> 你好 😀", "a" * 5000, " x"]
+AWKWARD_TEXTS += ["a <|endoftext|> b", "a  <|endoftext|><|endoftext|>'s  b <|endoftext"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> Path:
@@ -30,7 +31,6 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> Path:
 
 def plain_ids(texts: list[str | None], name: str = "byte_bpe_50k.json") -> list[list[int]]:
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
-    tokenizer.encode_special_tokens = True
     return [
         encoding.ids for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     ]
@@ -120,6 +120,20 @@ def test_sequences_hold_every_id_once_whatever_the_partitioning(spark, no_broadc
         assert zlib.crc32(sequences[piece.sequence_id][piece.offset :][: piece.length].astype("<u4")) == piece.ids_crc32
 
 
+def test_the_string_of_a_special_token_is_text_only_on_request():
+    vocabulary, text = Vocabulary.read(tokenizer_file()), pa.array(["a <|endoftext|> b"])
+    assert Encoder(vocabulary).encode(text)[0].tolist() == [64, 220, 50256, 275]
+    assert len(Encoder(vocabulary, specials_as_text=True).encode(text)[0]) == 9
+
+
+def test_copies_of_a_document_are_spread_apart(spark):
+    pieces = pack_documents(documents(spark, [(n, " a" * (n % 40)) for n in range(1000)] * 2), window=64).collect()
+    places = [piece.sequence_id for piece in sorted(pieces)]
+    close = sum(abs(a - b) <= 1 for a, b in zip(places[::2], places[1::2], strict=True))
+    # Where a sequence holds two of the 50 pieces of a length, chance makes them copies once in 49 times.
+    assert len(places) == 2000 and close <= 1.5 * 1000 / 49
+
+
 def test_odd_ids_clashing_columns_and_no_rows(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a"), (1, "a"), (None, None)]))
     pieces = pack_documents(docs)
