@@ -3,14 +3,16 @@
 # Common given names that are no ordinary word, by script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): (
-        "Alice Amanda Anna Barbara Camille Carmen Charlotte Claudia Elizabeth Emily Emma Fatima Isabel Jane "
-        "Jennifer Jessica Julia Karen Katrin Laura Linda Lisa Lucia Margaret Maria Marie Mary Monika Olivia "
-        "Patricia Priya Sabine Sarah Sofia Sophie Susan"
+        "Alice Amanda Amelia Angela Anna Anne Barbara Camille Carmen Caroline Catherine Charlotte Chloe Christine "
+        "Claire Claudia Deborah Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Isabella Jane Jennifer Jessica "
+        "Julia Karen Katrin Laura Linda Lisa Lucia Margaret Maria Marie Mary Melissa Michelle Monika Nancy Nicole "
+        "Olivia Patricia Priya Rachel Rebecca Sabine Sandra Sarah Sofia Sophia Sophie Stephanie Susan"
     ).split(),
     ("latin", "male"): (
-        "Ahmed Andrew Antonio Carlos Charles Daniel David Diego François George Jacques James Javier John José "
-        "Joseph Juan Jürgen Kevin Klaus Luis Matthew Michael Miguel Mohammed Paul Peter Pierre Richard Robert "
-        "Stefan Steven Thomas William Wolfgang"
+        "Ahmed Alexander Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David Diego Edward "
+        "Eric François George Hans Henry Jacob Jacques James Jason Javier John Jonathan José Joseph Joshua Juan "
+        "Jürgen Kenneth Kevin Klaus Liam Lucas Luis Matthew Michael Miguel Mohammed Nicholas Noah Oliver Paul Peter "
+        "Pierre Richard Robert Ryan Samuel Stefan Stephen Steven Thomas Timothy William Wolfgang"
     ).split(),
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
@@ -20,6 +22,12 @@ GIVEN_NAMES = {
 
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
 
+# Small words inside family names, which a surrogate keeps.
+PARTICLES = "al bin da de del den der di du la le ten ter van von zu".split()
+
+# Words that stand before a comma and a given name without being a family name.
+GREETINGS = "Best Bye Cheers Goodbye Hello Hey Hi No Oh Okay Please Regards Sincerely Sorry Thanks Well Yes".split()
+
 # Endings of family names that tell gender, which a surrogate keeps.
 GENDERED_ENDINGS = "ская ский ова ева ина ов ев ин ska ski ová ova ος ης ας ου".split()
 

@@ -38,9 +38,13 @@ _KIND_OF_STREET = (
 
 # In order of precedence. Every repeat is bounded or ends its match, so long texts take linear time.
 PATTERNS = {
-    "email": r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "email": r"[\p{L}\d][\p{L}\p{M}\d._%+-]{0,63}+@(?:[\p{L}\p{M}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
     "access_key": r"(?:AKIA|ASIA)[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36}",
-    "secret": rf"{_SECRET_LEAD}(?=[^\s\"',;]{{0,200}}[\d_!@#$%&*+/])[^\s\"',;]{{5,}}[^\s\"',;.]",
+    # A password may be a plain word. After "secret" or "token", a plain word is more likely prose.
+    "secret": (
+        rf"{_SECRET_LEAD}(?=[^\s\"',;]{{0,200}}[\d_!@#$%&*+/])[^\s\"',;]{{5,}}[^\s\"',;.]"
+        rf"|(?=[pP]){_SECRET_LEAD}\p{{L}}[\p{{L}}-]{{5,}}+"
+    ),
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "ipv6": rf"(?i:[23]{_HEX}{{3}}|f[cd]{_HEX}{{2}}|fe80)(?:{_GROUP}{{7}}|{_GROUP}{{0,6}}:{_GROUP}{{1,6}})",
@@ -59,14 +63,23 @@ PATTERNS = {
 }
 NUMBERS = ("card", "national_id", "phone")
 HEX_ADDRESSES = ("ipv6", "mac")
+NAMES = ("given_name", "family_name")
 
 _START, _END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
 _ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 _GIVEN_NAMES = [name for group in names.GIVEN_NAMES.values() for name in group]
 _NAME_PART = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+)?"
+_CAPITALS = r"\p{Lu}(?:'\p{Lu})?\p{Lu}{1,40}+(?:-\p{Lu}{2,40}+)?"
+_GIVEN = f"(?:{'|'.join(_GIVEN_NAMES)})"
+_JOINER = rf" (?:\p{{Lu}}\. ){{0,2}}(?:(?:{'|'.join(names.PARTICLES)}) ){{0,2}}"
+# A family name comes first only inside a sentence, or where the given name ends a phrase that is no greeting.
+_FAMILY_FIRST = (
+    rf"(?={_NAME_PART}, \p{{Lu}})(?:(?<=\p{{Ll}} ){_NAME_PART}, {_GIVEN}(?! \p{{Lu}}\p{{Ll}})"
+    rf"|(?!(?:{'|'.join(names.GREETINGS)}),){_NAME_PART}, {_GIVEN}(?! \p{{L}}{{2}}))"
+)
 _PERSON = (
-    rf"(?=\p{{Lu}})(?:(?:{'|'.join(names.TITLES)})\.? (?:(?:{'|'.join(_GIVEN_NAMES)}) )?|(?:{'|'.join(_GIVEN_NAMES)}) )"
-    rf"(?:\p{{Lu}}\. )?{_NAME_PART}"
+    rf"(?=\p{{Lu}})(?:(?:(?:{'|'.join(names.TITLES)})\.?|{_GIVEN})(?:{_JOINER}{_NAME_PART}){{1,4}}"
+    rf"|(?=\p{{Lu}}{{2}}){_GIVEN.upper()}(?:{_JOINER}{_CAPITALS}){{1,3}}|{_FAMILY_FIRST})"
 )
 _ANY_MENTION = f"{_START}(?:{_ENTITY}|{_PERSON}){_END}"
 
@@ -77,15 +90,16 @@ def replace_personal_data(
     """Put surrogates in ``text``, and the number of mentions replaced in ``count_column``, which may be None.
 
     Entities are email, IP, hardware and street addresses, phone, card, account and identity numbers,
-    access keys, assigned passwords and tokens of any length, and people. A person is a known given name
-    or a title before a family name; both parts are then replaced wherever they stand in that document.
+    access keys, assigned passwords and tokens of any length, and people. A person is a run of names with a
+    known given name or a title; all its parts are then replaced wherever they stand in that document.
     Surrogates keep separators, case, script and gender, a phone's country code, a card's network and the
     kind of a street. Cards and accounts get valid check digits.
 
     ``secret`` defaults to the setting ``spark.feedgate.pii.secret``. Without either, a digest of the
     corpus' own entities serves: reruns agree, but other corpora get other surrogates.
 
-    A text without entities, null included, is unchanged. Ids may be null or repeat.
+    A text without entities, null included, is unchanged. Texts of any length are searched whole. Ids may be
+    null or repeat, no rows give no rows, and a column that has the name of ``count_column`` is replaced.
     """
     # Only the few documents that mention someone are stored and shuffled. The others pass straight through.
     has_mention = F.col("text").rlike(_ANY_MENTION).eqNullSafe(True)
@@ -118,7 +132,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
     def with_people(found: Column) -> Column:
         persons = F.filter(found, lambda mention: mention.rlike(f"^{_PERSON}$"))
-        parts = F.flatten(F.transform(persons, lambda person: F.regexp_extract_all(person, F.lit(_NAME_PART), 0)))
+        part = F.lit(f"{_NAME_PART}|{_CAPITALS}")
+        parts = F.flatten(F.transform(persons, lambda person: F.regexp_extract_all(person, part, 0)))
         people = F.array_join(F.array_except(parts, F.lit(names.TITLES)), "|")
 
         def all_mentions(people: Column) -> Column:
@@ -133,7 +148,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     mention = F.col("found.mention")
     kind = F.coalesce(
         *(F.when(mention.rlike(f"^(?:{pattern})$"), name) for name, pattern in PATTERNS.items()),
-        F.when(mention.isin(_GIVEN_NAMES), "given_name").otherwise("family_name"),
+        F.when(_as_name(mention).isin(_GIVEN_NAMES), "given_name").otherwise("family_name"),
     )
     typed = rows.select("key", "position", "found.people", mention, kind.alias("type"))
     kind, mention = F.col("type"), F.col("mention")
@@ -144,6 +159,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         .when(kind.isin("email", "ipv6"), F.lower(mention))
         .when(kind == "mac", F.translate(F.lower(mention), "-", ":"))
         .when(kind == "secret", F.regexp_replace(mention, f"^{_SECRET_LEAD}", ""))
+        .when(kind.isin(*NAMES), _as_name(mention))
         .otherwise(mention)
     )
     return typed.withColumn("value", value)
@@ -170,6 +186,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return reduce(DataFrame.union, assigned)
 
 
+def _as_name(mention: Column) -> Column:
+    return F.when(mention == F.upper(mention), F.initcap(mention)).otherwise(mention)
+
+
 def _mention_pattern(people: Column) -> Column:
     """Entities, and the parts of the names of a document's ``people``."""
     name_parts = F.when(people != "", F.concat(F.lit("|(?:"), people, F.lit(r")(?!-\p{Lu})"))).otherwise("")
@@ -229,13 +249,28 @@ def _scramble(value: Column, digest: Column, is_hex: Column) -> Column:
                 choice = choice.when(F.contains(F.lit(options), character), pick(options))
             for script, letters in names.OTHER_SCRIPTS.items():
                 choice = choice.when(character.rlike(rf"\p{{Is{script}}}"), pick(letters))
-            return choice.otherwise(character)
+            is_letter = character.rlike(r"[\p{L}\p{M}]")
+            return choice.when(is_letter, _from_block(character, F.xxhash64(digest, at))).otherwise(character)
 
         return F.array_join(F.transform(F.regexp_extract_all(value, F.lit("(?s)."), 0), replace), "")
 
     return let(is_hex, scramble)
 
 
+def _from_block(letter: Column, draw: Column) -> Column:
+    """Another letter of the same kind among the 16 aligned code points around it, which lie in one Unicode block."""
+    first = F.ascii(letter).bitwiseAND(-16)
+    points = F.sequence(first, first + 15)
+    row = F.transform(points, lambda point: F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"))
+    same_kind = r"^(?:\p{Lu}{2}|\p{Ll}{2}|\p{M}{2}|[\p{Lo}\p{Lm}\p{Lt}]{2})\z"
+    others = F.filter(row, lambda other: (other != letter) & F.concat(letter, other).rlike(same_kind))
+
+    def pick(options: Column) -> Column:
+        return F.get(options, F.pmod(draw, F.greatest(F.size(options), F.lit(1))).cast("int"))
+
+    return F.coalesce(let(others, pick), F.lit("x"))
+
+
 def _ip_address(value: Column, digest: Column) -> Column:
     """Each octet is redrawn among those with as many digits."""
 
@@ -275,7 +310,7 @@ def _in_format_of_mention() -> Column:
     return (
         F.when(kind.isin("iban", *NUMBERS), laid_out)
         .when(kind == "secret", F.concat(F.regexp_extract(mention, f"^{_SECRET_LEAD}", 0), surrogate))
-        .when(kind.isin("email", *HEX_ADDRESSES) & (mention == F.upper(mention)), F.upper(separated))
+        .when(kind.isin("email", *HEX_ADDRESSES, *NAMES) & (mention == F.upper(mention)), F.upper(separated))
         .otherwise(separated)
     )
 
