@@ -1,16 +1,15 @@
-"""Substring deduplication with a suffix tree over words, partitioned by prefix.
+"""Substring deduplication by sorting the word suffixes of the corpus, partitioned by prefix.
 
-The tree of all suffixes of the corpus is built in pieces, after Mansour et al., "ERA: Efficient Serial
-and Parallel Suffix Tree Construction for Very Long Strings" (2011):
+The suffixes are split into groups as the subtrees of a suffix tree are, after Mansour et al., "ERA: Efficient
+Serial and Parallel Suffix Tree Construction for Very Long Strings" (2011):
 
 1. Prefixes are counted, and lengthened wherever too many suffixes share one. Neighbouring prefixes
    are then gathered into groups that fit the memory of a task.
-2. Each suffix goes to its group, which builds its subtrees as a suffix array with the branching depth
-   of neighbouring leaves.
-3. An internal node at least ``min_words`` deep is a repeat. Its leaves outside the earliest document
+2. Each suffix goes to its group as a *leaf*, and the group sorts them. No tree is built.
+3. Leaves that agree in their first ``min_words`` are a repeat. Those outside the earliest document
    are marked, and overlapping marks of a document merge into maximal repeated passages.
 
-Sending the words themselves would shuffle the corpus ``min_words`` times over. So the tree is cut off
+Sending the words themselves would shuffle the corpus ``min_words`` times over. So a suffix is cut off
 at that depth, and spelled in four letters, one for each word by a hash that differs from level to level.
 A leaf also carries a 48-bit fingerprint of its words, which parts the leaves that only share their
 letters. Two different passages are confused only if both agree: at 13 words, about one pair in 2^73.
@@ -53,6 +52,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, max_group_suf
 
     A null text stays null. Repeats within one document stay. A row without an id is left alone and
     hides nothing from others. Rows that share an id count as one document and lose the same ranges.
+    Texts of any length are searched whole, and no rows give no rows.
     """
     marks = unused_name(docs, "marks")
     starts = repeated_windows(docs, min_words, max_group_suffixes).withColumnRenamed("starts", marks)
@@ -76,7 +76,7 @@ def repeated_windows(docs: DataFrame, min_words: int, max_group_suffixes: int) -
         return groups.applyInArrow(lambda group: function(group), schema)
 
     leaves = texts.mapInArrow(partial(_deal_leaves, min_words, bounds), PACKS)
-    marked = for_each_group(leaves, partial(_mark_repeats, min_words, buckets), PACKS)
+    marked = for_each_group(leaves, partial(_mark_repeats, buckets), PACKS)
     # The shuffled leaves are over twice the size of the corpus, and nothing reads them again.
     with by_default(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         starts = for_each_group(marked, _starts_by_document, "doc_id long, starts binary")
@@ -174,26 +174,14 @@ class Leaves:
         return cls(*np.concatenate(parts, axis=1))
 
 
-def later_leaves(leaves: Leaves, min_words: int) -> np.ndarray:
-    """Which leaves hang under a node ``min_words`` deep that also has a leaf of an earlier document.
-
-    In the suffix array, a node of depth d is a stretch of leaves that branch from each other no
-    sooner than after d words.
-    """
+def later_leaves(leaves: Leaves) -> np.ndarray:
+    """Which leaves begin with the same words as a leaf of an earlier document."""
     later = np.zeros(len(leaves.path), bool)
     if not len(later):
         return later
     order = np.lexsort((leaves.fingerprint, leaves.path))
-    path, fingerprint, doc_id = leaves.path[order], leaves.fingerprint[order], leaves.doc_id[order]
-
-    differing_bits = np.frexp(path[1:] ^ path[:-1])[1]
-    shared_letters = min(min_words, MAX_PATH_WORDS) - -(-differing_bits // LETTER_BITS)
-    same_words = (differing_bits == 0) & (fingerprint[1:] == fingerprint[:-1])
-    branching_depth = np.where(same_words, min_words, np.minimum(shared_letters, min_words - 1))
-
-    deep_nodes = np.flatnonzero(np.concatenate([[True], branching_depth < min_words]))
-    earliest = np.minimum.reduceat(doc_id, deep_nodes)
-    later[order] = doc_id > np.repeat(earliest, np.diff(deep_nodes, append=len(order)))
+    doc_id, repeats = leaves.doc_id[order], run_starts(leaves.path[order], leaves.fingerprint[order])
+    later[order] = doc_id > np.repeat(np.minimum.reduceat(doc_id, repeats), np.diff(repeats, append=len(order)))
     return later
 
 
@@ -218,16 +206,16 @@ def _deal_leaves(min_words: int, bounds: np.ndarray, batches) -> Iterator[pa.Rec
     for batch in by_text_size(batches, BATCH_BYTES):
         leaves = Leaves.of(batch, min_words)
         group = np.searchsorted(bounds, leaves.path, "right") - 1
-        settled = later_leaves(leaves, min_words)
+        settled = later_leaves(leaves)
         group[settled] = -1 - xxhash.xxh32_intdigest(leaves.doc_id[:1].tobytes())
         yield leaves.packed_by(group)
 
 
-def _mark_repeats(min_words: int, buckets: int, group: pa.Table) -> pa.Table:
+def _mark_repeats(buckets: int, group: pa.Table) -> pa.Table:
     """The places of a group's later leaves, packed anew by document."""
     leaves = Leaves.unpack(group["leaves"].to_pylist())
     if group["group"][0].as_py() >= 0:
-        leaves = leaves[later_leaves(leaves, min_words)]
+        leaves = leaves[later_leaves(leaves)]
     places = Leaves(np.zeros_like(leaves.path), np.zeros_like(leaves.path), leaves.doc_id, leaves.start)
     bucket = (leaves.doc_id.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.int64) % buckets
     return pa.Table.from_batches([places.packed_by(bucket)])
