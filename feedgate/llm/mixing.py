@@ -81,6 +81,7 @@ def mix_sources(
 
     Null is a source, ranked last. A null or empty text has size 0 and is never taken. Rows equal in
     id, source and text are one document. Other columns play no part. More than ``MAX_SOURCES`` raise.
+    A long text spans as many blocks as it needs, and no rows give an empty mixture.
     """
     spark = docs.sparkSession
     sized = docs.select(_row_key().alias("key"), "doc_id", "source", word_count(F.col("text")).alias("size"))

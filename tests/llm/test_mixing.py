@@ -93,6 +93,11 @@ def test_odd_rows_clashing_columns_and_no_rows(spark):
     assert mix_sources(docs.limit(0), {}).usage().count() == 0
 
 
+def test_a_very_long_text_is_taken_in_blocks(spark):
+    mixture = mix_sources(documents(spark, {1: "word " * 300_000}), lambda rank: 1, budget=1.5)
+    assert bag(mixture.usage().select("size", "taken")) == bag([(300_000, 450_000)])
+
+
 def test_the_query_on_the_sample_corpus(spark, sample_archive):
     usage = queries.source_mix(spark, sample_archive)
     assert usage.where("taken > 2 * size").isEmpty()
