@@ -55,7 +55,7 @@ def reload_rejected(inbox: Folder, contracts: Contracts, output: Folder, enforce
     routed = gate.route_files(bookmark.unseen(list_files(inbox)), contracts).dropna(subset="contract_id")
     heads = gate.route_files(probe_files(inbox, routed, depth=Depth.HEADER, by_content=True), contracts)
     diagnosed = materialize(_diagnose(heads, contracts), "diagnosed-files")
-    files = read_to_the_end(diagnosed, F.col("misshapen") & F.col("lacks").isNull())
+    files = materialize(read_to_the_end(diagnosed, F.col("misshapen") & F.col("lacks").isNull()), "manifest")
 
     damage = F.when(F.col("read_error").isNotNull(), F.concat_ws(": ", gate.check_readable(), "read_error"))
     error = F.coalesce(gate.check_size(), damage, "lacks")

@@ -24,9 +24,8 @@ def restore_deliveries(root: Folder, listing: DataFrame, lines: DataFrame) -> No
     least a single file allows.
     """
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    blocks = lines.groupBy("file_path", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block")).agg(
-        F.array_join(in_order["line_text"], "\n").alias("text")
-    )
+    gathered = lines if "block" in lines.columns else _by_block(lines)
+    blocks = gathered.groupBy("file_path", "block").agg(F.array_join(in_order["line_text"], "\n").alias("text"))
     files = listing.withColumn("gzip", (F.col("codec") == "gzip") & F.col("header_line").isNotNull())
     bodies = blocks.join(files.where(F.col("header_line") != ""), "file_path")
     pieces = files.withColumn("text", F.col("header_line")).unionByName(bodies, allowMissingColumns=True)
@@ -59,12 +58,13 @@ def restore_feed_files(root: Folder, files: DataFrame, rows: DataFrame, columns:
         ).alias("positions"),
         F.size(F.filter("known", lambda at: at < 0)).alias("named_others"),
     )
-    placed = lookup(rows, layouts, "file_path", spread_by=F.col("line_no"))
+    placed = _by_block(lookup(rows, layouts, "file_path", spread_by=F.col("line_no")))
     others = F.transform(F.coalesce(optional_column(rows, "other_values", "array<string>"), F.array()), format_field)
     formatted = placed.withColumn("fields", F.concat(F.array(*(format_field(named(name)) for name in columns)), others))
     surplus = F.slice("fields", len(columns) + F.col("named_others") + 1, F.size("fields"))
     fields = F.concat(F.transform("positions", lambda at: F.get("fields", at)), surplus)
-    restore_deliveries(root, listing, formatted.select("file_path", "line_no", join_fields(fields).alias("line_text")))
+    lines = formatted.select("file_path", "block", "line_no", join_fields(fields).alias("line_text"))
+    restore_deliveries(root, listing, lines)
 
 
 def restore_documents(root: Folder, documents: DataFrame) -> None:
@@ -72,6 +72,12 @@ def restore_documents(root: Folder, documents: DataFrame) -> None:
     _write(root, documents.select("file_path", F.lit(0).alias("block"), F.lit(False).alias("gzip"), "text"))
 
 
+def _by_block(lines: DataFrame) -> DataFrame:
+    """Lines must meet in their block anyway. Doing that first spreads the work on them, however they were stored."""
+    blocks = lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+    return blocks.repartition("file_path", "block")
+
+
 def _write(root: Folder, pieces: DataFrame) -> None:
     """Files are prepared beside ``root``, so that nothing but whole files ever appears below it."""
     work_folder = root.parent.staging()

@@ -69,7 +69,7 @@ class CsvReader:
     def waves(self, files: DataFrame, size: int | None = None) -> Iterator[DataFrame]:
         """A manifest in parts of at most ``size`` files, by default ``WAVE_FILES``. No file is in two of them."""
         size = min(size or WAVE_FILES, MAX_FILES_PER_READ)
-        if files.count() <= size:
+        if files.coalesce(1).limit(size + 1).count() <= size:
             yield files
             return
         queue, total = numbered(files.dropDuplicates(["file_path"]), "_place", "file_path")

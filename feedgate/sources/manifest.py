@@ -36,7 +36,7 @@ from feedgate.functions.csv import Quoting, header_names
 from feedgate.functions.dates import timestamp_literal
 from feedgate.operators.skew import deal_out
 from feedgate.sources.file_tasks import BLOCK_SCHEMA, ENTRY_SCHEMA, PROBE_SCHEMA
-from feedgate.sources.text_files import CLOSED_TO_SPARK
+from feedgate.sources.text_files import CLOSED_TO_SPARK, worthwhile_tasks
 from feedgate.storage import STORE_PATTERN, Folder, collect_at_most, file_access, materialize, scratch_table
 
 # Folder levels whose entries are dealt out anew, before each task lists its subtrees whole.
@@ -144,11 +144,11 @@ def read_to_the_end(files: DataFrame, keep_text: Column, only: Column | None = N
     is_due = is_due if only is None else is_due & only
     due = files.where(is_due).select("file_no", "location", keep_text.alias("keep_text"), "size")
     stores = F.collect_set(F.concat(F.regexp_extract("location", STORE_PATTERN, 0), F.lit("/")))
-    size, roots = due.agg(F.sum("size"), stores).first()
+    size, count, roots = due.agg(F.sum("size"), F.count("*"), stores).first()
     if not size:
         return files
 
-    tasks = max(math.ceil(size / PACKED_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(size / PACKED_BYTES_PER_TASK), worthwhile_tasks(spark, size, count))
     dealt, table = deal_out(due.drop("size"), tasks, "file_no"), scratch_table(spark, "unpacked")
     blocks = dealt.mapInArrow(file_access(spark, roots).unpack, from_arrow_schema(BLOCK_SCHEMA))
     blocks.write.option("parquet.block.row.count.limit", BLOCKS_PER_ROW_GROUP).parquet(table.path)
@@ -161,7 +161,7 @@ def read_to_the_end(files: DataFrame, keep_text: Column, only: Column | None = N
         "header": F.when(sound, F.col("header")).otherwise(F.array()),
         "unpacked_in": F.when(is_due & keep_text, table.path),
     }
-    return materialize(files.join(damaged, "file_no", "left").withColumns(verdicts).select(files.columns), "manifest")
+    return files.join(damaged, "file_no", "left").withColumns(verdicts).select(files.columns)
 
 
 def unpacked_blocks(table: Folder) -> DataFrame:
@@ -191,7 +191,8 @@ def manifest_of_listing(deliveries: DataFrame) -> DataFrame:
 
 def _to_depth(probed: DataFrame, depth: Depth) -> DataFrame:
     files = materialize(probed, "manifest")
-    return files if depth is Depth.HEADER else read_to_the_end(files, F.lit(depth is Depth.TEXT))
+    deepened = files if depth is Depth.HEADER else read_to_the_end(files, F.lit(depth is Depth.TEXT))
+    return files if deepened is files else materialize(deepened, "manifest")
 
 
 def _probed(located: DataFrame, roots: Sequence[str], quoting: Quoting, by_content: bool) -> DataFrame:

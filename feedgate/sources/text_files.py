@@ -19,7 +19,7 @@ from feedgate.storage import Folder, materialize
 
 MAX_BLOCK_BYTES = 8 << 20
 # Spark's default of 4 MB would give a task to every few tiny files.
-OPEN_COST_BYTES = 32 << 10
+OPEN_COST_BYTES = 8 << 10
 MIN_TASK_BYTES = 4 << 20
 # So many local files are looked up faster than a job can be started for it.
 MAX_SERIAL_LOCAL_FILES = 10_000
@@ -35,18 +35,22 @@ def max_block_bytes(spark: SparkSession) -> int:
     return min(MAX_BLOCK_BYTES, _max_split_bytes(spark))
 
 
+def worthwhile_tasks(spark: SparkSession, size: int, n_files: int) -> int:
+    """A task for each core, unless there is too little to read for that."""
+    return min(spark.sparkContext.defaultParallelism, math.ceil((size + OPEN_COST_BYTES * n_files) / MIN_TASK_BYTES))
+
+
 def read_as_blocks(spark: SparkSession, files: Sizes) -> DataFrame:
     """``location``, ``first_line_no`` and the ``text`` of each file, with line feeds only between its lines."""
-    worthwhile_tasks = math.ceil((sum(files.values()) + OPEN_COST_BYTES * len(files)) / MIN_TASK_BYTES)
-    tasks = min(spark.sparkContext.defaultParallelism, worthwhile_tasks)
-    scanned, text = _scan(spark, files, True, openCostInBytes=OPEN_COST_BYTES, minPartitionNum=tasks), F.col("text")
-    for tidied in (
-        F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text),
-        F.expr("replace(replace(text, chr(13) || chr(10), chr(10)), chr(13), chr(10))"),
-        F.when(text.endswith("\n"), F.substr(text, F.lit(1), F.length(text) - 1)).otherwise(text),
-    ):
-        scanned = scanned.withColumn("text", tidied)
-    return scanned.select("location", F.lit(1).cast("long").alias("first_line_no"), "text")
+    tasks = worthwhile_tasks(spark, sum(files.values()), len(files))
+    scanned = _scan(spark, files, True, openCostInBytes=OPEN_COST_BYTES, minPartitionNum=tasks)
+    return scanned.selectExpr(
+        "location",
+        "1L AS first_line_no",
+        r"if(startswith(stored, '\uFEFF'), substr(stored, 2), stored) AS unmarked",
+        r"replace(replace(unmarked, '\r\n', '\n'), '\r', '\n') AS fed",
+        r"if(endswith(fed, '\n'), left(fed, length(fed) - 1), fed) AS text",
+    ).drop("unmarked", "fed")
 
 
 def fetch_as_blocks(files: DataFrame, fetch: Callable) -> DataFrame:
@@ -80,7 +84,7 @@ def read_in_splits(spark: SparkSession, files: Sizes, min_split_bytes: int, cons
         splits = materialize(lines.groupBy(*split).count().withColumn("before", before), "splits")
         lines = lookup(lines, splits, split, "left", spread_by=place)
         line_no = F.when(place <= F.col("count"), F.col("before") + place).otherwise(changed_while_read())
-    return lines.select("location", line_no.alias("line_no"), F.col("text").alias("line_text"))
+    return lines.select("location", line_no.alias("line_no"), F.col("stored").alias("line_text"))
 
 
 def changed_while_read() -> Column:
@@ -95,7 +99,7 @@ def _scan(spark: SparkSession, files: Sizes, whole: bool, **packing: int) -> Dat
     """The scan belongs to a copy of the session and keeps its settings, so it is packed alike each time."""
     reader = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     settings = {f"files.{name}": value for name, value in packing.items()}
-    settings["sources.useV1SourceList"] = "text,parquet"
+    settings |= {"sources.useV1SourceList": "text,parquet", "parser.escapedStringLiterals": False}
     settings["sources.parallelPartitionDiscovery.parallelism"] = spark.sparkContext.defaultParallelism
     if all(location.startswith("file:") for location in files):
         settings["sources.parallelPartitionDiscovery.threshold"] = MAX_SERIAL_LOCAL_FILES
@@ -103,11 +107,14 @@ def _scan(spark: SparkSession, files: Sizes, whole: bool, **packing: int) -> Dat
     for name, value in settings.items():
         reader.conf.set(f"spark.sql.{name}", value)
 
-    strict = reader.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, recursiveFileLookup=True)
-    uri = F.col("_metadata.file_path")
-    location = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    return strict.text([Folder(reader, location).pattern for location in sorted(files)], wholetext=whole).select(
-        location.alias("location"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.make_valid_utf8("value").alias("text"),
+    strict = reader.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    strict = strict.options(wholetext=whole, recursiveFileLookup=True)
+    # A Python list would cross to the JVM one call per path.
+    joined = "\0".join(Folder(reader, location).pattern for location in sorted(files))
+    paths = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split(joined)
+    return DataFrame(strict._jreader.text(paths), reader).selectExpr(
+        "_metadata.file_path AS uri",
+        "if(contains(uri, '%'), url_decode(replace(uri, '+', '%2B')), uri) AS location",
+        "_metadata.file_block_start AS split_start",
+        "make_valid_utf8(value) AS stored",
     )

@@ -57,7 +57,7 @@ class ContinuousIntake:
 
         append_batch(annotation.rows(ORIGIN), self.root / "rows", batch_id)
         write_once(batch_folder(self.root / "error_log", batch_id), lambda staged: append_error_log(files, staged))
-        summaries = annotation.summaries.drop("contract_id").withColumnRenamed("row_count", "rows_written")
+        summaries = annotation.files.drop("contract_id").withColumnRenamed("row_count", "rows_written")
         outcomes = files.join(summaries, "file_path", "left").select(
             "file_path",
             "contract_id",
