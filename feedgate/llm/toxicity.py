@@ -161,9 +161,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame
         return pa.array([folded_line(text.as_py()) for text in texts], pa.string())
 
     lines = texts.select(F.arrow_udf(fold_all, "string")("text").alias("line"), "toxic")
-    # A fixed number of partitions, since these few bytes take much work.
-    spread = lines.repartition(docs.sparkSession.sparkContext.defaultParallelism, "line")
-    examples = materialize(spread.groupBy("line").agg(F.max("toxic").alias("toxic")), "toxicity-examples")
+    examples = materialize(lines.groupBy("line").agg(F.max("toxic").alias("toxic")), "toxicity-examples")
     shares = [(taken[y] + 1) / (counts[y] + 1) for y in (0, 1)]
     return examples.where(F.col("line") != " "), shares[1] / shares[0]
 
