@@ -35,6 +35,14 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark):
     assert packed.where("start = 0").count() == mixed.count()
 
 
+def test_repeated_rows_and_a_very_long_text_reach_the_sequences(spark):
+    texts = [*((n, prose(n, 100)) for n in (1, 1, 2, 3)), (4, prose(4, 60_000))]
+    good, *_, mixed, packed = outputs(spark, documents(spark, texts)).values()
+    assert sorted(row.doc_id for row in good.collect()) == [1, 1, 2, 3, 4]
+    assert packed.where("start = 0").count() == mixed.count()
+    assert packed.where("doc_id = 4").selectExpr("max(start)").first()[0] > 60_000
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     documents(spark, {}).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

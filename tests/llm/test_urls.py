@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgate.llm import queries
-from feedgate.llm.urls import fit_url_model, judge_urls, label_by_host_words, lexical_features
+from feedgate.llm.urls import fit_url_model, host_of, judge_urls, label_by_host_words, lexical_features
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, table
 
@@ -100,3 +100,10 @@ def test_rules_agree_with_plain_string_operations(spark, model):
 
     judged = judge_urls(table(spark, "url string", [(url,) for url in urls]), queries.URL_RULES, model)
     assert bag(judged.select("url", "rule")) == bag([(url, rule_of(url)) for url in urls])
+
+
+def test_hosts_that_the_model_has_never_seen_are_judged_too(spark, sample_archive):
+    labelled = label_by_host_words(queries.read_table(spark, sample_archive, "pages"))
+    held_out = F.crc32(host_of(F.col("url"))) % 3 == 0
+    judged = judge_urls(labelled.where(held_out), [], fit_url_model(labelled.where(~held_out)))
+    assert judged.selectExpr("avg(int(blocked = (verdict = 'block')))").first()[0] > 0.9
