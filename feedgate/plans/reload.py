@@ -13,7 +13,6 @@ Four faults are repaired while a file is read, and the file itself is never chan
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +33,6 @@ ROWS, LOG, PROGRESS = "rows", "log", "_progress"
 LOG_SCHEMA = "file_path string, contract_id bigint, repairs array<string>, error string"
 
 
-@dataclass(frozen=True)
 class _EitherSeparator(CsvReader):
     """Splits each file's lines at semicolons or at commas, as its manifest row says."""
 

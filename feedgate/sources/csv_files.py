@@ -44,14 +44,14 @@ class Contents:
         return self
 
 
-@dataclass(frozen=True)
 class CsvReader:
     """Reads the files of a manifest, plain or gzip, each once and with one parser, whatever its size or name.
 
     ``keep`` may name ``file_path``, ``line_no`` and columns of the manifest that many files share a value of.
     """
 
-    quoting: Quoting = Quoting.BACKSLASH
+    def __init__(self, quoting: Quoting = Quoting.BACKSLASH):
+        self.quoting = quoting
 
     def fields(self, files: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` and ``fields`` for every row of every file. ``line_no`` orders a file's rows and may have gaps."""

@@ -15,6 +15,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from feedgate.functions.columns import constant, with_pinned
 from feedgate.sources import text_files
@@ -45,7 +46,7 @@ def lines_after_header(files: DataFrame, keep: Sequence[str], max_files: int, co
     )
     plan = collect_at_most(listed, max_files, "files in one read")
     numbers = {layout: number for number, layout in enumerate(dict.fromkeys(file.layout for file in plan))}
-    entry_type = described.schema["layout"].dataType.simpleString()
+    entry_type = described.schema["layout"].dataType.toNullable()
 
     def with_layout(rows: DataFrame) -> DataFrame:
         file_path = F.concat("layout.prefix", F.substr("location", F.col("layout.root_length") + 1))
@@ -55,7 +56,7 @@ def lines_after_header(files: DataFrame, keep: Sequence[str], max_files: int, co
     # Starting from no rows also keeps the result in the caller's session.
     nothing = spark.range(0).selectExpr("'' AS location", "id AS first_line_no", "'' AS text", "0 AS layout").limit(0)
     blocks = reduce(DataFrame.union, [nothing, *_small(spark, small, numbers), *_unpacked(spark, unpacked, numbers)])
-    dictionary = F.from_json(F.lit(f"[{','.join(numbers)}]"), f"array<{entry_type}>")
+    dictionary = F.from_json(F.lit(f"[{','.join(numbers)}]"), ArrayType(entry_type))
     parts = [text_files.lines_of_blocks(with_layout(with_pinned(blocks, "layout", F.get(dictionary, "layout"))))]
     for layout, alike in _grouped(large, lambda file: file.layout):
         lines = text_files.read_in_splits(spark, _sizes(alike), max(file.header_offset for file in alike), consecutive)

@@ -52,7 +52,7 @@ EPOCH = datetime(1970, 1, 1)
 
 
 class Depth(Enum):
-    """How far a manifest reads into gzip files."""
+    """How far a manifest reads gzip files: their ``HEADER``, to the end for a ``VERDICT``, or keeping the ``TEXT``."""
 
     HEADER = auto()
     VERDICT = auto()

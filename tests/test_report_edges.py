@@ -209,3 +209,29 @@ def test_the_key_search_finds_every_choice_of_minimal_keys():
     subsets = [set(chosen) for size in (1, 2, 3, 5) for chosen in combinations(range(6), size)]
     for keys in combinations(subsets[::2], 3):
         assert searched(6, keys)[0] == {frozenset(key) for key in keys if not any(other < key for other in keys)}
+
+
+def test_a_roster_meets_the_record_that_stood_when_it_landed(spark, archive_of):
+    lines = ["1, ANN ,1990-01-01,150", "2,Bob,1980-1-1,1e2", "3,Cy,,", ",Ann,1990-01-01,"]
+    header = {"codec": "none", "header_line": "emp_id,emp_name,dob,salary"}
+    archive = archive_of(
+        emp_files=[{"file_path": "in time", "landed_at": may(2)}, {"file_path": "late", "landed_at": may(2, 0, 1)}],
+        emp_rows=[
+            {"file_path": "in time", "emp_id": "1", **GOOD, "salary": "90"},
+            {"file_path": "in time", "emp_id": "1", **GOOD, "salary": "100"},
+            {"file_path": "in time", "emp_id": "1", **BAD, "salary": "110"},
+            {"file_path": "in time", "emp_id": None, **GOOD},
+            *({"file_path": "late", "emp_id": emp_id, **GOOD, "salary": "120"} for emp_id in "123"),
+        ],
+        employee_master=[{"employee_id": n, "employee_name": "Bo", "date_of_birth": date(1980, 1, 1)} for n in "12"],
+        deliveries=[{"file_path": "roster", "landed_at": may(2), **header}],
+        delivery_lines=[{"file_path": "roster", "line_text": line} for line in lines],
+    )
+    assert bag(vendors.reconcile_vendor_rosters(spark, archive).drop("file_path")) == bag(
+        [
+            (1, "1", "feed", "Ann", date(1990, 1, 1), True, True, 50.0),
+            (2, "2", "master", "Bo", date(1980, 1, 1), False, False, None),
+            (3, "3", "none", *[None] * 5),
+            (4, None, "none", *[None] * 5),
+        ]
+    )

@@ -14,6 +14,8 @@ from feedgate.sinks import versioned
 from feedgate.sinks.versioned import VersionedTable
 from feedgate.sources.archive import Archive
 from feedgate.sources.deliveries import Deliveries
+from feedgate.sources.rows import ORIGIN
+from feedgate.sources.zones import require_origins
 from feedgate.storage import Folder, collect_at_most, materialize, scratch_folder, scratch_scope, write_once
 from tests.support import CONTRACTS, bag, deliveries_of, table, write_files
 
@@ -81,7 +83,8 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, folder, awkward, data
         backfill(rows, files, folder, name)
     backfill(rows, files, folder, name, first_day=middle[0])
     assert bag(backfill(rows, files, folder, name, last_day=middle[1])) == whole
-    assert bag(spark.read.parquet(folder.path)) == whole
+    assert bag(spark.read.parquet(folder.path).drop(*ORIGIN)) == whole
+    require_origins(folder)
 
 
 def test_an_interrupted_move_can_be_finished(folder, tmp_path):
