@@ -23,7 +23,7 @@ from feedgate.functions.csv import split_fields
 from feedgate.functions.text import ascii_folded
 from feedgate.operators import gate
 from feedgate.operators.row_checks import RowChecks
-from feedgate.plans.intake import Annotation
+from feedgate.plans.intake import Annotation, rows_of_waves
 from feedgate.sinks.bookmark import Bookmark, PendingRun
 from feedgate.sources.csv_files import CsvReader
 from feedgate.sources.manifest import Depth, list_files, probe_files, read_to_the_end
@@ -59,15 +59,17 @@ def reload_rejected(inbox: Folder, contracts: Contracts, output: Folder, enforce
     error = F.coalesce(gate.check_size(), damage, "lacks")
     rejected = files.where("misshapen OR NOT readable").withColumn("error", error)
     repairable = rejected.where("error IS NULL")
-    annotation = Annotation.of(_EitherSeparator(), repairable, RowChecks(contracts, enforce_format), ["repairs"])
+    reader, checks = _EitherSeparator(), RowChecks(contracts, enforce_format)
+    waves = [Annotation.of(reader, wave, checks, ["repairs"]) for wave in reader.waves(repairable)]
 
     staged = output.staging()
-    annotation.append_to(staged / ROWS)
+    for wave in waves:
+        wave.append_to(staged / ROWS)
     if not files.isEmpty():
         log = rejected.selectExpr("file_path", "contract_id", "if(error IS NULL, repairs, NULL) AS repairs", "error")
         log.hint("rebalance").write.parquet((staged / LOG).path)
         PendingRun(staged, output, files, bookmark).commit()
-    return annotation.rows(["file_path", "repairs"])
+    return rows_of_waves(waves, ["file_path", "repairs"])
 
 
 def read_reload_log(output: Folder) -> DataFrame:

@@ -67,12 +67,12 @@ class CsvReader:
         return lines.select(*keep, "line_no", "line_text")
 
     def waves(self, files: DataFrame, size: int | None = None) -> Iterator[DataFrame]:
-        """A manifest in parts of at most ``size`` files, by default ``WAVE_FILES``. No file is in two of them."""
+        """A manifest in parts of at most ``size`` rows, by default ``WAVE_FILES``, in the order of the paths."""
         size = min(size or WAVE_FILES, MAX_FILES_PER_READ)
         if files.coalesce(1).limit(size + 1).count() <= size:
             yield files
             return
-        queue, total = numbered(files.dropDuplicates(["file_path"]), "_place", "file_path")
+        queue, total = numbered(files, "_place", "file_path")
         for first in range(0, total, size):
             yield queue.where(F.col("_place").between(first, first + size - 1)).drop("_place")
 

@@ -54,7 +54,7 @@ def lines_after_header(files: DataFrame, keep: Sequence[str], max_files: int, co
 
     unpacked, small, large = _by_kind(plan, text_files.max_block_bytes(spark))
     # Starting from no rows also keeps the result in the caller's session.
-    nothing = spark.range(0).selectExpr("'' AS location", "id AS first_line_no", "'' AS text", "0 AS layout").limit(0)
+    nothing = spark.sql("SELECT '' AS location, 0L AS first_line_no, '' AS text, 0 AS layout WHERE false")
     blocks = reduce(DataFrame.union, [nothing, *_small(spark, small, numbers), *_unpacked(spark, unpacked, numbers)])
     dictionary = F.from_json(F.lit(f"[{','.join(numbers)}]"), ArrayType(entry_type))
     parts = [text_files.lines_of_blocks(with_layout(with_pinned(blocks, "layout", F.get(dictionary, "layout"))))]

@@ -223,15 +223,8 @@ def materialize(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -
     This cuts the lineage, survives the loss of executors and tells Spark the true size. Outside a
     ``scratch_scope`` the table stays, since a lazy result may depend on it.
     """
-    return materialize_all([df], label, partition_by)
-
-
-def materialize_all(parts: Iterable[DataFrame], label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """``materialize`` for the union of one or more parts, which are planned and computed one after the other."""
-    folder = None
-    for df in parts:
-        folder = folder or scratch_table(df.sparkSession, label)
-        df.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+    folder = scratch_table(df.sparkSession, label)
+    df.write.partitionBy(*partition_by).parquet(folder.path)
     return df.sparkSession.read.schema(df.schema).parquet(folder.pattern).select(*map(named, df.columns))
 
 
