@@ -13,14 +13,20 @@ Sending the words themselves would shuffle the corpus ``min_words`` times over.
 at that depth, and spelled in four letters, one for each word by a hash that differs from level to level.
 A leaf also carries a 48-bit fingerprint of its words, which parts the leaves that only share their
 letters. Two different passages are confused only if both agree: at 13 words, about one pair in 2^73.
-There are only 4 to the power of ``min_words`` paths to make groups of, so very short windows suit small corpora only.
+
+Nothing here grows with the corpus but the number of groups. The table of prefixes is bounded, and a prefix
+that is still crowded is parted by fingerprint. A task addresses at most ``FAN_OUT`` groups. Where there are
+more, leaves travel in several hops, and the repeats that meet on the way are settled there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +46,18 @@ MAX_PATH_WORDS = 16
 FINGERPRINT_BITS = 48
 FIRST_PREFIX_WORDS = 7
 PREFIX_STEP_WORDS = 2
+MAX_CROWDED_PREFIXES = 1024
+FAN_OUT = 1024
+MAX_TASKS = 100_000
 BATCH_BYTES = 4 << 20
 PACKS = "group long, leaves binary"
+SHUFFLE_SWITCHES = (
+    # The shuffled leaves are over twice the size of the corpus, and nothing reads them again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    # A task that runs again may get its rows in another order, and then sends its leaves by other ways.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 13, max_group_suffixes: int = 1_000_000) -> DataFrame:
@@ -68,49 +84,103 @@ def repeated_windows(docs: DataFrame, min_words: int, max_group_suffixes: int) -
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    bounds = group_bounds(texts, min_words, max_group_suffixes)
-    tasks, buckets = max(len(bounds) // 2, shuffle_partitions(docs.sparkSession)), len(bounds)
+    groups = suffix_groups(texts, min_words, max_group_suffixes)
+    home = Route(0, groups.document_buckets)
+    with ExitStack() as switches:
+        for name in SHUFFLE_SWITCHES:
+            switches.enter_context(by_default(docs.sparkSession, name, "true"))
+        # Every hop shuffles the leaves anew. With as many passes, each for some of the groups, that takes no more disk.
+        cuts = np.linspace(0, groups.count, len(Route(0, groups.count).spans) + 1).astype(int).tolist()
+        passes = [_marked(texts, min_words, groups, Route(first, end - first), home) for first, end in pairwise(cuts)]
+        marks = reduce(DataFrame.union, [materialize(found, "repeat-marks") for found in passes])
+        for span in home.spans[1:]:
+            marks = _for_each_group(marks, home, partial(_relay_marks, home, span))
+        starts = _for_each_group(marks, home, _starts_by_document, "doc_id long, starts binary")
+        return materialize(starts, "repeated-windows")
 
-    def for_each_group(packs: DataFrame, function, schema: str) -> DataFrame:
-        groups = packs.repartition(tasks, "group").groupBy("group")
-        return groups.applyInArrow(lambda group: function(group), schema)
 
-    leaves = texts.mapInArrow(partial(_deal_leaves, min_words, bounds), PACKS)
-    marked = for_each_group(leaves, partial(_mark_repeats, buckets), PACKS)
-    # The shuffled leaves are over twice the size of the corpus, and nothing reads them again.
-    with by_default(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        starts = for_each_group(marked, _starts_by_document, "doc_id long, starts binary")
-        return materialize(starts, "repeated-windows")
+@dataclass(frozen=True)
+class SuffixGroups:
+    """Ranges of paths, each from one of ``bounds`` on. Range i fills the groups from ``firsts[i]`` up to the next.
+
+    ``document_buckets`` groups would hold the marks even if every suffix had one.
+    """
+
+    bounds: np.ndarray
+    firsts: np.ndarray
+    document_buckets: int
 
+    @property
+    def count(self) -> int:
+        return int(self.firsts[-1])
 
-def group_bounds(texts: DataFrame, min_words: int, max_group_suffixes: int) -> np.ndarray:
-    """The first path of each group. Only the counts of prefixes are collected.
+    def of(self, leaves: Leaves) -> np.ndarray:
+        at = np.searchsorted(self.bounds, leaves.path, "right") - 1
+        return self.firsts[at] + leaves.fingerprint % np.diff(self.firsts)[at]
 
-    A prefix stands for the range of paths that begin with it, so a group is a range too. Groups
-    stay small enough to give every core some, which changes the plan but no result.
+
+def suffix_groups(texts: DataFrame, min_words: int, max_group_suffixes: int) -> SuffixGroups:
+    """Groups of about ``max_group_suffixes`` at most. Each counting pass collects at most 16,384 rows.
+
+    A prefix stands for the range of paths that begin with it, so neighbouring prefixes are a range too.
+    Groups stay small enough to give every core some, which changes the plan but no result.
     """
     depth = min(min_words, MAX_PATH_WORDS)
-    length, crowded, counts, limit = min(depth, FIRST_PREFIX_WORDS), None, {}, max_group_suffixes
+    length, crowded, counts, occurrences = min(depth, FIRST_PREFIX_WORDS), None, {}, 0
     while True:
         shift = LETTER_BITS * (depth - length)
-        found = texts.mapInArrow(partial(_count_prefixes, min_words, shift, crowded), "prefix long, suffixes long")
-        level = dict(found.groupBy("prefix").sum("suffixes").collect())
-        counts.update({prefix << shift: suffixes for prefix, suffixes in level.items()})
-        too_large = [prefix for prefix, suffixes in level.items() if suffixes > limit]
+        found = texts.mapInArrow(
+            partial(_count_prefixes, min_words, shift, crowded), "prefix long, suffixes long, occurrences long"
+        )
+        level = found.groupBy("prefix").sum("suffixes", "occurrences").collect()
+        counts.update({prefix << shift: suffixes for prefix, suffixes, _ in level})
+        occurrences = occurrences or sum(row[2] for row in level)
+        crowd = max(max_group_suffixes, sum(counts.values()) // MAX_CROWDED_PREFIXES)
+        too_large = [prefix for prefix, suffixes, _ in level if suffixes > crowd]
         if not too_large or length == depth:
             break
         for prefix in too_large:
             del counts[prefix << shift]
         length, crowded = min(depth, length + PREFIX_STEP_WORDS), (shift, np.array(too_large))
 
-    limit = min(limit, sum(counts.values()) // (4 * texts.sparkSession.sparkContext.defaultParallelism) + 1)
-    bounds, filled = [0], 0
+    shares = 4 * texts.sparkSession.sparkContext.defaultParallelism
+    limit = min(max_group_suffixes, sum(counts.values()) // shares + 1)
+    bounds, sizes = [0], [0]
     for first_path, suffixes in sorted(counts.items()):
-        if filled and filled + suffixes > limit:
+        if sizes[-1] and sizes[-1] + suffixes > limit:
             bounds.append(first_path)
-            filled = 0
-        filled += suffixes
-    return np.array(bounds)
+            sizes.append(0)
+        sizes[-1] += suffixes
+    firsts = np.cumsum([0, *(max(math.ceil(size / limit), 1) for size in sizes)])
+    return SuffixGroups(np.array(bounds), firsts, max(math.ceil(occurrences / max_group_suffixes), shares))
+
+
+@dataclass(frozen=True)
+class Route:
+    """The hops to ``count`` groups from ``first`` on, as in a butterfly network.
+
+    Each hop brings a leaf into a narrower block of groups around its own, and the sender's number picks the
+    member of that block. So a sender addresses at most ``FAN_OUT`` groups, and all carry a like load.
+    """
+
+    first: int
+    count: int
+
+    @property
+    def spans(self) -> list[int]:
+        """The size of the blocks at each hop, down to one group."""
+        hops = 1
+        while FAN_OUT**hops < self.count:
+            hops += 1
+        ways = next(ways for ways in range(1, FAN_OUT + 1) if ways**hops >= self.count)
+        return [ways**later for later in reversed(range(hops))]
+
+    def leads_to(self, group: np.ndarray) -> np.ndarray:
+        return (group >= self.first) & (group < self.first + self.count)
+
+    def next_stop(self, group: np.ndarray, sender: int, span: int) -> np.ndarray:
+        block = (group - self.first) // span * span
+        return self.first + block + sender % np.minimum(span, self.count - block)
 
 
 @dataclass(frozen=True)
@@ -148,6 +218,10 @@ class Leaves:
     def __getitem__(self, rows) -> Leaves:
         return Leaves(self.path[rows], self.fingerprint[rows], self.doc_id[rows], self.start[rows])
 
+    def places(self) -> Leaves:
+        """Only where they start, which is all that a mark needs."""
+        return Leaves(np.zeros_like(self.path), np.zeros_like(self.path), self.doc_id, self.start)
+
     def pack(self) -> bytes:
         """Compressed byte by byte of each column, since most high bytes are zero."""
         ids, starts = np.diff(self.doc_id, prepend=0), np.diff(self.start, prepend=0)
@@ -190,35 +264,70 @@ def _count_prefixes(min_words: int, shift: int, crowded, batches) -> Iterator[pa
     for batch in by_text_size(batches, BATCH_BYTES):
         leaves = Leaves.of(batch, min_words)
         keys = np.sort(leaves.path << 31 | leaves.fingerprint >> FINGERPRINT_BITS - 31)
-        paths = keys[run_starts(keys)] >> 31
         if crowded is not None:
-            paths = paths[np.isin(paths >> crowded[0], crowded[1])]
-        prefixes, suffixes = np.unique(paths >> shift, return_counts=True)
-        yield pa.record_batch({"prefix": prefixes, "suffixes": suffixes})
+            keys = keys[np.isin(keys >> 31 + crowded[0], crowded[1])]
+        prefixes = keys >> 31 + shift
+        edges = np.append(run_starts(prefixes), len(keys))
+        columns = [prefixes[edges[:-1]], np.diff(np.searchsorted(run_starts(keys), edges)), np.diff(edges)]
+        yield pa.record_batch(columns, ["prefix", "suffixes", "occurrences"])
 
 
-def _deal_leaves(min_words: int, bounds: np.ndarray, batches) -> Iterator[pa.RecordBatch]:
-    """Pack each batch's leaves by group.
+def _for_each_group(packs: DataFrame, route: Route, function: Callable, schema: str = PACKS) -> DataFrame:
+    tasks = max(min(route.count // 2, MAX_TASKS), shuffle_partitions(packs.sparkSession))
+    return packs.repartition(tasks, "group").groupBy("group").applyInArrow(lambda group: function(group), schema)
 
-    Repeats within the batch are settled here, so a passage that is in a third of all documents
-    reaches its group once a batch. Settled leaves travel in groups of their own, with negative numbers.
-    """
+
+def _marked(texts: DataFrame, min_words: int, groups: SuffixGroups, route: Route, home: Route) -> DataFrame:
+    """The places of the later leaves of the groups on ``route``, packed for their first hop ``home``."""
+    packs = texts.mapInArrow(partial(_deal_leaves, min_words, groups, route), PACKS)
+    for span in route.spans[1:]:
+        packs = _for_each_group(packs, route, partial(_relay_leaves, groups, route, span))
+    return _for_each_group(packs, route, partial(_mark_repeats, home))
+
+
+def _deal_leaves(min_words: int, groups: SuffixGroups, route: Route, batches) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches, BATCH_BYTES):
         leaves = Leaves.of(batch, min_words)
-        group = np.searchsorted(bounds, leaves.path, "right") - 1
-        settled = later_leaves(leaves)
-        group[settled] = -1 - xxhash.xxh32_intdigest(leaves.doc_id[:1].tobytes())
-        yield leaves.packed_by(group)
+        sender = xxhash.xxh32_intdigest(leaves.doc_id[:1].tobytes() + leaves.fingerprint[-1:].tobytes())
+        if route.count < groups.count:
+            leaves = leaves[route.leads_to(groups.of(leaves))]
+        yield from _sent_on(leaves, groups, route, sender, route.spans[0])
+
+
+def _relay_leaves(groups: SuffixGroups, route: Route, span: int, packs: pa.Table) -> pa.Table:
+    sender = packs["group"][0].as_py()
+    if sender < 0:
+        return packs
+    return pa.Table.from_batches(_sent_on(Leaves.unpack(packs["leaves"].to_pylist()), groups, route, sender, span))
 
 
-def _mark_repeats(buckets: int, group: pa.Table) -> pa.Table:
+def _sent_on(leaves: Leaves, groups: SuffixGroups, route: Route, sender: int, span: int) -> list[pa.RecordBatch]:
+    """Pack some leaves for their next hop.
+
+    Repeats among them are settled here, so a passage that is in a third of all documents leaves each
+    sender once. Settled leaves travel in groups of their own, with negative numbers.
+    """
+    is_settled = later_leaves(leaves)
+    settled, others = leaves[is_settled].places(), leaves[~is_settled]
+    return [
+        others.packed_by(route.next_stop(groups.of(others), sender, span)),
+        settled.packed_by(np.full(len(settled.start), -1 - sender)),
+    ]
+
+
+def _mark_repeats(home: Route, packs: pa.Table) -> pa.Table:
     """The places of a group's later leaves, packed anew by document."""
-    leaves = Leaves.unpack(group["leaves"].to_pylist())
-    if group["group"][0].as_py() >= 0:
-        leaves = leaves[later_leaves(leaves)]
-    places = Leaves(np.zeros_like(leaves.path), np.zeros_like(leaves.path), leaves.doc_id, leaves.start)
-    bucket = (leaves.doc_id.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.int64) % buckets
-    return pa.Table.from_batches([places.packed_by(bucket)])
+    leaves, sender = Leaves.unpack(packs["leaves"].to_pylist()), packs["group"][0].as_py()
+    return _sent_home(leaves if sender < 0 else leaves[later_leaves(leaves)].places(), home, sender, home.spans[0])
+
+
+def _relay_marks(home: Route, span: int, packs: pa.Table) -> pa.Table:
+    return _sent_home(Leaves.unpack(packs["leaves"].to_pylist()), home, packs["group"][0].as_py(), span)
+
+
+def _sent_home(marks: Leaves, home: Route, sender: int, span: int) -> pa.Table:
+    bucket = (marks.doc_id.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.int64) % home.count
+    return pa.Table.from_batches([marks.packed_by(home.next_stop(bucket, sender, span))])
 
 
 def _starts_by_document(group: pa.Table) -> pa.Table:

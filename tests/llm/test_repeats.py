@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from feedgate.llm import queries, repeats
-from feedgate.llm.repeats import Leaves, group_bounds, remove_repeated_passages
+from feedgate.llm.repeats import Leaves, Route, remove_repeated_passages, suffix_groups
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns, words_of
 from tests.support import bag
 
@@ -25,9 +25,14 @@ def kept_words(texts: dict[int, str | None], width: int) -> dict[int, list[str]]
     return kept
 
 
-@pytest.mark.parametrize(("width", "group"), [(1, 1000), (4, 50), (13, 1000), (13, 3), (20, 100)])
-def test_equals_brute_force(spark, monkeypatch, width, group):
+@pytest.mark.parametrize(
+    ("width", "group", "fan_out"),
+    [(1, 1000, 1024), (4, 50, 1024), (13, 1000, 1024), (13, 3, 1024), (20, 100, 1024), (4, 50, 8), (13, 20, 5)],
+)
+def test_equals_brute_force(spark, monkeypatch, width, group, fan_out):
     monkeypatch.setattr(repeats, "BATCH_BYTES", 1500)
+    monkeypatch.setattr(repeats, "FAN_OUT", fan_out)
+    monkeypatch.setattr(repeats, "MAX_TASKS", 8)
     draw, shared = random.Random(width), prose(0, 40)
     texts = {doc_id * 7 - 50: " ".join(draw.choices(["a", "b", "é"], k=draw.randint(0, 60))) for doc_id in range(40)}
     texts |= {1000 + n: f"{prose(n, 20)}\t{shared}\r\n{prose(-n, 5)}" for n in range(1, 12)}
@@ -63,11 +68,39 @@ def test_a_very_long_text_loses_only_its_copied_end(spark):
     assert (found[2].n_removed, found[2].text) == (60, f"{long} ")
 
 
-def test_prefixes_grow_until_the_groups_fit(spark):
+def test_prefixes_grow_until_the_groups_fit(spark, monkeypatch):
     docs = documents(spark, {n: prose(n, 3000) for n in range(30)}).select("doc_id", "text")
-    bounds = group_bounds(docs, 13, max_group_suffixes=12)
-    paths = Leaves.of(docs.toArrow().combine_chunks().to_batches()[0], 13).path
-    assert np.bincount(np.searchsorted(bounds, paths, "right")).max() <= 12
+    monkeypatch.setattr(repeats, "MAX_CROWDED_PREFIXES", 10_000)
+    groups = suffix_groups(docs, 13, max_group_suffixes=12)
+    assert np.bincount(groups.of(Leaves.of(docs.toArrow().combine_chunks().to_batches()[0], 13))).max() <= 12
+
+
+def test_a_bounded_table_of_prefixes_still_gives_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FIRST_PREFIX_WORDS", 2)
+    monkeypatch.setattr(repeats, "MAX_CROWDED_PREFIXES", 4)
+    # A third of the suffixes differ only in their last word.
+    texts = {n: prose(n, 2000) for n in range(10)} | {100 + n: f"a b c {n}" for n in range(10_000)}
+    docs = documents(spark, texts).select("doc_id", "text")
+    groups = suffix_groups(docs, 4, max_group_suffixes=200)
+    assert len(groups.bounds) <= 32 and groups.count >= 150
+    assert np.bincount(groups.of(Leaves.of(docs.toArrow().combine_chunks().to_batches()[0], 4))).max() <= 260
+
+
+@pytest.mark.parametrize("count", [1, 16, 17, 300, 4097])
+def test_a_route_has_a_bounded_fan_out_and_an_even_load(monkeypatch, count):
+    monkeypatch.setattr(repeats, "FAN_OUT", 16)
+    route, draw = Route(5, count), np.random.default_rng(count)
+    group, at = 5 + draw.integers(count, size=200 * count), draw.integers(4 * count, size=200 * count)
+    for span in route.spans:
+        stops = route.next_stop(group, at, span)
+        assert np.bincount(np.unique(at << 32 | stops) >> 32).max() <= 16
+        assert np.bincount(stops).max() <= 500
+        at = stops
+    assert (at == group).all()
+
+
+def test_spark_knows_the_shuffle_switches(spark):
+    assert all(map(spark.conf.isModifiable, repeats.SHUFFLE_SWITCHES))
 
 
 def test_the_query_on_the_sample_corpus(spark, sample_archive):
