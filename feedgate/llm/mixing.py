@@ -37,10 +37,13 @@ class Mixture:
 
     ``pieces``: the word range ``start``, ``length`` of a document that lies in a ``slot`` of a ``shard``,
     at ``block_offset``, with the ``epoch`` it is taken in. The pieces of a slot make up one block.
+
+    ``has_repeats`` tells whether any document came in more than one row.
     """
 
     documents: DataFrame
     pieces: DataFrame
+    has_repeats: bool
 
     def usage(self) -> DataFrame:
         """Each document with the words ``taken`` from it, repeats counted."""
@@ -48,7 +51,13 @@ class Mixture:
         return self.documents.join(taken, "key", "left").fillna({"taken": 0}).drop("key")
 
     def select_from(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, once for each epoch that takes from them, with ``text`` cut to what it takes."""
+        """The rows of ``docs``, once for each epoch that takes from them, with ``text`` cut to what it takes.
+
+        One row stands for all those of a document, so the result has exactly the words that were taken.
+        """
+        if self.has_repeats:
+            row = F.min_by(F.struct("*"), F.xxhash64(F.struct("*").cast("string")))
+            docs = docs.groupBy(_row_key().alias("key")).agg(row.alias("row")).select("row.*")
         ranges = F.sort_array(F.collect_list(F.struct("start", "length")))
         epochs = self.pieces.groupBy("key", "epoch", "size").agg(ranges.alias("ranges"), F.sum("length").alias("taken"))
         cuts = epochs.select("key", F.when(F.col("taken") < F.col("size"), F.col("ranges")).alias("ranges"))
@@ -85,10 +94,11 @@ def mix_sources(
     """
     spark = docs.sparkSession
     sized = docs.select(_row_key().alias("key"), "doc_id", "source", word_count(F.col("text")).alias("size"))
-    sized = materialize(sized.distinct(), "document-sizes")
-    totals = collect_at_most(sized.groupBy("source").agg(F.sum("size"), F.count("*")), MAX_SOURCES, "sources")
+    sized = materialize(sized.groupBy(sized.columns).agg((F.count("*") > 1).alias("repeats")), "document-sizes")
+    totals = sized.groupBy("source").agg(F.sum("size"), F.count("*"), F.max("repeats"))
+    totals = collect_at_most(totals, MAX_SOURCES, "sources")
     totals.sort(key=lambda row: (row[0] is None, row[0] or ""))
-    names, sizes, counts = ([row[at] for row in totals] for at in range(3))
+    names, sizes, counts, repeats = ([row[at] for row in totals] for at in range(4))
     shares = [weights(rank) if callable(weights) else weights.get(name, 0) for rank, name in enumerate(names)]
     targets = capped_targets(sizes, shares, budget * sum(sizes), max_epochs)
 
@@ -116,6 +126,7 @@ def mix_sources(
     return Mixture(
         ranked.select("key", "doc_id", "source", "size", "source_size", "target"),
         pieces.select("shard", "slot", "block_offset", "source", "epoch", "key", "doc_id", "size", "start", "length"),
+        any(repeats),
     )
 
 

@@ -89,7 +89,7 @@ def test_odd_rows_clashing_columns_and_no_rows(spark):
     )
     mixed = mixture.select_from(docs)
     assert mixed.columns == docs.columns
-    assert bag(mixed.select("text")) == bag([(" a  b",)] * 4 + [("c",)] * 2)
+    assert bag(mixed.select("text")) == bag([(" a  b",)] * 2 + [("c",)] * 2)
     assert mix_sources(docs.limit(0), {}).usage().count() == 0
 
 

@@ -39,6 +39,7 @@ def test_repeated_rows_and_a_very_long_text_reach_the_sequences(spark):
     texts = [*((n, prose(n, 100)) for n in (1, 1, 2, 3)), (4, prose(4, 60_000))]
     good, *_, mixed, packed = outputs(spark, documents(spark, texts)).values()
     assert sorted(row.doc_id for row in good.collect()) == [1, 1, 2, 3, 4]
+    assert sum(len(words_of(row.text)) for row in mixed.collect()) == 1.5 * 60_300
     assert packed.where("start = 0").count() == mixed.count()
     assert packed.where("doc_id = 4").selectExpr("max(start)").first()[0] > 60_000
 
