@@ -1,13 +1,15 @@
 """Near-duplicate detection by SimHash, with bit-sliced comparison of fingerprints.
 
-Fingerprints within r bits of each other agree on at least two of r + 2 blocks, so only those that
-share a pair of blocks are compared (Manku et al., 2007). A task stores its fingerprints vertically:
+Fingerprints within r bits of each other agree on at least k of r + k blocks, so only those that share
+k blocks are compared (Manku et al., 2007). A larger corpus gets a larger k, which keeps its buckets
+small and changes no result. A task stores its fingerprints vertically:
 one 64-bit word holds one bit of 64 fingerprints. A carry-save counter, also vertical, then updates 64
 distances with a few bitwise operations, and a word is abandoned once all of them exceed the radius.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
@@ -30,6 +32,8 @@ SEED = 42
 SHINGLES_PER_STEP = 1 << 15
 WORDS_PER_STEP = 1 << 15
 PLANES_PER_CHECK = 8
+# A rough guess at how many bit-sliced comparisons cost as much as shuffling one fingerprint.
+COMPARISONS_PER_SHUFFLED_ROW = 500
 ALL_LANES = np.uint64(2**LANES - 1)
 
 
@@ -79,7 +83,8 @@ def spanning_links(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataF
     if not 0 <= max_distance <= BITS // 4:
         raise ValueError(f"max_distance must be from 0 to {BITS // 4}")
     fingerprint = F.col("fingerprint")
-    buckets = [F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(F.lit(mask))) for mask in _block_pair_masks(max_distance)]
+    masks = _block_masks(max_distance, shared_blocks(nodes.count(), max_distance))
+    buckets = [F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(F.lit(mask))) for mask in masks]
     members = nodes.select("node", "fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
     members = lookup(members, materialize(sizes.where(F.col("tiles") > 1), "large-buckets"), "bucket", "left")
@@ -96,6 +101,16 @@ def spanning_links(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataF
     )
 
 
+def shared_blocks(n_fingerprints: int, max_distance: int) -> int:
+    """How many blocks a bucket fixes. More make buckets smaller, but put each fingerprint into more of them."""
+
+    def cost(shared: int) -> float:
+        partners = n_fingerprints / 2 ** (BITS * shared / (max_distance + shared)) / 2
+        return math.comb(max_distance + shared, shared) * (COMPARISONS_PER_SHUFFLED_ROW + partners)
+
+    return min(range(2, 9), key=cost)
+
+
 def simhash(text: bytes, shingle_words: int) -> int:
     """The fingerprint as a signed number: a bit is set if it is set in over half of the shingles' hashes."""
     words = text.lower().split()
@@ -154,10 +169,10 @@ def _lanes_from(first: np.ndarray) -> np.ndarray:
     return np.where(first < LANES, ALL_LANES << np.clip(first, 0, LANES - 1).astype(np.uint64), np.uint64(0))
 
 
-def _block_pair_masks(max_distance: int) -> list[int]:
-    """A signed mask for each way to choose two of ``max_distance + 2`` blocks of bits."""
-    blocks = [sum(1 << int(bit) for bit in bits) for bits in np.array_split(np.arange(BITS), max_distance + 2)]
-    return [np.uint64(first | second).astype(np.int64).item() for first, second in combinations(blocks, 2)]
+def _block_masks(max_distance: int, shared: int) -> list[int]:
+    """A signed mask for each way to choose ``shared`` of ``max_distance + shared`` blocks of bits."""
+    blocks = [sum(1 << int(bit) for bit in bits) for bits in np.array_split(np.arange(BITS), max_distance + shared)]
+    return [np.uint64(sum(chosen)).astype(np.int64).item() for chosen in combinations(blocks, shared)]
 
 
 def _link_groups(radius: int, batches) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from feedgate.llm import queries, simhash
-from feedgate.llm.simhash import close_pairs, drop_near_duplicates, simhash_groups, spanning_links
+from feedgate.llm.simhash import close_pairs, drop_near_duplicates, shared_blocks, simhash_groups, spanning_links
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns, words_of
 from tests.support import bag, table
 
@@ -98,3 +98,19 @@ def test_the_query_on_the_sample_corpus(spark, sample_archive):
     found = by_id(queries.near_duplicate_groups(spark, sample_archive))
     prints = {doc_id: int(row.fingerprint, 16) for doc_id, row in found.items()}
     assert {doc_id: row.component_id for doc_id, row in found.items()} == close_components(prints)
+
+
+def test_a_larger_corpus_fixes_more_bits_of_each_bucket():
+    chosen = [shared_blocks(10**power, 4) for power in range(13)]
+    assert chosen == sorted(chosen) and chosen[8] == 2 and chosen[12] >= 4
+
+
+@pytest.mark.parametrize("shared", [2, 3, 4])
+def test_no_choice_of_blocks_loses_a_link(spark, monkeypatch, shared):
+    monkeypatch.setattr(simhash, "shared_blocks", lambda *_: shared)
+    draw, prints = np.random.default_rng(shared), []
+    for pair, first in enumerate(draw.integers(2**64, size=600, dtype=np.uint64).tolist()):
+        prints += [first, first ^ sum(1 << bit for bit in draw.choice(64, 4 + pair % 2, replace=False).tolist())]
+    signed = np.array(prints, np.uint64).astype(np.int64).tolist()
+    links = spanning_links(spark.createDataFrame(list(enumerate(signed)), "node long, fingerprint long"), 4, 2048)
+    assert set(map(tuple, links.collect())) == {(node + 1, node) for node in range(0, len(prints), 4)}
