@@ -5,8 +5,8 @@ stage's ``docs``, so a lost executor costs no more than one stage. All but the l
 the documents, further ones included.
 
 Null, empty and very short texts go in the first stage, and texts of any length are processed whole.
-Repeated rows stay or go together, and rows without an id stay unless a document with one is their copy.
-A null source is a source of its own. No documents give no sequences.
+Repeated rows stay or go together, until the mix takes them as one document. Rows without an id stay unless a
+document with one is their copy. A null source is a source of its own. No documents give no sequences.
 """
 
 from __future__ import annotations
