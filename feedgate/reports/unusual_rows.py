@@ -28,7 +28,7 @@ def unusual_rows(
     A value scores by how much rarer its pattern is than is usual in its column, and by how far it
     lies outside the column's usual range. Both are on a logarithmic scale, and a row's ``score``
     is their sum over its values. ``rows_alike`` counts the rows that stand out by the same value,
-    such as a placeholder. A column with about ``max_codes`` values or fewer is a code list, and its
+    such as a placeholder. A column with ``max_codes`` values or fewer is a code list, and its
     values are learnt as they are instead of by their patterns.
     """
     clean = assess_rows(deliveries, contracts).where(F.col("destination") == CLEAN)
@@ -80,12 +80,20 @@ def unusual_rows(
 
 
 def _learn_ranges(cells: DataFrame, max_codes: int) -> DataFrame:
-    """Per column: whether it is a code list and, if it is mostly numbers or dates, its usual range."""
+    """Per column: whether it is a code list and, if it is mostly numbers or dates, its usual range.
+
+    Values that fill more than ``max_codes`` hash buckets are too many. Only the other columns are counted exactly.
+    """
+    bucket = F.when(F.col("value").isNotNull(), F.pmod(F.xxhash64("value"), F.lit(4 * (max_codes + 1))))
     learnt = cells.groupBy(*_COLUMN).agg(
-        (F.hll_sketch_estimate(F.hll_sketch_agg("value")) <= max_codes).alias("is_code"),
+        (F.size(F.collect_set(bucket)) <= max_codes).alias("may_be_code"),
         (2 * F.count("magnitude") > F.count("value")).alias("is_measure"),
         F.percentile_approx("magnitude", [0.05, 0.95], QUANTILE_ACCURACY).alias("bounds"),
     )
+    learnt = materialize(learnt, "column-summaries")
+    shortlisted = lookup(cells, learnt.where("may_be_code").select(*_COLUMN), _COLUMN, "left_semi", F.col("line_no"))
+    codes = shortlisted.groupBy(*_COLUMN).agg((F.count_distinct("value") <= max_codes).alias("is_code"))
+    learnt = learnt.join(codes, _COLUMN, "left").fillna({"is_code": False})
     low, high = (F.when(F.col("is_measure"), F.get("bounds", index)) for index in (0, 1))
     spread = high - low
     return learnt.select(

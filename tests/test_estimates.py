@@ -237,3 +237,13 @@ def test_planted_oddities_rank_first(spark):
     assert {
         row.line_no - 2: (names.index(row.column_name), row.unusual_value or "", row.reason) for row in top
     } == planted
+
+
+@pytest.mark.parametrize(("max_codes", "is_code_list"), [(3, True), (2, False)])
+def test_the_exact_number_of_values_decides_what_is_a_code_list(spark, max_codes, is_code_list):
+    rows = pay_rows(random.Random(6), 300)
+    for at, row in enumerate(rows):
+        row[5] = "CHF" if at == 7 else ("EUR", "USD")[at % 2]
+    lines = [",".join(row) for row in [next(iter(PAY)).expected_headers, *rows]]
+    found = unusual_rows(deliveries_of(spark, {"pay": lines}), PAY, max_codes=max_codes)
+    assert found.where("unusual_value = 'CHF'").count() == is_code_list
