@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.columns import named
 from feedgate.operators.skew import lookup
-from feedgate.sinks.swap import REPLACED, finish_swaps, replace_entries
-from feedgate.sources.zones import require_origins, scan_runs
+from feedgate.sinks.parts import StoredParts
+from feedgate.sinks.swap import REPLACED, finish_swaps
+from feedgate.sources.zones import require_origins
 from feedgate.storage import STAGING, Folder, materialize, scratch_scope, write_once
 
 
@@ -20,8 +21,7 @@ from feedgate.storage import STAGING, Folder, materialize, scratch_scope, write_
 class ErasableZone:
     """Parquet files whose rows have their source ``file_path``, with or without partition folders.
 
-    ``employee`` gives a row's id, and ``searchable`` whether its source had a column for one. A zone of
-    run folders is rewritten as compaction would, with each row's ``run_folder``.
+    ``employee`` gives a row's id, and ``searchable`` whether its source had a column for one.
     """
 
     name: str
@@ -30,10 +30,8 @@ class ErasableZone:
     searchable: Column | None = None
     partition_by: tuple[str, ...] = ()
 
-    def read(self) -> DataFrame:
-        if not self.partition_by and self.root.subfolders():
-            return scan_runs(self.root, [name for name, _ in self.root.entries()])
-        return self.root.spark.read.option("mergeSchema", True).parquet(self.root.pattern)
+    def parts(self) -> StoredParts:
+        return StoredParts(self.root, self.partition_by, of_runs=bool(self.root.subfolders()))
 
 
 @scratch_scope()
@@ -44,7 +42,8 @@ def erase_employees(zones: Sequence[ErasableZone], ids: DataFrame, audit: Folder
     without any id, under ``audit``. A stopped erasure loses no other row; run it again with the same folders.
     A zone whose rows lack their file is refused first. On the zones of a workflow, call this in ``workflow.upkeep``.
 
-    Afterwards no file below a zone holds an erased row. The files that did, and the zone's older
+    Only the run folders, partitions and loose files that hold such a row are rewritten, and the other rows keep
+    their folders. Afterwards no file below a zone holds an erased row. The files that did, and the zone's older
     versions and unfinished output, lie in ``to_destroy``, which must be on the same file system. This
     library deletes nothing that an earlier run wrote, so the erasure is complete only once the owner
     has destroyed that folder.
@@ -62,19 +61,20 @@ def _comparable(employee: Column) -> Column:
 
 
 def _erase(zone: ErasableZone, listed: DataFrame, audit: Folder, to_destroy: Folder) -> DataFrame:
-    root, spark = zone.root, zone.root.spark
-    if names := [name for name, _ in root.entries()]:
-        rows = zone.read()
-        marked = lookup(
-            rows.withColumn("_id", _comparable(zone.employee)), listed.withColumn("_erased", F.lit(True)), "_id", "left"
-        )
+    root, spark, parts = zone.root, zone.root.spark, zone.parts()
+
+    def marked(rows: DataFrame) -> DataFrame:
+        identified = rows.withColumn("_id", _comparable(zone.employee))
+        return lookup(identified, listed.withColumn("_erased", F.lit(True)), "_id", "left")
+
+    def others(rows: DataFrame) -> DataFrame:
+        return marked(rows).where("_erased IS NULL").select(*map(named, rows.columns))
+
+    if root.entries():
+        everything = marked(parts.read())
         # Counted before anything changes, and only once, so that a rerun reports the same.
-        write_once(audit / "found", lambda staged: _count(zone, marked).write.parquet(staged.path))
-        if not marked.where("_erased").isEmpty():
-            others = marked.where("_erased IS NULL").select(*map(named, rows.columns))
-            replace_entries(
-                root, names, lambda staged: others.write.partitionBy(*zone.partition_by).parquet(staged.path)
-            )
+        write_once(audit / "found", lambda staged: _count(zone, everything).write.parquet(staged.path))
+        parts.rewrite(parts.holding(everything.where("_erased")), others)
     for old in (root / REPLACED, root / STAGING):
         old.move_contents_to(to_destroy / old.name)
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.feeds import EMPLOYEE_FEED
@@ -17,14 +16,12 @@ from feedgate.operators.skew import lookup
 from feedgate.plans.revalidate import read_curated
 from feedgate.plans.workflow import VALIDATED
 from feedgate.sinks.bookmark import Bookmark
+from feedgate.sinks.parts import PART, StoredParts
 from feedgate.sinks.swap import finish_swaps, replace_entries
 from feedgate.sinks.versioned import VersionedTable
-from feedgate.sinks.zones import append_by_day
 from feedgate.sources.rows import ORIGIN_SCHEMA
-from feedgate.sources.zones import require_origins, run_folder_of_row, scan_run_folders
-from feedgate.storage import Folder, collect_at_most, materialize, scratch_scope
-
-MAX_REWRITTEN_ENTRIES = 1_000_000
+from feedgate.sources.zones import require_origins, scan_run_folders
+from feedgate.storage import Folder, materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -115,8 +112,8 @@ def describe_recall(before: DataFrame, after: DataFrame, withdrawn: DataFrame) -
 
 
 def _recall_processed(zone: Folder, recalled: DataFrame, withdrawn: Folder) -> None:
-    names = list(map(unquote, _places_of(recalled, zone, run_folder_of_row(zone))))
-    if not names:
+    runs = StoredParts(zone, of_runs=True)
+    if not (names := _parts_with(recalled, runs)):
         return
     # The rows are safe in their own table before they leave the zone.
     saved = _origins(withdrawn).select("file_path").distinct()
@@ -124,34 +121,19 @@ def _recall_processed(zone: Folder, recalled: DataFrame, withdrawn: Folder) -> N
     leaving = _of_files(scan_run_folders([zone / name for name in names]), unsaved, "left_semi")
     if not leaving.isEmpty():
         replace_entries(withdrawn, [], lambda new: leaving.write.parquet(new.path))
+    runs.rewrite(names, lambda rows: _of_files(rows, recalled, "left_anti"))
 
-    def write(new: Folder) -> None:
-        """Run folders keep their names, by which curate and the catalog know them."""
-        is_folder = dict(zone.entries())
-        if runs := [zone / name for name in names if is_folder[name]]:
-            rows = scan_run_folders(runs).withColumn("in_folder", run_folder_of_row(zone))
-            _of_files(rows, recalled, "left_anti").write.partitionBy("in_folder").parquet(new.path)
-            for written in new.subfolders():
-                written.rename_to(new / unquote(unquote(written.name.partition("=")[2])))
-        if compacted := [zone / name for name in names if not is_folder[name]]:
-            _of_files(scan_run_folders(compacted), recalled, "left_anti").write.mode("append").parquet(new.path)
 
-    replace_entries(zone, names, write)
+def _recall_curated(zone: Folder, recalled: DataFrame) -> None:
+    days = StoredParts(zone, PARTITION_COLUMNS)
+    days.rewrite(_parts_with(recalled, days), lambda rows: _of_files(rows, recalled, "left_anti"))
 
 
-def _recall_curated(zone: Folder, recalled: DataFrame) -> None:
-    day = F.regexp_extract("_metadata.file_path", f"({'=[^/]+/'.join(PARTITION_COLUMNS)}=[^/]+)/[^/]+$", 1)
-    if days := _places_of(recalled, zone, day):
-        reader = zone.spark.read.options(basePath=zone.path, mergeSchema=True)
-        staying = _of_files(reader.parquet(*((zone / day).pattern for day in days)), recalled, "left_anti")
-        replace_entries(zone, days, lambda new: append_by_day(staying, new))
-
-
-def _places_of(recalled: DataFrame, zone: Folder, place: Column) -> list[str]:
-    """The distinct places of the recalled rows, from a scan of their origin alone."""
-    holdings = _origins(zone).select("file_path", place.alias("place")).distinct()
-    places = holdings.join(recalled, "file_path", "left_semi").select("place").distinct()
-    return sorted(row.place for row in collect_at_most(places, MAX_REWRITTEN_ENTRIES, f"entries of {zone} to rewrite"))
+def _parts_with(recalled: DataFrame, zone: StoredParts) -> list[str]:
+    """The parts that hold recalled rows, from a scan of their origin alone."""
+    zone.root.create()
+    holdings = zone.read(schema=ORIGIN_SCHEMA).select("file_path", PART).distinct()
+    return zone.holding(holdings.join(recalled, "file_path", "left_semi"))
 
 
 def _origins(zone: Folder) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgate.feeds import Feed
 from feedgate.operators.conform import PARTITION_COLUMNS
+from feedgate.sinks.parts import StoredParts
 from feedgate.sinks.swap import finish_swaps, replace_entries
 from feedgate.sinks.zones import append_by_day
 from feedgate.sources.rows import ORIGIN
@@ -69,14 +70,14 @@ def read_withdrawn(root: Folder, feed: Feed) -> DataFrame:
 
 
 def _renew_flags(zone: Folder, names: list[str], feed: Feed) -> None:
-    """Rewrite the zone, as compacted files, unless it already has exactly these flags."""
-    rows = scan_runs(zone, names)
+    """Rewrite the runs in which a flag changes, or all of them if the rules have other flags than the zone."""
+    parts = StoredParts(zone, of_runs=True)
+    rows = parts.read(names)
     stale = [name for name in rows.columns if name.endswith("_check_flag")]
     if set(stale) == set(feed.flags):
         is_current = [F.col(rule.flag).eqNullSafe(rule.passes().cast("int")) for rule in feed.rules]
-        if rows.where(F.array_contains(F.array(F.lit(True), *is_current), False)).isEmpty():
-            return
-    replace_entries(zone, names, lambda staged: feed.flag(rows.drop(*stale)).write.parquet(staged.path))
+        names = parts.holding(rows.where(F.array_contains(F.array(F.lit(True), *is_current), False)))
+    parts.rewrite(names, lambda outdated: feed.flag(outdated.drop(*stale)))
 
 
 def _correct_days(curated: Folder, stored: DataFrame, failing: DataFrame, added: DataFrame) -> None:

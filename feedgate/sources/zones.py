@@ -74,5 +74,10 @@ def stream_parquet(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
 
 def run_folder_of_row(root: Folder) -> Column:
     """The name of the folder directly below ``root`` that a scanned row came from."""
+    return entry_of_row(root, levels=1)
+
+
+def entry_of_row(root: Folder, levels: int) -> Column:
+    """The first ``levels`` names on the path from ``root`` to a scanned row's file, percent-encoded."""
     depth = root.path.rstrip("/").count("/") + 1
-    return F.substring_index(F.substring_index("_metadata.file_path", "/", depth + 1), "/", -1)
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", depth + levels), "/", -levels)

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from feedgate.feeds import BIRTH_DATE_ISO, EMPLOYEE_FEED, Feed
 from feedgate.operators.conform import PARTITION_COLUMNS
-from feedgate.operators.flags import NotBlank
+from feedgate.operators.flags import MatchesPattern, NotBlank
 from feedgate.plans.compact import compact_in_place
 from feedgate.plans.erase import ErasableZone, erase_employees
 from feedgate.plans.recall import CurrentRecords, describe_recall, read_recalled_rows, recall_files
 from feedgate.plans.revalidate import revalidate
 from feedgate.plans.workflow import Zone, run_workflow, upkeep
 from feedgate.sinks.versioned import VersionedTable
-from feedgate.sinks.zones import append_by_day
+from feedgate.sinks.zones import append_by_day, run_folder_name
 from feedgate.sources.catalog import CatalogTable
 from feedgate.sources.manifest import paths_table
 from feedgate.sources.zones import UntraceableRows
@@ -81,6 +81,35 @@ def test_workflow_revalidation_erasure_and_workflow_again_lose_and_repeat_no_row
     assert lake.names() == ("Ann Ann Bo Cy Dé Zoë", "Ann Ann Cy Dé Zoë")
 
 
+def test_erasure_and_revalidation_rewrite_only_the_runs_and_days_that_change(spark, lake):
+    for day, people in enumerate([["1,Ann"], ["7,Gone", "2,Bo"], ["3,Zoë"]], start=1):
+        lake.run(day, {f"{day}/a.csv": people})
+
+    def folders_replaced(job) -> set[str]:
+        before = {file for name in ("processed", "curated") for file in (lake.path / name).rglob("*.parquet")}
+        with lake.upkeep() as roots:
+            job(*roots)
+        return {file.parent.name for file in before if not file.exists()}
+
+    def erase(processed: Folder, curated: Folder) -> None:
+        zones = [
+            ErasableZone("processed", processed, F.col("emp_id")),
+            ErasableZone("curated", curated, F.col("employee_id"), partition_by=PARTITION_COLUMNS),
+        ]
+        erase_employees(zones, table(spark, "id string", [("7",)]), lake.folder / "audit", lake.folder / "to-destroy")
+
+    def allow_accents(processed: Folder, curated: Folder) -> None:
+        rules = (NotBlank("emp_name"), MatchesPattern("emp_name", r"^\p{L}+$"), BIRTH_DATE_ISO)
+        revalidate(processed, curated, lake.folder / "withdrawn", replace(EMPLOYEE_FEED, rules=rules), date(2025, 5, 9))
+
+    runs = [run_folder_name(NOON.replace(day=day)) for day in (1, 2, 3)]
+    assert folders_replaced(erase) == {runs[1], "day=2"}
+    assert folders_replaced(allow_accents) == {runs[2]}
+    assert lake.names() == ("Ann Bo Zoë",) * 2
+    published = spark.table(lake.zone("processed").table).select("emp_name", "partition_0")
+    assert bag(published) == bag(zip(["Ann", "Bo", "Zoë"], runs, strict=True))
+
+
 def test_zones_without_origins_are_refused_before_anything_changes(spark, lake):
     processed, curated, other = (lake.folder / name for name in ("processed", "curated", "other"))
     rows = flagged(spark, [("1", "Ann")])

@@ -27,6 +27,7 @@ from feedgate.sources import deliveries, manifest
 from feedgate.sources.archive import Archive
 from feedgate.sources.deliveries import Deliveries
 from feedgate.sources.rows import ORIGIN
+from feedgate.sources.zones import scan_parquet_tree
 from feedgate.storage import Folder
 from feedgate.streaming.vendors import PickupMonitor
 from feedgate.streaming.zones import start_validation
@@ -121,7 +122,7 @@ def test_revalidating_survives_a_stop_and_changes_nothing_the_second_time(spark,
     assert run() == run()
     assert bag(read_curated(curated, feed).select("employee_name", "day")) == bag([("Ann", 1), ("Zoë", 9)])
     assert bag(read_withdrawn(withdrawn, feed).select("employee_name", "processed_date")) == bag([("Bo", DAY)])
-    assert bag(spark.read.parquet(processed.path).select(*feed.flags)) == bag([(1, 1), (1, 1), (0, 1), (0, 1)])
+    assert bag(scan_parquet_tree(processed).select(*feed.flags)) == bag([(1, 1), (1, 1), (0, 1), (0, 1)])
 
 
 @pytest.mark.parametrize("renames", [2, 99])
@@ -140,8 +141,9 @@ def test_erasing_leaves_no_erased_row_in_any_file_of_the_zone(spark, folder, tmp
     with stopping_after(renames):
         run()
     assert bag(run().drop("zone")) == bag([("file 0", True, 2, 1, 1, 1), ("file 1", True, 3, 1, 2, 1)])
-    stored = [row for file in (tmp_path / "zone").rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
-    assert bag([(row["emp_id"], row["run_folder"]) for row in stored]) == bag([("70", "0"), ("0", "1"), (None, "1")])
+    files = (tmp_path / "zone").rglob("*.parquet")
+    stored = [(row["emp_id"], file.parent.name) for file in files for row in pq.read_table(file).to_pylist()]
+    assert bag(stored) == bag([("70", "0"), ("0", "1"), (None, "1")])
 
 
 def test_publishing_typed_tables_again_repeats_no_row_and_follows_the_data(spark, folder, database):
