@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from feedgate.functions.csv import is_blank
 from feedgate.operators.skew import lookup
 from feedgate.sources.csv_files import CsvTree
-from feedgate.sources.text_files import fetch_as_blocks, lines_of_blocks
-from feedgate.storage import Folder, file_access, materialize, scratch_scope, write_once
+from feedgate.sources.file_tasks import FileAccess
+from feedgate.sources.manifest import fetch_as_blocks
+from feedgate.sources.text_files import lines_of_blocks
+from feedgate.storage import Folder, materialize, scratch_scope, write_once
 
 LOADED, SALVAGED, LOG = "loaded", "salvaged", "log"
 _LINES = "file_path string, line_no long, line_text string"
@@ -58,7 +60,7 @@ def _rows(lines: DataFrame) -> DataFrame:
 
 def _salvaged_rows(inbox: Folder, damaged: DataFrame) -> DataFrame:
     """Spark's text source would fail on these files, so tasks unpack them as far as they go."""
-    blocks = fetch_as_blocks(damaged, file_access(inbox.spark, [inbox.path]).salvage)
+    blocks = fetch_as_blocks(inbox, damaged, FileAccess.salvage)
     lines = materialize(_rows(lines_of_blocks(blocks)), "salvaged-lines")
     headers = lines.groupBy("location").agg(F.min("line_no").alias("header_no"))
     files = materialize(damaged.select("location", "file_path").join(headers, "location"), "salvaged-files")

@@ -20,7 +20,7 @@ import sys
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import suppress
 from dataclasses import dataclass, field
 from urllib.parse import unquote, urlsplit
 
@@ -46,6 +46,18 @@ S3_SETTINGS = {
     "region": "endpoint.region",
     "endpoint_override": "endpoint",
 }
+# Settings of that connector which pyarrow has no option for, and the packages of the standard credential providers.
+S3_CONNECTOR_ONLY = (
+    "custom.signers",
+    "delegation.token.binding",
+    "encryption.algorithm",
+    "proxy.host",
+    "security.credential.provider.path",
+    "server-side-encryption-algorithm",
+)
+S3_PROVIDER_PACKAGES = ("com.amazonaws.", "org.apache.hadoop.", "software.amazon.")
+# What else pyarrow opens by URI alone, with the name of each one's Hadoop settings.
+OTHER_SCHEMES = {"abfs": "azure", "abfss": "azure", "gs": "gs"}
 # Settings of other connectors that say where a store is or who may use it, which tasks must not ignore.
 ACCESS_SETTING = re.compile(r"account|auth|credential|endpoint|\.url|secret|token")
 
@@ -70,6 +82,10 @@ BLOCK_SCHEMA = pa.schema(
 Batches = Iterable[pa.RecordBatch]
 
 
+class OutOfReach(ValueError):
+    """Only the session's own connector can open a store."""
+
+
 @dataclass(frozen=True)
 class Store:
     """The locations at or below ``prefix`` lie at the percent-encoded ``uri``, which is opened with ``options``."""
@@ -86,12 +102,18 @@ class Store:
             return cls(prefix, uri, {"extra_conf": {f"dfs.{k}": v for k, v in settings_under("dfs.").items()}})
         if parts.scheme == "file":
             return cls(prefix, uri)
-        if parts.scheme not in ("s3", "s3a", "s3n"):
-            family = "azure" if parts.scheme.startswith(("abfs", "wasb")) else parts.scheme
+        if family := OTHER_SCHEMES.get(parts.scheme):
             if unmet := sorted(filter(ACCESS_SETTING.search, settings_under(f"fs.{family}."))):
-                raise ValueError(f"Tasks cannot open {prefix} with the session's setting fs.{family}.{unmet[0]}")
+                raise OutOfReach(f"Tasks cannot open {prefix} with the session's setting fs.{family}.{unmet[0]}")
             return cls(prefix, uri)
+        if parts.scheme not in ("s3", "s3a", "s3n"):
+            raise OutOfReach(f"Tasks cannot open {prefix}: they know no {parts.scheme} stores")
         settings = settings_under("fs.s3a.") | settings_under(f"fs.s3a.bucket.{parts.netloc}.")
+        providers = settings.get("aws.credentials.provider", "").replace(",", " ").split()
+        unmet = [name for name in S3_CONNECTOR_ONLY if settings.get(name)]
+        unmet += ["aws.credentials.provider" for name in providers if not name.startswith(S3_PROVIDER_PACKAGES)]
+        if unmet:
+            raise OutOfReach(f"Tasks cannot open {prefix} with the session's setting fs.s3a.{unmet[0]}")
         options = {option: settings[name] for option, name in S3_SETTINGS.items() if settings.get(name)}
         if "Anonymous" in settings.get("aws.credentials.provider", ""):
             options["anonymous"] = True
@@ -206,6 +228,21 @@ class FileAccess:
                 return filesystem, base.rstrip("/") + location.removeprefix(store.prefix)
         raise FileNotFoundError(errno.ENOENT, f"{location} lies in no mounted store")
 
+    def status(self, location: str) -> dict:
+        """Transient errors of the storage are raised, so that the task is retried and no sound file is rejected."""
+        try:
+            filesystem, path = self.resolve(location)
+            info = filesystem.get_file_info(path)
+        except OSError as error:
+            if error.errno not in (errno.ENOENT, errno.ENAMETOOLONG, errno.EACCES, errno.ELOOP):
+                raise
+            return {}
+        return {"size": info.size, "modified_micros": (info.mtime_ns or 0) // 1000} if info.is_file else {}
+
+    def open(self, location: str) -> io.BufferedReader:
+        filesystem, path = self.resolve(location)
+        return io.BufferedReader(filesystem.open_input_stream(path, compression=None), BUFFER_BYTES)
+
     def _entries(self, root: str, folder: str, recursive: bool) -> Iterator[dict]:
         """All entries but the checksum that Hadoop's local file system keeps beside a file, and hides itself."""
         filesystem, base = self.resolve(root)
@@ -217,23 +254,11 @@ class FileAccess:
                 yield {"file_path": info.path.removeprefix(f"{base}/"), "is_folder": is_folder}
 
     def _probe(self, location: str | None, by_content: bool) -> dict:
-        """Transient errors of the storage are raised, so that the task is retried and no sound file is rejected."""
-        if location is None:
-            return {}
-        try:
-            filesystem, path = self.resolve(location)
-            info = filesystem.get_file_info(path)
-        except OSError as error:
-            if error.errno not in (errno.ENOENT, errno.ENAMETOOLONG, errno.EACCES, errno.ELOOP):
-                raise
-            return {}
-        if not info.is_file:
-            return {}
-        found = {"size": info.size, "modified_micros": (info.mtime_ns or 0) // 1000}
-        if not info.size:
+        found = self.status(location) if location else {}
+        if not found.get("size"):
             return found
         try:
-            with self._bytes(location) as stored:
+            with self.open(location) as stored:
                 found["stored_gzip"] = stored.peek(2).startswith(GZIP_MAGIC)
                 as_gzip = found["stored_gzip"] if by_content else location.endswith(".gz")
                 if as_gzip or not found["stored_gzip"]:
@@ -251,7 +276,7 @@ class FileAccess:
             yield {"file_no": file_no, "damage": str(error)}
 
     def _chunks(self, location: str) -> Iterator[str]:
-        with self._bytes(location) as stored:
+        with self.open(location) as stored:
             text = _text(stored, stored.peek(2).startswith(GZIP_MAGIC))
             while chunk := text.read(CHUNK_SIZE) + text.readline():
                 yield chunk.removesuffix("\n")
@@ -260,18 +285,31 @@ class FileAccess:
         """A carriage return at the cut is half a line end, so its line does not count."""
         decoder = io.IncrementalNewlineDecoder(codecs.getincrementaldecoder("utf-8-sig")("replace"), translate=True)
         pending = ""
-        with self._bytes(location) as stored, suppress(*DAMAGE):
+        with self.open(location) as stored, suppress(*DAMAGE):
             archive = gzip.GzipFile(fileobj=stored)
             while data := archive.read1(CHUNK_SIZE):
                 whole, line_end, pending = (pending + decoder.decode(data)).rpartition("\n")
                 if line_end:
                     yield whole
 
-    @contextmanager
-    def _bytes(self, location: str) -> Iterator[io.BufferedReader]:
-        filesystem, path = self.resolve(location)
-        with io.BufferedReader(filesystem.open_input_stream(path, compression=None), BUFFER_BYTES) as stored:
-            yield stored
+
+class HandedFiles(FileAccess):
+    """The files of one batch, whose ``status`` and ``content`` Spark has read. No store is opened."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        super().__init__([])
+        self.batch, self.rows = batch, {location: row for row, location in enumerate(batch["location"].to_pylist())}
+
+    @classmethod
+    def run(cls, step: Callable[[FileAccess, Batches], Batches], batches: Batches) -> Batches:
+        for batch in batches:
+            yield from step(cls(batch), [batch.drop_columns(["status", "content"])])
+
+    def status(self, location: str) -> dict:
+        return self.batch["status"][self.rows[location]].as_py()
+
+    def open(self, location: str) -> io.BufferedReader:
+        return io.BufferedReader(pa.BufferReader(self.batch["content"][self.rows[location]].as_buffer()), BUFFER_BYTES)
 
 
 def _text(stored: io.BufferedReader, as_gzip: bool) -> io.TextIOWrapper:

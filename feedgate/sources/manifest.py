@@ -19,7 +19,7 @@ any number of tasks can parse.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from enum import Enum, auto
 from functools import partial
@@ -35,9 +35,18 @@ from feedgate.functions.columns import optional_column, with_pinned
 from feedgate.functions.csv import Quoting, header_names
 from feedgate.functions.dates import timestamp_literal
 from feedgate.operators.skew import deal_out
-from feedgate.sources.file_tasks import BLOCK_SCHEMA, ENTRY_SCHEMA, PROBE_SCHEMA
+from feedgate.sources.connector import Step, list_through_connector, map_files, map_files_in_parts
+from feedgate.sources.file_tasks import BLOCK_SCHEMA, ENTRY_SCHEMA, PROBE_SCHEMA, FileAccess
 from feedgate.sources.text_files import CLOSED_TO_SPARK, worthwhile_tasks
-from feedgate.storage import STORE_PATTERN, Folder, collect_at_most, file_access, materialize, scratch_table
+from feedgate.storage import (
+    STORE_PATTERN,
+    Folder,
+    collect_at_most,
+    connector_stores,
+    file_access,
+    materialize,
+    scratch_table,
+)
 
 # Folder levels whose entries are dealt out anew, before each task lists its subtrees whole.
 FAN_OUT_LEVELS = 3
@@ -74,16 +83,15 @@ def list_files(root: Folder, written_by_spark: bool = False, folders: Column | N
     """
     if not root.exists():
         raise FileNotFoundError(f"{root} does not exist")
-    expand = partial(file_access(root.spark, [root.path]).expand, root.path.rstrip("/"))
-    schema = from_arrow_schema(ENTRY_SCHEMA)
-    top = root.spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
-    entries = top.mapInArrow(partial(expand, False), schema)
-    if folders is not None:
+
+    def keep_top(entries: DataFrame) -> DataFrame:
+        if folders is None:
+            return entries
         named = entries.withColumn(FOLDER_COLUMN, F.when(F.col("is_folder"), F.col("file_path")))
-        entries = named.where(folders).drop(FOLDER_COLUMN)
-    for level in range(1, FAN_OUT_LEVELS + 1):
-        entries = _dealt_out(entries).mapInArrow(partial(expand, level == FAN_OUT_LEVELS), schema)
-    paths = entries.select("file_path")
+        return named.where(folders).drop(FOLDER_COLUMN)
+
+    listing = list_through_connector if connector_stores(root.spark, [root.path]) else _list_in_tasks
+    paths = listing(root, keep_top)
     return paths.where(~F.col("file_path").rlike(BOOKKEEPING)) if written_by_spark else paths
 
 
@@ -150,8 +158,8 @@ def read_to_the_end(files: DataFrame, keep_text: Column, only: Column | None = N
 
     tasks = max(math.ceil(size / PACKED_BYTES_PER_TASK), worthwhile_tasks(spark, size, count))
     dealt, table = deal_out(due.drop("size"), tasks, "file_no"), scratch_table(spark, "unpacked")
-    blocks = dealt.mapInArrow(file_access(spark, roots).unpack, from_arrow_schema(BLOCK_SCHEMA))
-    blocks.write.option("parquet.block.row.count.limit", BLOCKS_PER_ROW_GROUP).parquet(table.path)
+    for blocks in map_files_in_parts(dealt, roots, FileAccess.unpack, from_arrow_schema(BLOCK_SCHEMA)):
+        blocks.write.option("parquet.block.row.count.limit", BLOCKS_PER_ROW_GROUP).parquet(table.path, mode="append")
 
     damaged, sound = unpacked_blocks(table).select("file_no", "damage").dropna(), F.col("damage").isNull()
     verdicts = {
@@ -168,6 +176,12 @@ def unpacked_blocks(table: Folder) -> DataFrame:
     return table.spark.read.schema(from_arrow_schema(BLOCK_SCHEMA)).parquet(table.pattern)
 
 
+def fetch_as_blocks(root: Folder, files: DataFrame, fetch: Step = FileAccess.fetch) -> DataFrame:
+    """``location``, ``first_line_no`` and ``text`` of the blocks that ``fetch`` gives for some files below ``root``."""
+    dealt = deal_out(files.select("location"), root.spark.sparkContext.defaultParallelism, "location")
+    return map_files(dealt, [root.path], fetch, "location string, first_line_no long, text string")
+
+
 def manifest_of_listing(deliveries: DataFrame) -> DataFrame:
     """The manifest of a stored listing with ``file_path``, ``landed_at``, ``codec`` and ``header_line``.
 
@@ -189,6 +203,16 @@ def manifest_of_listing(deliveries: DataFrame) -> DataFrame:
     return with_pinned(described, "header", header_names(F.col("header_line")))
 
 
+def _list_in_tasks(root: Folder, keep_top: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    expand = partial(file_access(root.spark, [root.path]).expand, root.path.rstrip("/"))
+    schema = from_arrow_schema(ENTRY_SCHEMA)
+    top = root.spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
+    entries = keep_top(top.mapInArrow(partial(expand, False), schema))
+    for level in range(1, FAN_OUT_LEVELS + 1):
+        entries = _dealt_out(entries).mapInArrow(partial(expand, level == FAN_OUT_LEVELS), schema)
+    return entries.select("file_path")
+
+
 def _to_depth(probed: DataFrame, depth: Depth) -> DataFrame:
     files = materialize(probed, "manifest")
     deepened = files if depth is Depth.HEADER else read_to_the_end(files, F.lit(depth is Depth.TEXT))
@@ -197,7 +221,8 @@ def _to_depth(probed: DataFrame, depth: Depth) -> DataFrame:
 
 def _probed(located: DataFrame, roots: Sequence[str], quoting: Quoting, by_content: bool) -> DataFrame:
     schema = StructType(located.schema.fields + from_arrow_schema(PROBE_SCHEMA).fields)
-    return located.mapInArrow(partial(file_access(located.sparkSession, roots).probe, by_content), schema).select(
+    probed = map_files(located, roots, lambda access, rows: access.probe(by_content, rows), schema, openings=True)
+    return probed.select(
         "file_path",
         "location",
         F.col("size").isNotNull().alias("exists"),

@@ -8,13 +8,13 @@ file gets a task for each split, where a line's place in the task is its place i
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgate.operators.numbering import ROW_BITS
-from feedgate.operators.skew import deal_out, lookup
+from feedgate.operators.skew import lookup
 from feedgate.storage import Folder, materialize
 
 MAX_BLOCK_BYTES = 8 << 20
@@ -40,11 +40,15 @@ def worthwhile_tasks(spark: SparkSession, size: int, n_files: int) -> int:
     return min(spark.sparkContext.defaultParallelism, math.ceil((size + OPEN_COST_BYTES * n_files) / MIN_TASK_BYTES))
 
 
+def packing_of_blocks(spark: SparkSession, files: Sizes) -> dict[str, int]:
+    """The settings by which a scan of whole files fills its tasks."""
+    tasks = worthwhile_tasks(spark, sum(files.values()), len(files))
+    return {"openCostInBytes": OPEN_COST_BYTES, "minPartitionNum": tasks}
+
+
 def read_as_blocks(spark: SparkSession, files: Sizes) -> DataFrame:
     """``location``, ``first_line_no`` and the ``text`` of each file, with line feeds only between its lines."""
-    tasks = worthwhile_tasks(spark, sum(files.values()), len(files))
-    scanned = _scan(spark, files, True, openCostInBytes=OPEN_COST_BYTES, minPartitionNum=tasks)
-    return scanned.selectExpr(
+    return _scan(spark, files, True, **packing_of_blocks(spark, files)).selectExpr(
         "location",
         "1L AS first_line_no",
         r"if(startswith(stored, '\uFEFF'), substr(stored, 2), stored) AS unmarked",
@@ -53,12 +57,6 @@ def read_as_blocks(spark: SparkSession, files: Sizes) -> DataFrame:
     ).drop("unmarked", "fed")
 
 
-def fetch_as_blocks(files: DataFrame, fetch: Callable) -> DataFrame:
-    """The same columns for the blocks that the task function ``fetch`` gives for each ``location`` in ``files``."""
-    dealt = deal_out(files.select("location"), files.sparkSession.sparkContext.defaultParallelism, "location")
-    return dealt.mapInArrow(fetch, "location string, first_line_no long, text string")
-
-
 def lines_of_blocks(blocks: DataFrame) -> DataFrame:
     """``line_no`` and ``line_text`` of every line, after the other columns of its block."""
     lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line_text"))
@@ -96,7 +94,15 @@ def _max_split_bytes(spark: SparkSession) -> int:
 
 
 def _scan(spark: SparkSession, files: Sizes, whole: bool, **packing: int) -> DataFrame:
-    """The scan belongs to a copy of the session and keeps its settings, so it is packed alike each time."""
+    scanned = scan_files(spark, files, "text", {"wholetext": whole}, **packing)
+    return scanned.selectExpr("location", "split_start", "make_valid_utf8(value) AS stored")
+
+
+def scan_files(spark: SparkSession, files: Sizes, source: str, options: Mapping, **packing: int) -> DataFrame:
+    """The columns of a file source, with the ``location`` and ``split_start`` that each row comes from.
+
+    The scan belongs to a copy of the session and keeps its settings, so it is packed alike each time.
+    """
     reader = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     settings = {f"files.{name}": value for name, value in packing.items()}
     settings |= {"sources.useV1SourceList": "text,parquet", "parser.escapedStringLiterals": False}
@@ -108,13 +114,13 @@ def _scan(spark: SparkSession, files: Sizes, whole: bool, **packing: int) -> Dat
         reader.conf.set(f"spark.sql.{name}", value)
 
     strict = reader.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    strict = strict.options(wholetext=whole, recursiveFileLookup=True)
+    strict = strict.format(source).options(recursiveFileLookup=True, **options)
     # A Python list would cross to the JVM one call per path.
     joined = "\0".join(Folder(reader, location).pattern for location in sorted(files))
     paths = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split(joined)
-    return DataFrame(strict._jreader.text(paths), reader).selectExpr(
+    return DataFrame(strict._jreader.load(paths), reader).selectExpr(
         "_metadata.file_path AS uri",
         "if(contains(uri, '%'), url_decode(replace(uri, '+', '%2B')), uri) AS location",
         "_metadata.file_block_start AS split_start",
-        "make_valid_utf8(value) AS stored",
+        "*",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
 import uuid
@@ -11,16 +12,21 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from feedgate.functions.columns import named
-from feedgate.sources.file_tasks import FileAccess, Store
+from feedgate.sources.file_tasks import FileAccess, OutOfReach, Store
 
 STAGING = "_staging"
 # Up to so many files of a folder are moved by this process, since starting tasks would take longer.
 MAX_SERIAL_MOVES = 32
 # The scheme and authority that begin a URI.
 STORE_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*|(?=/))"
+# The session setting that lists, with commas, schemes which tasks are not to open themselves.
+CONNECTOR_SCHEMES = "spark.feedgate.connector.schemes"
+# How Hadoop's connectors say that a file is not there for this user.
+ABSENT = ("AccessControlException", "AccessDeniedException", "FileNotFoundException", "NoSuchFileException")
 
 _scratch_tables: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_tables", default=None)
 
@@ -50,6 +56,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def store(self) -> str:
+        return re.match(STORE_PATTERN, self.path)[0]
+
     @property
     def parent(self) -> Folder:
         return Folder(self.spark, self._hadoop()[1].getParent().toString())
@@ -72,6 +82,21 @@ class Folder:
         filesystem, path = self._hadoop()
         return filesystem.getContentSummary(path).getLength()
 
+    def file_status(self) -> tuple[int, int] | None:
+        """The size of the file at this location and its time in milliseconds, if there is one."""
+        filesystem, path = self._hadoop()
+        try:
+            status = filesystem.getFileStatus(path)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() not in ABSENT:
+                raise
+            return None
+        return (status.getLen(), status.getModificationTime()) if status.isFile() else None
+
+    def open_file(self) -> io.BufferedReader:
+        filesystem, path = self._hadoop()
+        return io.BufferedReader(_JavaStream(filesystem.open(path)))
+
     def holds(self, glob: str) -> bool:
         """Whether any entry matches the wildcard pattern."""
         filesystem, pattern = Folder(self.spark, f"{self.pattern}/{glob}")._hadoop()
@@ -103,7 +128,8 @@ class Folder:
             return
         filesystem, path = self._hadoop()
         summary = filesystem.getContentSummary(path)
-        if summary.getDirectoryCount() == 1 and summary.getFileCount() > MAX_SERIAL_MOVES:
+        has_many_files = summary.getDirectoryCount() == 1 and summary.getFileCount() > MAX_SERIAL_MOVES
+        if has_many_files and not connector_stores(self.spark, [self.path]):
             self._transfer_files(FileAccess.move, target)
             return
         for name, is_folder in sorted(self.entries(), key=lambda entry: entry[0] != first):
@@ -114,7 +140,19 @@ class Folder:
 
     def copy_files_to(self, target: Folder) -> None:
         """Give ``target`` a copy of each visible file directly in this folder that it lacks."""
-        self._transfer_files(FileAccess.copy, target)
+        if not connector_stores(self.spark, [self.path]):
+            self._transfer_files(FileAccess.copy, target)
+            return
+        target.create()
+        for name, is_folder in self.entries():
+            if not is_folder and not (target / name).exists():
+                (self / name).copy_to(target / f"_{uuid.uuid4().hex}").rename_to(target / name)
+
+    def copy_to(self, target: Folder) -> Folder:
+        """Stream the file at this location to the new ``target``, through this process."""
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.copy(*self._hadoop(), *target._hadoop(), False, False, _hadoop_settings(self.spark))
+        return target
 
     def _transfer_files(self, transfer: Callable, target: Folder) -> None:
         target.create()
@@ -126,12 +164,12 @@ class Folder:
         transferred = dealt.mapInArrow(partial(transfer, access, self.path, target.path), top.schema)
         transferred.write.format("noop").mode("append").save()
 
-    def entries(self) -> list[tuple[str, bool]]:
-        """The name of each visible entry directly below this folder, and whether it is a folder."""
+    def entries(self, hidden: bool = False) -> list[tuple[str, bool]]:
+        """The name of each entry directly below this folder, ``hidden`` ones if asked, and whether it is a folder."""
         filesystem, path = self._hadoop()
         statuses = filesystem.listStatus(path) if filesystem.exists(path) else []
         entries = [(status.getPath().getName(), status.isDirectory()) for status in statuses]
-        return sorted(entry for entry in entries if not entry[0].startswith(("_", ".")))
+        return sorted(entry for entry in entries if hidden or not entry[0].startswith(("_", ".")))
 
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -146,6 +184,24 @@ class TemporaryFolder(Folder):
         filesystem.delete(path, True)
 
 
+class _JavaStream(io.RawIOBase):
+    def __init__(self, stream):
+        self.stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self.stream.readNBytes(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def close(self) -> None:
+        if not self.closed:
+            self.stream.close()
+        super().close()
+
+
 Location = str | Folder
 
 
@@ -166,6 +222,20 @@ def file_access(spark: SparkSession, locations: Iterable[str]) -> FileAccess:
     return FileAccess(stores)
 
 
+def connector_stores(spark: SparkSession, locations: Iterable[str]) -> list[str]:
+    """Those stores of some locations that only the session's own connector can open, or is to."""
+    chosen = spark.conf.get(CONNECTOR_SCHEMES, "").replace(",", " ").split()
+
+    def is_closed(store: str) -> bool:
+        try:
+            file_access(spark, [f"{store}/"])
+        except OutOfReach:
+            return True
+        return store.partition(":")[0] in chosen
+
+    return sorted(filter(is_closed, {Folder(spark, location).store for location in locations}))
+
+
 def _hadoop_settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().newHadoopConf()
 
