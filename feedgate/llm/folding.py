@@ -1,4 +1,8 @@
-"""Undo the disguises of a word: case, look-alike letters, digits and symbols for letters, invisible characters."""
+"""Undo the disguises of a word.
+
+These are case, look-alike letters, digits and symbols for letters, invisible characters, strokes and piled-up
+accents, stretched letters, and spelling letter by letter.
+"""
 
 from __future__ import annotations
 
@@ -41,6 +45,11 @@ SYMBOLS = "@$!|"
 # Numbers and prices, and symbols that do not stand for a letter: inside a word or, for one or two "$", at its edge.
 _NUMBER = re.compile(r" [\d@$!|]*\d[\d@$!|]*(?= )")
 _PUNCTUATION = re.compile(r"[@$!|](?:(?<= [@!|])(?!\$)|(?<= \$)\$?(?= )|(?<=[@!|])[@!|]*(?= )|(?<=\$)\$\$+)")
+# Four or more characters that each stand alone, and a letter that comes three times or more in a row.
+_SPELLED_OUT = re.compile(r" \S(?: \S){3,}(?= )")
+_STRETCHED = re.compile(r"([a-z])\1\1+")
+# The combining marks of the Latin, Greek and Cyrillic scripts. Ordinary accents have been composed with their letters.
+_LOOSE_MARKS = range(0x300, 0x370)
 _TO_LETTERS = str.maketrans({stand_in: letter for letter, stand_ins in STAND_INS.items() for stand_in in stand_ins})
 
 
@@ -50,7 +59,8 @@ class _Characters(dict):
     def __missing__(self, code: int) -> str | None:
         character = chr(code)
         category = unicodedata.category(character)
-        self[code] = None if category == "Cf" else character if category[0] in "LMN" or character in SYMBOLS else " "
+        is_dropped = category == "Cf" or code in _LOOSE_MARKS
+        self[code] = None if is_dropped else character if category[0] in "LMN" or character in SYMBOLS else " "
         return self[code]
 
 
@@ -60,7 +70,22 @@ _CHARACTERS = _Characters({ord(twin): letter for letter, twins in HOMOGLYPHS.ite
 def folded_words(text: str) -> list[str]:
     """The runs of letters and digits of a text, folded. A number becomes ``#``.
 
-    Accents stay, since in most languages they tell words apart.
+    Accents stay, since in most languages they tell words apart. Where a disguise leaves a doubt, both readings
+    are given: a stretched letter as a single and a double one, and a word that is spelled out with and without
+    its first letter, which may be a word itself.
     """
     spaced = f" {unicodedata.normalize('NFKC', text).casefold().translate(_CHARACTERS)} "
+    spaced = _SPELLED_OUT.sub(_read_together, spaced)
+    if _STRETCHED.search(spaced):
+        spaced = " ".join(map(_unstretched, spaced.split(" ")))
     return _NUMBER.sub(" #", _PUNCTUATION.sub(" ", spaced)).translate(_TO_LETTERS).split()
+
+
+def _read_together(letters: re.Match) -> str:
+    word = letters[0].replace(" ", "")
+    return f" {word} {word[1:]}" if any(map(str.isalpha, word)) else letters[0]
+
+
+def _unstretched(word: str) -> str:
+    single, n_stretches = _STRETCHED.subn(r"\1", word)
+    return " ".join([single, _STRETCHED.sub(r"\1\1", word)]) if n_stretches else word

@@ -38,6 +38,26 @@ def test_disguises_are_folded_away(disguised, plain):
     assert folded_words(disguised) == folded_words(plain)
 
 
+@pytest.mark.parametrize(
+    ("disguised", "plain"),
+    [
+        ("an i d i o t, really", "idiot"),
+        ("what a m o r o n", "moron"),
+        ("S.C.U.M. and 1-d-1-0-t", "scum idiot"),
+        ("stuuuupid looooser, asssshole", "stupid loser asshole"),
+        ("s\u0336c\u0336u\u0336m\u0336 \u0130D\u0130OT", "scum idiot"),
+    ],
+)
+def test_spelled_out_stretched_and_struck_words_are_found(disguised, plain):
+    found = terms_in(disguised, english_lexicon())
+    assert found == terms_in(plain, english_lexicon()) and len(found) == len(plain.split())
+
+
+def test_lists_and_double_letters_are_no_disguise():
+    assert folded_words("1 2 3 4 5, a b c") == [*"#####", *"abc"]
+    assert terms_in("A looser knot, options a b c d e, sooo good, U.S.A.", english_lexicon()) == []
+
+
 def test_numbers_spell_nothing_and_accents_stay():
     assert folded_words("455 $455 7! año ano") == ["#", "#", "#", "año", "ano"]
 
