@@ -92,9 +92,8 @@ def _workflow(spark: SparkSession, args: Arguments) -> None:
 
 
 def _intake(spark: SparkSession, args: Arguments) -> None:
-    result = run_intake(
-        spark, args.input_root, args.paths, args.config, args.output, args.error_log, args.enforce_format, args.fail
-    )
+    places = (args.input_root, args.paths, args.config, args.output, args.error_log)
+    result = run_intake(spark, *places, args.enforce_format, args.fail, progress_root=args.progress)
     for outcome, count in sorted(result.runs.groupBy("outcome").count().collect()):
         log.info("%s: %d", outcome, count)
 
@@ -229,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     intake.add_argument("paths", nargs="+", help="files, by full path or URI, or relative to the input root")
     intake.add_argument("--input-root", help="the folder that vendors deliver to")
+    intake.add_argument("--progress", help="folder that records the loaded files, so that none is loaded twice")
     intake.add_argument("--fail-on-reject", dest="fail", action="store_true", help="exit with 1 if any is rejected")
     repair = command(
         "reload",

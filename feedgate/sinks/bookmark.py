@@ -44,11 +44,11 @@ class Bookmark:
         bookmark._merge_runs()
         return bookmark
 
-    def unseen(self, inputs: DataFrame) -> DataFrame:
-        """The rows of ``inputs`` whose ``file_path`` no committed run has consumed."""
+    def unseen(self, inputs: DataFrame, name: str = "file_path") -> DataFrame:
+        """The rows of ``inputs`` whose column ``name`` holds no path that a committed run has consumed."""
         finish_swaps(self.progress)
         runs = self.progress.subfolders()
-        return inputs.join(self._consumed(runs), "file_path", "left_anti") if runs else inputs
+        return inputs.join(self._consumed(runs).toDF(name), name, "left_anti") if runs else inputs
 
     def record(self, run_name: str, inputs: DataFrame) -> None:
         paths = inputs.select("file_path").hint("rebalance")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+import itertools
 import json
 
 import pytest
@@ -31,6 +32,7 @@ from tests.support import (
     executed_plans,
     physical_plan,
     settings,
+    stopping_at,
     table,
     write_files,
 )
@@ -195,6 +197,45 @@ def test_files_may_be_named_by_full_path_or_uri_in_any_store(spark, folder, tmp_
     assert logged == dict.fromkeys(found, "") | {name: f"File does not exist: {name}" for name in absent}
 
 
+def intake_once(folder, requests: list[str]):
+    places = (folder / name for name in ("vendors.json", "out", "log"))
+    return run_intake(folder.spark, folder / "in", requests, *places, progress_root=folder / "progress")
+
+
+def test_with_progress_a_file_is_loaded_once_under_any_name_and_a_late_one_is_tried_again(folder, tmp_path):
+    write_files(tmp_path, {"vendors.json": json.dumps([ENTRY]), "in/alpha_1.csv": HEADER + ROW})
+    requests = ["alpha_1.csv", f"{tmp_path}/in/alpha_1.csv", "alpha_2.csv"]
+    first = intake_once(folder, requests)
+    assert bag(first.runs.select("request_id", "outcome")) == bag([(1, "accepted"), (3, "missing_file")])
+
+    write_files(tmp_path, {"in/alpha_2.csv": HEADER + "2,Bo,\n"})
+    second = intake_once(folder, [*requests, f"file://{tmp_path}/in/alpha_1.csv"])
+    assert bag(second.runs.select("request_id", "outcome")) == bag([(3, "accepted")])
+    assert intake_once(folder, requests).runs.isEmpty()
+    assert sorted(row.fields[1] for row in read_annotated_csv(CsvTree(folder / "out")).collect()) == ["Ann", "Bo"]
+    assert read_error_log(folder / "log").count() == 3
+
+
+def test_with_progress_a_stop_at_any_step_loses_and_repeats_no_row_or_log_line(folder, tmp_path):
+    def lines(pattern: str) -> list[str]:
+        written = (line for path in tmp_path.glob(pattern) for line in path.read_text().splitlines())
+        return sorted(line.split(",")[0] for line in written if not line.startswith("id,"))
+
+    write_files(tmp_path, {"vendors.json": json.dumps([ENTRY]), "in/alpha_0.csv": HEADER + "0,Ann,\n"})
+    intake_once(folder, ["alpha_0.csv"])
+    for number in itertools.count(1):
+        write_files(tmp_path, {f"in/alpha_{number}.csv": f"{HEADER}{number},Ann,\n"})
+        with stopping_at(number - 1) as stops:
+            intake_once(folder, [f"alpha_{number}.csv"])
+        assert len(lines("log/*.csv")) <= len(lines("out/contract_1/*.csv"))
+        intake_once(folder, [f"alpha_{number}.csv"])
+        assert lines("out/contract_1/*.csv") == [str(n) for n in range(number + 1)]
+        assert lines("log/*.csv") == [f"alpha_{n}.csv" for n in range(number + 1)]
+        if not stops:
+            break
+    assert number > 3
+
+
 def test_a_large_cut_archive_is_rejected_and_stops_no_other_file(spark, folder, tmp_path):
     files = {"alpha_1.csv.gz": cut_archive(HEADER), "alpha_2.csv.gz": HEADER + ROW + "\t\n"}
     write_files(tmp_path, {"vendors.json": json.dumps([{**ENTRY, "compression": "gzip"}]), **files})
