@@ -30,7 +30,7 @@ from feedgate.operators.skew import shuffle_partitions
 from feedgate.storage import materialize
 
 DEGREE, MAX_ROOT_DEGREE = 8, 256
-ROWS_PER_STEP = 512
+ROWS_PER_STEP, WINDOWS_PER_STEP = 256, 2048
 # Covers the rounding of angles, so that no subtree is eliminated wrongly.
 SLACK = 1e-5
 # No score reaches this in size, and below ``EXACT_IN_DOUBLES`` a product of doubles has no rounding.
@@ -206,7 +206,7 @@ class Search:
             return
         if isinstance(tree, Rows):
             for first in range(0, len(tree.ids), ROWS_PER_STEP):
-                for some in np.array_split(windows, -(-len(windows) // ROWS_PER_STEP)):
+                for some in np.array_split(windows, -(-len(windows) // WINDOWS_PER_STEP)):
                     self._score(tree.take(slice(first, first + ROWS_PER_STEP)), some)
             return
         for subtree, alive in zip(tree.subtrees, self.survivors(tree, windows).T, strict=True):
@@ -218,17 +218,27 @@ class Search:
         return pa.table(columns, ["anchor_id", "slot", "vec_id", "score"])
 
     def _score(self, leaf: Rows, windows: np.ndarray) -> None:
-        anchors = self.anchors.take(windows)
+        """Score each anchor once, however many of its ``windows`` are open. Those of one anchor are neighbours."""
+        firsts = run_starts(self.owners[windows])
+        anchors = self.anchors.take(windows[firsts])
         scores = anchors.vectors.astype(self.exact_type) @ leaf.vectors.astype(self.exact_type).T
         self.scored += scores.size
-        at, row = np.nonzero((scores >= self.low[windows, None]) & (scores <= self.high[windows, None]))
+        low, high = np.minimum.reduceat(self.low[windows], firsts), np.maximum.reduceat(self.high[windows], firsts)
+        at, row = np.divmod(np.flatnonzero((scores >= low[:, None]) & (scores <= high[:, None])), len(leaf.ids))
         fits = ((anchors.labels[at] == leaf.labels[row]) == self.same_label) & (anchors.ids[at] != leaf.ids[row])
-        at, row = at[fits], row[fits]
 
-        touched = windows[np.unique(at)]
-        owners = np.concatenate([touched.repeat(self.k), windows[at]])
-        scores = np.concatenate([self.scores[touched].ravel(), scores[at, row].astype(np.int64)])
-        ids = np.concatenate([self.ids[touched].ravel(), leaf.ids[row]])
+        n_open = np.diff(firsts, append=len(windows))[at[fits]]
+        at, row = at[fits].repeat(n_open), row[fits].repeat(n_open)
+        window, score = windows[firsts[at] + positions_within(n_open)], scores[at, row].astype(np.int64)
+        inside = (score >= self.low[window]) & (score <= self.high[window])
+        self._admit(window[inside], score[inside], leaf.ids[row[inside]])
+
+    def _admit(self, windows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Merge some rows into the best of their windows, and narrow those that are full."""
+        touched = np.unique(windows)
+        owners = np.concatenate([touched.repeat(self.k), windows])
+        scores = np.concatenate([self.scores[touched].ravel(), scores])
+        ids = np.concatenate([self.ids[touched].ravel(), ids])
         order = np.lexsort((ids, -scores, owners))
         best = order[run_starts(owners[order])[:, None] + np.arange(self.k)]
         self.scores[touched], self.ids[touched] = scores[best], ids[best]

@@ -87,3 +87,14 @@ def test_ranges_eliminate_most_leaves_and_lose_no_row():
     for found, own, high in zip(search.ids, scores, highs, strict=True):
         inside = ids[(own <= high) & (own >= high * 3 // 4)]
         assert found[found != NO_ID].tolist() == inside[np.lexsort((inside, -own[inside]))][:10].tolist()
+
+
+def test_an_anchor_is_scored_once_for_all_its_windows():
+    ids = np.arange(600)
+    bounds = [(0, 50), (45, 55), (400, 500), (7, 3)]
+    windows = [{"slot": slot, "low": low, "high": high} for slot, (low, high) in enumerate(bounds)]
+    anchors = pa.table({"vec_id": [-1], "label": [1], "vector": [[1]], "windows": [windows]})
+    search = Search(anchors, 1, 600, same_label=False, k=2)
+    search.descend(Rows(ids, 0 * ids, ids[:, None]))
+    assert search.scored == len(ids)
+    assert search.ids.tolist() == [[50, 49], [55, 54], [500, 499], [NO_ID, NO_ID]]
