@@ -18,11 +18,13 @@ from feedgate.plans.intake import FilesRejected, gate_requests, run_intake
 from feedgate.plans.quarantine import split_vendor_rows
 from feedgate.reports.contract_review import usable_drafts
 from feedgate.reports.vendor_files import storage_audit
+from feedgate.sinks import vendor_output
 from feedgate.sinks.vendor_output import read_annotated_csv, read_error_log
 from feedgate.sources import csv_files
 from feedgate.sources.config import ConfigError, load_contracts, read_configurations
 from feedgate.sources.csv_files import CsvTree
 from feedgate.sources.manifest import paths_table
+from feedgate.storage import CONNECTOR_SCHEMES
 from tests.support import (
     CONTRACTS,
     MEMBERS,
@@ -197,6 +199,34 @@ def test_files_may_be_named_by_full_path_or_uri_in_any_store(spark, folder, tmp_
     assert logged == dict.fromkeys(found, "") | {name: f"File does not exist: {name}" for name in absent}
 
 
+def test_the_folders_of_any_number_of_requests_are_read_in_one_scan(spark, folder, tmp_path):
+    write_files(tmp_path, {"vendors.json": json.dumps([ENTRY]), "alpha_1.csv": HEADER + ROW + "2,Bo,\n"})
+    places = (folder / name for name in ("vendors.json", "out", "log"))
+    run_intake(spark, folder, ["alpha_1.csv"] * 12, *places, folder_per_request=True)
+    written = read_annotated_csv(CsvTree(folder / "out"), with_request_id=True)
+    assert physical_plan(written).count("FileScan text") == 1
+    assert bag(written.groupBy("request_id").count()) == bag([(n, 2) for n in range(1, 13)])
+
+
+def test_tasks_write_the_same_folders_and_lines_as_the_connector(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(vendor_output, "MAX_LINES_PER_REQUEST_FILE", 4)
+    rows = '1," Ann, \\"A\\" ",2021-3-4\n#2,,soon \n,,\n 4,C:\\B, \n5,\u00e9\t,\t\n6,"a""b",\n'
+    write_files(tmp_path, {"vendors.json": json.dumps([ENTRY]), "alpha_1.csv": HEADER + rows})
+    requests = table(spark, "request_id long, file_path string", [(n, "alpha_1.csv") for n in (-1, 2, None)])
+
+    def written(name: str) -> list[tuple[str, str]]:
+        places = (folder / "vendors.json", folder / name, folder / "log")
+        run_intake(spark, folder, requests, *places, folder_per_request=True)
+        parts = [(path.parent.name, path.read_text().splitlines()) for path in tmp_path.glob(f"{name}/*/*/*.csv")]
+        assert {lines[0] for _, lines in parts} == {"id,name,joined,exception"}
+        return sorted((request, line) for request, lines in parts for line in lines[1:])
+
+    direct = written("direct")
+    with settings(spark, {CONNECTOR_SCHEMES: "file"}):
+        assert direct == written("connected") and len(direct) == 18
+    assert len(list(tmp_path.glob("direct/contract_1/intake_request=2/*.csv"))) == 2
+
+
 def intake_once(folder, requests: list[str]):
     places = (folder / name for name in ("vendors.json", "out", "log"))
     return run_intake(folder.spark, folder / "in", requests, *places, progress_root=folder / "progress")
