@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pyspark
 import pytest
+from py4j.clientserver import ClientServerConnection
 from pyspark.sql import functions as F
 
 from feedgate import storage
@@ -21,7 +22,7 @@ from feedgate.sinks.vendor_output import read_annotated_csv, read_error_log
 from feedgate.sources import connector, text_files
 from feedgate.sources.csv_files import CsvTree
 from feedgate.sources.file_tasks import OutOfReach, Store
-from feedgate.sources.manifest import FOLDER_COLUMN, Depth, list_files
+from feedgate.sources.manifest import FOLDER_COLUMN, Depth, list_files, paths_table, probe_files
 from feedgate.storage import CONNECTOR_SCHEMES, Folder, connector_stores
 from tests.support import NOON, bag, cut_archive, settings, write_files
 from tests.test_intake import ENTRY, HEADER, ROW
@@ -107,6 +108,24 @@ def test_a_large_file_is_probed_by_its_first_lines(spark, vault, tmp_path, name)
     assert 0 < statistics.getLong("bytesRead") - before < file.size / 100
 
 
+def test_calls_into_the_jvm_do_not_grow_with_the_files_of_a_folder(spark, vault, tmp_path, monkeypatch):
+    calls, send = [], ClientServerConnection.send_command
+    monkeypatch.setattr(ClientServerConnection, "send_command", lambda to, say: (calls.append(say), send(to, say))[1])
+
+    def calls_for(count: int) -> int:
+        write_files(tmp_path, {f"{count}/day/{n}.csv": HEADER + ROW * (n % 3) for n in range(count)})
+        absent = paths_table(spark, ["day", *(f"day/{n}.txt" for n in range(count))])
+        calls.clear()
+        files = probe_files(vault / str(count), list_files(vault / str(count)).union(absent))
+        sizes = {f"day/{n}.csv": len(HEADER + ROW * (n % 3)) for n in range(count)}
+        assert dict(files.where("exists").select("file_path", "size").collect()) == sizes
+        # The other messages release objects, whenever Python collects its garbage.
+        return sum(not call.startswith("m\n") for call in calls)
+
+    few = calls_for(32)
+    assert calls_for(1000) < few + 500
+
+
 def test_folders_that_are_not_wanted_are_not_listed(vault, tmp_path, monkeypatch):
     write_files(tmp_path, {"1/a/x.csv": "", "2/y.csv": "", "z.csv": ""})
     (tmp_path / "3").mkdir()
