@@ -11,14 +11,14 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgate.feeds import EMPLOYEE_FEED, Feed
 from feedgate.functions.columns import named
 from feedgate.operators.conform import PARTITION_COLUMNS
-from feedgate.operators.skew import lookup
+from feedgate.operators.skew import fits_broadcast, lookup
 from feedgate.plans.validate import stage_validation
 from feedgate.sinks.bookmark import PendingRun
 from feedgate.sources.catalog import CatalogTable
@@ -90,12 +90,20 @@ class AuditedTable:
         files = files.join(sites.select("file_path", SITE), "file_path", "left").withColumn("batch", F.struct(SITE))
         batches = files.groupBy("batch").agg((F.sum("valid") / F.sum("total") < self.min_valid_share).alias("_held"))
         judged = materialize(files.join(batches, "batch").select("file_path", SITE, "_held", "valid"), "audited-files")
-        holds, adds = judged.agg(F.max("_held"), F.max(~F.col("_held") & (F.col("valid") > 0))).first()
-
-        rows = flagged.withColumnRenamed(SITE, f"raw_{SITE}")
-        rows = lookup(rows, judged.drop("valid"), "file_path", spread_by=F.col("line_no"))
-        curated = self.feed.curate(rows.where("NOT _held"), run_time.date(), keep=[SITE, *ORIGIN])
-        return rows.where("_held").drop("_held") if holds else None, curated.drop(*PARTITION_COLUMNS) if adds else None
+        is_held, is_added = F.col("_held"), ~F.col("_held") & (F.col("valid") > 0)
+        holds, adds = judged.agg(F.max(is_held), F.max(is_added)).first()
+
+        def rows_of(chosen: Column) -> DataFrame:
+            """Spark sizes a filtered list as the whole one. Stored alone, a short list needs no shuffle of rows."""
+            listed = judged.where(chosen).select("file_path", SITE)
+            listed = listed if fits_broadcast(listed) else materialize(listed, "chosen-files")
+            rows = flagged.withColumnRenamed(SITE, f"raw_{SITE}")
+            return lookup(rows, listed, "file_path", spread_by=F.col("line_no"))
+
+        held = rows_of(is_held) if holds else None
+        if not adds:
+            return held, None
+        return held, self.feed.curate(rows_of(is_added), run_time.date(), keep=[SITE, *ORIGIN]).drop(*PARTITION_COLUMNS)
 
     def _publish(self, staged: Folder, root: Folder) -> None:
         staged.move_contents_to(root)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import named, optional_column, positions_in
+from feedgate.functions.columns import has_column, map_elements, named, positions_in
 from feedgate.functions.csv import format_field, join_fields
 from feedgate.operators.skew import deal_out, lookup
-from feedgate.storage import Folder, file_access
+from feedgate.storage import Folder, file_access, scratch_table
 
 LINES_PER_BLOCK = 5000
+# Row groups of stored blocks are small, since a reader holds one whole.
+BLOCKS_PER_ROW_GROUP = 256
 
 
 def restore_deliveries(root: Folder, listing: DataFrame, lines: DataFrame) -> None:
@@ -23,16 +25,7 @@ def restore_deliveries(root: Folder, listing: DataFrame, lines: DataFrame) -> No
     blocks all over the cluster; the task that owns a file only appends those blocks, which is the
     least a single file allows.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    gathered = lines if "block" in lines.columns else _by_block(lines)
-    blocks = gathered.groupBy("file_path", "block").agg(F.array_join(in_order["line_text"], "\n").alias("text"))
-    files = listing.withColumn("gzip", (F.col("codec") == "gzip") & F.col("header_line").isNotNull())
-    bodies = blocks.join(files.where(F.col("header_line") != ""), "file_path")
-    pieces = files.withColumn("text", F.col("header_line")).unionByName(bodies, allowMissingColumns=True)
-
-    text = F.coalesce(F.concat("text", F.lit("\n")), F.lit(""))
-    with_line_ends = F.when(F.col("crlf"), F.replace(text, F.lit("\n"), F.lit("\r\n"))).otherwise(text)
-    _write(root, pieces.select("file_path", "block", "gzip", with_line_ends.alias("text")))
+    _write(root, _delivery_pieces(listing, lines))
 
 
 def restore_feed_files(root: Folder, files: DataFrame, rows: DataFrame, columns: Sequence[str]) -> None:
@@ -41,35 +34,74 @@ def restore_feed_files(root: Folder, files: DataFrame, rows: DataFrame, columns:
     A name is one of ``columns``, ignoring case, or else stands for the next of the row's ``other_values``.
     Those that are left over are fields beyond the header.
     """
-    header = F.col("header_names")
+    _write(root, _feed_pieces(files, rows, columns))
+
+
+def restore_feed_in_turns(
+    root: Folder, files: DataFrame, rows: DataFrame, columns: Sequence[str], turn: Column
+) -> Callable[[int], None]:
+    """``restore_feed_files`` for a replay in steps. The function returned writes the files of one ``turn``.
+
+    ``rows`` are read and joined to their files once, into a scratch table by turn, however many turns there
+    are. A file whose turn is null is never written.
+    """
+    due = files.withColumn("turn", turn.cast("int")).dropna(subset="turn")
+    pieces, table = _feed_pieces(due, rows, columns, ["turn"]), scratch_table(root.spark, "turns")
+    pieces.write.option("parquet.block.row.count.limit", BLOCKS_PER_ROW_GROUP).parquet(table.path, partitionBy="turn")
+    stored = root.spark.read.schema(pieces.schema).parquet(table.pattern)
+    return lambda number: _write(root, stored.where(F.col("turn") == number).drop("turn"))
+
+
+def restore_documents(root: Folder, documents: DataFrame) -> None:
+    """Write each row's ``text``, unchanged, to its ``file_path``."""
+    _write(root, documents.select("file_path", F.lit(0).alias("block"), F.lit(False).alias("gzip"), "text"))
+
+
+def _delivery_pieces(listing: DataFrame, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each file's header and blocks as text, with the columns in ``keep``, which both tables have."""
+    in_order, file = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))), ["file_path", *keep]
+    gathered = lines if "block" in lines.columns else _by_block(lines)
+    blocks = gathered.groupBy(*file, "block").agg(F.array_join(in_order["line_text"], "\n").alias("text"))
+    files = listing.withColumn("gzip", (F.col("codec") == "gzip") & F.col("header_line").isNotNull())
+    bodies = blocks.join(files.where(F.col("header_line") != ""), file)
+    pieces = files.withColumn("text", F.col("header_line")).unionByName(bodies, allowMissingColumns=True)
+
+    text = F.coalesce(F.concat("text", F.lit("\n")), F.lit(""))
+    with_line_ends = F.when(F.col("crlf"), F.replace(text, F.lit("\n"), F.lit("\r\n"))).otherwise(text)
+    return pieces.select(*file, "block", "gzip", with_line_ends.alias("text"))
+
+
+def _feed_pieces(files: DataFrame, rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """As ``_delivery_pieces``, with the columns of ``files`` in ``keep``."""
+    header, file = F.col("header_names"), ["file_path", *keep]
     listing = files.select(
-        "file_path",
+        *file,
         "crlf",
         F.when(F.col("file_path").endswith(".gz"), "gzip").otherwise("none").alias("codec"),
         F.when(F.size(header) > 0, join_fields(F.transform(header, format_field))).alias("header_line"),
     )
     known = positions_in(F.lit([name.lower() for name in columns]), F.transform(header, lambda name: F.lower(name)))
-    layouts = files.select("file_path", known.alias("known"))
+    layouts = files.select(*file, known.alias("known"))
     others_before = F.transform("known", lambda _, at: F.size(F.filter(F.slice("known", 1, at), lambda one: one < 0)))
     layouts = layouts.select(
-        "file_path",
+        *file,
         F.zip_with(
             "known", others_before, lambda at, n: F.when(at < 0, len(columns) + n).otherwise(at)
         ).alias("positions"),
         F.size(F.filter("known", lambda at: at < 0)).alias("named_others"),
     )
     placed = _by_block(lookup(rows, layouts, "file_path", spread_by=F.col("line_no")))
-    others = F.transform(F.coalesce(optional_column(rows, "other_values", "array<string>"), F.array()), format_field)
-    formatted = placed.withColumn("fields", F.concat(F.array(*(format_field(named(name)) for name in columns)), others))
-    surplus = F.slice("fields", len(columns) + F.col("named_others") + 1, F.size("fields"))
-    fields = F.concat(F.transform("positions", lambda at: F.get("fields", at)), surplus)
-    lines = formatted.select("file_path", "block", "line_no", join_fields(fields).alias("line_text"))
-    restore_deliveries(root, listing, lines)
-
 
-def restore_documents(root: Folder, documents: DataFrame) -> None:
-    """Write each row's ``text``, unchanged, to its ``file_path``."""
-    _write(root, documents.select("file_path", F.lit(0).alias("block"), F.lit(False).alias("gzip"), "text"))
+    # A single lambda function would keep Spark from compiling the work on each row as a whole.
+    values = F.array(*(format_field(named(name)) for name in columns))
+    longest = files.agg(F.max(F.size(header))).first()[0]
+    fields = map_elements(F.col("positions"), lambda at: F.get("values", at), longest)
+    if has_column(rows, "other_values"):
+        values = F.concat(values, F.transform(F.coalesce("other_values", F.array()), format_field))
+        fields = F.concat(fields, F.slice("values", len(columns) + F.col("named_others") + 1, F.size("values")))
+    formatted = placed.withColumn("values", values).withColumn("fields", fields)
+    lines = formatted.select(*file, "block", "line_no", join_fields(F.col("fields")).alias("line_text"))
+    return _delivery_pieces(listing, lines, keep)
 
 
 def _by_block(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Lines of plain text files, each with its place, from one pass of Spark's text source.
+"""Lines of plain text files, each with its place, from one pass of Spark's file sources.
 
-The source tells no line's place in its file. So a file that is too small to be split is read as one *block*
+A source tells no line's place in its file. So a file that is too small to be split is read as one *block*
 of lines, which are numbered as they are unfolded; Spark still packs many such files into a task. A larger
 file gets a task for each split, where a line's place in the task is its place in the split.
 """
@@ -23,6 +23,9 @@ OPEN_COST_BYTES = 8 << 10
 MIN_TASK_BYTES = 4 << 20
 # So many local files are looked up faster than a job can be started for it.
 MAX_SERIAL_LOCAL_FILES = 10_000
+# The text source sets up a Hadoop reader for each file, which takes longer than reading a small one. Beyond so
+# many, whole files come from the binary source, which gives the same bytes.
+MAX_BLOCKS_BY_TEXT_SOURCE = 200
 
 # Names that Spark's sources skip, cannot address, or decode by their suffix.
 CLOSED_TO_SPARK = r"/[_.][^/]*\z|:[^/]*\z|\._COPYING_\z|\.(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
@@ -94,7 +97,10 @@ def _max_split_bytes(spark: SparkSession) -> int:
 
 
 def _scan(spark: SparkSession, files: Sizes, whole: bool, **packing: int) -> DataFrame:
-    scanned = scan_files(spark, files, "text", {"wholetext": whole}, **packing)
+    if whole and len(files) > MAX_BLOCKS_BY_TEXT_SOURCE:
+        scanned = scan_files(spark, files, "binaryFile", {}, **packing).withColumn("value", F.expr("string(content)"))
+    else:
+        scanned = scan_files(spark, files, "text", {"wholetext": whole}, **packing)
     return scanned.selectExpr("location", "split_start", "make_valid_utf8(value) AS stored")
 
 

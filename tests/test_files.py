@@ -12,7 +12,7 @@ from feedgate.feeds import EMPLOYEE_FEED
 from feedgate.plans.archiving import archive_deliveries, archive_feed
 from feedgate.reports.rejections import diagnose_rejections
 from feedgate.reports.vendor_files import storage_audit
-from feedgate.sinks.landing import restore_deliveries, restore_documents, restore_feed_files
+from feedgate.sinks.landing import restore_deliveries, restore_documents, restore_feed_files, restore_feed_in_turns
 from feedgate.sources import file_tasks, layouts, text_files
 from feedgate.sources.archive import Archive
 from feedgate.sources.csv_files import CsvTree, feed_tree, scan_csv_tree
@@ -202,6 +202,19 @@ def test_line_numbers_run_on_across_chunks_and_splits(folder, tmp_path, monkeypa
     assert bag(tree.lines(tree.manifest())) == bag([(name, *line) for name in NAMES for line in numbered[3:]])
 
 
+def test_many_small_files_are_read_as_bytes_and_give_the_same_lines(folder, tmp_path, monkeypatch):
+    odd = {"marked.csv": "\ufeff" + BODY, "returns.csv": "id\r1\r\r2\r", "latin.csv": b"id\n\xe9\xff\x00\n\xe2\x82"}
+    many = {f"many/{n}.csv": f"id\n{n}\n" for n in range(text_files.MAX_BLOCKS_BY_TEXT_SOURCE)}
+    write_files(tmp_path, dict.fromkeys(ORDINARY, BODY) | odd | many)
+    tree = CsvTree(folder)
+    files = tree.manifest()
+    as_bytes = tree.lines(files)
+    assert physical_plan(as_bytes).count("FileScan binaryFile") == 1 and "FileScan text" not in physical_plan(as_bytes)
+    monkeypatch.setattr(text_files, "MAX_BLOCKS_BY_TEXT_SOURCE", 1000)
+    as_text = tree.lines(files)
+    assert "FileScan text" in physical_plan(as_text) and bag(as_bytes) == bag(as_text)
+
+
 def test_drifted_files_are_bound_by_name(folder, tmp_path, any_size):
     write_files(
         tmp_path, {"1/a.csv": 'id,name\n1,"A ""x"""\n', "2/b.csv": "NAME,pay,id\r\nC:\\B,9,2", "3/c.csv": "id,new\n"}
@@ -225,6 +238,25 @@ def test_restored_feed_files_read_back_as_their_rows(spark, folder, awkward):
     assert bag(scan_csv_tree(folder / "raw", EMPLOYEE_FEED.columns)) == bag(expected)
 
 
+def test_a_replay_in_turns_writes_the_same_files_without_further_joins(spark, folder, tmp_path, awkward, no_broadcast):
+    def contents(name: str) -> dict[str, bytes]:
+        files = (path for path in (tmp_path / name).rglob("*") if path.is_file())
+        return {str(path.relative_to(tmp_path / name)): path.read_bytes() for path in files}
+
+    archive = Archive(spark, awkward)
+    tables = (archive.emp_files, archive.emp_rows, EMPLOYEE_FEED.columns)
+    restore_feed_files(folder / "whole", *tables)
+    whole = contents("whole")
+    paths = sorted(whole)
+    turn = F.when(F.col("file_path").isin(paths[:2]), 0).when(F.col("file_path").isin(paths[2:-1]), 2)
+    restore = restore_feed_in_turns(folder / "turns", *tables, turn)
+    for number, due in enumerate([paths[:2], paths[:2], paths[:-1]]):
+        with executed_plans(spark) as plans:
+            restore(number)
+        assert contents("turns") == {path: whole[path] for path in due}
+        assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_restored_deliveries_have_the_manifest_and_rows_of_their_listing(spark, folder, awkward):
     archive = Archive(spark, awkward)
     restore_deliveries(folder, archive.table("deliveries"), archive.table("delivery_lines"))
