vendor_value_drift: sort each value count once, not once for every week

Symptom: Tasks sorted far more rows than there are value counts, which fills their memory and spills as deliveries grow.
Evidence: On 2.2 million lines, numbers were repeated for each week into a sort of 12.1 million rows (168 MB in a task), and all 4.6 million counts were sorted for a join that keeps a few frequent categories (139 MB).
Fix: Keep only needed rows in the sorts: one sort gives the running totals of 13 weeks, its ranges found by binary search; categories are cut to those with 1% of some week before any shuffle; columns go by position instead of name.
Effect: at 1 GB of input CPU 1615 -> 700 s, shuffle 3.66 -> 1.26 GB, spill 0.61 -> 0.00 GB, read 2.59 -> 2.54 GB, longest task 40 -> 15 s, peak JVM execution memory of a task 974 -> 545 MB; at 6 GB of input CPU 7067 -> 2715 s, shuffle 24.03 -> 11.25 GB, spill 6.64 -> 0.00 GB, read 17.24 -> 17.06 GB, longest task 101 -> 27 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1404 -> 667 s, shuffle 3.66 -> 1.26 GB, spill 0.61 -> 0.00 GB, read 2.59 -> 2.54 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 974 -> 545 MB.

@@ -16,8 +16,10 @@ NUMBER = r"^-?\d+(\.\d+)?\z"
 MIN_NUMBER_PERCENT = 90
 MIN_CATEGORY_PERCENT = 1
 RANGES_PER_COLUMN = 256
+# Each week of a sort adds running totals to its rows; a longer history goes a quarter at a time.
+WEEKS_PER_SORT = 13
 
-_COLUMN = ["contract_id", "column_name"]
+_COLUMN = ["contract_id", "position"]
 _WEEK = [*_COLUMN, "week_start"]
 
 
@@ -32,11 +34,11 @@ def value_drift(deliveries: Deliveries, contracts: Contracts) -> DataFrame:
         "week_start", F.trunc(F.to_date("landed_at"), "week")
     )
     rows = rows_by_contract(deliveries, files, contracts, ["week_start"])
-    cells = rows.select(
-        "contract_id", "week_start", F.explode(F.map_from_arrays(contracts.expected_headers(), "values"))
-    )
-    cells = cells.where(F.isnotnull("value") & ~F.array_contains(contracts.date_column_names(), F.col("key")))
-    counts = materialize(cells.withColumnRenamed("key", "column_name").groupBy(*_WEEK, "value").count(), "value-counts")
+    # A column goes by its position until the end, since its name would be held with every value.
+    column_name = F.get(contracts.expected_headers(), F.col("position"))
+    cells = rows.select("contract_id", "week_start", F.posexplode("values").alias("position", "value"))
+    cells = cells.where(F.isnotnull("value") & ~F.array_contains(contracts.date_column_names(), column_name))
+    counts = materialize(cells.groupBy(*_WEEK, "value").count(), "value-counts")
 
     is_number, count = F.col("value").rlike(NUMBER), F.col("count")
     weeks = counts.groupBy(*_WEEK).agg(
@@ -47,32 +49,38 @@ def value_drift(deliveries: Deliveries, contracts: Contracts) -> DataFrame:
     weeks = weeks.withColumn("kind", F.when(is_measure, "number").otherwise("category"))
     weeks = weeks.withColumn("week_values", F.when(F.col("kind") == "number", F.col("numbers")).otherwise(F.col("all")))
     weeks = weeks.withColumn("baseline_values", _before(F.col("week_values"), column.orderBy("week_start")))
-    weeks = materialize(weeks.where("week_values > 0").drop("all", "numbers"), "column-weeks")
-
-    def of_kind(kind: str) -> DataFrame:
-        return lookup(counts, weeks.where(F.col("kind") == kind).select(*_WEEK), _WEEK, spread_by=F.col("value"))
-
-    compared = weeks.where("baseline_values > 0")
-    numbers = of_kind("number").where(is_number).withColumn("value", F.col("value").cast("double") + 0.0)
-    distances = _greatest_gaps(numbers, compared).union(_total_variations(of_kind("category"), compared))
-    found = compared.join(distances, _WEEK, "left").fillna({"distance": 0.0})
-    return found.select(*_WEEK, "kind", "week_values", "baseline_values", "distance")
+    weeks = weeks.where("week_values > 0").withColumns(
+        {"week_no": F.row_number().over(column.orderBy("week_start")) - 1, "week_count": F.count("*").over(column)}
+    )
+    weeks = materialize(weeks.drop("all", "numbers"), "column-weeks")
+
+    def of_kind(kind: str, *keep: str) -> DataFrame:
+        chosen = weeks.where(F.col("kind") == kind).select(*_WEEK, *keep)
+        return lookup(counts, chosen, _WEEK, spread_by=F.col("value"))
+
+    is_first_of_name = F.array_position(contracts.expected_headers(), column_name) == F.col("position") + 1
+    compared = weeks.where("baseline_values > 0").where(is_first_of_name)
+    numbers = of_kind("number", "week_no", "week_count").where(is_number).drop("week_start")
+    numbers = numbers.withColumn("value", F.col("value").cast("double") + 0.0)
+    distances = _greatest_gaps(numbers, weeks).union(_total_variations(of_kind("category", "week_values"), compared))
+    found = compared.join(distances, _WEEK, "left").fillna({"distance": 0.0}).withColumn("column_name", column_name)
+    return found.select(
+        "contract_id", "column_name", "week_start", "kind", "week_values", "baseline_values", "distance"
+    )
 
 
 def _before(amount: Column, window) -> Column:
     return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def _against_each_week(counts: DataFrame, weeks: DataFrame, *keep: str) -> DataFrame:
+def _against_each_week(counts: DataFrame, weeks: DataFrame) -> DataFrame:
     """For each value and each week from its first on: its count ``in_week`` and ``in_baseline``."""
-    history = counts.groupBy(*_COLUMN, "value", *keep).agg(
-        F.collect_list(F.struct("week_start", "count")).alias("history")
-    )
+    history = counts.groupBy(*_COLUMN, "value").agg(F.collect_list(F.struct("week_start", "count")).alias("history"))
     calendar = weeks.groupBy(*_COLUMN).agg(
         F.collect_list(F.struct("week_start", "week_values", "baseline_values")).alias("weeks")
     )
     spread = lookup(history, materialize(calendar, "calendars"), _COLUMN, spread_by=F.col("value"))
-    spread = spread.select(*_COLUMN, "value", *keep, "history", F.inline("weeks"))
+    spread = spread.select(*_COLUMN, "value", "history", F.inline("weeks"))
 
     def total(condition) -> Column:
         counted = F.filter("history", lambda seen: condition(seen["week_start"], F.col("week_start")))
@@ -83,42 +91,80 @@ def _against_each_week(counts: DataFrame, weeks: DataFrame, *keep: str) -> DataF
 
 
 def _share_gap(in_week: Column, in_baseline: Column) -> Column:
-    return in_week / F.col("week_values") - in_baseline / F.col("baseline_values")
+    """Null for a week without a baseline."""
+    return in_week / F.col("week_values") - F.try_divide(in_baseline, F.col("baseline_values"))
 
 
 def _total_variations(counts: DataFrame, weeks: DataFrame) -> DataFrame:
     """Both distributions sum to one, so the pool's gap is that of all common values, reversed.
 
-    Only values that reach the threshold of their column's smallest baseline can ever be common.
+    A value can only reach the threshold in a baseline if it does in one of its weeks. That leaves at most
+    a hundred values for each column and week, however many rows there are.
     """
-    least = weeks.groupBy(*_COLUMN).agg(F.min("baseline_values").alias("least"))
-    totals = counts.groupBy(*_COLUMN, "value").agg(F.sum("count").alias("total"))
-    frequent = lookup(totals, materialize(least, "least-baselines"), _COLUMN, spread_by=F.col("value"))
-    frequent = frequent.where(100 * F.col("total") >= MIN_CATEGORY_PERCENT * F.col("least"))
-    shares = _against_each_week(counts.join(frequent, [*_COLUMN, "value"], "left_semi"), weeks)
+    frequent = counts.where(100 * F.col("count") >= MIN_CATEGORY_PERCENT * F.col("week_values"))
+    frequent = materialize(frequent.select(*_COLUMN, "value").distinct(), "frequent-values")
+    shares = _against_each_week(lookup(counts, frequent, frequent.columns, "left_semi", F.col("week_start")), weeks)
     common = shares.where(100 * F.col("in_baseline") >= MIN_CATEGORY_PERCENT * F.col("baseline_values"))
     gap = _share_gap(F.col("in_week"), F.col("in_baseline"))
     return common.groupBy(*_WEEK).agg(((F.sum(F.abs(gap)) + F.abs(F.sum(gap))) / 2).alias("distance"))
 
 
 def _greatest_gaps(counts: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Running totals go within ranges of about equally many values, and then across the ranges.
+    """A week's gap rises only at its own values, so it is highest at one of them and lowest just below one.
+
+    Running totals go within ranges of about equally many values, and then across the ranges.
+    """
+    inside = _running_counts(_with_range(counts), "value", "range").drop("week_count")
+    inside = lookup(inside, weeks, [*_COLUMN, "week_no"], spread_by=F.col("range"))
+    below = _share_gap(F.col("week_below"), F.col("baseline_below"))
+    up_to = _share_gap(F.col("week_up_to"), F.col("baseline_up_to"))
+    ranges = inside.groupBy(*weeks.columns, "range").agg(
+        F.min(below).alias("low"), F.max(up_to).alias("high"), F.sum("count").alias("count")
+    )
+    reach = F.greatest(F.abs(below + F.col("low")), F.abs(below + F.col("high")))
+    return _running_counts(ranges, "range").groupBy(*_WEEK).agg(F.max(reach).alias("distance"))
+
+
+def _with_range(counts: DataFrame) -> DataFrame:
+    """Add the ``range`` that each value lies in, by a binary search among its column's quantiles.
 
     The ranges only spread the work; any cuts give the same result.
     """
     steps = [step / RANGES_PER_COLUMN for step in range(1, RANGES_PER_COLUMN)]
     cuts = counts.groupBy(*_COLUMN).agg(F.array_distinct(F.percentile_approx("value", steps, 1000)).alias("cuts"))
     ranged = lookup(counts, materialize(cuts, "range-cuts"), _COLUMN, spread_by=F.col("value"))
-    ranged = ranged.withColumn("range", F.size(F.filter("cuts", lambda cut: cut <= F.col("value"))))
-
-    by_range = [*_WEEK, "week_values", "baseline_values", "range"]
-    inside = Window.partitionBy(*by_range).orderBy("value")
-    gap = _share_gap(F.sum("in_week").over(inside), F.sum("in_baseline").over(inside))
-    ranges = _against_each_week(ranged, weeks, "range").withColumn("gap", gap).groupBy(*by_range)
-    ranges = ranges.agg(
-        F.min("gap").alias("low"), F.max("gap").alias("high"), *(F.sum(n).alias(n) for n in ("in_week", "in_baseline"))
+    ranged = ranged.withColumn("range", F.lit(0))
+    for power in reversed(range(len(steps).bit_length())):
+        further = F.col("range") + 2**power
+        is_reached = F.try_element_at("cuts", further) <= F.col("value")
+        ranged = ranged.withColumn("range", F.when(is_reached, further).otherwise(F.col("range")))
+    return ranged.drop("cuts")
+
+
+def _running_counts(counts: DataFrame, order: str, *within: str) -> DataFrame:
+    """Add to each row what its week and its baseline count below its place in ``order``, and up to it.
+
+    One sort serves a span of ``WEEKS_PER_SORT`` weeks. A row takes part in its own span and, as baseline,
+    in the later ones.
+    """
+    slot, span = F.col("week_no") - F.col("span") * WEEKS_PER_SORT, [*_COLUMN, *within, "span"]
+    own, last = ((week / WEEKS_PER_SORT).cast("int") for week in (F.col("week_no"), F.col("week_count") - 1))
+    rows = counts.withColumn("span", F.explode(F.sequence(own, last)))
+    # Sorted while they are narrow, before there is a column for each week.
+    rows = rows.repartition(*span).sortWithinPartitions(*span, order)
+
+    before_week = {f"before_{n}": F.when(slot < n, F.col("count")).otherwise(0) for n in range(WEEKS_PER_SORT + 1)}
+    up_to = Window.partitionBy(*span).orderBy(order)
+    frames = {"up_to": up_to, "tied": up_to.rangeBetween(Window.currentRow, Window.currentRow)}
+    totals = {name: F.array(*(F.sum(count).over(frame) for count in before_week)) for name, frame in frames.items()}
+    rows = rows.withColumns(before_week).withColumns(totals).where(slot >= 0)
+
+    baseline = {name: F.get(name, slot) for name in frames}
+    week = {name: F.get(name, slot + 1) - baseline[name] for name in frames}
+    return rows.select(
+        *counts.columns,
+        week["up_to"].alias("week_up_to"),
+        baseline["up_to"].alias("baseline_up_to"),
+        (week["up_to"] - week["tied"]).alias("week_below"),
+        (baseline["up_to"] - baseline["tied"]).alias("baseline_below"),
     )
-    across = Window.partitionBy(*_WEEK).orderBy("range")
-    start = _share_gap(_before(F.col("in_week"), across), _before(F.col("in_baseline"), across))
-    reach = ranges.withColumn("distance", F.greatest(F.abs(start + F.col("low")), F.abs(start + F.col("high"))))
-    return reach.groupBy(*_WEEK).agg(F.max("distance").alias("distance"))

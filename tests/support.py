@@ -142,6 +142,23 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(df: DataFrame) -> list[tuple[int, int]]:
+    """Runs ``df`` and returns, for each shuffle of its final plan, the rows written and the partitions."""
+
+    def walk(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        elif node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value(), node.numPartitions()
+        for at in range(node.children().size()):
+            yield from walk(node.children().apply(at))
+
+    df.collect()
+    return list(walk(df._jdf.queryExecution().executedPlan()))
+
+
 def connect(archive: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table of an archive."""
     connection = duckdb.connect()
