infer_contract_rules: count distinct values in tasks sized by the data

Symptom: A task kept every distinct value of its input split in memory, each with its file's path, so large splits spill.
Evidence: On 2.2 million lines, the first aggregate held 337 MB in a task and shuffled 7.9 million values (137 MB); the second held 152 MB.
Fix: Size the files first and use one task for about 250,000 values. Small files are shuffled as lines and counted where they land; a file over half a task's share is spread, and its values meet under a number instead of the path.
Effect: at 1 GB of input CPU 591 -> 430 s, shuffle 2.20 -> 0.87 GB, spill 0.80 -> 0.00 GB, read 0.43 -> 0.54 GB, longest task 30 -> 3 s, peak JVM execution memory of a task 814 -> 369 MB; at 6 GB of input CPU 3052 -> 1604 s, shuffle 18.67 -> 5.34 GB, spill 4.98 -> 0.00 GB, read 2.58 -> 3.23 GB, longest task 58 -> 6 s, peak JVM execution memory of a task 1309 -> 924 MB; with hot keys, at 1 GB of input CPU 600 -> 433 s, shuffle 2.20 -> 0.87 GB, spill 0.80 -> 0.00 GB, read 0.43 -> 0.54 GB, longest task 30 -> 3 s, peak JVM execution memory of a task 814 -> 369 MB.

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.contracts import MAX_CONTRACTS, Contract, Contracts, is_valid_pattern
 from feedgate.functions.columns import with_pinned
 from feedgate.functions.dates import parse_date
 from feedgate.operators.gate import accepted_files, file_name, passes_gate, route_files
+from feedgate.operators.skew import deal_out, lookup, shuffle_partitions
 from feedgate.sources.config import parse_configurations
 from feedgate.sources.deliveries import Deliveries
 from feedgate.sources.rows import rows_by_contract, rows_by_header
-from feedgate.storage import collect_at_most
+from feedgate.storage import collect_at_most, materialize
 
 CANDIDATE_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM", "dd/MM/yyyy", "dd-MM-yyyy")
 MANDATORY_MAX_NULL_PERCENT = 2
 KEY_MIN_DISTINCT_PERCENT = 95
 DATE_MIN_FIT_PERCENT = 90
+# Counting distinct values takes some 300 bytes of a task's memory for each.
+CELLS_PER_TASK = 250_000
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -87,23 +92,12 @@ def change_impact(deliveries: Deliveries, live: Contracts, drafts: dict[str, Con
 
 def infer_rules(deliveries: Deliveries, date_formats: Sequence[str] = CANDIDATE_DATE_FORMATS) -> DataFrame:
     """Per file layout and column: whether it looks mandatory, like a key, or like a date."""
-    cells = rows_by_header(deliveries, deliveries.files, ["file_path"]).select("file_path", F.posexplode("values"))
-    values = cells.groupBy("file_path", "pos", "col").count()
-
-    # Each distinct value is tested once, and only counts meet the file's header.
-    count, value = F.col("count"), F.col("col")
+    value = F.col("col")
     fits = {f"fits_{index}": parse_date(value, fmt).isNotNull() for index, fmt in enumerate(date_formats)}
-    tests = {"null_rows": value.isNull(), **fits}
-    per_file = values.groupBy("file_path", "pos").agg(
-        F.sum(count).alias("row_count"),
-        F.count(value).alias("distinct_values"),
-        *(F.sum(F.when(test, count).otherwise(0)).alias(name) for name, test in tests.items()),
-    )
-    per_layout = (
-        per_file.join(deliveries.files.select("file_path", "header"), "file_path")
-        .groupBy(F.array_join(F.sort_array("header"), ",").alias("layout"), F.get("header", "pos").alias("column_name"))
-        .agg(*(F.sum(name).alias(name) for name in per_file.columns[2:]))
-    )
+    per_file = _tallies_by_file(deliveries, {"null_rows": value.isNull(), **fits})
+    per_layout = per_file.groupBy(
+        F.array_join(F.sort_array("header"), ",").alias("layout"), F.get("header", "pos").alias("column_name")
+    ).agg(*(F.sum(name).alias(name) for name in per_file.drop("header", "pos").columns))
 
     filled = F.col("row_count") - F.col("null_rows")
     mandatory = 100 * F.col("null_rows") <= MANDATORY_MAX_NULL_PERCENT * F.col("row_count")
@@ -119,6 +113,60 @@ def infer_rules(deliveries: Deliveries, date_formats: Sequence[str] = CANDIDATE_
     )
 
 
+def _tallies_by_file(deliveries: Deliveries, tests: dict[str, Column]) -> DataFrame:
+    """What ``_tally`` counts, for all files, in tasks of about ``CELLS_PER_TASK`` values or fewer.
+
+    The lines of a small file meet in one task, which counts its values without a further shuffle. A file of over
+    half a task's share is spread, and its values then meet under a number in place of the long path.
+    """
+
+    def tasks_for(cells: int) -> int:
+        return max(shuffle_partitions(deliveries.files.sparkSession), math.ceil(cells / CELLS_PER_TASK))
+
+    files = materialize(_files_with_cells(deliveries), "file-sizes")
+    cells = _total_cells(files)
+    is_large = F.col("cells") > cells / tasks_for(cells) / 2
+    small, file_no = files.where(~is_large), F.dense_rank().over(Window.orderBy("file_path"))
+    large = materialize(files.where(is_large).withColumn("file_no", file_no), "large-files")
+    large_cells = _total_cells(large)
+
+    small_lines = lookup(deliveries.lines, large.select("file_path"), "file_path", "left_anti", F.col("line_no"))
+    small_lines = small_lines.repartition(tasks_for(cells - large_cells), "file_path")
+    small_rows = rows_by_header(replace(deliveries, lines=small_lines), small, ["file_path"])
+    large_rows = rows_by_header(deliveries.narrowed_to(large), large, ["file_no", "line_no"])
+    large_rows = deal_out(large_rows, tasks_for(large_cells), *large_rows.columns)
+    return _tally(small_rows, small, "file_path", tests).union(_tally(large_rows, large, "file_no", tests))
+
+
+def _files_with_cells(deliveries: Deliveries) -> DataFrame:
+    """The manifest of the paths that have lines, with their ``cells``: lines times columns. No text is read.
+
+    Unlisted and unreadable files count one column, since their lines are dealt out before they are dropped.
+    """
+    files = deliveries.lines.groupBy("file_path").count().join(deliveries.files, "file_path", "left")
+    cells = F.col("count") * F.greatest(F.size("header"), F.lit(1))
+    # A path that is listed twice must have one size.
+    return files.withColumn("cells", F.max(cells).over(Window.partitionBy("file_path"))).drop("count")
+
+
+def _total_cells(files: DataFrame) -> int:
+    return files.agg(F.sum("cells")).first()[0] or 0
+
+
+def _tally(rows: DataFrame, files: DataFrame, key: str, tests: dict[str, Column]) -> DataFrame:
+    """For each file's ``header`` and ``pos``: its rows, its distinct values and the rows that pass each test.
+
+    Each distinct value is tested once, and only counts meet the file's header.
+    """
+    values = rows.select(key, F.posexplode("values")).groupBy(key, "pos", "col").count()
+    tallies = values.groupBy(key, "pos").agg(
+        F.sum("count").alias("row_count"),
+        F.count("col").alias("distinct_values"),
+        *(F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in tests.items()),
+    )
+    return tallies.join(files.select(key, "header"), key).drop(key)
+
+
 def column_cardinality(deliveries: Deliveries, contracts: Contracts) -> DataFrame:
     """Filled and, estimated by a sketch, distinct values of each contract's columns in accepted files."""
     rows = rows_by_contract(deliveries, accepted_files(deliveries.files, contracts), contracts, [])
