@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.columns import named
 from feedgate.operators.skew import lookup
-from feedgate.sinks.parts import StoredParts
+from feedgate.sinks.parts import PART, StoredParts
 from feedgate.sinks.swap import REPLACED, finish_swaps
 from feedgate.sources.zones import require_origins
 from feedgate.storage import STAGING, Folder, materialize, scratch_scope, write_once
@@ -61,20 +61,9 @@ def _comparable(employee: Column) -> Column:
 
 
 def _erase(zone: ErasableZone, listed: DataFrame, audit: Folder, to_destroy: Folder) -> DataFrame:
-    root, spark, parts = zone.root, zone.root.spark, zone.parts()
-
-    def marked(rows: DataFrame) -> DataFrame:
-        identified = rows.withColumn("_id", _comparable(zone.employee))
-        return lookup(identified, listed.withColumn("_erased", F.lit(True)), "_id", "left")
-
-    def others(rows: DataFrame) -> DataFrame:
-        return marked(rows).where("_erased IS NULL").select(*map(named, rows.columns))
-
+    root, spark = zone.root, zone.root.spark
     if root.entries():
-        everything = marked(parts.read())
-        # Counted before anything changes, and only once, so that a rerun reports the same.
-        write_once(audit / "found", lambda staged: _count(zone, everything).write.parquet(staged.path))
-        parts.rewrite(parts.holding(everything.where("_erased")), others)
+        _remove_rows(zone, listed, audit / "found")
     for old in (root / REPLACED, root / STAGING):
         old.move_contents_to(to_destroy / old.name)
 
@@ -87,15 +76,46 @@ def _erase(zone: ErasableZone, listed: DataFrame, audit: Folder, to_destroy: Fol
     after = stored(root, "file_path string").groupBy("file_path").agg(F.count("*").alias("rows_after"))
     report = found.join(after, "file_path", "left").fillna({"rows_after": 0})
     columns = [F.lit(zone.name).alias("zone"), *found.columns[:-1], "rows_after", "erased_employees"]
-    write_once(audit / "result", lambda staged: report.select(*columns).write.parquet(staged.path))
-    return spark.read.parquet((audit / "result").pattern)
+    result = report.select(*columns)
+    write_once(audit / "result", lambda staged: result.write.parquet(staged.path))
+    return spark.read.schema(result.schema).parquet((audit / "result").pattern)
+
+
+def _remove_rows(zone: ErasableZone, listed: DataFrame, found: Folder) -> None:
+    """One search of the zone gives both the counts to store in ``found`` and the parts to rewrite."""
+
+    def marked(rows: DataFrame) -> DataFrame:
+        identified = rows.withColumn("_id", _comparable(zone.employee))
+        return lookup(identified, listed.withColumn("_erased", F.lit(True)), "_id", "left")
+
+    parts = zone.parts()
+    all_rows = parts.read()
+    everything = marked(all_rows)
+
+    def others(rows: DataFrame) -> DataFrame:
+        # A long list of ids tends to touch every part, and a new join would search them for hot keys again.
+        joined = everything if set(rows.inputFiles()) == set(all_rows.inputFiles()) else marked(rows)
+        return joined.where("_erased IS NULL").select(*map(named, rows.columns))
+
+    tallies = materialize(_tally(zone, everything), "erasure-tallies")
+    # Counted before anything changes, and only once, so that a rerun reports the same.
+    write_once(found, lambda staged: _count(tallies).write.parquet(staged.path))
+    parts.rewrite(parts.holding(tallies.where("erased_id IS NOT NULL")), others)
 
 
-def _count(zone: ErasableZone, marked: DataFrame) -> DataFrame:
+def _tally(zone: ErasableZone, marked: DataFrame) -> DataFrame:
+    """The number of ``rows`` for each part, source file and ``erased_id``, which is null for the rows that stay."""
     searchable = F.lit(True) if zone.searchable is None else zone.searchable
-    return marked.groupBy("file_path").agg(
-        F.max(searchable).alias("searchable"),
-        F.count("*").alias("rows_before"),
-        F.count("_erased").alias("rows_erased"),
-        F.count_distinct(F.when(F.col("_erased"), F.col("_id"))).alias("erased_employees"),
+    erased_id = F.when(F.col("_erased"), F.col("_id")).alias("erased_id")
+    return marked.groupBy(PART, "file_path", erased_id).agg(
+        F.max(searchable).alias("searchable"), F.count("*").alias("rows")
+    )
+
+
+def _count(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("file_path").agg(
+        F.max("searchable").alias("searchable"),
+        F.sum("rows").alias("rows_before"),
+        F.sum(F.when(F.isnotnull("erased_id"), F.col("rows")).otherwise(0)).alias("rows_erased"),
+        F.count_distinct("erased_id").alias("erased_employees"),
     )
